@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartilha.history.runs import Snapshots
 from cartilha.operators.cleaning import normalize
+from cartilha.operators.small import constant
 from cartilha.schema import STUDENT_KEY
 from cartilha.sources.lake import INGESTION_DATE, SILVER, Lake
 
@@ -89,7 +90,7 @@ def _versions(snapshots: Snapshots) -> DataFrame:
 
 
 def _days(snapshots: Snapshots) -> Column:
-    return F.lit(snapshots.days).cast("array<string>")
+    return constant(snapshots.days, "array<string>")
 
 
 def _day(snapshots: Snapshots, number: Column) -> Column:

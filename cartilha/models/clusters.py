@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import finite
 from cartilha.operators.ordered import running_sum
+from cartilha.operators.small import constant
 from cartilha.schema import LEVEL_SHARES, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
 
@@ -89,21 +90,23 @@ def _spare_seed(
     return {min(unused): farthest.profile} if farthest.distance > _NEGLIGIBLE_DISTANCE else {}
 
 
-def _distances(centres: dict[int, list[float]]) -> Column:
-    """The profile's distance from each centre, as a map from cluster to distance."""
+def _distance(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    def distance(_: Column, centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    means = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))
-    return F.transform_values(means.cast("map<long, array<double>>"), distance)
+def _by_cluster(centres: dict[int, list[float]]) -> Column:
+    """The centres as an array, with null in the place of an unused cluster."""
+    places = range(max(centres, default=0) + 1)
+    return constant([centres.get(cluster) for cluster in places], "array<array<double>>")
 
 
 def _distance_to_own(assignment: Column, centres: dict[int, list[float]]) -> Column:
-    return _distances(centres)[assignment]
+    return _distance(_by_cluster(centres)[assignment.cast("int")])
 
 
 def _nearest(centres: dict[int, list[float]]) -> Column:
-    entries = F.map_entries(_distances(centres))
-    return F.array_min(F.transform(entries, lambda e: F.struct(e["value"], e["key"])))["key"]
+    def candidate(centre: Column, cluster: Column) -> Column:
+        return F.when(centre.isNotNull(), F.struct(_distance(centre), cluster.alias("cluster")))
+
+    return F.array_min(F.transform(_by_cluster(centres), candidate))["cluster"]

@@ -24,6 +24,9 @@ from cartilha.sources.scratch import materialize
 # The country's rate is taken to swing by at least this many points a year, however calm its past.
 LEAST_NATIONAL_SWING = 0.5
 
+# A year with a smaller share of the largest year's students is a typing error, not an assessment.
+LEAST_YEAR_SHARE = 0.05
+
 _LEVELS = ["municipality", "state", "country"]
 
 
@@ -31,6 +34,7 @@ _LEVELS = ["municipality", "state", "country"]
 class _Country:
     """What all municipalities have in common. Variances are in squared percentage points."""
 
+    years: list[int]
     last_year: int
     years_spanned: int
     student_variance: float
@@ -97,13 +101,15 @@ def rate_outlook(
 def _country(history: DataFrame) -> _Country:
     yearly = history.groupBy("ano").agg(F.sum("literate"), F.sum("students"))
     rows = sorted(collect_small(yearly, "years")) or [(FINAL_TARGET_YEAR, 0, 1)]
-    years, literate, students = np.array(rows, dtype=float).T
+    totals = np.array(rows, dtype=float)
+    years, literate, students = totals[totals[:, 2] >= LEAST_YEAR_SHARE * totals[:, 2].max()].T
     share = (literate.sum() + 0.5) / (students.sum() + 1)
     spanned = max(1, int(years[-1] - years[0]))
     rates, gaps = 100 * literate / students, np.diff(years)
     surprises = np.diff(rates) - gaps * (rates[-1] - rates[0]) / spanned
     swing = np.sum(surprises**2 / gaps) / max(1, len(gaps) - 1)
     return _Country(
+        years.astype(int).tolist(),
         int(years[-1]),
         spanned,
         float(100**2 * share * (1 - share)),
@@ -124,7 +130,8 @@ def _own_lines(history: DataFrame, states: DataFrame, country: _Country) -> Data
         products = F.sum(weight * x * y) - F.sum(weight * x) * F.sum(weight * y) / seen
         return F.when(F.count("*") > 1, products).otherwise(0.0)
 
-    sums = history.groupBy("id_municipio").agg(
+    assessed = history.where(F.col("ano").isin(country.years))
+    sums = assessed.groupBy("id_municipio").agg(
         F.count("*").alias("years"),
         seen.alias("seen"),
         F.max_by(weight, "ano").alias("students"),

@@ -65,9 +65,10 @@ def fit_beta_prior(
         strength = np.geomspace(low, high, points)
         a = _best_split(strength, literate, others)
         b = strength - a
-        # More strength goes to whichever parameter isn't held at a limit.
-        a_is_held = np.isclose(a, LEAST_PARAMETER, 1e-9, 0) | np.isclose(a, GREATEST_PARAMETER, 1e-9, 0)
-        gain = np.where(a_is_held, _slope(others, b), _slope(literate, a))
+        # The two gains differ only where a parameter is held at a limit, and then the other's counts.
+        gains = _slope(literate, a), _slope(others, b)
+        near_greatest = strength > LEAST_PARAMETER + GREATEST_PARAMETER
+        gain = np.where(near_greatest, np.minimum(*gains), np.maximum(*gains))
         slope = strength * (gain - _slope(students, strength))
         best = np.argmax(np.cumsum(slope) - slope / 2)
         low, high = strength[max(best - 1, 0)], strength[min(best + 1, points - 1)]
@@ -96,4 +97,4 @@ def _digamma(x: np.ndarray) -> np.ndarray:
     shifted = x + 10
     r = 1 / shifted**2
     series = r * (1 / 12 - r * (1 / 120 - r * (1 / 252 - r * (1 / 240 - r / 132))))
-    return np.log(shifted) - 0.5 / shifted - series - sum(1 / (x + step) for step in range(10))
+    return np.log(shifted) - 0.5 / shifted - series - (1 / np.add.outer(range(10), x)).sum(axis=0)

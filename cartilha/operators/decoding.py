@@ -5,17 +5,20 @@ Both match on raw text, before any cleaning: case and white space count, and nul
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import named
 from cartilha.operators.joins import lookup
+from cartilha.operators.small import constant
+
+# Up to this many dictionary rows are built into the plan as constants. More are joined.
+INLINE_ENTRIES = 200
 
 
 def dictionary_slice(dictionary: DataFrame, table_name: str, column: str) -> DataFrame:
     """The codes (`chave`) and labels (`valor`) that the dictionary has for one table's column."""
-    belongs = (F.col("id_tabela") == table_name) & (F.col("nome_coluna") == column)
-    return dictionary.where(belongs).select("chave", "valor")
+    return _entries(dictionary, table_name, [column]).drop("nome_coluna")
 
 
 def decode(
@@ -25,12 +28,41 @@ def decode(
 
     An unknown code becomes null. A code with several dictionary rows gives a row for each.
     """
-    labels = {column: f"_label_{position}" for position, column in enumerate(columns)}
-    decoded = table
-    for column, label in labels.items():
-        codes = dictionary_slice(dictionary, table_name, column).toDF(column, label)
-        decoded = lookup(decoded, codes, [column])
-    return decoded.select(*[named(labels.get(name, name)).alias(name) for name in table.columns])
+    codebooks = _small_codebooks(dictionary, table_name, columns)
+    if codebooks is None:
+        return _decode_by_joins(table, dictionary, table_name, columns)
+    for column, labels_by_code in codebooks.items():
+        table = table.withColumn(column, _translated(column, labels_by_code, "string"))
+    return table
+
+
+def decode_distinct(
+    table: DataFrame, dictionary: DataFrame, table_name: str, columns: Sequence[str]
+) -> DataFrame:
+    """The distinct rows of `decode`, at about half the cost.
+
+    Removing duplicates hashes and shuffles whole rows. For that step, all of a row's labels are
+    packed into one number, and they are only written out afterwards.
+    """
+    codebooks = _small_codebooks(dictionary, table_name, columns)
+    # Number 0 stands for a null label, which is also what an unknown code gets.
+    labels = {
+        column: [None, *sorted({x for found in codes.values() for x in found if x is not None})]
+        for column, codes in (codebooks or {}).items()
+    }
+    bits = max(map(len, labels.values()), default=1).bit_length()
+    if codebooks is None or bits * len(columns) > 63:
+        return _decode_by_joins(table, dictionary, table_name, columns).dropDuplicates()
+
+    numbered, packed, unpacked = table, F.lit(0), {}
+    for position, (column, known) in enumerate(labels.items()):
+        numbers = {c: sorted(set(map(known.index, found))) for c, found in codebooks[column].items()}
+        numbered = numbered.withColumn(column, _translated(column, numbers, "long"))
+        packed += F.shiftleft(F.zeroifnull(named(column)), bits * position)
+        number = F.shiftright("_labels", bits * position) % 2**bits
+        unpacked[column] = constant(known, "array<string>")[number.cast("int")]
+    distinct = numbered.withColumn("_labels", packed).drop(*columns).dropDuplicates()
+    return distinct.withColumns(unpacked).select(*map(named, table.columns))
 
 
 def add_names(table: DataFrame, directory: DataFrame, key: str, directory_key: str) -> DataFrame:
@@ -43,3 +75,42 @@ def add_names(table: DataFrame, directory: DataFrame, key: str, directory_key: s
     columns = list(table.columns)
     columns.insert(columns.index(key) + 1, name_column)
     return lookup(table, names, [key]).select(*map(named, columns))
+
+
+def _entries(dictionary: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
+    belongs = (F.col("id_tabela") == table_name) & F.col("nome_coluna").isin(*columns)
+    return dictionary.where(belongs).select("nome_coluna", "chave", "valor")
+
+
+def _small_codebooks(
+    dictionary: DataFrame, table_name: str, columns: Sequence[str]
+) -> dict[str, dict[str, list]] | None:
+    """For each column, the labels of each of its codes; None if that would be too many."""
+    entries = _entries(dictionary, table_name, columns).take(INLINE_ENTRIES + 1)
+    if len(entries) > INLINE_ENTRIES:
+        return None
+    codebooks = {column: {} for column in columns}
+    for column, code, label in entries:
+        if code is not None:
+            codebooks[column].setdefault(code, []).append(label)
+    return codebooks
+
+
+def _translated(column: str, values_by_code: dict[str, list], value_type: str) -> Column:
+    """The value of the column's code, or null. Only a code with several values needs more rows."""
+    codebook = constant(values_by_code, f"map<string, array<{value_type}>>")
+    values = F.try_element_at(codebook, named(column).cast("string"))
+    if any(len(found) > 1 for found in values_by_code.values()):
+        return F.explode_outer(values)
+    return values[0]
+
+
+def _decode_by_joins(
+    table: DataFrame, dictionary: DataFrame, table_name: str, columns: Sequence[str]
+) -> DataFrame:
+    labels = {column: f"_label_{position}" for position, column in enumerate(columns)}
+    decoded = table
+    for column, label in labels.items():
+        codes = dictionary_slice(dictionary, table_name, column).toDF(column, label)
+        decoded = lookup(decoded, codes, [column])
+    return decoded.select(*[named(labels.get(name, name)).alias(name) for name in table.columns])

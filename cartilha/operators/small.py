@@ -1,9 +1,11 @@
 """Moving small summaries between Spark and Python, behind a check that they are small."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,3 +28,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested Python value as a literal. `lit` would hand it to the JVM an element at a time."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import state_key
 from cartilha.operators.cleaning import clean, normalize
-from cartilha.plans.extracts import STUDENTS, extract
+from cartilha.plans.extracts import STUDENTS, extract, extract_cleaned
 from cartilha.plans.gold import literacy_counts
 from cartilha.plans.silver import SILVER_TABLES
 from cartilha.schema import EVENT_FIELDS
@@ -48,7 +48,7 @@ class Assessment:
     def cleaned(self, entity: str) -> DataFrame:
         """An entity as Silver holds it."""
         if self.lake is None:
-            return clean(self.extracted(entity))
+            return extract_cleaned(self.sources, entity)
         return self.lake.read(SILVER, SILVER_TABLES[entity]).drop(*LINEAGE_COLUMNS)
 
     def students(self) -> DataFrame:

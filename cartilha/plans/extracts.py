@@ -4,7 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cartilha.operators.decoding import add_names, decode
+from cartilha.operators.cleaning import normalize
+from cartilha.operators.decoding import add_names, decode, decode_distinct
 from cartilha.schema import SOURCE_SCHEMAS
 from cartilha.sources.tables import SourceTables
 
@@ -55,13 +56,27 @@ def extract(sources: SourceTables, entity: str, rows: DataFrame | None = None) -
     Nothing is filtered or cleaned. `rows` stands in for the entity's source table; it may be a
     stream, and any further columns it has pass through.
     """
-    definition = ENTITIES[entity]
+    definition, rows = ENTITIES[entity], _with_place_names(sources, entity, rows)
+    if not definition.coded:
+        return rows
+    return decode(rows, sources["dicionario"], definition.source, definition.coded)
+
+
+def extract_cleaned(sources: SourceTables, entity: str) -> DataFrame:
+    """An entity as Silver stores it. This equals `clean(extract(...))`, but shuffles less."""
+    definition, rows = ENTITIES[entity], normalize(_with_place_names(sources, entity))
+    if not definition.coded:
+        return rows.dropDuplicates()
+    return decode_distinct(rows, sources["dicionario"], definition.source, definition.coded)
+
+
+def _with_place_names(
+    sources: SourceTables, entity: str, rows: DataFrame | None = None
+) -> DataFrame:
     if rows is None:
-        rows = sources[definition.source].select(*SOURCE_SCHEMAS[definition.source].names)
-    # Names come first: if a directory is too large to broadcast, short codes are shuffled.
+        source = ENTITIES[entity].source
+        rows = sources[source].select(*SOURCE_SCHEMAS[source].names)
     for key, (directory, directory_key) in DIRECTORIES.items():
         if key in rows.columns:
             rows = add_names(rows, sources[directory], key, directory_key)
-    if definition.coded:
-        rows = decode(rows, sources["dicionario"], definition.source, definition.coded)
     return rows

@@ -1,14 +1,12 @@
--- Rows are compared as JSON text, in which NaN is easily made null.
 SELECT
-    dataset, 'exact_duplicates' AS check_name, '*' AS column_names,
-    count(*) - count(DISTINCT replace(whole, '":NaN', '":null')) AS violations,
+    dataset, 'exact_duplicates' AS check_name, '*' AS column_names, violations,
     violations = 0 AS passed
 FROM (
-    SELECT 'alunos', to_json(t) FROM alunos t
-    UNION ALL SELECT 'municipio', to_json(t) FROM municipio t
-    UNION ALL SELECT 'uf', to_json(t) FROM uf t
-    UNION ALL SELECT 'meta_alfabetizacao_municipio', to_json(t) FROM meta_alfabetizacao_municipio t
-    UNION ALL SELECT 'meta_alfabetizacao_uf', to_json(t) FROM meta_alfabetizacao_uf t
-    UNION ALL SELECT 'meta_alfabetizacao_brasil', to_json(t) FROM meta_alfabetizacao_brasil t
-) entries (dataset, whole)
-GROUP BY dataset
+    SELECT 'alunos', surplus_rows(t) FROM alunos t
+    UNION ALL SELECT 'municipio', surplus_rows(t) FROM municipio t
+    UNION ALL SELECT 'uf', surplus_rows(t) FROM uf t
+    UNION ALL
+    SELECT 'meta_alfabetizacao_municipio', surplus_rows(t) FROM meta_alfabetizacao_municipio t
+    UNION ALL SELECT 'meta_alfabetizacao_uf', surplus_rows(t) FROM meta_alfabetizacao_uf t
+    UNION ALL SELECT 'meta_alfabetizacao_brasil', surplus_rows(t) FROM meta_alfabetizacao_brasil t
+) checks (dataset, violations)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.operators.combining import cached
+from cartilha.operators.combining import stacked
 from cartilha.operators.ordered import first_rows
 from cartilha.operators.small import collect_small
 from cartilha.sources import storage
@@ -42,25 +42,21 @@ class KeyedTable:
         """Keep, for each key, the first of its stored and changed rows in the order `prefer`.
 
         Ties go to the changed row. Repeating an upsert changes nothing, so a job that stopped
-        at any point can simply do its last one again.
+        at any point can simply do its last one again. `changes` is read twice.
         """
         self._finish_pending()
-        with cached(changes) as changes:
-            touched = collect_small(changes.select(self.partition).distinct(), "partitions")
-            values = [row[0] for row in touched]
-            if not values:
-                return
-            partition = F.col(self.partition)
-            in_touched = partition.isin(values) | (partition.isNull() & F.lit(None in values))
-            stored = self.read().where(in_touched)
-            candidates = stored.withColumn("_changed", F.lit(False)).unionByName(
-                changes.withColumn("_changed", F.lit(True))
-            )
-            merged = first_rows(candidates, self.keys, [*prefer, F.desc("_changed")])
-            merged = merged.drop("_changed")
-            if len(values) > _FEW_PARTITIONS:
-                merged = merged.hint("rebalance", self.partition)
-            self._write(merged)
+        partitions = collect_small(changes.select(self.partition).distinct(), "partitions")
+        touched = [value for (value,) in partitions]
+        if not touched:
+            return
+        partition = F.col(self.partition)
+        stored = self.read().where(partition.isin(touched) | (partition.isNull() & (None in touched)))
+        candidates = stacked("_origin", {"stored": stored, "changed": changes})
+        order = [*prefer, F.col("_origin") == "stored"]
+        merged = first_rows(candidates, self.keys, order).drop("_origin")
+        if len(touched) > _FEW_PARTITIONS:
+            merged = merged.hint("rebalance", self.partition)
+        self._write(merged)
 
     def _write(self, merged: DataFrame) -> None:
         """Replace partitions without a moment in which their stored rows exist nowhere.

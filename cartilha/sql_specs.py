@@ -24,6 +24,8 @@ _SHORTHANDS = {
     ),
     "nan_to_null": "if(isnan(%(x)s), NULL, %(x)s)",
     "rounded_percent": "(round_even(%(x)s / nullif(%(y)s, 0) * 100 * 100, 0) / 100)",
+    # Whole rows are compared as JSON text, in which NaN is easily made null.
+    "surplus_rows": """count(*) - count(DISTINCT replace(to_json(%(x)s), '":NaN', '":null'))""",
     "target_of": f"if(isnan({_OWN_TARGET}), NULL, {_OWN_TARGET})",
     "utc_time": "make_timestamp(epoch_us(%(x)s))",
     "utc_day": "make_timestamp(epoch_us(%(x)s))::DATE::VARCHAR",

@@ -49,9 +49,6 @@ def alert_below_target(
     )
 
     def advance(touched: DataFrame, batch: int) -> None:
-        # Stored once, the batch can be read several times without updating the state again.
-        touched.write.mode("overwrite").parquet(f"{path}/_scratch/batch")
-        touched = lake.spark.read.schema(touched.schema).parquet(f"{path}/_scratch/batch")
         timeline = _timeline(touched, carry.received(batch))
         streaks = _streaks(timeline, in_a_row, f"{path}/_scratch/slices")
         streaks = materialize(streaks, f"{path}/_scratch/streaks")

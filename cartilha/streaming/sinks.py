@@ -45,9 +45,19 @@ def upsert_into(
 def for_each_batch(
     stream: DataFrame, path: str, interval: str | None, store: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Call `store` with each batch and its number. After a failure, the last one comes again."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return _start(stream.sparkSession, writer, path, interval)
+    """Call `store` with each batch and its number. After a failure, the last one comes again.
+
+    The batch is written aside first. `store` can then read it as often as it likes without going
+    back to the source or the state, and its plans are adaptive, which a stateful stream's are not.
+    """
+    spark, staged = stream.sparkSession, f"{path}/_scratch/batch"
+
+    def stage_and_store(rows: DataFrame, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(staged)
+        store(spark.read.schema(rows.schema).parquet(staged), batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(stage_and_store)
+    return _start(spark, writer, path, interval)
 
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:

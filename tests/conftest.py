@@ -7,8 +7,7 @@ import pytest
 from cartilha.operators.joins import BROADCAST_LIMIT_SETTING
 from cartilha.session import build_session
 from cartilha.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +70,8 @@ def as_if_large(configure):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def odd_tables(small_tables, tmp_path_factory) -> str:
+    return write_odd_tables(small_tables, tmp_path_factory.mktemp("odd"))

@@ -34,7 +34,10 @@ def add_file(folder: Path, name: str, rows: list[dict] | pa.Table) -> None:
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet")
+    file = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, table_folder / "_incoming")
+    (table_folder / "_incoming").rename(file)
 
 
 def write_sources(folder: Path, **tables: list[dict] | pa.Table) -> str:
