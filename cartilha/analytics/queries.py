@@ -13,17 +13,17 @@ from cartilha.sources.events import EVENTS
 from cartilha.sources.lake import Lake
 
 
-def targets_long(spark: SparkSession, sf_dir: str) -> DataFrame:
+def targets_long(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """National, state and municipal targets in one table, with a row per target year."""
-    data = Assessment.open(spark, sf_dir)
+    data = Assessment.open(spark, sf_dir, lake)
     tables = [NATIONAL_TARGETS, STATE_TARGETS, MUNICIPAL_TARGETS]
-    return targets.long_targets(*map(data.normalized, tables))
+    return targets.long_targets(*map(data.published, tables))
 
 
 def target_gap(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each municipality's distance from the target agreed for that same year."""
     data = Assessment.open(spark, sf_dir, lake)
-    return targets.municipal_gaps(data.municipal_counts(), data.normalized(MUNICIPAL_TARGETS))
+    return targets.municipal_gaps(data.municipal_counts(), data.published(MUNICIPAL_TARGETS))
 
 
 def target_gap_ranking(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def state_targets_vs_results(
 ) -> DataFrame:
     """Each state's rate against its target, and how many of its municipalities met theirs."""
     data = Assessment.open(spark, sf_dir, lake)
-    agreed = data.normalized(STATE_TARGETS), data.normalized(MUNICIPAL_TARGETS)
+    agreed = data.published(STATE_TARGETS), data.published(MUNICIPAL_TARGETS)
     return targets.state_gaps(data.municipal_counts(), data.municipality_states(), *agreed)
 
 
@@ -45,7 +45,7 @@ def national_progress(spark: SparkSession, sf_dir: str, lake: Lake | None = None
     """The national rate against its target, with years of stagnation or regression marked."""
     data = Assessment.open(spark, sf_dir, lake)
     counts = literacy_counts(data.students(), ["ano"])
-    return trends.national_trend(counts, data.normalized(NATIONAL_TARGETS))
+    return trends.national_trend(counts, data.published(NATIONAL_TARGETS))
 
 
 def stagnation_streaks(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def stagnation_streaks(spark: SparkSession, sf_dir: str, lake: Lake | None = Non
 def rate_trend_2030(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each municipality's trend projected to 2030, beside the pace that its target requires."""
     data = Assessment.open(spark, sf_dir, lake)
-    return trends.linear_projection(data.municipal_counts(), data.normalized(MUNICIPAL_TARGETS))
+    return trends.linear_projection(data.municipal_counts(), data.published(MUNICIPAL_TARGETS))
 
 
 def repeater_progress(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -67,7 +67,8 @@ def repeater_progress(spark: SparkSession, sf_dir: str, lake: Lake | None = None
 def rate_geography_rollup(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """Yearly rates at municipality, state, region and country level."""
     data = Assessment.open(spark, sf_dir, lake)
-    return rates.geography_rollup(data.municipal_counts(), data.municipality_states(), data.states())
+    places = data.municipality_states(), data.states()
+    return rates.geography_rollup(data.municipal_counts(), *places)
 
 
 def weighted_rate_and_participation(
@@ -106,7 +107,9 @@ def weighted_score_percentiles(
     return scores.weighted_percentiles(data.students(), data.municipality_states())
 
 
-def student_percentile_rank(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
+def student_percentile_rank(
+    spark: SparkSession, sf_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Every score's place in the national and the municipal distribution of its year."""
     return scores.percentile_ranks(Assessment.open(spark, sf_dir, lake).students())
 
@@ -138,7 +141,7 @@ def state_live_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each state's published rate and target, overlaid with the latest update events."""
     data = Assessment.open(spark, sf_dir)
     latest = updates.latest_updates(data.normalized(EVENTS))
-    return updates.live_view(data.normalized(STATE_TARGETS), latest)
+    return updates.live_view(data.published(STATE_TARGETS), latest)
 
 
 def measurement_target_asof(spark: SparkSession, sf_dir: str) -> DataFrame:

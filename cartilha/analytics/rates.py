@@ -121,7 +121,7 @@ def inequality(counts: DataFrame, states: DataFrame) -> DataFrame:
     state, weight, rate = Window.partitionBy(*STATE_YEAR), F.col("weight"), F.col("rate")
     through = F.sum(weight).over(state.orderBy(rate))
     below, above = through - weight, F.sum(weight).over(state) - through
-    mass = F.sum(weight * rate)
+    mass, pair_distances = F.sum(weight * rate), F.sum(weight * rate * F.col("balance"))
     return (
         by_rate.withColumn("balance", below - above)
         .groupBy(*STATE_YEAR)
@@ -130,6 +130,6 @@ def inequality(counts: DataFrame, states: DataFrame) -> DataFrame:
             (mass / F.sum(weight)).alias("mean_rate"),
             F.min(rate).alias("min_rate"),
             F.max(rate).alias("max_rate"),
-            F.try_divide(F.sum(weight * rate * F.col("balance")), F.sum(weight) * mass).alias("gini"),
+            F.try_divide(pair_distances, F.sum(weight) * mass).alias("gini"),
         )
     )

@@ -38,13 +38,11 @@ def rates_by_cut_score(
 ) -> DataFrame:
     """Each state's yearly rate under each of `cut_scores`, all counted in one pass."""
     passing = {cut: f"passing_{position}" for position, cut in enumerate(cut_scores)}
+    counts = [F.count_if(F.col("proficiencia") >= cut).alias(name) for cut, name in passing.items()]
     municipalities = (
         students.where(has_score())
         .groupBy(*MUNICIPALITY_YEAR)
-        .agg(
-            F.count("*").alias("scored"),
-            *[F.count_if(F.col("proficiencia") >= cut).alias(name) for cut, name in passing.items()],
-        )
+        .agg(F.count("*").alias("scored"), *counts)
     )
     by_cut = [
         F.struct(F.lit(cut).cast("long").alias("cut_score"), F.sum(name).alias("passing"))

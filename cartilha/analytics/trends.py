@@ -92,14 +92,11 @@ def linear_projection(
         .agg(F.max_by("target", F.struct("ano", "target")).alias("target"))
     )
     target, remaining = F.col("target"), F.col("years_left")
+    required_slope = F.when(remaining > 0, (target - F.col("latest_rate")) / remaining)
     return (
         join_on(lines, newest, ["id_municipio"])
-        .withColumns(
-            {
-                "required_slope": F.when(remaining > 0, (target - F.col("latest_rate")) / remaining),
-                "on_track": F.col("projected_rate") >= target - _SLACK,
-            }
-        )
+        .withColumn("required_slope", required_slope)
+        .withColumn("on_track", F.col("projected_rate") >= target - _SLACK)
         .drop("latest_rate", "years_left")
     )
 

@@ -43,7 +43,7 @@ def latest_updates(events: DataFrame) -> DataFrame:
 
 
 def live_view(state_targets: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each state and year's rate and target: from `latest_updates` if it has one, else as published.
+    """Each state and year's rate and target: from `latest_updates` if it can, else as published.
 
     `rate_origin` and `target_origin` say which of the two it is, 'stream' or 'batch'.
     """
@@ -55,8 +55,8 @@ def live_view(state_targets: DataFrame, updates: DataFrame) -> DataFrame:
             F.max(own_year_target(state_targets.columns)).alias("batch_target"),
         )
     )
-    stream = updates.withColumnsRenamed(
-        {"uf_sigla": "sigla_uf", "taxa_alfabetizacao": "stream_rate", "meta_pactuada": "stream_target"}
+    stream = updates.select(*EVENT_STATE_YEAR, "taxa_alfabetizacao", "meta_pactuada").toDF(
+        *STATE_YEAR, "stream_rate", "stream_target"
     )
     figures = []
     for name in ("rate", "target"):
@@ -79,7 +79,8 @@ def measurements_against_targets(events: DataFrame) -> DataFrame:
     """
     is_measurement = F.col("event_type") == MEASUREMENT
     is_target = (F.col("event_type") == TARGET_UPDATE) & F.isnotnull("meta_pactuada")
-    timeline = timed(events.dropna(subset=EVENT_STATE_YEAR).where(is_measurement | is_target)).select(
+    relevant = events.dropna(subset=EVENT_STATE_YEAR).where(is_measurement | is_target)
+    timeline = timed(relevant).select(
         "event_id",
         *EVENT_STATE_YEAR,
         "event_time",

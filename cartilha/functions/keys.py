@@ -1,5 +1,7 @@
 """One spelling for state and municipality keys, so that tables can be joined on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ def named(name: str) -> Column:
 
 def stripped(key: Column | str) -> Column:
     """The key as text, without white space around it."""
-    column = F.col(key) if isinstance(key, str) else key
-    return F.btrim(column.cast("string"), F.lit(WHITE_SPACE))
+    return F.btrim(_as_text(key), F.lit(WHITE_SPACE))
 
 
 def state_key(key: Column | str) -> Column:
@@ -31,14 +32,32 @@ def municipality_key(key: Column | str, width: int = MUNICIPALITY_KEY_WIDTH) ->
     Unlike a bare `lpad`, this never cuts a longer code, which would turn it into another
     municipality's, and it leaves a sign in front of the zeros.
     """
-    text = stripped(key)
+    raw, text = _as_text(key), stripped(key)
+    # Nearly all keys are fine as they are, and seeing that is much cheaper than trimming.
+    starts_with_digit = (raw >= "0") & (raw < ":")
+    is_tidy = starts_with_digit & (F.length(raw) == width) & raw.substr(width, 1).between("0", "9")
     first = F.substring(text, 1, 1)
     signed = F.concat(first, F.lpad(F.substring(text, 2, width), width - 1, "0"))
-    return (
+    padded = (
         F.when(F.length(text) >= width, text)
         .when(first.isin("+", "-"), signed)
         .otherwise(F.lpad(text, width, "0"))
     )
+    return F.when(is_tidy, raw).otherwise(padded)
+
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row of any size.
+
+    Among a trillion different rows, the chance that any two share both is about 1 in 10^15.
+    """
+    # The hash passes over nulls, so it is also told where they are.
+    values = [part for name in columns for part in (named(name).isNull(), named(name))]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+
+
+def _as_text(key: Column | str) -> Column:
+    return (F.col(key) if isinstance(key, str) else key).cast("string")
 
 
 # The rule for each column name under which the tables hold a geographic key.

@@ -42,5 +42,6 @@ def target_columns(columns: Iterable[str]) -> dict[int, str]:
 
 def own_year_target(columns: Iterable[str]) -> Column:
     """Of a row with one target column per year, the target for the row's own `ano`, or null."""
-    choices = [F.when(F.col("ano") == year, F.col(c)) for year, c in target_columns(columns).items()]
+    by_year = target_columns(columns)
+    choices = [F.when(F.col("ano") == year, F.col(name)) for year, name in by_year.items()]
     return nan_to_null(F.coalesce(*choices))

@@ -38,8 +38,9 @@ def merge_runs(lake: Lake, runs: DataFrame) -> None:
     others = [name for name in STUDENT_COLUMNS if name not in [*STUDENT_KEY, "proficiencia"]]
     prefer = [F.desc(RUN), F.desc_nulls_last("proficiencia"), *map(F.asc_nulls_last, others)]
     keyless = rows.where(~has_key).distinct().withColumn("run", F.unix_micros(RUN))
+    keyless_path = lake.path(QUARANTINE, KEYLESS_STUDENTS)
     jobs = {
         "merge": lambda: current_students(lake).upsert(rows.where(has_key), prefer),
-        "aside": lambda: replace_partitions(keyless, lake.path(QUARANTINE, KEYLESS_STUDENTS), "run"),
+        "set aside": lambda: replace_partitions(keyless, keyless_path, "run"),
     }
     side_by_side(lake.spark, jobs)

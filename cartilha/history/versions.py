@@ -80,12 +80,21 @@ def valid_on(history: DataFrame, day: str) -> DataFrame:
 def _versions(snapshots: Snapshots) -> DataFrame:
     """Each distinct cleaned row that has a key, with the numbers of the snapshots it was `seen` in.
 
-    One shuffle thus serves all snapshots. The array has at most one entry per day.
+    One shuffle thus serves all snapshots. Through it, the numbers travel as one bit per day.
     """
     rows = normalize(snapshots.rows).dropna(subset=STUDENT_KEY)
-    number = F.array_position(_days(snapshots), F.col(INGESTION_DATE)).cast("int")
-    return rows.groupBy(*rows.drop(INGESTION_DATE).columns).agg(
-        F.sort_array(F.collect_set(number)).alias("seen")
+    columns, count = rows.drop(INGESTION_DATE).columns, len(snapshots.days)
+    number = F.array_position(_days(snapshots), F.col(INGESTION_DATE))
+    words = [
+        F.expr(f"bit_or(if(number div 64 = {word}, shiftleft(1L, int(number % 64)), 0L))")
+        for word in range(count // 64 + 1)
+    ]
+    seen = F.expr(f"filter(sequence(0, {count}), n -> getbit(bits[int(n div 64)], n % 64) = 1)")
+    return (
+        rows.withColumn("number", number)
+        .groupBy(*columns)
+        .agg(F.array(*words).alias("bits"))
+        .select(*columns, seen.alias("seen"))
     )
 
 

@@ -20,7 +20,7 @@ from cartilha.operators.ordered import running_sum
 from cartilha.plans.gold import literacy_counts
 from cartilha.schema import STATE_YEAR
 
-BLOCK_SCHOOLS = 1_024
+BLOCK_SCHOOLS = 512
 
 
 def rate_intervals(
@@ -51,8 +51,11 @@ def rate_intervals(
     # Resample 0 is the sample itself. The list of the others is as long as `resamples`.
     resampled = F.sort_array(F.collect_list(F.when(F.col("resample") > 0, rate)))
     tail = resamples // 40
+    # Blocks are small but much work, so Spark must not merge their tasks by size.
+    tasks = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.mapInArrow(resample, columns)
+        blocks.repartition(tasks, *STATE_YEAR, "block")
+        .mapInArrow(resample, columns)
         .groupBy(*STATE_YEAR, "schools", "resample")
         .agg(percent(F.sum("literate"), F.sum("students")).alias("rate"))
         .groupBy(*STATE_YEAR, "schools")
@@ -84,13 +87,16 @@ def _resample_block(row: pa.RecordBatch, resamples: int, block_schools: int) ->
     seed, block, schools = (row[name][0].as_py() for name in ("seed", "block", "schools"))
     members = row["members"].flatten()
     draws = draws_for_block(seed, block, schools, block_schools, resamples)
-    drawn = np.random.default_rng([seed, block, block + 1]).integers(len(members), size=draws.sum())
-    ends = np.append(0, np.cumsum(draws))
+    chance = np.random.default_rng([seed, block, block + 1])
+    # Every resample is given one further draw, of an empty school, so that none is without any.
+    firsts = np.cumsum(draws + 1) - (draws + 1)
+    drawn = chance.integers(len(members), size=draws.sum() + resamples)
+    drawn[firsts] = len(members)
 
     result = row.select([*STATE_YEAR, "schools"]).take(np.zeros(resamples + 1, dtype=int))
     result = result.append_column("resample", pa.array(np.arange(resamples + 1)))
     for name in ("students", "literate"):
-        counts = members.field(name).to_numpy()
-        totals = np.diff(np.append(0, np.cumsum(counts[drawn]))[ends])
+        counts = np.append(members.field(name), 0)
+        totals = np.add.reduceat(counts.take(drawn), firsts)
         result = result.append_column(name, pa.array(np.append(counts.sum(), totals)))
     return result

@@ -5,15 +5,20 @@ can't be given a start, and its random one changes with the partitioning. From t
 is repeatable, and never worse than that plain ordering.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import finite
+from cartilha.models.fitting import sum_vectors
 from cartilha.operators.ordered import running_sum
-from cartilha.operators.small import constant
 from cartilha.schema import LEVEL_SHARES, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
 
+_LEVELS = np.arange(len(LEVEL_SHARES))
 # Profiles that are nearer than this to a centre differ from it by rounding alone.
 _NEGLIGIBLE_DISTANCE = 1e-9
 _MAX_PASSES = 100
@@ -21,9 +26,9 @@ _MAX_PASSES = 100
 
 def level_profiles(results: DataFrame) -> DataFrame:
     """From normalised results, each municipality-year's mean of its distinct complete shares."""
-    shares = results.select(*MUNICIPALITY_YEAR, *[finite(name).alias(name) for name in LEVEL_SHARES])
-    profile = F.array(*map(F.avg, LEVEL_SHARES)).alias("profile")
-    return shares.dropna().distinct().groupBy(*MUNICIPALITY_YEAR).agg(profile)
+    shares = [finite(name).alias(name) for name in LEVEL_SHARES]
+    complete = results.select(*MUNICIPALITY_YEAR, *shares).dropna().distinct()
+    return complete.groupBy(*MUNICIPALITY_YEAR).agg(*[F.avg(n).alias(n) for n in LEVEL_SHARES])
 
 
 def profile_clusters(results: DataFrame, clusters: int = 5, unsettled: float = 0.01) -> DataFrame:
@@ -32,81 +37,75 @@ def profile_clusters(results: DataFrame, clusters: int = 5, unsettled: float = 0
     Clusters are numbered from the lowest mean level up. The search ends when at most the share
     `unsettled` of the profiles is nearer to another cluster's mean than to its own.
     """
-    profiles = level_profiles(results).withColumn("level", _mean_level(F.col("profile")))
-    ranked = running_sum(profiles, [], ["level", *MUNICIPALITY_YEAR], F.lit(1))
-    start = F.floor((F.col("running") - 1) * clusters / F.col("total")).alias("start")
-    profiles = materialize(ranked.select(*MUNICIPALITY_YEAR, "profile", start))
-
-    assignment = F.col("start")
-    centres, _ = _cluster_means(profiles, assignment, assignment)
-    for _ in range(_MAX_PASSES if centres else 0):
-        seeds = centres | _spare_seed(profiles, assignment, centres, clusters)
-        nearest = _nearest(seeds)
-        means, moved = _cluster_means(profiles, nearest, assignment)
-        if moved <= unsettled and len(seeds) == len(centres):
+    profiles = materialize(level_profiles(results))
+    # Throughout, a profile belongs to its nearest of `centres`, and `means` are of those clusters.
+    centres = _means_in_level_order(profiles, clusters)
+    means, _ = _cluster_means(profiles, centres, centres)
+    for _ in range(_MAX_PASSES if means else 0):
+        next_centres = means | _spare_centre(profiles, centres, means, clusters)
+        next_means, moved = _cluster_means(profiles, next_centres, centres)
+        if moved <= unsettled and len(next_centres) == len(means):
             break
-        assignment, centres = nearest, means
-
-    by_level = sorted(centres, key=lambda cluster: _mean_level(centres[cluster]))
-    number = F.array_position(F.lit(by_level).cast("array<long>"), F.col("cluster")) - 1
-    return profiles.withColumn("cluster", assignment).select(
-        *MUNICIPALITY_YEAR,
-        number.alias("cluster_id"),
-        _distance_to_own(F.col("cluster"), centres).alias("distance"),
-    )
-
-
-def _mean_level(profile: Column | list[float]) -> Column | float:
-    return sum(level * profile[level] for level in range(1, len(LEVEL_SHARES)))
-
-
-def _cluster_means(
-    profiles: DataFrame, assignment: Column, previous: Column
-) -> tuple[dict[int, list[float]], float]:
-    """Each used cluster's mean profile, and the share of profiles that `previous` puts elsewhere."""
-    rows = (
-        profiles.select("profile", assignment.alias("cluster"), previous.alias("previous"))
-        .groupBy("cluster")
-        .agg(
-            F.array(*[F.avg(F.col("profile")[i]) for i in range(len(LEVEL_SHARES))]).alias("mean"),
-            F.count("*").alias("members"),
-            F.count_if(F.col("cluster") != F.col("previous")).alias("moved"),
-        )
-        .collect()
-    )
-    moved = sum(row.moved for row in rows) / max(1, sum(row.members for row in rows))
-    return {row.cluster: row.mean for row in sorted(rows)}, moved
-
-
-def _spare_seed(
-    profiles: DataFrame, assignment: Column, centres: dict[int, list[float]], clusters: int
-) -> dict[int, list[float]]:
+        centres, means = next_centres, next_means
+    return _labelled(profiles, centres, means).drop(*LEVEL_SHARES)
+
+
+def _means_in_level_order(profiles: DataFrame, groups: int) -> dict[int, np.ndarray]:
+    mean_level = sum(level * F.col(name) for level, name in enumerate(LEVEL_SHARES))
+    order = ["mean_level", *MUNICIPALITY_YEAR]
+    ranked = running_sum(profiles.withColumn("mean_level", mean_level), [], order, F.lit(1))
+    group = F.floor((F.col("running") - 1) * groups / F.col("total"))
+    return {row[0]: np.array(row[1:]) for row in ranked.groupBy(group).avg(*LEVEL_SHARES).collect()}
+
+
+def _cluster_means(profiles: DataFrame, centres: dict, previous: dict) -> tuple[dict, float]:
+    """Each used cluster's mean profile, and the share of profiles that `previous` put elsewhere."""
+
+    def totals(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        shares = _shares(batch)
+        nearest = _nearest(shares, centres)
+        moved = nearest != _nearest(shares, previous)
+        summands = np.column_stack([np.ones(len(shares)), moved, shares])
+        for cluster in np.unique(nearest):
+            yield cluster, summands[nearest == cluster].sum(axis=0)
+
+    sums = sum_vectors(profiles, totals)
+    members, moved = (sum(total[position] for total in sums.values()) for position in (0, 1))
+    means = {cluster: total[2:] / total[0] for cluster, total in sums.items()}
+    return means, moved / max(members, 1)
+
+
+def _spare_centre(profiles: DataFrame, centres: dict, means: dict, clusters: int) -> dict:
     """A centre for a cluster that has no members, if any: the profile worst served so far."""
-    unused = set(range(clusters)) - set(centres)
+    unused = set(range(clusters)) - set(means)
     if not unused:
         return {}
-    distance = _distance_to_own(assignment, centres).alias("distance")
-    farthest = profiles.agg(F.max(F.struct(distance, "profile"))).first()[0]
-    return {min(unused): farthest.profile} if farthest.distance > _NEGLIGIBLE_DISTANCE else {}
-
+    farthest = F.max(F.struct("distance", *LEVEL_SHARES))
+    distance, *shares = _labelled(profiles, centres, means).agg(farthest).first()[0]
+    return {min(unused): np.array(shares)} if distance > _NEGLIGIBLE_DISTANCE else {}
 
-def _distance(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
+def _labelled(profiles: DataFrame, centres: dict, means: dict) -> DataFrame:
+    by_level = sorted(means, key=lambda cluster: means[cluster] @ _LEVELS)
+    ordered_means = np.array([means[cluster] for cluster in by_level])
 
-def _by_cluster(centres: dict[int, list[float]]) -> Column:
-    """The centres as an array, with null in the place of an unused cluster."""
-    places = range(max(centres, default=0) + 1)
-    return constant([centres.get(cluster) for cluster in places], "array<array<double>>")
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = _shares(batch)
+            numbers = (_nearest(shares, centres)[:, None] == by_level).argmax(axis=1)
+            distances = np.linalg.norm(shares - ordered_means[numbers], axis=1)
+            numbered = batch.append_column("cluster_id", pa.array(numbers))
+            yield numbered.append_column("distance", pa.array(distances))
 
+    added = {"cluster_id": F.lit(0).cast("long"), "distance": F.lit(0.0)}
+    return profiles.mapInArrow(label, profiles.withColumns(added).schema)
 
-def _distance_to_own(assignment: Column, centres: dict[int, list[float]]) -> Column:
-    return _distance(_by_cluster(centres)[assignment.cast("int")])
 
+def _shares(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[name].to_numpy() for name in LEVEL_SHARES])
 
-def _nearest(centres: dict[int, list[float]]) -> Column:
-    def candidate(centre: Column, cluster: Column) -> Column:
-        return F.when(centre.isNotNull(), F.struct(_distance(centre), cluster.alias("cluster")))
 
-    return F.array_min(F.transform(_by_cluster(centres), candidate))["cluster"]
+def _nearest(shares: np.ndarray, centres: dict) -> np.ndarray:
+    clusters = np.array(sorted(centres))
+    distances = [np.square(shares - centres[cluster]).sum(axis=1) for cluster in clusters]
+    return clusters[np.argmin(distances, axis=0)]

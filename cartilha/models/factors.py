@@ -24,8 +24,9 @@ def odds_ratios(students: DataFrame, states: DataFrame, penalty: float = 0.0005)
     The coefficients minimise the mean log loss plus `penalty` times their sum of squares, the
     intercept's excepted. They are null if all students have the same outcome.
     """
-    counts = join_on(literacy_counts(students, [*MUNICIPALITY_YEAR, "rede"]), states, ["id_municipio"])
-    table = counts.groupBy(*[F.col(name).cast("string").alias(name) for name in FACTORS]).agg(
+    counts = literacy_counts(students, [*MUNICIPALITY_YEAR, "rede"])
+    located = join_on(counts, states, ["id_municipio"])
+    table = located.groupBy(*[F.col(name).cast("string").alias(name) for name in FACTORS]).agg(
         F.sum("students").alias("students"), F.sum("literate").alias("literate")
     )
     cells = sorted(collect_small(table, "combinations of year, state and network"), key=repr)

@@ -3,6 +3,7 @@
 All years are fitted together, so a step costs one Spark job and not one per year.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from typing import Any
 
@@ -57,25 +58,41 @@ def sum_by_year(
 ) -> dict[int, np.ndarray]:
     """For each year in `parameters`, the sum of the vector `summand` over all its packed groups."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
+    def by_year(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for year in parameters.keys() & batch["ano"].unique().to_pylist():
+            cells = Cells(batch["cells"].filter(pc.equal(batch["ano"], year)))
+            yield year, summand(cells, parameters[year])
+
+    return sum_vectors(groups, by_year)
+
+
+def sum_vectors(
+    table: DataFrame, vectors_of: Callable[[pa.RecordBatch], Iterator[tuple[int, np.ndarray]]]
+) -> dict[int, np.ndarray]:
+    """Add up, per key, the vectors that `vectors_of` makes of each batch of rows.
+
+    Each task sends on one vector per key, and Spark sums those by position, so no single process
+    has to take in a vector from every task.
+    """
+
+    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
         for batch in batches:
-            for year in parameters.keys() & batch["ano"].unique().to_pylist():
-                cells = Cells(batch["cells"].filter(pc.equal(batch["ano"], year)))
-                totals[year] = totals.get(year, 0.0) + summand(cells, parameters[year])
-        for year, total in totals.items():
-            years = np.full(total.size, year)
-            yield pa.record_batch({"ano": years, "position": np.arange(total.size), "value": total})
+            for key, vector in vectors_of(batch):
+                totals[key] += vector
+        for key, total in totals.items():
+            keys, positions = np.full(total.size, key), np.arange(total.size)
+            yield pa.record_batch({"key": keys, "position": positions, "value": total})
 
     sums = (
-        groups.mapInArrow(partial_sums, "ano long, position long, value double")
-        .groupBy("ano", "position")
+        table.mapInArrow(task_totals, "key long, position long, value double")
+        .groupBy("key", "position")
         .agg(F.sum("value"))
     )
-    vectors = {year: [] for year in parameters}
-    for year, _, value in sorted(collect_small(sums, "model terms")):
-        vectors[year].append(value)
-    return {year: np.array(values) for year, values in vectors.items()}
+    vectors = defaultdict(list)
+    for key, _, value in sorted(collect_small(sums, "model terms")):
+        vectors[key].append(value)
+    return {key: np.array(values) for key, values in vectors.items()}
 
 
 def minimize(

@@ -50,7 +50,8 @@ def full_attendance_rates(students: DataFrame) -> DataFrame:
 
     estimate = percent(F.col("passing") + F.col("expected"), "students")
     error = percent("deviation", "students")
-    lowest, highest = percent("passing", "students"), percent(F.col("passing") + missing, "students")
+    lowest = percent("passing", "students")
+    highest = percent(F.col("passing") + missing, "students")
     return totals.select(
         *MUNICIPALITY_YEAR,
         "students",

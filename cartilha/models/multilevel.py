@@ -141,7 +141,7 @@ def _likelihood_sums(cells: Cells, parameters: tuple[float, np.ndarray]) -> np.n
 
 
 def _profile(year: Row, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each candidate's deviance per score, up to a constant, and its best mean and student variance."""
+    """Each candidate's deviance per score, less a constant, and its mean and student variance."""
     log_determinant, weight, first, second = sums.T
     variance = (year.squares + second - first**2 / weight) / year.scored
     return np.log(variance) + log_determinant / year.scored, year.mean + first / weight, variance

@@ -76,11 +76,12 @@ def predict_rates(counts: DataFrame, states: DataFrame, year: int) -> DataFrame:
 
 def rate_errors(predictions: DataFrame) -> dict:
     """The root mean squared error of `predict_rates`, beside that of repeating last year's rate."""
-    errors = {
-        name: F.sqrt(F.avg((F.col(guess) - F.col("actual_rate")) ** 2)).alias(name)
-        for name, guess in {"model_rmse": "predicted_rate", "last_year_rmse": "previous_rate"}.items()
-    }
-    report = predictions.agg(F.count("actual_rate").alias("rows"), *errors.values()).first().asDict()
+    guesses = {"model_rmse": "predicted_rate", "last_year_rmse": "previous_rate"}
+    errors = [
+        F.sqrt(F.avg((F.col(guess) - F.col("actual_rate")) ** 2)).alias(name)
+        for name, guess in guesses.items()
+    ]
+    report = predictions.agg(F.count("actual_rate").alias("rows"), *errors).first().asDict()
     log.info("Held-out rate errors: %s", report)
     return report
 
@@ -128,17 +129,19 @@ def risk_quality(predictions: DataFrame) -> dict:
     ).first()
     report = report.asDict() | {"area_under_roc": None}
     if report["constant_brier_score"]:
-        report["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(known)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+        report["area_under_roc"] = evaluator.evaluate(known)
     log.info("Held-out risk quality: %s", report)
     return report
 
 
 def _expected_rate(examples: DataFrame, year: int) -> Column:
-    """The regression's estimate from `features`; last year's rate if there is nothing to train on."""
+    """The regression's estimate from `features`, or last year's rate with nothing to train on."""
     training = _training_set(examples, F.col("rate"), year)
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return F.col("previous_rate")
-    return clamp_percent(_linear_score(LinearRegression(solver="normal", regParam=0.1).fit(training)))
+    model = LinearRegression(solver="normal", regParam=0.1).fit(training)
+    return clamp_percent(_linear_score(model))
 
 
 def _training_set(examples: DataFrame, label: Column, year: int) -> DataFrame:

@@ -26,7 +26,9 @@ from cartilha.sources.lake import Lake
 HELD_OUT_YEAR = 2026
 
 
-def rate_bootstrap_interval(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
+def rate_bootstrap_interval(
+    spark: SparkSession, sf_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """A 95% interval for each state's yearly rate, from resampling whole schools."""
     data = Assessment.open(spark, sf_dir, lake)
     return bootstrap.rate_intervals(data.students(), data.municipality_states())
@@ -58,14 +60,16 @@ def multilevel_score_model(spark: SparkSession, sf_dir: str, lake: Lake | None =
     return multilevel.score_variances(Assessment.open(spark, sf_dir, lake).students())
 
 
-def absent_score_imputation(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
+def absent_score_imputation(
+    spark: SparkSession, sf_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Each municipality's rate, with its uncertainty, had everyone sat the test."""
     return imputation.full_attendance_rates(Assessment.open(spark, sf_dir, lake).students())
 
 
 def municipality_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Municipality-years grouped into five types by their shares of the score levels."""
-    return clusters.profile_clusters(Assessment.open(spark, sf_dir).normalized(MUNICIPAL_RESULTS))
+    return clusters.profile_clusters(Assessment.open(spark, sf_dir).published(MUNICIPAL_RESULTS))
 
 
 def next_year_rate_model(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -80,7 +84,7 @@ def next_year_rate_model(spark: SparkSession, sf_dir: str, lake: Lake | None = N
 def target_risk_model(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each municipality's predicted risk of missing the held-out year's target, and if it did."""
     data = Assessment.open(spark, sf_dir, lake)
-    inputs = data.municipal_counts(), data.municipality_states(), data.normalized(MUNICIPAL_TARGETS)
+    inputs = data.municipal_counts(), data.municipality_states(), data.published(MUNICIPAL_TARGETS)
     predictions = prediction.predict_risks(*inputs, HELD_OUT_YEAR).dropna(subset="missed")
     (lake or Lake.fresh(spark)).save_report("risk_model", prediction.risk_quality(predictions))
     return predictions
@@ -90,4 +94,4 @@ def target_outlook_2030(spark: SparkSession, sf_dir: str, lake: Lake | None = No
     """Consistent municipal, state and national forecasts, with the odds of reaching each target."""
     data = Assessment.open(spark, sf_dir, lake)
     inputs = data.municipal_counts(), data.municipality_states()
-    return outlook.rate_outlook(*inputs, targets_long(spark, sf_dir))
+    return outlook.rate_outlook(*inputs, targets_long(spark, sf_dir, lake))

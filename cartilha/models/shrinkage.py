@@ -25,7 +25,7 @@ _KINDS = ("literate", "others", "students")
 
 
 def smoothed_school_rates(students: DataFrame) -> DataFrame:
-    """Each school-year's counts, the year's `prior_rate`, and its `smoothed_rate` between the two."""
+    """Each school-year's counts, the year's `prior_rate`, and a `smoothed_rate` between them."""
     keys = ["ano", "id_escola"]
     schools = materialize(literacy_counts(students.dropna(subset=keys), keys).drop("total_alunos"))
     frequencies = (
@@ -65,7 +65,7 @@ def fit_beta_prior(
         strength = np.geomspace(low, high, points)
         a = _best_split(strength, literate, others)
         b = strength - a
-        # The two gains differ only where a parameter is held at a limit, and then the other's counts.
+        # The two gains differ only where one parameter is held at a limit; then the other's counts.
         gains = _slope(literate, a), _slope(others, b)
         near_greatest = strength > LEAST_PARAMETER + GREATEST_PARAMETER
         gain = np.where(near_greatest, np.minimum(*gains), np.maximum(*gains))

@@ -56,7 +56,8 @@ def decode_distinct(
 
     numbered, packed, unpacked = table, F.lit(0), {}
     for position, (column, known) in enumerate(labels.items()):
-        numbers = {c: sorted(set(map(known.index, found))) for c, found in codebooks[column].items()}
+        codes = codebooks[column]
+        numbers = {code: sorted(set(map(known.index, found))) for code, found in codes.items()}
         numbered = numbered.withColumn(column, _translated(column, numbers, "long"))
         packed += F.shiftleft(F.zeroifnull(named(column)), bits * position)
         number = F.shiftright("_labels", bits * position) % 2**bits

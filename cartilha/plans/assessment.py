@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import state_key
 from cartilha.operators.cleaning import clean, normalize
-from cartilha.plans.extracts import STUDENTS, extract, extract_cleaned
+from cartilha.plans.extracts import ENTITIES, STUDENTS, extract, extract_cleaned
 from cartilha.plans.gold import literacy_counts
 from cartilha.plans.silver import SILVER_TABLES
 from cartilha.schema import EVENT_FIELDS
@@ -51,6 +51,10 @@ class Assessment:
             return extract_cleaned(self.sources, entity)
         return self.lake.read(SILVER, SILVER_TABLES[entity]).drop(*LINEAGE_COLUMNS)
 
+    def published(self, entity: str) -> DataFrame:
+        """An entity's normalised keys and figures, for uses that ignore its labels and repeats."""
+        return self.cleaned(entity) if self.lake else self.normalized(ENTITIES[entity].source)
+
     def students(self) -> DataFrame:
         """The decoded and cleaned student rows."""
         return self.cleaned(STUDENTS)
@@ -64,7 +68,7 @@ class Assessment:
         return literacy_counts(self.students())
 
     def municipality_states(self) -> DataFrame:
-        """One row per `id_municipio` with its `sigla_uf`: the least, if the directory has several."""
+        """One row per `id_municipio` with its `sigla_uf`: the least, if it is given several."""
         directory = self.normalized("diretorio_municipio").dropna(subset="id_municipio")
         return directory.groupBy("id_municipio").agg(F.min("sigla_uf").alias("sigla_uf"))
 

@@ -63,8 +63,9 @@ def inventory(lake: Lake) -> DataFrame:
     """
     spark = lake.spark
     folders = {(BRONZE, name): _newest_folder(lake, name) for name in ENTITIES}
-    for layer, names in {SILVER: [*SILVER_TABLES.values(), SILVER_EVENTS], GOLD: GOLD_TABLES}.items():
-        folders |= {(layer, name): lake.path(layer, name) for name in names}
+    silver_tables = [*SILVER_TABLES.values(), SILVER_EVENTS]
+    folders |= {(SILVER, name): lake.path(SILVER, name) for name in silver_tables}
+    folders |= {(GOLD, name): lake.path(GOLD, name) for name in GOLD_TABLES}
 
     stored = {(BRONZE, EVENTS): read_landed_events(lake)}
     for dataset, folder in folders.items():

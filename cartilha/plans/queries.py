@@ -116,7 +116,7 @@ def targets_vs_results(spark: SparkSession, sf_dir: str, lake: Lake | None = Non
     """Each municipality's yearly rate beside its targets, as one plan that stores nothing."""
     data = Assessment.open(spark, sf_dir, lake)
     indicator = gold.municipal_indicator(data.municipal_counts())
-    return gold.beside_targets(indicator, data.normalized(extracts.MUNICIPAL_TARGETS))
+    return gold.beside_targets(indicator, data.published(extracts.MUNICIPAL_TARGETS))
 
 
 def rate_by_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:

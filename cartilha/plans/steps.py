@@ -154,7 +154,8 @@ def literacy_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scored_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The percent of raw rows with a score per municipality and year, rounded as rates are."""
     share = rounded_percent(F.count_if(has_score()), F.count("*")).alias("scored_percent")
-    return Assessment.open(spark, sf_dir).normalized("alunos").groupBy(*MUNICIPALITY_YEAR).agg(share)
+    students = Assessment.open(spark, sf_dir).normalized("alunos")
+    return students.groupBy(*MUNICIPALITY_YEAR).agg(share)
 
 
 def indicator_in_year_order(spark: SparkSession, sf_dir: str) -> DataFrame:

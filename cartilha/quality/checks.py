@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import named
 from cartilha.operators.cleaning import nans_to_nulls
-from cartilha.operators.joins import join_on
+from cartilha.operators.joins import is_broadcastable, join_on, orphans
 
 ALL_COLUMNS = "*"
 
@@ -65,10 +65,13 @@ def referential_check(
 def orphan_count(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """One row with `unmatched_rows`: how many rows' `key` is not in `other`. Null matches null.
 
-    Rows are counted per key first, so the join sees each key once however frequent it is.
+    If the known keys can be broadcast, matched rows are dropped as early as the scan. Otherwise
+    rows are counted per key first, so that the join sees each key once however frequent it is.
     """
-    per_key = table.groupBy(named(key)).agg(F.count("*").alias("_rows"))
     known = other.select(named(key)).distinct()
+    if is_broadcastable(known):
+        return orphans(table, known, key).agg(F.count("*").alias("unmatched_rows"))
+    per_key = table.groupBy(named(key)).agg(F.count("*").alias("_rows"))
     unmatched = join_on(per_key, known, [key], "left_anti", null_matches=True)
     return unmatched.agg(_total("_rows").alias("unmatched_rows"))
 

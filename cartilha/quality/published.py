@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.literacy import has_score, is_literate, target_columns
 from cartilha.functions.numbers import point_difference, rounded_percent
-from cartilha.operators.combining import union_all
+from cartilha.operators.combining import stacked
 from cartilha.operators.joins import join_on
 from cartilha.schema import LEVEL_SHARES, MUNICIPALITY_YEAR
 
@@ -48,9 +48,7 @@ def coverage(
 ) -> DataFrame:
     """Per municipality and year, its rows in each normalised table and whether any is missing."""
     tables = {"student_rows": students, "result_rows": results, "target_rows": targets}
-    tagged = union_all(
-        table.select(*MUNICIPALITY_YEAR, F.lit(name).alias("table")) for name, table in tables.items()
-    )
+    tagged = stacked("table", {name: t.select(*MUNICIPALITY_YEAR) for name, t in tables.items()})
     counts = (
         tagged.dropna()
         .groupBy(*MUNICIPALITY_YEAR)

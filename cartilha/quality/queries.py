@@ -104,9 +104,9 @@ def check_referential_integrity(
 ) -> DataFrame:
     """For each relation between the cleaned entities, the rows whose key leads nowhere."""
     data = Assessment.open(spark, sf_dir, lake)
-    tables = {name: data.cleaned(name) for name in [STUDENTS, *PUBLISHED_PLACES]}
+    tables = {name: data.cleaned(name) for name in {name for name, _, _ in RELATIONS}}
     return union_all(
-        checks.referential_check(tables[name], name, tables[other], other, key)
+        checks.referential_check(tables[name], name, data.published(other), other, key)
         for name, other, key in RELATIONS
     )
 
@@ -116,19 +116,19 @@ def municipality_match_audit(
 ) -> DataFrame:
     """Student rows per municipality, and whether it has published results."""
     data = Assessment.open(spark, sf_dir, lake)
-    return students.municipality_matches(data.students(), data.normalized(MUNICIPAL_RESULTS))
+    return students.municipality_matches(data.students(), data.published(MUNICIPAL_RESULTS))
 
 
 def unmatched_count(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """The number of student rows whose municipality has no published results."""
     data = Assessment.open(spark, sf_dir, lake)
-    return checks.orphan_count(data.students(), data.normalized(MUNICIPAL_RESULTS), "id_municipio")
+    return checks.orphan_count(data.students(), data.published(MUNICIPAL_RESULTS), "id_municipio")
 
 
 def orphan_rows(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """The student rows whose municipality has no published results."""
     data = Assessment.open(spark, sf_dir, lake)
-    return orphans(data.students(), data.normalized(MUNICIPAL_RESULTS), "id_municipio")
+    return orphans(data.students(), data.published(MUNICIPAL_RESULTS), "id_municipio")
 
 
 def lookup_loss_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def lookup_loss_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def student_key_conflicts(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """The students with several rows in a year, and the columns on which those disagree."""
-    return students.key_conflicts(Assessment.open(spark, sf_dir, lake).students())
+    return students.key_conflicts(Assessment.open(spark, sf_dir, lake).extracted(STUDENTS))
 
 
 def cut_score_audit(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -181,7 +181,7 @@ def municipality_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def orphan_successor_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The likely current code of each municipality code that has no published results."""
     data = Assessment.open(spark, sf_dir)
-    return recoding.successor_codes(data.normalized("alunos"), data.normalized(MUNICIPAL_RESULTS))
+    return recoding.successor_codes(data.normalized("alunos"), data.published(MUNICIPAL_RESULTS))
 
 
 def municipality_code_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:

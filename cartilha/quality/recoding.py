@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.keys import fingerprint
 from cartilha.operators.components import connected_components
 from cartilha.operators.joins import MATCHED, join_on, lookup, mark_matches
 from cartilha.sources.scratch import materialize
@@ -21,7 +22,8 @@ def stable_areas(students: DataFrame) -> DataFrame:
     schools, which connects the same codes as all pairs would.
     """
     code = F.col("id_municipio")
-    pairs = materialize(students.select(code, "id_escola").distinct().where(code.rlike(_PROPER_CODE)))
+    proper = students.where(code.rlike(_PROPER_CODE))
+    pairs = materialize(proper.select(code, "id_escola").distinct())
     shared_schools = (
         pairs.dropna()
         .groupBy("id_escola")
@@ -31,7 +33,9 @@ def stable_areas(students: DataFrame) -> DataFrame:
     links = lookup(pairs, shared_schools, ["id_escola"], "inner").select(code, "least_code")
 
     members = connected_components(links)
-    areas = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    areas = members.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     linked = lookup(members, areas, ["component"]).withColumnRenamed("node", "id_municipio")
     return join_on(pairs.select(code).distinct(), linked, ["id_municipio"]).select(
         code,
@@ -117,7 +121,7 @@ def _classes(pairs: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
 
     A set of schools is known by a 128-bit fingerprint, so no set is gathered in one place.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "id_escola")) for seed in (1, 2)]
+    halves = map(F.bit_xor, fingerprint(["id_escola"]))
     sets = materialize(pairs.groupBy(code).agg(F.array(*halves).alias("fingerprint")))
     leaders = sets.groupBy("fingerprint").agg(F.min(code).alias(f"{code}_class"))
     return (

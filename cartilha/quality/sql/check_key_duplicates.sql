@@ -18,7 +18,8 @@ FROM (
         count(*) - count(DISTINCT (ano, id_municipio, rede))
     FROM clean_municipality_targets
     UNION ALL
-    SELECT 'meta_alfabetizacao_uf', 'ano,sigla_uf,rede', count(*) - count(DISTINCT (ano, sigla_uf, rede))
+    SELECT 'meta_alfabetizacao_uf', 'ano,sigla_uf,rede',
+        count(*) - count(DISTINCT (ano, sigla_uf, rede))
     FROM clean_state_targets
     UNION ALL
     SELECT 'meta_alfabetizacao_brasil', 'ano,rede', count(*) - count(DISTINCT (ano, rede))

@@ -3,7 +3,8 @@ SELECT
     count(*) FILTER (kind = 'student') AS student_rows,
     count(*) FILTER (kind = 'result') AS result_rows,
     count(*) FILTER (kind = 'target') AS target_rows,
-    EXISTS (FROM diretorio_municipio d WHERE municipality_key(d.id_municipio) = code) AS in_directory,
+    EXISTS (FROM diretorio_municipio d WHERE municipality_key(d.id_municipio) = code)
+        AS in_directory,
     count(DISTINCT kind) = 3
         AND EXISTS (FROM diretorio_municipio d WHERE municipality_key(d.id_municipio) = code)
         AS is_complete

@@ -3,7 +3,8 @@ WITH published AS (
     UNION ALL BY NAME
     SELECT 'uf' AS source_table, state_key(sigla_uf) AS place, * FROM uf
     UNION ALL BY NAME
-    SELECT 'meta_alfabetizacao_municipio' AS source_table, municipality_key(id_municipio) AS place, *
+    SELECT 'meta_alfabetizacao_municipio' AS source_table, municipality_key(id_municipio) AS place,
+        *
     FROM meta_alfabetizacao_municipio
     UNION ALL BY NAME
     SELECT 'meta_alfabetizacao_uf' AS source_table, state_key(sigla_uf) AS place, *

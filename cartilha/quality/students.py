@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.literacy import has_score, is_literate
 from cartilha.functions.numbers import percent
+from cartilha.operators.cleaning import clean
 from cartilha.operators.joins import UNMATCHED, join_on, lookup, mark_matches
 from cartilha.operators.ordered import medians
 from cartilha.schema import CUT_SCORE, MUNICIPALITY_YEAR, STUDENT_KEY
@@ -53,24 +54,28 @@ def lookup_losses(
     )
 
 
+def repeated_keys(students: DataFrame) -> DataFrame:
+    """Each complete student key that has several rows, with their `count`, as a stored table."""
+    copies = students.dropna(subset=STUDENT_KEY).groupBy(*STUDENT_KEY).count()
+    return materialize(copies.where(F.col("count") > 1))
+
+
 def key_conflicts(students: DataFrame) -> DataFrame:
-    """Each student and year with several rows, and the columns on which those rows disagree.
+    """Each student and year with several cleaned rows, and the columns on which those disagree.
 
-    Rows agree on a column if its least and greatest value are equal and it is null in all or in
-    none. Those are aggregates of fixed size, however many rows share the key.
+    `students` need not be clean. Only the few rows whose key repeats are cleaned and compared,
+    so the others are never shuffled in full. Rows agree on a column if its least and greatest
+    value are equal and it is null in all or in none, which takes fixed space per key.
     """
     differing = [
-        F.when(
-            (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1), column
-        )
-        for column in students.drop(*STUDENT_KEY).columns
+        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
+        for name in students.drop(*STUDENT_KEY).columns
     ]
+    differing_columns = F.concat_ws(",", *differing).alias("differing_columns")
     return (
-        students.dropna(subset=STUDENT_KEY)
+        clean(lookup(students, repeated_keys(students), STUDENT_KEY, "left_semi"))
         .groupBy(*STUDENT_KEY)
-        .agg(
-            F.count("*").alias("row_count"), F.concat_ws(",", *differing).alias("differing_columns")
-        )
+        .agg(F.count("*").alias("row_count"), differing_columns)
         .where(F.col("row_count") > 1)
     )
 
@@ -81,9 +86,8 @@ def with_quarantine_reason(students: DataFrame, results: DataFrame) -> DataFrame
     In order: 'missing_key', 'orphan' for a municipality that `results` lacks, and 'duplicate_key'
     for every row of a student and year that occurs twice; nothing says which of them is right.
     """
-    copies = students.dropna(subset=STUDENT_KEY).groupBy(*STUDENT_KEY).count()
-    repeated = materialize(copies.where(F.col("count") > 1))
-    marked = lookup(mark_matches(students, results, "id_municipio"), repeated, STUDENT_KEY)
+    matched = mark_matches(students, results, "id_municipio")
+    marked = lookup(matched, repeated_keys(students), STUDENT_KEY)
     reason = (
         F.when(F.greatest(*map(F.isnull, CRITICAL_COLUMNS)), "missing_key")
         .when(F.col("match_status") == UNMATCHED, "orphan")

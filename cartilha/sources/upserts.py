@@ -50,7 +50,8 @@ class KeyedTable:
         if not touched:
             return
         partition = F.col(self.partition)
-        stored = self.read().where(partition.isin(touched) | (partition.isNull() & (None in touched)))
+        is_touched = partition.isin(touched) | (partition.isNull() & (None in touched))
+        stored = self.read().where(is_touched)
         candidates = stacked("_origin", {"stored": stored, "changed": changes})
         order = [*prefer, F.col("_origin") == "stored"]
         merged = first_rows(candidates, self.keys, order).drop("_origin")

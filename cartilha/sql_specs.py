@@ -19,7 +19,8 @@ _OWN_TARGET = f"CASE %(x)s {' '.join(_TARGET_CASES)} END"
 _SHORTHANDS = {
     "state_key": f"upper({_STRIPPED})",
     "municipality_key": (
-        f"(regexp_extract({_STRIPPED}, '^[+-]?') || repeat('0', greatest(0, 7 - length({_STRIPPED})))"
+        f"(regexp_extract({_STRIPPED}, '^[+-]?')"
+        f" || repeat('0', greatest(0, 7 - length({_STRIPPED})))"
         f" || regexp_replace({_STRIPPED}, '^[+-]', ''))"
     ),
     "nan_to_null": "if(isnan(%(x)s), NULL, %(x)s)",

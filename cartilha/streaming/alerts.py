@@ -12,7 +12,6 @@ from cartilha.analytics.updates import EVENT_STATE_YEAR
 from cartilha.functions.keys import state_key
 from cartilha.functions.times import HOUR, period_start, seconds_between
 from cartilha.operators.cleaning import normalize
-from cartilha.operators.combining import cached
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import first_rows, running_sum
 from cartilha.schema import EVENT_FIELDS, MEASUREMENT, schema_of
@@ -35,9 +34,8 @@ def alert_below_target(
     delivery; the stream's state keeps that for every event.
     """
     path = lake.path(GOLD, BELOW_TARGET_ALERTS)
-    carry = Carry(
-        lake.spark, path, f"uf_sigla string, ano long, counted {_DELIVERY}, opening array<{_DELIVERY}>"
-    )
+    carried_columns = f"uf_sigla string, ano long, counted {_DELIVERY}, opening array<{_DELIVERY}>"
+    carry = Carry(lake.spark, path, carried_columns)
     is_low = F.col("taxa_alfabetizacao") < F.col("meta_pactuada")
     first_deliveries = (
         normalize(deliveries)
@@ -106,9 +104,9 @@ def detect_silences(
         ).withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
         is_new = F.coalesce(F.col("silent_from") >= F.col("reported_until"), F.lit(True))
         gaps = pauses.where(is_new & (F.col("silent_seconds") > seconds)).drop("reported_until")
-        with cached(periods):
-            append_batch(gaps, path, batch)
-            carry.hand_on(batch, periods.groupBy("uf_sigla").agg(F.max("last").alias("recebido_em")))
+        last_arrivals = periods.groupBy("uf_sigla").agg(F.max("last").alias("recebido_em"))
+        append_batch(gaps, path, batch)
+        carry.hand_on(batch, last_arrivals)
 
     return for_each_batch(arrivals, path, interval, advance)
 
@@ -150,7 +148,7 @@ def _streaks(timeline: DataFrame, in_a_row: int, scratch: str) -> DataFrame:
 
 
 def _open_streaks(touched: DataFrame, received: DataFrame, streaks: DataFrame) -> DataFrame:
-    """Per state and year, the last delivery `counted` and the `opening` of its unfinished streak."""
+    """Per state and year, the last delivery `counted` and the `opening` of any open streak."""
     counted = touched.select(*EVENT_STATE_YEAR, F.col("delivery").alias("counted"))
     unfinished = streaks.where("is_open").select(*EVENT_STATE_YEAR, "opening")
     return (

@@ -25,10 +25,10 @@ def land_events(deliveries: DataFrame, lake: Lake, interval: str | None = None)
 
 
 def keyed_events(lake: Lake) -> KeyedTable:
-    """The table of `land_events_by_id`. Records keep their delivery, to be ranked against others."""
+    """The table of `land_events_by_id`. A record keeps what ranks it against a later one."""
     schema = schema_of(INGESTION_DATE, *EVENT_FIELDS, "entrega_id").add("arrival_micros", "long")
-    path = lake.path(BRONZE, KEYED_EVENTS)
-    return KeyedTable(lake.spark, path, schema, [INGESTION_DATE, "event_id"], INGESTION_DATE, "json")
+    path, keys = lake.path(BRONZE, KEYED_EVENTS), [INGESTION_DATE, "event_id"]
+    return KeyedTable(lake.spark, path, schema, keys, INGESTION_DATE, "json")
 
 
 def land_events_by_id(

@@ -4,7 +4,8 @@ FROM (
     SELECT entrega_id, CASE
         WHEN coalesce(event_id, '') = '' THEN 'event_id'
         WHEN coalesce(event_type, '') NOT IN (
-            'atualizacao_indicador_municipio', 'atualizacao_meta_municipio', 'nova_medicao_desempenho'
+            'atualizacao_indicador_municipio', 'atualizacao_meta_municipio',
+                'nova_medicao_desempenho'
         ) THEN 'event_type'
         WHEN event_time IS NULL THEN 'event_timestamp'
         WHEN NOT EXISTS (FROM states WHERE sigla_uf = uf_sigla) THEN 'uf_sigla'

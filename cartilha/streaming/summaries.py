@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.analytics.updates import EVENT_STATE_YEAR, latest_updates, timed
+from cartilha.functions.keys import fingerprint
 from cartilha.functions.times import HOUR, parse_event_time, period_start, seconds_between, utc_day
-from cartilha.operators.cleaning import clean, normalize
+from cartilha.operators.cleaning import normalize
 from cartilha.plans.extracts import STUDENTS, extract
 from cartilha.plans.gold import literacy_counts, municipal_indicator
 from cartilha.schema import EVENT_FIELDS, MEASUREMENT, MUNICIPALITY_YEAR
@@ -94,12 +95,12 @@ def rolling_state_rate(deliveries: DataFrame, days: int = 7) -> LiveSummary:
 
 
 def arrival_monitor(deliveries: DataFrame, late_after_seconds: int = HOUR) -> LiveSummary:
-    """Per hour of arrival, the deliveries, how many were untimed, late or early, and the worst delay."""
-    delay = F.col("delay")
+    """Each hour's deliveries, how many were untimed, late or early, and the worst delay."""
+    delay, event_time = F.col("delay"), parse_event_time(F.col("event_timestamp"))
     groups = (
         deliveries.select(
             period_start("recebido_em", HOUR).alias("arrival_hour"),
-            seconds_between(parse_event_time(F.col("event_timestamp")), "recebido_em").alias("delay"),
+            seconds_between(event_time, "recebido_em").alias("delay"),
         )
         .groupBy("arrival_hour")
         .agg(
@@ -116,14 +117,19 @@ def arrival_monitor(deliveries: DataFrame, late_after_seconds: int = HOUR) -> Li
 def live_municipal_indicator(raw_students: DataFrame, sources: SourceTables) -> LiveSummary:
     """The municipal indicator over a stream of raw student rows, decoded with static lookups.
 
-    Every distinct row is remembered, so that a repeat never counts twice.
+    So that a repeat never counts twice, the fingerprint of every row is kept in the state.
     """
-    indicator = municipal_indicator(literacy_counts(clean(extract(sources, STUDENTS, raw_students))))
+    students = normalize(extract(sources, STUDENTS, raw_students))
+    halves = dict(zip(["high", "low"], fingerprint(students.columns)))
+    counted = students.withColumns(halves).select(
+        *halves, *MUNICIPALITY_YEAR, "id_aluno", "alfabetizado"
+    )
+    indicator = municipal_indicator(literacy_counts(counted.dropDuplicates(list(halves))))
     return LiveSummary("indicador_por_municipio_continuo", indicator, MUNICIPALITY_YEAR, "ano")
 
 
 def _distinct_events(deliveries: DataFrame) -> DataFrame:
-    """Each cleaned event with a valid time once. The others are dropped before they take up state."""
+    """Each cleaned event with a valid time once. The others never take up any state."""
     return timed(normalize(deliveries.select(*EVENT_FIELDS))).dropDuplicates(EVENT_FIELDS)
 
 

@@ -1,4 +1,4 @@
-"""A copy of the source tables with far more dirt in it. All added values are made up for the tests."""
+"""A copy of the source tables with far more dirt. All added values are made up for the tests."""
 
 import math
 import random

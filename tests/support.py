@@ -63,7 +63,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9
+) -> None:
     """The table has these rows, as often each, in any order."""
     got, expected = sorted(rows_of(actual), key=_sort_key), sorted(expected, key=_sort_key)
     for row, wanted in zip(got, expected):
@@ -94,8 +96,8 @@ def _plain(table: DataFrame | pa.Table) -> pa.Table:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in a float seldom decides the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    floats = [(False, 0.0) if v != v else (True, float(f"{v:.7g}")) for v in row if isinstance(v, float)]
-    return exact, [value is None for value in row], floats
+    floats = [round(v, 6) if v == v else math.inf for v in row if isinstance(v, float)]
+    return exact, [(value is None, value != value) for value in row], floats
 
 
 def _is_close(a, b, tolerance: float) -> bool:

@@ -15,7 +15,8 @@ def table(spark):
 
 
 def test_surplus_copies_are_counted_with_null_equal_to_null(table):
-    exact, by_key = ("t", "exact_duplicates", "*", 2, False), ("t", "key_duplicates", "key", 4, False)
+    exact = ("t", "exact_duplicates", "*", 2, False)
+    by_key = ("t", "key_duplicates", "key", 4, False)
     assert_rows(checks.duplicate_checks(table, "t", ["key", "absent"]), [exact, by_key])
     assert_rows(checks.key_check(table, "t", ["key", "absent"]), [by_key])
 

@@ -76,7 +76,8 @@ def test_quantiles_are_within_one_percent_of_rank(spark, odd_tables):
 
 def test_quantiles_of_one_large_group(spark):
     score = (F.col("id") * 7_919 % 300_000).cast("double").alias("proficiencia")
-    students = spark.range(300_000).select(F.lit("m").alias("id_municipio"), F.lit(1).alias("ano"), score)
+    group = F.lit("m").alias("id_municipio"), F.lit(1).alias("ano")
+    students = spark.range(300_000).select(*group, score)
     (row,) = rows_of(sketches.score_quantiles(students))
     assert row[3:] == pytest.approx((30_000, 150_000, 270_000), abs=3_000)
 
@@ -125,7 +126,9 @@ def test_a_state_cut_into_unlike_blocks_is_resampled_as_one(spark, configure):
         for number, (literate, students) in enumerate(schools)
         for seat in range(students)
     ]
-    columns = "id_municipio string, ano long, id_escola string, id_aluno string, alfabetizado string"
+    columns = (
+        "id_municipio string, ano long, id_escola string, id_aluno string, alfabetizado string"
+    )
     students = small_table(spark, rows, columns)
     states = small_table(spark, [], "id_municipio string, sigla_uf string")
 

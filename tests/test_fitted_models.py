@@ -24,7 +24,8 @@ def scored(students: pd.DataFrame, *keys: str) -> pd.DataFrame:
 
 class TestRaking:
     def alternate_scaling(self, students: pd.DataFrame) -> list[tuple]:
-        usable = np.isfinite(students.proficiencia) & students.peso_aluno.between(0, math.inf, "neither")
+        weighted = students.peso_aluno.between(0, math.inf, "neither")
+        usable = np.isfinite(students.proficiencia) & weighted
         cells = (
             students.assign(weight=students.peso_aluno.where(usable, 0))
             .groupby(["ano", "id_municipio", "rede"])
@@ -32,14 +33,16 @@ class TestRaking:
             .query("sum > 0")
             .reset_index()
         )
-        margins = [cells.groupby(["ano", key]).ngroup().to_numpy() for key in ("id_municipio", "rede")]
+        margins = [cells.groupby(["ano", key]).ngroup().values for key in ("id_municipio", "rede")]
         sizes, totals = cells["size"].to_numpy(), cells["sum"].to_numpy()
         for _, margin in product(range(20_000), margins):
             totals = totals * (np.bincount(margin, sizes) / np.bincount(margin, totals))[margin]
-        return list(cells.assign(factor=totals / cells["sum"], total=totals).itertuples(False, None))
+        solved = cells.assign(factor=totals / cells["sum"], total=totals)
+        return list(solved.itertuples(index=False, name=None))
 
     def test_factors_equal_the_limit_of_alternate_scaling(self, spark, odd_tables, students):
-        assert_rows(queries.weight_raking(spark, odd_tables), self.alternate_scaling(students), 1e-8)
+        expected = self.alternate_scaling(students)
+        assert_rows(queries.weight_raking(spark, odd_tables), expected, 1e-8)
 
     def test_networks_that_are_barely_or_not_at_all_connected(self, spark):
         cells = [
@@ -174,7 +177,8 @@ class TestMultilevel:
         for year, count, schools, towns, *estimates in results:
             rows = years.get_group(year)
             by_school = rows.groupby(["id_municipio", "id_escola"]).proficiencia.nunique()
-            assert (count, schools, towns) == (len(rows), len(by_school), rows.id_municipio.nunique())
+            assert (count, schools) == (len(rows), len(by_school))
+            assert towns == rows.id_municipio.nunique()
             if not (count > schools > towns > 1 and by_school.max() > 1):
                 assert estimates == [None] * 4
                 continue
@@ -193,11 +197,9 @@ class TestMultilevel:
                 (3, "only", 700 + level + luck),
             ]
         ]
-        assert_rows(
-            multilevel.score_variances(source_table(spark, "alunos", rows)),
-            [(1, 8, 4, 2, 700.0, 0.0, 99.0, 2.0), (2, 8, 4, 2, *[None] * 4), (3, 8, 2, 1, *[None] * 4)],
-            1e-6,
-        )
+        unfitted = [(2, 8, 4, 2, *[None] * 4), (3, 8, 2, 1, *[None] * 4)]
+        result = multilevel.score_variances(source_table(spark, "alunos", rows))
+        assert_rows(result, [(1, 8, 4, 2, 700.0, 0.0, 99.0, 2.0), *unfitted], 1e-6)
 
 
 @pytest.mark.parametrize(

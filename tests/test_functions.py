@@ -54,7 +54,8 @@ def test_missing_and_infinite_numbers(spark):
 def test_normal_distribution_function(spark):
     points = np.linspace(-9, 9, 181).tolist()
     expected = [NormalDist().cdf(z) for z in points]
-    assert evaluate(spark, numbers.normal_cdf, points, "double") == pytest.approx(expected, abs=1e-7)
+    chances = evaluate(spark, numbers.normal_cdf, points, "double")
+    assert chances == pytest.approx(expected, abs=1e-7)
 
 
 def test_days_and_hours_are_those_of_utc(spark):

@@ -1,11 +1,14 @@
 """Jobs that take extraction runs one after another end as if they had seen all at once."""
 
+from datetime import date, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from cartilha.history import merging, refresh, versions
 from cartilha.history.runs import RUN, Snapshots, daily_volumes
 from cartilha.operators.cleaning import clean
+from cartilha.operators.small import small_table
 from cartilha.plans.extracts import STUDENTS
 from cartilha.plans.gold import MUNICIPAL_INDICATOR
 from cartilha.schema import STUDENT_COLUMNS, STUDENT_KEY
@@ -36,7 +39,17 @@ def test_the_history_gives_back_each_snapshot(runs):
     history = versions.version_periods(snapshots)
     for day in snapshots.days:
         snapshot = snapshots.rows.where(F.col("ingestion_date") == day).drop("ingestion_date")
-        assert_same_table(versions.valid_on(history, day), clean(snapshot).dropna(subset=STUDENT_KEY))
+        cleaned = clean(snapshot).dropna(subset=STUDENT_KEY)
+        assert_same_table(versions.valid_on(history, day), cleaned)
+
+
+def test_a_history_of_many_snapshots(spark):
+    days = [(date(2026, 1, 1) + timedelta(days=number)).isoformat() for number in range(150)]
+    held = [*days[:63], *days[64:130], days[149]]
+    columns = "id_aluno string, ano long, ingestion_date string"
+    rows = small_table(spark, [("a", 2026, day) for day in held], columns)
+    periods = [(days[0], days[63]), (days[64], days[130]), (days[149], None)]
+    assert_rows(versions.version_periods(Snapshots(rows, days)), [("a", 2026, *p) for p in periods])
 
 
 def test_exactly_four_fifths_raises_no_alert(spark):

@@ -63,7 +63,8 @@ class TestFullLake:
     def test_the_silver_report_agrees_with_the_audits(self, lake, root, expected):
         report = json.loads((root / "reports/silver.json").read_text())[SILVER_STUDENTS]
         removed = {entity: counts for entity, _, *counts in rows_of(expected("dedup_audit"))}
-        nulls = {c: x for entity, c, x in rows_of(expected("null_profile")) if entity == "dados_alunos"}
+        profile = rows_of(expected("null_profile"))
+        nulls = {column: share for entity, column, share in profile if entity == "dados_alunos"}
         assert [report["rows"], report["duplicates_removed"]] == removed["dados_alunos"]
         assert report["null_percents"] == nulls
         assert [(report["unmatched_rows"],)] == rows_of(expected("unmatched_count"))
@@ -91,7 +92,8 @@ class TestFullLake:
         configure({"spark.sql.maxMetadataStringLength": "1000"})
         plan = physical_plan(QUERIES["cut_score_audit"](spark, small_tables, lake))
         (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-        assert re.findall(r"(\w+):", columns) == ["ano", "id_municipio", "alfabetizado", "proficiencia"]
+        needed = ["ano", "id_municipio", "alfabetizado", "proficiencia"]
+        assert re.findall(r"(\w+):", columns) == needed
         assert "LessThan(proficiencia,Infinity)" in plan and plan.count("Exchange") == 1
 
     def test_a_stream_does_not_take_over_the_batch_table(self, lake):
@@ -100,7 +102,8 @@ class TestFullLake:
 
     def test_jobs_over_the_bronze_history(self, lake, command, expected):
         command("job", "refresh-indicator")
-        assert_same_table(lake.read(GOLD, gold.MUNICIPAL_INDICATOR), expected("rate_by_municipality"))
+        indicator = lake.read(GOLD, gold.MUNICIPAL_INDICATOR)
+        assert_same_table(indicator, expected("rate_by_municipality"))
         command("job", "student-history")
         keyed = lake.read(SILVER, SILVER_STUDENTS).dropna(subset=STUDENT_KEY)
         assert lake.read(SILVER, "historico_alunos").count() == keyed.count()
@@ -143,7 +146,8 @@ class TestIndicators:
         return gold.literacy_counts(small_table(spark, rows, columns))
 
     def test_the_national_rate_is_taken_over_students(self, counts):
-        assert rows_of(gold.in_year_order(gold.yearly_rates(counts))) == [(2024, 25.0), (None, 100.0)]
+        series = gold.in_year_order(gold.yearly_rates(counts))
+        assert rows_of(series) == [(2024, 25.0), (None, 100.0)]
 
     def test_results_get_one_row_per_distinct_set_of_targets(self, spark, counts):
         rows = [
@@ -154,7 +158,8 @@ class TestIndicators:
             ("m9", 2024, "Municipal", 80.0),
         ]
         columns = "id_municipio string, ano long, rede string, meta_alfabetizacao_2040 double"
-        both = gold.beside_targets(gold.municipal_indicator(counts), small_table(spark, rows, columns))
+        targets = small_table(spark, rows, columns)
+        both = gold.beside_targets(gold.municipal_indicator(counts), targets)
         expected = [
             ("m1", 2024, 100.0, 1, 60.0),
             ("m2", 2024, 0.0, 2, None),

@@ -18,7 +18,8 @@ class TestCleaning:
     def test_rows_that_differ_only_in_spelling_collapse(self, spark):
         rows = [("123", " sp", NAN, " a"), (" 0000123", "SP\n", None, " a"), (None, None, 1.0, "a")]
         table = small_table(spark, rows, "a string, b string, c double, d string")
-        cleaned = cleaning.clean(table.toDF(" ID_Municipio ", "UF_SIGLA", "Nota.Final", "Id `Aluno"))
+        untidy = table.toDF(" ID_Municipio ", "UF_SIGLA", "Nota.Final", "Id `Aluno")
+        cleaned = cleaning.clean(untidy)
         assert cleaned.columns == ["id_municipio", "uf_sigla", "nota.final", "id `aluno"]
         assert_rows(cleaned, [("0000123", "SP", None, " a"), (None, None, 1.0, "a")])
         assert_same_table(cleaning.clean(cleaned), cleaned)
@@ -156,7 +157,8 @@ class TestOrdered:
 
     def test_first_rows_are_limited_before_the_shuffle(self, table, groups):
         first = ordered.first_rows(table, ["name"], ["position"], 2)
-        assert_rows(first, [(n, *row) for n, values in groups.items() for row in enumerate(values[:2])])
+        expected = [(name, *row) for name, found in groups.items() for row in enumerate(found[:2])]
+        assert_rows(first, expected)
         assert "row_number(), 2, Partial" in physical_plan(first)
 
 

@@ -43,7 +43,8 @@ def counts(data):
 @pytest.fixture(scope="module")
 def other_outcome(counts):
     """The same counts, had nobody been literate in the held-out year."""
-    return counts.withColumn("literate", F.when(F.col("ano") < 2026, F.col("literate")).otherwise(0))
+    literate = F.when(F.col("ano") < 2026, F.col("literate")).otherwise(0)
+    return counts.withColumn("literate", literate)
 
 
 def rmse(guess, truth) -> float:
@@ -54,10 +55,12 @@ class TestNextYear:
     def test_rates_beat_last_year_and_any_constant(self, spark, medium_tables, data, other_outcome):
         predictions = queries.next_year_rate_model(spark, medium_tables)
         known = predictions.drop("predicted_rate")
-        assert_same_table(known, run_sql(complete_sql(HELD_OUT), medium_tables).select(known.columns))
+        expected = run_sql(complete_sql(HELD_OUT), medium_tables)
+        assert_same_table(known, expected.select(known.columns))
 
         rows = predictions.toPandas()
-        error, naive = (rmse(rows[x], rows.actual_rate) for x in ("predicted_rate", "previous_rate"))
+        error = rmse(rows.predicted_rate, rows.actual_rate)
+        naive = rmse(rows.previous_rate, rows.actual_rate)
         assert rows.predicted_rate.between(0, 100).all()
         assert error <= 0.97 * naive and error < rows.actual_rate.std(ddof=0)
         report = {"rows": len(rows), "model_rmse": error, "last_year_rmse": naive}
@@ -84,7 +87,8 @@ class TestNextYear:
         assert_same_table(blind.drop("missed"), predictions.drop("missed"))
 
     def test_with_a_single_year_its_rate_is_the_guess(self, data, counts):
-        guesses = prediction.predict_rates(counts.where("ano = 2025"), data.municipality_states(), 2026)
+        one_year = counts.where("ano = 2025")
+        guesses = prediction.predict_rates(one_year, data.municipality_states(), 2026)
         assert all(actual is None and guess == last for _, last, actual, guess in rows_of(guesses))
 
 
@@ -126,7 +130,8 @@ class TestImputation:
         sat = F.pmod(F.xxhash64("id_aluno", "ano"), F.lit(100)) >= absence
         masked = scored.withColumn("proficiencia", F.when(sat, F.col("proficiencia")))
         passes = (F.col("proficiencia") >= CUT_SCORE).cast("int")
-        truth = scored.groupBy(*MUNICIPALITY_YEAR).agg((100 * F.sum(passes) / F.count("*")).alias("truth"))
+        true_rate = (100 * F.sum(passes) / F.count("*")).alias("truth")
+        truth = scored.groupBy(*MUNICIPALITY_YEAR).agg(true_rate)
 
         rows = imputation.full_attendance_rates(masked).join(truth, MUNICIPALITY_YEAR).toPandas()
         assert len(rows) == truth.count() and rows.estimated_rate.notna().all()

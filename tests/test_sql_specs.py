@@ -12,6 +12,7 @@ EXACT = [name for name in QUERIES if has_sql_spec(name)]
 SIZE_DEPENDENT = [
     "extract_students",
     "orphan_rows",
+    "unmatched_count",
     "orphan_successor_codes",
     "school_score_anomalies",
     "school_ranking",

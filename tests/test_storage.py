@@ -43,7 +43,8 @@ class TestSnapshots:
 
     def test_a_failed_write_is_never_read(self, spark, lake):
         write_snapshot(lake, "e", spark.range(3), "2026-01-09")
-        failing = spark.range(0, 4, 1, 4).select(F.when(F.col("id") > 2, F.raise_error("lost")).otherwise(1))
+        last_task_fails = F.when(F.col("id") > 2, F.raise_error("lost")).otherwise(1)
+        failing = spark.range(0, 4, 1, 4).select(last_task_fails)
         with pytest.raises(Exception, match="lost"):
             write_snapshot(lake, "e", failing.toDF("id"), "2026-01-10")
         with pytest.raises(MissingTableError, match="unfinished"):
@@ -75,9 +76,9 @@ class TestUpserts:
 
     def test_only_touched_partitions_are_rewritten(self, spark, table):
         untouched = sorted(Path(table.path, "ano=2").iterdir())
-        table.upsert(small_table(spark, [("a", 1, None), (None, None, 9), ("d", 3, 6)], self.COLUMNS))
-        kept = [("b", 1, 2), ("c", None, 4), ("a", 2, 5)]
-        assert_rows(table.read(), [*kept, ("a", 1, None), (None, None, 9), ("d", 3, 6)])
+        changes = [("a", 1, None), (None, None, 9), ("d", 3, 6)]
+        table.upsert(small_table(spark, changes, self.COLUMNS))
+        assert_rows(table.read(), [*changes, ("b", 1, 2), ("c", None, 4), ("a", 2, 5)])
         assert sorted(Path(table.path, "ano=2").iterdir()) == untouched
 
     def test_rows_survive_a_crash_in_the_middle_of_a_replacement(self, spark, table, monkeypatch):
@@ -108,7 +109,8 @@ class TestSourceTables:
 
 class TestScratch:
     def test_results_go_to_the_folder_that_the_session_names(self, spark):
-        (folder,) = {uri.rpartition("/scratch-")[0] for uri in scratch.materialize(spark.range(3)).inputFiles()}
+        files = scratch.materialize(spark.range(3)).inputFiles()
+        (folder,) = {uri.rpartition("/scratch-")[0] for uri in files}
         assert folder.endswith(scratch.shared_folder(spark).removeprefix("file:"))
 
     @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
