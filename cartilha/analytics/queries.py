@@ -20,6 +20,11 @@ def targets_long(spark: SparkSession, sf_dir: str, lake: Lake | None = None) ->
     return targets.long_targets(*map(data.published, tables))
 
 
+def target_revisions(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The targets that one edition raised or lowered from the edition before."""
+    return targets.revisions(targets_long(spark, sf_dir, lake))
+
+
 def target_gap(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """Each municipality's distance from the target agreed for that same year."""
     data = Assessment.open(spark, sf_dir, lake)
@@ -59,6 +64,14 @@ def rate_trend_2030(spark: SparkSession, sf_dir: str, lake: Lake | None = None)
     return trends.linear_projection(data.municipal_counts(), data.published(MUNICIPAL_TARGETS))
 
 
+def rate_change_decomposition(
+    spark: SparkSession, sf_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Each state's yearly change, split into its municipalities' progress and their mix."""
+    data = Assessment.open(spark, sf_dir, lake)
+    return trends.change_decomposition(data.municipal_counts(), data.municipality_states())
+
+
 def repeater_progress(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """How students assessed in two consecutive years changed in status and score."""
     return trends.repeater_transitions(Assessment.open(spark, sf_dir, lake).students())

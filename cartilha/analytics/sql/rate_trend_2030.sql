@@ -13,7 +13,8 @@ FROM (
     HAVING year_count >= 3
 )
 LEFT JOIN (
-    SELECT id_municipio, last(meta_alfabetizacao_2030 ORDER BY ano, meta_alfabetizacao_2030) AS target
+    SELECT id_municipio, last(meta_alfabetizacao_2030 ORDER BY ano, meta_alfabetizacao_2030)
+        AS target
     FROM clean_municipality_targets
     WHERE ano IS NOT NULL AND meta_alfabetizacao_2030 IS NOT NULL
     GROUP BY id_municipio

@@ -5,7 +5,8 @@ SELECT
     count(*) OVER (PARTITION BY ano, id_municipio) AS ranked_schools,
     round(rate - taxa_alfabetizacao_calculada, 2) AS difference
 FROM (
-    SELECT ano, id_municipio, id_escola, count(*) AS students, count(*) FILTER (alfabetizado = 'Sim') AS k
+    SELECT ano, id_municipio, id_escola, count(*) AS students,
+        count(*) FILTER (alfabetizado = 'Sim') AS k
     FROM clean_students
     WHERE id_escola IS NOT NULL
     GROUP BY ALL

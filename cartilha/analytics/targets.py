@@ -6,7 +6,7 @@ year is judged by its own edition, and where networks or repeated rows disagree,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.analytics.rates import municipal_rates
@@ -48,6 +48,25 @@ def long_targets(national: DataFrame, state: DataFrame, municipal: DataFrame) ->
     return stacked("geo_level", levels).dropna(subset="target").distinct()
 
 
+def revisions(targets: DataFrame) -> DataFrame:
+    """From `long_targets`, each target that an edition changed from the last edition that had it.
+
+    A lowered target can turn a miss into a success without any student reading better.
+    """
+    series = ["geo_level", "place", "rede", "target_year"]
+    has_place = F.isnotnull("place") | (F.col("geo_level") == "country")
+    editions = Window.partitionBy(*series).orderBy("ano")
+    return (
+        targets.where(has_place & F.isnotnull("ano"))
+        .groupBy(*series, "ano")
+        .agg(F.max("target").alias("target"))
+        .withColumn("previous_edition", F.lag("ano").over(editions))
+        .withColumn("previous_target", F.lag("target").over(editions))
+        .where(F.col("target") != F.col("previous_target"))
+        .withColumn("revision", point_difference("target", "previous_target"))
+    )
+
+
 def municipal_gaps(counts: DataFrame, targets: DataFrame) -> DataFrame:
     """Each municipality's yearly rate, target and gap, and whether it `met` the target."""
     gaps = with_target_gap(municipal_rates(counts), targets, MUNICIPALITY_YEAR)

@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from cartilha.analytics.rates import municipal_rates
 from cartilha.analytics.targets import with_target_gap
 from cartilha.functions.literacy import is_literate
-from cartilha.functions.numbers import clamp_percent, finite, point_difference
+from cartilha.functions.numbers import clamp_percent, finite, percent, point_difference
 from cartilha.operators.joins import join_on
 from cartilha.plans.gold import NATIONAL_RATE, yearly_rates
-from cartilha.schema import FINAL_TARGET_YEAR, STUDENT_KEY, TARGET_PREFIX
+from cartilha.schema import (
+    FINAL_TARGET_YEAR,
+    MUNICIPALITY_YEAR,
+    STATE_YEAR,
+    STUDENT_KEY,
+    TARGET_PREFIX,
+)
 
 # A national rate that moves by less than this many points has stagnated.
 STAGNATION_POINTS = 0.5
@@ -101,6 +107,37 @@ def linear_projection(
     )
 
 
+def change_decomposition(counts: DataFrame, states: DataFrame) -> DataFrame:
+    """Split each state's yearly `rate_change` into two parts, after Kitagawa (1955).
+
+    `within_change` comes from municipalities' own rates moving, at their mean share of the state's
+    students. `composition_change` is the rest: students shifting between municipalities, and
+    municipalities entering or leaving the data. Nothing is rounded.
+    """
+    before = {name: year_before(name, "id_municipio") for name in ("literate", "students")}
+    change = percent("literate", "students") - percent(*before.values())
+    municipalities = counts.dropna(subset=MUNICIPALITY_YEAR).withColumns(
+        {"by_now": change * F.col("students"), "by_before": change * before["students"]}
+    )
+    sums = [F.sum(name).alias(name) for name in ("students", "literate", "by_now", "by_before")]
+    located = join_on(municipalities, states.dropna(), ["id_municipio"], "inner")
+    totals = located.groupBy(*STATE_YEAR).agg(*sums)
+
+    students_before = year_before("students", "sigla_uf")
+    within = (F.col("by_now") / F.col("students") + F.col("by_before") / students_before) / 2
+    return (
+        totals.withColumn("rate", percent("literate", "students"))
+        .select(
+            *STATE_YEAR,
+            "rate",
+            (F.col("rate") - year_before("rate", "sigla_uf")).alias("rate_change"),
+            F.zeroifnull(within).alias("within_change"),
+        )
+        .dropna(subset="rate_change")
+        .withColumn("composition_change", F.col("rate_change") - F.col("within_change"))
+    )
+
+
 def repeater_transitions(students: DataFrame) -> DataFrame:
     """How the status and score of students assessed in two consecutive years changed.
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import percent
 from cartilha.functions.times import utc_day
-from cartilha.operators.combining import stacked
 from cartilha.operators.small import collect_small
-from cartilha.sources.lake import INGESTION_DATE, Lake, MissingTableError
+from cartilha.sources.lake import INGESTION_DATE, Lake
 from cartilha.sources.snapshots import LINEAGE_COLUMNS, read_snapshot, snapshot_days
 
 RUN = "extraido_em"
@@ -38,13 +37,12 @@ class Snapshots:
         return cls(rows, sorted(micros_by_day))
 
     @classmethod
-    def from_lake(cls, lake: Lake, entity: str, days: Sequence[str] | None = None) -> "Snapshots":
+    def from_lake(cls, lake: Lake, entity: str, days: Sequence[str] = ()) -> "Snapshots":
         """An entity's Bronze snapshots of `days`, by default all of them."""
-        days = sorted(snapshot_days(lake, entity) if days is None else days)
-        if not days:
-            raise MissingTableError(f"There is no snapshot of {entity} to read.")
-        copies = {day: read_snapshot(lake, entity, day).drop(*LINEAGE_COLUMNS) for day in days}
-        return cls(stacked(INGESTION_DATE, copies), days)
+        days = sorted(days or snapshot_days(lake, entity))
+        stored = read_snapshot(lake, entity, *days)
+        rows = stored.withColumnRenamed("_ingestion_date", INGESTION_DATE)
+        return cls(rows.drop(*LINEAGE_COLUMNS), days)
 
 
 def daily_volumes(runs: DataFrame, alert_below_percent: int = 80) -> DataFrame:

@@ -16,7 +16,8 @@ WITH cleaned AS (
 ),
 counts AS (
     SELECT
-        ingestion_date, id_municipio, ano, count(*) FILTER (alfabetizado = 'Sim') AS k, count(*) AS n,
+        ingestion_date, id_municipio, ano, count(*) FILTER (alfabetizado = 'Sim') AS k,
+            count(*) AS n,
         count(id_aluno) AS total
     FROM cleaned
     GROUP BY ALL
@@ -27,7 +28,8 @@ SELECT
     coalesce(a.ingestion_date, b.next_date) AS ingestion_date,
     coalesce(a.id_municipio, b.id_municipio) AS id_municipio,
     coalesce(a.ano, b.ano) AS ano,
-    CASE WHEN b.n IS NULL THEN 'insert' WHEN a.n IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+    CASE WHEN b.n IS NULL THEN 'insert' WHEN a.n IS NULL THEN 'delete' ELSE 'update' END
+        AS change_type,
     a.rate AS taxa_alfabetizacao_calculada, a.total AS total_alunos,
     b.rate AS previous_rate, b.total AS previous_total
 FROM later a

@@ -13,7 +13,8 @@ earlier AS (
 )
 SELECT
     ingestion_date, id_aluno, ano, previous_date,
-    CASE WHEN b.members IS NULL THEN 'added' WHEN a.members IS NULL THEN 'removed' ELSE 'changed' END
+    CASE WHEN b.members IS NULL THEN 'added' WHEN a.members IS NULL THEN 'removed'
+        ELSE 'changed' END
         AS change_type,
     coalesce(len(b.members), 0) AS rows_before,
     coalesce(len(a.members), 0) AS rows_after

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import percent
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import lookup, shuffle_width
 from cartilha.operators.ordered import running_sum
 from cartilha.plans.gold import literacy_counts
 from cartilha.schema import STATE_YEAR
@@ -52,7 +52,7 @@ def rate_intervals(
     resampled = F.sort_array(F.collect_list(F.when(F.col("resample") > 0, rate)))
     tail = resamples // 40
     # Blocks are small but much work, so Spark must not merge their tasks by size.
-    tasks = int(students.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_width(students.sparkSession)
     return (
         blocks.repartition(tasks, *STATE_YEAR, "block")
         .mapInArrow(resample, columns)

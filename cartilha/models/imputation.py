@@ -15,19 +15,22 @@ from cartilha.schema import CUT_SCORE, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
 
 
-def full_attendance_rates(students: DataFrame) -> DataFrame:
+def full_attendance_rates(students: DataFrame, absent_handicap: float = 0.0) -> DataFrame:
     """One row per municipality and year, with literacy judged by the cut score.
 
     `observed_rate` covers the `scored` students. `estimated_rate` adds the `imputed` ones, whose
     expected score is `imputed_mean_score`. Its `standard_error` and 95% interval cover both
     their own luck and the uncertain level of their schools and municipality.
 
-    If absent students differ from their classmates, the truth can lie anywhere from
-    `lowest_rate`, with none of them literate, to `highest_rate`, with all. In a year too small to
-    fit the model, only those bounds are given where scores are missing.
+    To see what follows if absent students are weaker than their classmates, give the difference
+    in points as `absent_handicap`. Whatever is assumed, the truth lies between `lowest_rate`, with
+    none of them literate, and `highest_rate`, with all. In a year too small to fit the model, only
+    those bounds are given where scores are missing.
     """
     schools = materialize(school_statistics(students.dropna(subset=MUNICIPALITY_YEAR)))
-    predicted = _school_levels(lookup(schools, _model(schools), ["ano"]))
+    model = fit_variances(schools).drop("scored", "schools", "municipalities")
+    predicted = _school_levels(lookup(schools, model, ["ano"]))
+    predicted = predicted.withColumn("level", F.col("level") - absent_handicap)
 
     missing = F.col("students") - F.col("scored")
     own, shared = F.col("own_variance"), F.col("shared_variance")
@@ -68,10 +71,6 @@ def full_attendance_rates(students: DataFrame) -> DataFrame:
     )
 
 
-def _model(schools: DataFrame) -> DataFrame:
-    return fit_variances(schools).drop("scored", "schools", "municipalities")
-
-
 def _school_levels(schools: DataFrame) -> DataFrame:
     """Add each school's expected score, `level`, and the two parts of that figure's variance.
 

@@ -32,12 +32,14 @@ _REAL_STEP = 1e-6
 def school_statistics(students: DataFrame) -> DataFrame:
     """Each school-year's `students`, and the count, mean and sum of squares of its scores."""
     score = finite("proficiencia")
+    # Equal scores must give exactly 0, which merged partial variances may miss by rounding.
+    variance = F.when(F.min(score) < F.max(score), F.var_pop(score)).otherwise(0.0)
     return students.groupBy(*SCHOOL).agg(
         F.count("*").alias("students"),
         F.count(score).alias("scored"),
         F.count_if(score >= CUT_SCORE).alias("passing"),
         F.avg(score).alias("mean"),
-        (F.var_pop(score) * F.count(score)).alias("squares"),
+        (variance * F.count(score)).alias("squares"),
     )
 
 

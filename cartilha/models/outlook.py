@@ -1,12 +1,13 @@
 """Forecasts of municipal, state and national literacy rates, and the odds of reaching targets.
 
-Each municipality follows a line. With few students or years its own line is mostly noise, so its
-level is drawn towards its state's and its slope towards the country's. How far is learned from
-the data, by the moment method of DerSimonian and Laird (1986). States and the country are the
-means of their municipalities at their latest enrolment, so the three levels always agree.
-
-A forecast's uncertainty has a local part, which averages out over municipalities, and a part that
-all share, which doesn't: the country's year-to-year swings, treated as a random walk.
+The country's rate is a random walk with drift. A municipality's lead over the country follows a
+line. With few students or years its own line is mostly noise, so its level is drawn towards its
+state's and its slope towards the common one. How far is learned from the data, by the moment
+method of DerSimonian and Laird (1986). States and the country are the means of their
+municipalities at their latest enrolment, so the three levels always agree.
+
+A forecast's uncertainty has a local part, which averages out over municipalities, and the part
+of the random walk, which all share.
 """
 
 from dataclasses import dataclass
@@ -21,9 +22,9 @@ from cartilha.operators.small import collect_small
 from cartilha.schema import FINAL_TARGET_YEAR, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
 
-# The country's rate is taken to swing by at least this many points a year, however calm its past.
-LEAST_NATIONAL_SWING = 0.5
-
+# A few years say little about how far the national rate can swing. They are weighed together with
+# a prior belief in swings of this many points, which counts as much as this many years.
+PRIOR_SWING, PRIOR_YEARS = 3.0, 2
 # A year with a smaller share of the largest year's students is a typing error, not an assessment.
 LEAST_YEAR_SHARE = 0.05
 
@@ -34,11 +35,12 @@ _LEVELS = ["municipality", "state", "country"]
 class _Country:
     """What all municipalities have in common. Variances are in squared percentage points."""
 
-    years: list[int]
+    rates: dict[int, float]
     last_year: int
     years_spanned: int
-    student_variance: float
+    drift: float
     swing_variance: float
+    student_variance: float
 
 
 def rate_outlook(
@@ -56,19 +58,20 @@ def rate_outlook(
     lines = _pooled_lines(_own_lines(history, states, country), country)
 
     ahead = F.col("ano") - country.last_year
+    national = country.rates[country.last_year] + country.drift * ahead
     from_centre = ahead - F.col("centre")
     students = F.col("students")
     future = F.lit(list(range(country.last_year + 1, until + 1))).cast("array<long>")
     municipalities = lines.withColumn("ano", F.explode(future)).withColumns(
         {
-            "forecast": clamp_percent(F.col("level") + F.col("slope") * from_centre),
+            "forecast": clamp_percent(national + F.col("level") + F.col("slope") * from_centre),
             "variance": F.col("level_variance")
             + F.col("slope_variance") * from_centre**2
             + F.col("noise") / students,
         }
     )
 
-    # The swings add up over the years ahead, and they blurred the slope in the years behind.
+    # The swings add up over the years ahead, and they blurred the drift in the years behind.
     shared_variance = country.swing_variance * ahead * (1 + ahead / country.years_spanned)
     local_variance = F.sum(students**2 * F.col("variance")) / F.sum(students) ** 2
     places = ["sigla_uf", "id_municipio"]
@@ -106,23 +109,26 @@ def _country(history: DataFrame) -> _Country:
     share = (literate.sum() + 0.5) / (students.sum() + 1)
     spanned = max(1, int(years[-1] - years[0]))
     rates, gaps = 100 * literate / students, np.diff(years)
-    surprises = np.diff(rates) - gaps * (rates[-1] - rates[0]) / spanned
-    swing = np.sum(surprises**2 / gaps) / max(1, len(gaps) - 1)
+    drift = (rates[-1] - rates[0]) / spanned
+    swings = np.sum((np.diff(rates) - drift * gaps) ** 2 / gaps) + PRIOR_YEARS * PRIOR_SWING**2
     return _Country(
-        years.astype(int).tolist(),
-        int(years[-1]),
-        spanned,
-        float(100**2 * share * (1 - share)),
-        max(float(swing), LEAST_NATIONAL_SWING**2),
+        rates=dict(zip(years.astype(int).tolist(), rates.tolist())),
+        last_year=int(years[-1]),
+        years_spanned=spanned,
+        drift=float(drift),
+        swing_variance=float(swings / (max(len(gaps) - 1, 0) + PRIOR_YEARS)),
+        student_variance=float(100**2 * share * (1 - share)),
     )
 
 
 def _own_lines(history: DataFrame, states: DataFrame, country: _Country) -> DataFrame:
-    """Each municipality's sums for a line of rate on time, with years weighted by students.
+    """Each municipality's sums for a line of its lead on time, with years weighted by students.
 
-    `centre` is its mean time and `level` its rate there; `xx`, `xy` and `yy` are centred sums.
+    `centre` is its mean time and `level` its lead there; `xx`, `xy` and `yy` are centred sums.
     """
-    weight, rate = F.col("students"), percent("literate", "students")
+    national = F.map_from_arrays(F.lit([*country.rates]), F.lit([*country.rates.values()]))
+    weight = F.col("students")
+    lead = percent("literate", "students") - national.cast("map<long, double>")[F.col("ano")]
     time = (F.col("ano") - country.last_year).cast("double")
     seen = F.sum(weight)
 
@@ -130,16 +136,16 @@ def _own_lines(history: DataFrame, states: DataFrame, country: _Country) -> Data
         products = F.sum(weight * x * y) - F.sum(weight * x) * F.sum(weight * y) / seen
         return F.when(F.count("*") > 1, products).otherwise(0.0)
 
-    assessed = history.where(F.col("ano").isin(country.years))
+    assessed = history.where(F.col("ano").isin(*country.rates))
     sums = assessed.groupBy("id_municipio").agg(
         F.count("*").alias("years"),
         seen.alias("seen"),
         F.max_by(weight, "ano").alias("students"),
         (F.sum(weight * time) / seen).alias("centre"),
-        percent(F.sum("literate"), seen).alias("level"),
+        (F.sum(weight * lead) / seen).alias("level"),
         centred(time, time).alias("xx"),
-        centred(time, rate).alias("xy"),
-        centred(rate, rate).alias("yy"),
+        centred(time, lead).alias("xy"),
+        centred(lead, lead).alias("yy"),
     )
     return materialize(join_on(sums, states, ["id_municipio"]))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import named
@@ -70,6 +70,12 @@ def is_broadcastable(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def mark_matches(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Add `match_status`: 'both' if `other` has the row's key, else 'left_only'.
 
@@ -94,7 +100,7 @@ def _salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Da
     if facts.isStreaming:
         salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_width(facts.sparkSession)
         counts = facts.groupBy(fingerprint.alias("fingerprint")).count()
         hottest = counts.orderBy(F.desc("count")).take(HOT_KEYS)
         # A key with less than a tenth of a task's share is not worth the copies of its rows.

@@ -24,12 +24,18 @@ _COMPACTED = schema_of("caminho", *EVENT_FIELDS, INGESTION_DATE)
 _UNREADABLE = schema_of("caminho", "conteudo", INGESTION_DATE)
 
 
+def compacted_events(lake: Lake) -> DataFrame:
+    """The compacted events, each with the path of the file that it came from."""
+    return read_or_empty(lake.spark, lake.path(BRONZE, COMPACTED_EVENTS), _COMPACTED)
+
+
 def compact_event_files(lake: Lake, files: DataFrame | None = None) -> DataFrame:
     """Store readable events by arrival day, and quarantine unreadable files with their text.
 
     `files` is a table of files that covers whole days, by default the lake's landing folder.
     Those days are replaced in both tables, so a rerun repeats nothing; other days and the files
-    themselves are left alone. Returns the ledger: every stored or ignored file and its `status`.
+    themselves are left alone. Once a day is compacted its files may be archived, since Silver
+    reads the compacted events too. Returns the ledger: every stored or ignored file's `status`.
     """
     spark = lake.spark
     if files is None:
@@ -54,7 +60,7 @@ def compact_event_files(lake: Lake, files: DataFrame | None = None) -> DataFrame
         }
         side_by_side(spark, jobs)
 
-    ledger = read_or_empty(spark, compacted_path, _COMPACTED).withColumn("status", F.lit(events.OK))
+    ledger = compacted_events(lake).withColumn("status", F.lit(events.OK))
     without_event = {
         events.UNREADABLE: read_or_empty(spark, unreadable_path, _UNREADABLE),
         events.IGNORED: files.where(~events.is_event_file()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.cleaning import clean
 from cartilha.operators.combining import cached, side_by_side
+from cartilha.plans.compaction import compacted_events
 from cartilha.plans.extracts import ENTITIES, MUNICIPAL_RESULTS, STUDENTS
 from cartilha.quality.checks import orphan_count
 from cartilha.quality.profiles import null_percents
@@ -48,13 +49,14 @@ def run_silver(lake: Lake, event_files: DataFrame | None = None) -> dict[str, di
 def run_silver_events(lake: Lake, event_files: DataFrame | None = None) -> dict:
     """Replace the Silver event table with the distinct, cleaned events of all arrival days.
 
-    The events are those that the landing stream wrote and those in one-event files. The files
-    are taken from the landing folder, or from `event_files` if they have been archived as a
+    The events are those that the landing stream wrote and those of one-event files, compacted or
+    not. The files are taken from the landing folder, or from `event_files` if they come as a
     table. Unreadable files are counted and passed over. Without any event nothing is written.
     """
     if event_files is None:
         event_files = events.read_event_files(lake.spark, events.landing_folder(lake))
-    landed = events.read_landed_events(lake).select(*EVENT_FIELDS)
+    archived = compacted_events(lake).join(event_files, "caminho", "left_anti").drop("caminho")
+    landed = events.read_landed_events(lake).unionByName(archived).select(*EVENT_FIELDS)
     parsed = events.parse_event_files(event_files).select("status", *EVENT_FIELDS)
 
     with cached(parsed.unionByName(landed.withColumn("status", F.lit(events.OK)))) as records:

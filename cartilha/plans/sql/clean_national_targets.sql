@@ -1,3 +1,4 @@
-SELECT DISTINCT ano, rede, if(isnan(COLUMNS('^(taxa|meta|percentual)_')), NULL,
-    COLUMNS('^(taxa|meta|percentual)_'))
+SELECT DISTINCT
+    ano, rede,
+    if(isnan(COLUMNS('^(taxa|meta|percentual)_')), NULL, COLUMNS('^(taxa|meta|percentual)_'))
 FROM meta_alfabetizacao_brasil

@@ -36,6 +36,19 @@ def null_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def differing_columns(columns: Sequence[str]) -> Column:
+    """An aggregate: the names of the columns on which a group's rows disagree, joined by commas.
+
+    Rows agree on a column if its least and greatest value are equal and it is null in all or in
+    none. That takes fixed space, however large the group.
+    """
+    names = [
+        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
+        for name in columns
+    ]
+    return F.concat_ws(",", *names).alias("differing_columns")
+
+
 def removed_duplicates(table: DataFrame) -> DataFrame:
     """The table's rows before and after cleaning, as one row if cleaning removes any."""
     tidy = normalize(table)

@@ -13,9 +13,9 @@ from cartilha.schema import LEVEL_SHARES, MUNICIPALITY_YEAR
 LEVEL_SUM_TOLERANCE = 0.5
 
 
-def rate_reconciliation(students: DataFrame, results: DataFrame) -> DataFrame:
-    """Each published municipal rate beside the rate of the same network's scored students."""
-    group = [*MUNICIPALITY_YEAR, "rede"]
+def rate_reconciliation(students: DataFrame, results: DataFrame, place: str) -> DataFrame:
+    """Each rate published for a `place`, beside the rate of the same network's scored students."""
+    group = [place, "ano", "rede"]
     published = results.select(*group, F.col("taxa_alfabetizacao").alias("published_rate"))
     computed = (
         students.where(has_score())

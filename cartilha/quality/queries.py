@@ -6,7 +6,7 @@ Given a `lake`, a query reads the entities from its Bronze and Silver layers; se
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.operators.combining import stacked, union_all
-from cartilha.operators.joins import orphans
+from cartilha.operators.joins import lookup, orphans
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import (
     ENTITIES,
@@ -16,7 +16,7 @@ from cartilha.plans.extracts import (
     STATE_TARGETS,
     STUDENTS,
 )
-from cartilha.quality import checks, profiles, published, recoding, students
+from cartilha.quality import checks, deliveries, profiles, published, recoding, students
 from cartilha.schema import EVENT_FIELDS
 from cartilha.sources.events import EVENTS
 from cartilha.sources.lake import Lake
@@ -158,7 +158,17 @@ def published_rate_reconciliation(
 ) -> DataFrame:
     """Published municipal rates beside the rates recomputed from the students."""
     data = Assessment.open(spark, sf_dir, lake)
-    return published.rate_reconciliation(data.students(), data.cleaned(MUNICIPAL_RESULTS))
+    results = data.cleaned(MUNICIPAL_RESULTS)
+    return published.rate_reconciliation(data.students(), results, "id_municipio")
+
+
+def state_rate_reconciliation(
+    spark: SparkSession, sf_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Published state rates beside the rates recomputed from the students."""
+    data = Assessment.open(spark, sf_dir, lake)
+    located = lookup(data.students(), data.municipality_states(), ["id_municipio"])
+    return published.rate_reconciliation(located, data.cleaned(STATE_RESULTS), "sigla_uf")
 
 
 def published_value_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -189,6 +199,11 @@ def municipality_code_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recoding.stable_areas(Assessment.open(spark, sf_dir).normalized("alunos"))
 
 
+def event_payload_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The event ids that were delivered with different contents, and the fields that differ."""
+    return deliveries.payload_conflicts(Assessment.open(spark, sf_dir).normalized(EVENTS))
+
+
 def _entities_and_events(data: Assessment) -> dict[str, DataFrame]:
     entities = {name: data.extracted(name) for name in ENTITIES}
     return entities | {EVENTS: data.sources[EVENTS].select(*EVENT_FIELDS)}

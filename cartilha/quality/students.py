@@ -10,6 +10,7 @@ from cartilha.functions.numbers import percent
 from cartilha.operators.cleaning import clean
 from cartilha.operators.joins import UNMATCHED, join_on, lookup, mark_matches
 from cartilha.operators.ordered import medians
+from cartilha.quality.profiles import differing_columns
 from cartilha.schema import CUT_SCORE, MUNICIPALITY_YEAR, STUDENT_KEY
 from cartilha.sources.scratch import materialize
 
@@ -64,18 +65,13 @@ def key_conflicts(students: DataFrame) -> DataFrame:
     """Each student and year with several cleaned rows, and the columns on which those disagree.
 
     `students` need not be clean. Only the few rows whose key repeats are cleaned and compared,
-    so the others are never shuffled in full. Rows agree on a column if its least and greatest
-    value are equal and it is null in all or in none, which takes fixed space per key.
+    so the others are never shuffled in full.
     """
-    differing = [
-        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
-        for name in students.drop(*STUDENT_KEY).columns
-    ]
-    differing_columns = F.concat_ws(",", *differing).alias("differing_columns")
+    compared = students.drop(*STUDENT_KEY).columns
     return (
         clean(lookup(students, repeated_keys(students), STUDENT_KEY, "left_semi"))
         .groupBy(*STUDENT_KEY)
-        .agg(F.count("*").alias("row_count"), differing_columns)
+        .agg(F.count("*").alias("row_count"), differing_columns(compared))
         .where(F.col("row_count") > 1)
     )
 

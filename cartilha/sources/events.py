@@ -24,6 +24,7 @@ OK = "ok"
 UNREADABLE = "unreadable"
 IGNORED = "ignored"
 
+_PART_FILES = "part-*.json"
 _EVENT_FILE_NAME = r"evento_[^/]*\.json\z"
 _EVENT_FILE_PATH = rf"\A{INGESTION_DATE}=([^/]*)/{_EVENT_FILE_NAME}"
 
@@ -51,7 +52,14 @@ def read_landed_events(lake: Lake) -> DataFrame:
 
 def stream_landed_events(lake: Lake) -> DataFrame:
     """The same records as a stream."""
-    return lake.spark.readStream.schema(LANDED_SCHEMA).json(landing_folder(lake))
+    reader = lake.spark.readStream.schema(LANDED_SCHEMA)
+    return reader.json(landing_folder(lake), pathGlobFilter=_PART_FILES)
+
+
+def has_landed(lake: Lake, with_event_files: bool) -> bool:
+    """Whether the landing folder holds any records or, if they count, any event files."""
+    names = f"{{{_PART_FILES},evento_*.json}}" if with_event_files else _PART_FILES
+    return storage.has_match(lake.spark, f"{landing_folder(lake)}/{INGESTION_DATE}=*/{names}")
 
 
 def read_event_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,8 +62,9 @@ class Lake:
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    """A table without rows, which the optimizer removes from any plan that uses it."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -75,11 +76,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return has_data and not storage.has_match(spark, f"{path}/{{_temporary,__magic*}}")
 
 
-def read_finished(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet table at `path`, or MissingTableError if it is absent or half written."""
-    if not is_finished(spark, path):
-        raise MissingTableError(f"{path} is missing or unfinished; run the job that writes it.")
-    return spark.read.parquet(path)
+def read_finished(spark: SparkSession, *paths: str) -> DataFrame:
+    """The Parquet files in `paths`, or MissingTableError if one is absent or half written."""
+    for path in paths:
+        if not is_finished(spark, path):
+            raise MissingTableError(f"{path} is missing or unfinished; run the job that writes it.")
+    return spark.read.parquet(*paths)
 
 
 def read_or_empty(

@@ -47,11 +47,10 @@ def snapshot_days(lake: Lake, entity: str) -> list[str]:
     return list(day_folders(lake.spark, lake.path(BRONZE, entity)))
 
 
-def read_snapshot(lake: Lake, entity: str, day: str | None = None) -> DataFrame:
-    """An entity's snapshot of `day`, by default its newest. No other day is read."""
-    folders = day_folders(lake.spark, lake.path(BRONZE, entity))
-    chosen = day or max(folders, default=None)
-    if chosen not in folders:
-        wanted = f"snapshot of {day}" if day else "snapshot"
-        raise MissingTableError(f"{lake.path(BRONZE, entity)} holds no {wanted}; run Bronze first.")
-    return read_finished(lake.spark, folders[chosen])
+def read_snapshot(lake: Lake, entity: str, *days: str) -> DataFrame:
+    """An entity's newest snapshot, or those of `days`. No other day is read."""
+    path = lake.path(BRONZE, entity)
+    chosen = days or snapshot_days(lake, entity)[-1:]
+    if not chosen:
+        raise MissingTableError(f"{path} holds no snapshot; run Bronze first.")
+    return read_finished(lake.spark, *[f"{path}/{INGESTION_DATE}={day}" for day in chosen])

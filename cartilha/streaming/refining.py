@@ -48,7 +48,7 @@ def clean_landed_events(
     spark, folder, path = lake.spark, events.landing_folder(lake), lake.path(SILVER, SILVER_EVENTS)
     if lake.has(SILVER, SILVER_EVENTS) and not storage.exists(spark, f"{path}/_checkpoint"):
         raise ValueError(f"{path} is kept by the batch job; a stream would repeat its rows.")
-    if not storage.has_match(spark, f"{folder}/ingestion_date=*"):
+    if not events.has_landed(lake, with_event_files):
         return None
     landed = events.stream_landed_events(lake).select(*EVENT_FIELDS)
     if with_event_files:

@@ -1,7 +1,7 @@
 """Ways to store a stream so that a restart neither loses nor repeats a row.
 
-A stream keeps its checkpoint inside its table, in `_checkpoint`, so the two are always copied,
-replaced and dropped together.
+A stream keeps its checkpoint inside its table, in `_checkpoint`, so the two are always replaced
+and dropped together.
 """
 
 from collections.abc import Callable, Sequence

@@ -134,3 +134,18 @@ def test_compaction_accounts_for_every_file_and_can_be_rerun(spark, lake):
     assert_rows(ledger(), [*settled, ("ok", "2026-09-02", "d")])
     assert spark.read.parquet(quarantine).isEmpty()
     assert len(list(Path(lake.path(BRONZE, COMPACTED_EVENTS)).glob("*/*.parquet"))) == 2
+
+
+def test_silver_keeps_compacted_events_whose_files_are_gone(spark, lake):
+    rows = [(f"ingestion_date=d/evento_{name}.json", f'{{"event_id": "{name}"}}') for name in "ab"]
+    compact_event_files(lake, small_table(spark, rows, FILE_COLUMNS))
+    drop_file(lake, "d/evento_b.json", {"event_id": "b"})
+    assert run_silver_events(lake)["duplicates_removed"] == 0
+    assert_rows(lake.read(SILVER, SILVER_EVENTS).select("event_id"), [("a",), ("b",)])
+
+
+def test_a_stream_never_takes_an_event_file_for_json_lines(lake):
+    drop_file(lake, "2026-09-01/evento_a.json", {"event_id": "a"})
+    assert clean_landed_events(lake) is None
+    clean_landed_events(lake, with_event_files=True).awaitTermination()
+    assert_rows(lake.read(SILVER, SILVER_EVENTS).select("event_id"), [("a",)])
