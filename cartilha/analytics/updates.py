@@ -15,7 +15,7 @@ EVENT_STATE_YEAR = ["uf_sigla", "ano"]
 
 def timed(events: DataFrame) -> DataFrame:
     """The events with a valid timestamp, and that instant as `event_time`."""
-    parsed = events.withColumn("event_time", parse_event_time(F.col("event_timestamp")))
+    parsed = events.withColumn("event_time", parse_event_time())
     return parsed.dropna(subset="event_time")
 
 

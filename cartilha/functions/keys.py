@@ -11,39 +11,39 @@ MUNICIPALITY_KEY_WIDTH = 7
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even if it holds dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def stripped(key: Column | str) -> Column:
-    """The key as text, without white space around it."""
-    return F.btrim(_as_text(key), F.lit(WHITE_SPACE))
-
-
-def state_key(key: Column | str) -> Column:
+def state_key(column: str) -> Column:
     """A state code, stripped and in capitals. Null stays null."""
-    return F.upper(stripped(key))
+    return F.expr(f"upper(btrim(string({quoted(column)}), '{WHITE_SPACE}'))")
 
 
-def municipality_key(key: Column | str, width: int = MUNICIPALITY_KEY_WIDTH) -> Column:
+def municipality_key(column: str, width: int = MUNICIPALITY_KEY_WIDTH) -> Column:
     """A municipality code, stripped and padded with zeros to `width`. Null stays null.
 
     Unlike a bare `lpad`, this never cuts a longer code, which would turn it into another
     municipality's, and it leaves a sign in front of the zeros.
     """
-    raw, text = _as_text(key), stripped(key)
-    # Nearly all keys are fine as they are, and seeing that is much cheaper than trimming.
-    starts_with_digit = (raw >= "0") & (raw < ":")
-    is_tidy = starts_with_digit & (F.length(raw) == width) & raw.substr(width, 1).between("0", "9")
-    first = F.substring(text, 1, 1)
-    signed = F.concat(first, F.lpad(F.substring(text, 2, width), width - 1, "0"))
-    padded = (
-        F.when(F.length(text) >= width, text)
-        .when(first.isin("+", "-"), signed)
-        .otherwise(F.lpad(text, width, "0"))
-    )
-    return F.when(is_tidy, raw).otherwise(padded)
+    raw = f"string({quoted(column)})"
+    text = f"btrim({raw}, '{WHITE_SPACE}')"
+    # Nearly all keys have the width and a digit at each end, which is cheaper to see than to trim.
+    return F.expr(f"""
+        CASE
+            WHEN length({raw}) = {width} AND {raw} >= '0' AND {raw} < ':'
+                AND substr({raw}, {width}) >= '0' AND substr({raw}, {width}) <= '9' THEN {raw}
+            WHEN length({text}) >= {width} THEN {text}
+            WHEN substr({text}, 1, 1) IN ('+', '-')
+                THEN substr({text}, 1, 1) || lpad(substr({text}, 2), {width - 1}, '0')
+            ELSE lpad({text}, {width}, '0')
+        END
+    """)
+
+
+# The rule for each column name under which the tables hold a geographic key.
+KEY_RULES = {"id_municipio": municipality_key, "sigla_uf": state_key, "uf_sigla": state_key}
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -52,13 +52,5 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     Among a trillion different rows, the chance that any two share both is about 1 in 10^15.
     """
     # The hash passes over nulls, so it is also told where they are.
-    values = [part for name in columns for part in (named(name).isNull(), named(name))]
-    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
-
-
-def _as_text(key: Column | str) -> Column:
-    return (F.col(key) if isinstance(key, str) else key).cast("string")
-
-
-# The rule for each column name under which the tables hold a geographic key.
-KEY_RULES = {"id_municipio": municipality_key, "sigla_uf": state_key, "uf_sigla": state_key}
+    values = ", ".join(f"isnull({name}), {name}" for name in map(quoted, columns))
+    return [F.expr(f"xxhash64({seed}, {values})") for seed in (1, 2)]

@@ -57,13 +57,15 @@ def clamp_percent(value: Column) -> Column:
     return F.when(value < 0, 0.0).when(value > 100, 100.0).otherwise(value)
 
 
-def normal_density(z: Column) -> Column:
+def normal_density(value: Column | str) -> Column:
     """The standard normal density."""
+    z = _column(value)
     return F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
 
 
-def normal_cdf(z: Column) -> Column:
+def normal_cdf(value: Column | str) -> Column:
     """The standard normal distribution function, to within 1e-7."""
+    z = _column(value)
     t = 1 / (1 + _TAIL_SCALE * F.abs(z))
     series = F.lit(0.0)
     for term in reversed(_TAIL_TERMS):

@@ -40,12 +40,13 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
 
 
-def parse_event_time(text: Column) -> Column:
+def parse_event_time(column: str = "event_timestamp") -> Column:
     """The instant that ISO-8601 text with an offset names, or null if it names none.
 
     A plain cast would also accept bare dates, missing offsets and surrounding white space, and
     would reject offsets beyond 18 hours.
     """
+    text = F.col(column)
     spelt = F.replace(text, F.lit("Z"), F.lit("+00:00"))
     wall_clock = F.concat(F.left(spelt, F.length(spelt) - 6), F.lit("Z")).try_cast("timestamp")
     hours, minutes = (F.substring(spelt, start, 2).try_cast("long") for start in (-5, -2))

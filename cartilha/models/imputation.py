@@ -37,7 +37,7 @@ def full_attendance_rates(students: DataFrame, absent_handicap: float = 0.0) ->
     deviation = F.sqrt(F.col("student_variance") + own + shared)
     chance, slope = F.col("chance"), F.col("slope")
     chances = predicted.withColumn("z", (F.col("level") - CUT_SCORE) / deviation).withColumns(
-        {"chance": normal_cdf(F.col("z")), "slope": normal_density(F.col("z")) / deviation}
+        {"chance": normal_cdf("z"), "slope": normal_density("z") / deviation}
     )
     # Beyond independent luck, an error in a school's level moves all its missing students
     # together, and an error in the municipality's level all its schools.

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from cartilha.functions.keys import KEY_RULES, named
+from cartilha.functions.keys import KEY_RULES, quoted
 from cartilha.functions.numbers import nan_to_null
 
 
@@ -30,7 +30,7 @@ def normalize_keys(table: DataFrame) -> DataFrame:
 
 def nans_to_nulls(table: DataFrame) -> DataFrame:
     """Make null the only way in which a number is missing."""
-    return table.withColumns({name: nan_to_null(named(name)) for name in _float_columns(table)})
+    return table.withColumns({name: nan_to_null(quoted(name)) for name in _float_columns(table)})
 
 
 def normalize(table: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def clean(table: DataFrame) -> DataFrame:
 
 def select_by_prefix(table: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     """The `keys`, then each column whose name starts with `prefix`, in table order."""
-    return table.select(*keys, *[named(name) for name in table.columns if name.startswith(prefix)])
+    prefixed = [name for name in table.columns if name.startswith(prefix)]
+    return table.select(*keys, *map(quoted, prefixed))
 
 
 def _float_columns(table: DataFrame) -> list[str]:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import named
+from cartilha.functions.keys import quoted
 from cartilha.operators.joins import lookup
 from cartilha.operators.small import constant
 
@@ -54,16 +54,16 @@ def decode_distinct(
     if codebooks is None or bits * len(columns) > 63:
         return _decode_by_joins(table, dictionary, table_name, columns).dropDuplicates()
 
-    numbered, packed, unpacked = table, F.lit(0), {}
+    numbered, fields, unpacked = table, [], {}
     for position, (column, known) in enumerate(labels.items()):
-        codes = codebooks[column]
+        codes, shift = codebooks[column], bits * position
         numbers = {code: sorted(set(map(known.index, found))) for code, found in codes.items()}
         numbered = numbered.withColumn(column, _translated(column, numbers, "long"))
-        packed += F.shiftleft(F.zeroifnull(named(column)), bits * position)
-        number = F.shiftright("_labels", bits * position) % 2**bits
-        unpacked[column] = constant(known, "array<string>")[number.cast("int")]
-    distinct = numbered.withColumn("_labels", packed).drop(*columns).dropDuplicates()
-    return distinct.withColumns(unpacked).select(*map(named, table.columns))
+        fields.append(f"shiftleft(zeroifnull({quoted(column)}), {shift})")
+        number = F.expr(f"int(shiftright(_labels, {shift}) % {2**bits})")
+        unpacked[column] = F.get(constant(known, "array<string>"), number)
+    packed = numbered.withColumn("_labels", F.expr(" + ".join(fields))).drop(*columns)
+    return packed.dropDuplicates().withColumns(unpacked).selectExpr(*map(quoted, table.columns))
 
 
 def add_names(table: DataFrame, directory: DataFrame, key: str, directory_key: str) -> DataFrame:
@@ -75,7 +75,7 @@ def add_names(table: DataFrame, directory: DataFrame, key: str, directory_key: s
     names = directory.select(directory_key, "nome").distinct().toDF(key, name_column)
     columns = list(table.columns)
     columns.insert(columns.index(key) + 1, name_column)
-    return lookup(table, names, [key]).select(*map(named, columns))
+    return lookup(table, names, [key]).selectExpr(*map(quoted, columns))
 
 
 def _entries(dictionary: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -100,10 +100,10 @@ def _small_codebooks(
 def _translated(column: str, values_by_code: dict[str, list], value_type: str) -> Column:
     """The value of the column's code, or null. Only a code with several values needs more rows."""
     codebook = constant(values_by_code, f"map<string, array<{value_type}>>")
-    values = F.try_element_at(codebook, named(column).cast("string"))
+    values = F.try_element_at(codebook, F.expr(f"string({quoted(column)})"))
     if any(len(found) > 1 for found in values_by_code.values()):
         return F.explode_outer(values)
-    return values[0]
+    return F.get(values, 0)
 
 
 def _decode_by_joins(
@@ -114,4 +114,5 @@ def _decode_by_joins(
     for column, label in labels.items():
         codes = dictionary_slice(dictionary, table_name, column).toDF(column, label)
         decoded = lookup(decoded, codes, [column])
-    return decoded.select(*[named(labels.get(name, name)).alias(name) for name in table.columns])
+    kept = [quoted(labels.get(name, name)) for name in table.columns]
+    return decoded.select(*kept).toDF(*table.columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import named
+from cartilha.functions.keys import quoted
 
 # The largest lookup table to broadcast, in bytes as stored. It takes several times that in memory.
 BROADCAST_LIMIT_SETTING = "spark.cartilha.broadcastLimitBytes"
@@ -33,10 +33,8 @@ def join_on(
     a null key matches a null key.
     """
     aliases = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
-    condition = [
-        named(key).eqNullSafe(F.col(alias)) if null_matches else named(key) == F.col(alias)
-        for key, alias in aliases.items()
-    ]
+    equals = "<=>" if null_matches else "="
+    condition = F.expr(" AND ".join(f"{quoted(key)} {equals} {aliases[key]}" for key in keys))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -81,13 +79,14 @@ def mark_matches(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
     Null matches null, and repeated keys in `other` add no rows.
     """
-    known = other.select(named(key)).distinct().withColumn("match_status", F.lit(MATCHED))
+    known = other.select(quoted(key)).distinct().withColumn("match_status", F.lit(MATCHED))
     return lookup(table, known, [key], null_matches=True).fillna({"match_status": UNMATCHED})
 
 
 def orphans(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose key `other` doesn't have. Null matches null."""
-    return lookup(table, other.select(named(key)).distinct(), [key], "left_anti", null_matches=True)
+    known = other.select(quoted(key)).distinct()
+    return lookup(table, known, [key], "left_anti", null_matches=True)
 
 
 def _salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -96,16 +95,17 @@ def _salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Da
     Facts are salted by the partition they come from. That is stable when a task is retried, and
     unlike a hash of the row it also separates exact copies.
     """
-    fingerprint = F.xxhash64(*[named(key).try_cast(facts.schema[key].dataType) for key in keys])
+    # Equal numbers of different types hash differently, so both sides hash the facts' types.
+    key_hash = F.xxhash64(*[F.col(quoted(k)).try_cast(facts.schema[k].dataType) for k in keys])
     if facts.isStreaming:
         salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
         salts = shuffle_width(facts.sparkSession)
-        counts = facts.groupBy(fingerprint.alias("fingerprint")).count()
+        counts = facts.groupBy(key_hash.alias("key_hash")).count()
         hottest = counts.orderBy(F.desc("count")).take(HOT_KEYS)
         # A key with less than a tenth of a task's share is not worth the copies of its rows.
         worthwhile = sum(row["count"] for row in hottest) / salts / 10
-        is_hot = fingerprint.isin([row.fingerprint for row in hottest if row["count"] > worthwhile])
+        is_hot = key_hash.isin([row.key_hash for row in hottest if row["count"] > worthwhile])
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (
         facts.withColumn("_salt", F.spark_partition_id() % (last_salt + 1)),

@@ -11,7 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import named
+from cartilha.functions.keys import quoted
 from cartilha.operators.cleaning import nans_to_nulls
 from cartilha.operators.joins import is_broadcastable, join_on, orphans
 
@@ -31,15 +31,15 @@ def duplicate_checks(table: DataFrame, dataset: str, key: Sequence[str] = ()) ->
 def key_check(table: DataFrame, dataset: str, key: Sequence[str]) -> DataFrame:
     """The key half of `duplicate_checks` alone, which reads and shuffles only the key."""
     key = _present(table, key)
-    copies = nans_to_nulls(table).groupBy(*map(named, key)).agg(F.count("*").alias("_rows"))
-    totals = copies.agg(_total(F.col("_rows") - 1).alias("surplus"))
+    copies = nans_to_nulls(table).groupBy(*map(quoted, key)).agg(F.count("*").alias("_rows"))
+    totals = copies.agg(_total("_rows - 1").alias("surplus"))
     finding = _finding("key_duplicates", ",".join(key), F.col("surplus"))
     return _report(totals, dataset, [finding] if key else [])
 
 
 def null_checks(table: DataFrame, dataset: str, columns: Sequence[str]) -> DataFrame:
     """Count null or NaN values in each of `columns`. A column that the table lacks passes."""
-    missing = [F.count_if(named(column).isNull()) for column in _present(table, columns)]
+    missing = [F.count_if(F.isnull(quoted(column))) for column in _present(table, columns)]
     totals = nans_to_nulls(table).agg(F.array(*missing).alias("nulls"))
     return _report(totals, dataset, _null_findings(table, columns))
 
@@ -68,10 +68,10 @@ def orphan_count(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     If the known keys can be broadcast, matched rows are dropped as early as the scan. Otherwise
     rows are counted per key first, so that the join sees each key once however frequent it is.
     """
-    known = other.select(named(key)).distinct()
+    known = other.select(quoted(key)).distinct()
     if is_broadcastable(known):
         return orphans(table, known, key).agg(F.count("*").alias("unmatched_rows"))
-    per_key = table.groupBy(named(key)).agg(F.count("*").alias("_rows"))
+    per_key = table.groupBy(quoted(key)).agg(F.count("*").alias("_rows"))
     unmatched = join_on(per_key, known, [key], "left_anti", null_matches=True)
     return unmatched.agg(_total("_rows").alias("unmatched_rows"))
 
@@ -94,12 +94,12 @@ def checks_with_verdicts(
 
 def _duplicate_totals(table: DataFrame, key: list[str], critical: Sequence[str] = ()) -> DataFrame:
     """One row: `rows`, `distinct_rows`, `distinct_keys` and the `nulls` of each critical column."""
-    copies = nans_to_nulls(table).groupBy(*map(named, table.columns)).agg(F.count("*").alias("_n"))
-    nulls = {f"_nulls_{i}": F.when(named(c).isNull(), F.col("_n")) for i, c in enumerate(critical)}
-    per_key = copies.groupBy(*map(named, key)).agg(
-        F.sum("_n").alias("_rows"),
-        F.count("*").alias("_distinct_rows"),
-        *[F.sum(rows).alias(name) for name, rows in nulls.items()],
+    copies = nans_to_nulls(table).groupBy(*map(quoted, table.columns)).agg(F.expr("count(*) AS _n"))
+    nulls = {f"_nulls_{position}": quoted(name) for position, name in enumerate(critical)}
+    per_key = copies.groupBy(*map(quoted, key)).agg(
+        F.expr("sum(_n) AS _rows"),
+        F.expr("count(*) AS _distinct_rows"),
+        *[F.expr(f"sum(_n) FILTER (WHERE {c} IS NULL) AS {name}") for name, c in nulls.items()],
     )
     return per_key.agg(
         _total("_rows").alias("rows"),
@@ -146,5 +146,5 @@ def _present(table: DataFrame, columns: Sequence[str]) -> list[str]:
     return [column for column in columns if column in table.columns]
 
 
-def _total(column: Column | str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
+def _total(expression: str) -> Column:
+    return F.expr(f"coalesce(sum({expression}), 0)")

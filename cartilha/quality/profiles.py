@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import KEY_RULES, named
+from cartilha.functions.keys import KEY_RULES, quoted
 from cartilha.functions.numbers import rounded_percent
 from cartilha.operators.cleaning import nans_to_nulls, normalize
+from cartilha.operators.small import constant
 
 
 def volume(table: DataFrame) -> DataFrame:
@@ -18,8 +19,8 @@ def volume(table: DataFrame) -> DataFrame:
 
 def null_percents(columns: Sequence[str]) -> Column:
     """An aggregate: the rounded percent of nulls in each column, as an array in their order."""
-    rows = F.count("*")
-    return F.array(*[rounded_percent(rows - F.count(named(name)), rows) for name in columns])
+    rows, filled = F.count("*"), F.array(*[F.count(quoted(name)) for name in columns])
+    return F.transform(filled, lambda values: rounded_percent(rows - values, rows))
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def null_profile(table: DataFrame) -> DataFrame:
 
     A handful of nulls in a large table thus goes unlisted; `null_checks` counts them exactly.
     """
-    percents = F.map_from_arrays(F.lit(table.columns), null_percents(table.columns))
+    names = constant(table.columns, "array<string>")
+    percents = F.map_from_arrays(names, null_percents(table.columns))
     return (
         nans_to_nulls(table)
         .agg(percents.alias("percents"))
@@ -52,7 +54,7 @@ def differing_columns(columns: Sequence[str]) -> Column:
 def removed_duplicates(table: DataFrame) -> DataFrame:
     """The table's rows before and after cleaning, as one row if cleaning removes any."""
     tidy = normalize(table)
-    copies = tidy.groupBy(*map(named, tidy.columns)).agg(F.count("*").alias("_copies"))
+    copies = tidy.groupBy(*map(quoted, tidy.columns)).agg(F.count("*").alias("_copies"))
     return (
         copies.agg(F.sum("_copies").alias("rows_before"), F.count("*").alias("rows_after"))
         .withColumn("removed", F.col("rows_before") - F.col("rows_after"))

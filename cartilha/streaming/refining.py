@@ -83,7 +83,7 @@ def with_failed_field(deliveries: DataFrame, states: DataFrame) -> DataFrame:
     rules = {
         "event_id": F.col("event_id") != "",
         "event_type": F.col("event_type").isin(INDICATOR_UPDATE, TARGET_UPDATE, MEASUREMENT),
-        "event_timestamp": parse_event_time(F.col("event_timestamp")).isNotNull(),
+        "event_timestamp": parse_event_time().isNotNull(),
         "uf_sigla": F.col("is_known"),
         "ano": F.col("ano").isNotNull(),
         "taxa_alfabetizacao": F.col("taxa_alfabetizacao").between(0, 100),

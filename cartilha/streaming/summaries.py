@@ -96,7 +96,7 @@ def rolling_state_rate(deliveries: DataFrame, days: int = 7) -> LiveSummary:
 
 def arrival_monitor(deliveries: DataFrame, late_after_seconds: int = HOUR) -> LiveSummary:
     """Each hour's deliveries, how many were untimed, late or early, and the worst delay."""
-    delay, event_time = F.col("delay"), parse_event_time(F.col("event_timestamp"))
+    delay, event_time = F.col("delay"), parse_event_time()
     groups = (
         deliveries.select(
             period_start("recebido_em", HOUR).alias("arrival_hour"),

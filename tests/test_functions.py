@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cartilha.functions import keys, literacy, numbers, times
 from cartilha.operators.small import small_table
@@ -17,7 +16,7 @@ from tests.support import NAN, rows_of, utc
 
 def evaluate(spark, expression, values, data_type="string") -> list:
     table = small_table(spark, [(value,) for value in values], f"x {data_type}")
-    return [value for (value,) in rows_of(table.select(expression(F.col("x"))))]
+    return [value for (value,) in rows_of(table.select(expression("x")))]
 
 
 def test_municipality_keys_are_padded_but_never_cut(spark):
