@@ -102,9 +102,8 @@ def percentile_ranks(students: DataFrame) -> DataFrame:
         ranked = running_sum(counts, group, ["proficiencia"], F.col("count"))
         return ranked.select(*group, "proficiencia", middle)
 
-    # The national table has a row per distinct score. Once stored, it is seen to be small.
     jobs = {
-        "national": lambda: materialize(percentiles(["ano"], "national_percentile")),
+        "national": lambda: percentiles(["ano"], "national_percentile"),
         "municipal": lambda: percentiles(MUNICIPALITY_YEAR, "municipal_percentile"),
     }
     tables = side_by_side(students.sparkSession, jobs)

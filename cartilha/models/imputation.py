@@ -87,7 +87,7 @@ def _school_levels(schools: DataFrame) -> DataFrame:
     )
     effect_variance = municipality_variance / (1 + municipality_variance * F.col("precision"))
     effect = effect_variance * F.col("pull")
-    return lookup(schools, materialize(evidence), MUNICIPALITY_YEAR).withColumns(
+    return lookup(schools, evidence, MUNICIPALITY_YEAR).withColumns(
         {
             "level": F.col("model_mean") + reliability * excess + (1 - reliability) * effect,
             "own_variance": (1 - reliability) * F.col("school_variance"),

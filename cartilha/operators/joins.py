@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
+from cartilha.sources.scratch import materialize
 
-# The largest lookup table to broadcast, in bytes as stored. It takes several times that in memory.
+# The most memory, in bytes, that a broadcast lookup table may take.
 BROADCAST_LIMIT_SETTING = "spark.cartilha.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# A table whose files are this many times smaller than the limit isn't worth a job to measure it.
+_SAFETY_FACTOR = 64
 
 # How many of the most frequent keys are spread out when the lookup table is too large.
 HOT_KEYS = 1_000
@@ -51,21 +54,22 @@ def lookup(
     join shuffles, with each frequent key salted over all tasks. `how` is left, inner, left_semi
     or left_anti.
     """
-    if is_broadcastable(table):
-        return join_on(facts, F.broadcast(table), keys, how, null_matches)
-    if not facts.isStreaming and is_broadcastable(facts):
-        return join_on(facts, table, keys, how, null_matches)
-    facts, table = _salted(facts, table, keys)
-    return join_on(facts, table, [*keys, "_salt"], how, null_matches).drop("_salt")
+    limit = _broadcast_limit(table.sparkSession)
+    if not is_tiny(table):
+        if not facts.isStreaming:
+            if _stored_bytes(facts) <= limit / 4:
+                # One task can take all of these facts, so no key can have too many.
+                return join_on(facts, table, keys, how, null_matches)
+            table = materialize(table)
+        if _stored_bytes(table) > limit or _memory_bytes(table) > limit:
+            facts, table = _salted(facts, table, keys)
+            return join_on(facts, table, [*keys, "_salt"], how, null_matches).drop("_salt")
+    return join_on(facts, F.broadcast(table), keys, how, null_matches)
 
 
-def is_broadcastable(table: DataFrame) -> bool:
-    """Whether `table` is within the size limit, going by the size of the files behind it.
-
-    Spark overestimates the result of a join by far. Materialize one to have its real size count.
-    """
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
+def is_tiny(table: DataFrame) -> bool:
+    """Whether the files behind `table` are so small that it can be broadcast unmeasured."""
+    return _stored_bytes(table) * _SAFETY_FACTOR <= _broadcast_limit(table.sparkSession)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -89,6 +93,22 @@ def orphans(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return lookup(table, known, [key], "left_anti", null_matches=True)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """Spark's estimate from the size of the files. For the result of a join it is far too high."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _memory_bytes(table: DataFrame) -> int:
+    """The measured size of the rows, uncompressed and with the overhead of a hash table."""
+    lengths = [f"zeroifnull(octet_length(string({quoted(name)})))" for name in table.columns]
+    overhead = 32 + 16 * len(lengths)
+    return table.selectExpr(f"zeroifnull(sum({overhead} + {' + '.join(lengths)}))").first()[0]
+
+
 def _salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides: one of many for a frequent key's facts, all for its table rows.
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
 from cartilha.operators.cleaning import nans_to_nulls
-from cartilha.operators.joins import is_broadcastable, join_on, orphans
+from cartilha.operators.joins import is_tiny, join_on, lookup, orphans
+from cartilha.sources.scratch import materialize
 
 ALL_COLUMNS = "*"
 
@@ -39,9 +40,7 @@ def key_check(table: DataFrame, dataset: str, key: Sequence[str]) -> DataFrame:
 
 def null_checks(table: DataFrame, dataset: str, columns: Sequence[str]) -> DataFrame:
     """Count null or NaN values in each of `columns`. A column that the table lacks passes."""
-    missing = [F.count_if(F.isnull(quoted(column))) for column in _present(table, columns)]
-    totals = nans_to_nulls(table).agg(F.array(*missing).alias("nulls"))
-    return _report(totals, dataset, _null_findings(table, columns))
+    return _report(_null_totals(table, columns), dataset, _null_findings(table, columns))
 
 
 def referential_check(
@@ -65,11 +64,11 @@ def referential_check(
 def orphan_count(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """One row with `unmatched_rows`: how many rows' `key` is not in `other`. Null matches null.
 
-    If the known keys can be broadcast, matched rows are dropped as early as the scan. Otherwise
+    If the known keys are few, matched rows are dropped as early as the scan. Otherwise
     rows are counted per key first, so that the join sees each key once however frequent it is.
     """
     known = other.select(quoted(key)).distinct()
-    if is_broadcastable(known):
+    if is_tiny(known):
         return orphans(table, known, key).agg(F.count("*").alias("unmatched_rows"))
     per_key = table.groupBy(quoted(key)).agg(F.count("*").alias("_rows"))
     unmatched = join_on(per_key, known, [key], "left_anti", null_matches=True)
@@ -79,36 +78,54 @@ def orphan_count(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def checks_with_verdicts(
     table: DataFrame, dataset: str, key: Sequence[str], critical: Sequence[str]
 ) -> DataFrame:
-    """`duplicate_checks` and `null_checks` from one scan, and a verdict row for each of the two."""
-    key = _present(table, key)
-    groups = {
-        "duplicates_verdict": _duplicate_findings(key),
-        "nulls_verdict": _null_findings(table, critical),
-    }
-    findings = [finding for group in groups.values() for finding in group]
-    for verdict, group in groups.items():
-        all_passed = reduce(and_, [finding["passed"] for finding in group], F.lit(True))
-        findings.append(_finding(verdict, ALL_COLUMNS, F.lit(None), all_passed))
-    return _report(_duplicate_totals(table, key, _present(table, critical)), dataset, findings)
-
-
-def _duplicate_totals(table: DataFrame, key: list[str], critical: Sequence[str] = ()) -> DataFrame:
-    """One row: `rows`, `distinct_rows`, `distinct_keys` and the `nulls` of each critical column."""
-    copies = nans_to_nulls(table).groupBy(*map(quoted, table.columns)).agg(F.expr("count(*) AS _n"))
-    nulls = {f"_nulls_{position}": quoted(name) for position, name in enumerate(critical)}
-    per_key = copies.groupBy(*map(quoted, key)).agg(
-        F.expr("sum(_n) AS _rows"),
-        F.expr("count(*) AS _distinct_rows"),
-        *[F.expr(f"sum(_n) FILTER (WHERE {c} IS NULL) AS {name}") for name, c in nulls.items()],
+    """`duplicate_checks` and `null_checks`, each with a verdict row, for a mostly clean table.
+
+    Every duplicate is among the rows whose key repeats. So only keys are shuffled to find those
+    rows, and only they are compared in full.
+    """
+    table, key = nans_to_nulls(table), _present(table, key)
+    suspects = table
+    if key:
+        suspects = lookup(table, repeated_keys(table, key), key, "left_semi", null_matches=True)
+    duplicates = _with_verdict("duplicates_verdict", _duplicate_findings(key))
+    nulls = _with_verdict("nulls_verdict", _null_findings(table, critical))
+    return _report(_duplicate_totals(suspects, key), dataset, duplicates).unionByName(
+        _report(_null_totals(table, critical), dataset, nulls)
     )
-    return per_key.agg(
-        _total("_rows").alias("rows"),
-        _total("_distinct_rows").alias("distinct_rows"),
-        F.count("*").alias("distinct_keys"),
-        F.array(*map(_total, nulls)).alias("nulls"),
+
+
+def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each value of `key` that has several rows, with their number in `_copies`, stored."""
+    copies = table.groupBy(*map(quoted, key)).agg(F.count("*").alias("_copies"))
+    return materialize(copies.where("_copies > 1"))
+
+
+def _duplicate_totals(table: DataFrame, key: list[str]) -> DataFrame:
+    """One row with the numbers of `rows`, `distinct_rows` and `distinct_keys`."""
+    return (
+        nans_to_nulls(table)
+        .groupBy(*map(quoted, table.columns))
+        .agg(F.expr("count(*) AS _copies"))
+        .groupBy(*map(quoted, key))
+        .agg(F.expr("sum(_copies) AS _rows"), F.expr("count(*) AS _distinct_rows"))
+        .agg(
+            _total("_rows").alias("rows"),
+            _total("_distinct_rows").alias("distinct_rows"),
+            F.count("*").alias("distinct_keys"),
+        )
     )
 
 
+def _null_totals(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    missing = [F.count_if(F.isnull(quoted(column))) for column in _present(table, columns)]
+    return nans_to_nulls(table).agg(F.array(*missing).alias("nulls"))
+
+
+def _with_verdict(name: str, findings: list[Column]) -> list[Column]:
+    all_passed = reduce(and_, [finding["passed"] for finding in findings], F.lit(True))
+    return [*findings, _finding(name, ALL_COLUMNS, F.lit(None), all_passed)]
+
+
 def _duplicate_findings(key: list[str]) -> list[Column]:
     rows = F.col("rows")
     findings = [_finding("exact_duplicates", ALL_COLUMNS, rows - F.col("distinct_rows"))]

@@ -10,6 +10,7 @@ from cartilha.functions.numbers import percent
 from cartilha.operators.cleaning import clean
 from cartilha.operators.joins import UNMATCHED, join_on, lookup, mark_matches
 from cartilha.operators.ordered import medians
+from cartilha.quality.checks import repeated_keys
 from cartilha.quality.profiles import differing_columns
 from cartilha.schema import CUT_SCORE, MUNICIPALITY_YEAR, STUDENT_KEY
 from cartilha.sources.scratch import materialize
@@ -55,12 +56,6 @@ def lookup_losses(
     )
 
 
-def repeated_keys(students: DataFrame) -> DataFrame:
-    """Each complete student key that has several rows, with their `count`, as a stored table."""
-    copies = students.dropna(subset=STUDENT_KEY).groupBy(*STUDENT_KEY).count()
-    return materialize(copies.where(F.col("count") > 1))
-
-
 def key_conflicts(students: DataFrame) -> DataFrame:
     """Each student and year with several cleaned rows, and the columns on which those disagree.
 
@@ -69,7 +64,7 @@ def key_conflicts(students: DataFrame) -> DataFrame:
     """
     compared = students.drop(*STUDENT_KEY).columns
     return (
-        clean(lookup(students, repeated_keys(students), STUDENT_KEY, "left_semi"))
+        clean(lookup(students, _repeated_students(students), STUDENT_KEY, "left_semi"))
         .groupBy(*STUDENT_KEY)
         .agg(F.count("*").alias("row_count"), differing_columns(compared))
         .where(F.col("row_count") > 1)
@@ -83,11 +78,11 @@ def with_quarantine_reason(students: DataFrame, results: DataFrame) -> DataFrame
     for every row of a student and year that occurs twice; nothing says which of them is right.
     """
     matched = mark_matches(students, results, "id_municipio")
-    marked = lookup(matched, repeated_keys(students), STUDENT_KEY)
+    marked = lookup(matched, _repeated_students(students), STUDENT_KEY)
     reason = (
         F.when(F.greatest(*map(F.isnull, CRITICAL_COLUMNS)), "missing_key")
         .when(F.col("match_status") == UNMATCHED, "orphan")
-        .when(F.col("count").isNotNull(), "duplicate_key")
+        .when(F.col("_copies").isNotNull(), "duplicate_key")
     )
     return marked.select(*students.columns, reason.alias("reason"))
 
@@ -133,7 +128,11 @@ def score_anomalies(students: DataFrame, min_scores: int = 10, threshold: float
     )
     spread = medians(centred.withColumn("distance", F.abs("excess")), ["ano"], "distance")
     return (
-        lookup(centred, materialize(spread), ["ano"])
+        lookup(centred, spread, ["ano"])
         .select(*changes.columns, F.try_divide("excess", "median").alias("deviation"))
         .where(F.abs("deviation") > threshold)
     )
+
+
+def _repeated_students(students: DataFrame) -> DataFrame:
+    return repeated_keys(students.dropna(subset=STUDENT_KEY), STUDENT_KEY)

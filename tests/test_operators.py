@@ -11,6 +11,7 @@ from cartilha.operators import cleaning, decoding, joins, ordered
 from cartilha.operators.combining import side_by_side
 from cartilha.operators.components import connected_components
 from cartilha.operators.small import collect_small, small_table
+from cartilha.sources.scratch import materialize
 from tests.support import NAN, assert_rows, assert_same_table, physical_plan, rows_of
 
 
@@ -90,6 +91,13 @@ class TestLookup:
         plan = physical_plan(joins.lookup(facts, table, ["key"]))
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
+    def test_the_real_size_of_a_table_decides_and_not_its_estimate(self, spark, facts, configure):
+        configure({joins.BROADCAST_LIMIT_SETTING: "100000"})
+        few_keys = spark.range(1_000_000).select((F.col("id") % 9).alias("key")).distinct()
+        assert "_salt" not in physical_plan(joins.lookup(facts, few_keys, ["key"], "inner"))
+        well_compressed = materialize(few_keys.withColumn("text", F.repeat(F.lit("x"), 20_000)))
+        assert "_salt" in physical_plan(joins.lookup(facts, well_compressed, ["key"]))
+
     @pytest.mark.parametrize(
         ("how", "null_matches"), [("left", False), ("inner", True), ("left_anti", True)]
     )
