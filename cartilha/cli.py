@@ -1,6 +1,7 @@
 """The command line: run the lake's stages, a maintenance job, a stream or a query."""
 
 import argparse
+import difflib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -101,6 +102,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cartilha").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    if arguments.sources and not storage.exists(spark, arguments.sources):
+        raise SystemExit(f"There is no folder {arguments.sources}.")
     try:
         arguments.handler(Invocation(spark, arguments))
     except MissingTableError as error:
@@ -124,6 +127,9 @@ def _job(on: Invocation) -> None:
 def _stream(on: Invocation) -> None:
     if running := STREAMS[on.arguments.name](on):
         running.awaitTermination()
+        print("The stream has caught up.")
+    else:
+        print("No events have landed yet.")
 
 
 def _query(on: Invocation) -> None:
@@ -137,6 +143,13 @@ def _query(on: Invocation) -> None:
         result.show(truncate=40)
 
 
+def _query_name(name: str) -> str:
+    if name not in QUERIES:
+        nearest = ", ".join(difflib.get_close_matches(name, QUERIES, cutoff=0))
+        raise argparse.ArgumentTypeError(f"there is no query {name}; the nearest are {nearest}")
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     lake_options = argparse.ArgumentParser(add_help=False)
     lake_options.add_argument("--lake", required=True, help="the lake's root folder or URI")
@@ -162,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.set_defaults(handler=_stream)
 
     query = commands.add_parser("query", help="run one of the queries that 'list' shows")
-    query.add_argument("name", choices=QUERIES, metavar="name")
+    query.add_argument("name", type=_query_name)
     query.add_argument("--sources", required=True, help="folder of the Parquet source tables")
     query.add_argument("--lake", help="read cleaned entities from this lake and don't derive them")
     query.add_argument("--output", help="write the result to this new Parquet folder")

@@ -52,7 +52,8 @@ def rate_intervals(
     resampled = F.sort_array(F.collect_list(F.when(F.col("resample") > 0, rate)))
     tail = resamples // 40
     # Blocks are small but much work, so Spark must not merge their tasks by size.
-    tasks = shuffle_width(students.sparkSession)
+    spark = students.sparkSession
+    tasks = min(shuffle_width(spark), 2 * spark.sparkContext.defaultParallelism)
     return (
         blocks.repartition(tasks, *STATE_YEAR, "block")
         .mapInArrow(resample, columns)

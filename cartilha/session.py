@@ -3,6 +3,7 @@
 No result depends on these settings; every job also runs in a session built elsewhere.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -28,4 +29,18 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` out under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName("cartilha").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in local_defaults(spark).items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, and not on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core. Spark's 200 would each need a state store."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}

@@ -3,12 +3,12 @@
 Every executor can reach that folder, so what is written there survives the loss of any of them.
 """
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartilha.session import is_local
 from cartilha.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cartilha-"))
     return context.getCheckpointDir()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartilha.session import local_defaults
 from cartilha.sources.lake import empty_table
 from cartilha.sources.upserts import KeyedTable
 
@@ -100,9 +101,10 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream copies the session's settings as it starts, so the session gets its own back.
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = STATE_SETTINGS | local_defaults(spark)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
     finally:

@@ -9,14 +9,23 @@ from cartilha.session import build_session
 from cartilha.sources.lake import Lake
 from tests.odd_tables import write_odd_tables
 
+# With tables this small, a test's time is all start-up, compilation and file handling.
+QUICK_ON_SMALL_TABLES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "4",
+            **QUICK_ON_SMALL_TABLES,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             # A zone with an odd offset shows up any result that depends on the session's zone.

@@ -126,6 +126,14 @@ def test_an_unknown_stage_is_refused(lake):
         run_lake(lake, stages=["platinum"])
 
 
+def test_mistakes_on_the_command_line_get_short_answers(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="no folder"):
+        main(["run", "--sources", str(tmp_path / "nowhere"), "--lake", str(tmp_path)])
+    with pytest.raises(SystemExit):
+        main(["query", "target_gaps", "--sources", str(tmp_path)])
+    assert "the nearest are target_gap," in capsys.readouterr().err
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
