@@ -45,7 +45,8 @@ def refresh_from_bronze(lake: Lake) -> list[str]:
     """
     stored = snapshot_days(lake, STUDENTS)
     logged = day_folders(lake.spark, lake.path(GOLD, CHANGE_LOG))
-    days = [day for day in stored if day not in logged or day == stored[-1]]
+    done = logged.keys() & day_folders(lake.spark, lake.path(GOLD, DAILY_INDICATORS))
+    days = [day for day in stored if day not in done or day == stored[-1]]
     refresh_indicator(lake, Snapshots.from_lake(lake, STUDENTS, days))
     return days
 

@@ -10,6 +10,7 @@ A forecast's uncertainty has a local part, which averages out over municipalitie
 of the random walk, which all share.
 """
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ from cartilha.operators.small import collect_small
 from cartilha.schema import FINAL_TARGET_YEAR, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # A few years say little about how far the national rate can swing. They are weighed together with
 # a prior belief in swings of this many points, which counts as much as this many years.
 PRIOR_SWING, PRIOR_YEARS = 3.0, 2
@@ -52,6 +55,7 @@ def rate_outlook(
     Each row has `geo_level`, `sigla_uf`, `id_municipio`, `ano`, the `students` assumed,
     `forecast_rate`, `standard_error`, a 95% interval, `target` and `probability_of_reaching`.
     Municipalities without a state form a state of their own, so that the country adds up.
+    Stray years with hardly any students are logged and take no part.
     """
     history = materialize(counts.dropna(subset=MUNICIPALITY_YEAR))
     country = _country(history)
@@ -105,7 +109,10 @@ def _country(history: DataFrame) -> _Country:
     yearly = history.groupBy("ano").agg(F.sum("literate"), F.sum("students"))
     rows = sorted(collect_small(yearly, "years")) or [(FINAL_TARGET_YEAR, 0, 1)]
     totals = np.array(rows, dtype=float)
-    years, literate, students = totals[totals[:, 2] >= LEAST_YEAR_SHARE * totals[:, 2].max()].T
+    is_stray = totals[:, 2] < LEAST_YEAR_SHARE * totals[:, 2].max()
+    if is_stray.any():
+        log.warning("Too few students to count as assessed: years %s", totals[is_stray, 0].tolist())
+    years, literate, students = totals[~is_stray].T
     share = (literate.sum() + 0.5) / (students.sum() + 1)
     spanned = max(1, int(years[-1] - years[0]))
     rates, gaps = 100 * literate / students, np.diff(years)

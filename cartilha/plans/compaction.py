@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.operators.combining import cached, side_by_side
-from cartilha.operators.small import collect_small
+from cartilha.operators.combining import side_by_side
 from cartilha.schema import EVENT_FIELDS, schema_of
 from cartilha.sources import events
 from cartilha.sources.lake import (
@@ -16,6 +15,8 @@ from cartilha.sources.lake import (
     read_or_empty,
     replace_days,
 )
+from cartilha.sources.scratch import materialize
+from cartilha.sources.upserts import KeyedTable
 
 COMPACTED_EVENTS = "eventos_compactados"
 UNREADABLE_FILES = "arquivos_eventos"
@@ -24,49 +25,55 @@ _COMPACTED = schema_of("caminho", *EVENT_FIELDS, INGESTION_DATE)
 _UNREADABLE = schema_of("caminho", "conteudo", INGESTION_DATE)
 
 
-def compacted_events(lake: Lake) -> DataFrame:
-    """The compacted events, each with the path of the file that it came from."""
-    return read_or_empty(lake.spark, lake.path(BRONZE, COMPACTED_EVENTS), _COMPACTED)
+def compacted_events(lake: Lake) -> KeyedTable:
+    """The compacted events by arrival day, each with the path of the file that it came from."""
+    path = lake.path(BRONZE, COMPACTED_EVENTS)
+    return KeyedTable(lake.spark, path, _COMPACTED, ["caminho"], INGESTION_DATE)
+
+
+def unreadable_files(lake: Lake) -> DataFrame:
+    """The quarantined files, with their text."""
+    return read_or_empty(lake.spark, lake.path(QUARANTINE, UNREADABLE_FILES), _UNREADABLE)
 
 
 def compact_event_files(lake: Lake, files: DataFrame | None = None) -> DataFrame:
-    """Store readable events by arrival day, and quarantine unreadable files with their text.
+    """Store the events of readable files, and quarantine the unreadable ones.
+
+    `files` is a table of files, by default the lake's landing folder. A rerun repeats nothing,
+    and takes a repaired file out of the quarantine. The files themselves are left alone. They
+    may be archived afterwards: what is stored stays, and Silver reads the compacted events too.
 
-    `files` is a table of files that covers whole days, by default the lake's landing folder.
-    Those days are replaced in both tables, so a rerun repeats nothing; other days and the files
-    themselves are left alone. Once a day is compacted its files may be archived, since Silver
-    reads the compacted events too. Returns the ledger: every stored or ignored file's `status`.
+    Returns the ledger: each stored or ignored file with its `status`, arrival day and event.
     """
-    spark = lake.spark
     if files is None:
-        files = events.read_event_files(spark, events.landing_folder(lake))
-    compacted_path = lake.path(BRONZE, COMPACTED_EVENTS)
-    unreadable_path = lake.path(QUARANTINE, UNREADABLE_FILES)
-
-    event_files = files.where(events.is_event_file())
-    arrival_days = event_files.select(events.arrival_day()).distinct()
-    days = {day for (day,) in collect_small(arrival_days, "arrival days")}
+        files = events.read_event_files(lake.spark, events.landing_folder(lake))
     unreadable_text = F.when(F.col("status") == events.UNREADABLE, F.col("conteudo"))
-    parsed = events.parse_event_files(event_files).withColumn("conteudo", unreadable_text)
-
-    def store(status: str, path: str, columns: list[str]) -> None:
-        rows = parsed.where(F.col("status") == status).select(*columns)
-        replace_days(rows, path, days & set(day_folders(spark, path)))
-
-    with cached(parsed):
-        jobs = {
-            "readable": lambda: store(events.OK, compacted_path, _COMPACTED.names),
-            "unreadable": lambda: store(events.UNREADABLE, unreadable_path, _UNREADABLE.names),
-        }
-        side_by_side(spark, jobs)
+    parsed = materialize(events.parse_event_files(files).withColumn("conteudo", unreadable_text))
+    readable = parsed.where(F.col("status") == events.OK).select(*_COMPACTED.names)
+    jobs = {
+        "readable": lambda: compacted_events(lake).upsert(readable),
+        "unreadable": lambda: _update_quarantine(lake, parsed),
+    }
+    side_by_side(lake.spark, jobs)
 
-    ledger = compacted_events(lake).withColumn("status", F.lit(events.OK))
+    ledger = compacted_events(lake).read().withColumn("status", F.lit(events.OK))
     without_event = {
-        events.UNREADABLE: read_or_empty(spark, unreadable_path, _UNREADABLE),
-        events.IGNORED: files.where(~events.is_event_file()),
+        events.UNREADABLE: unreadable_files(lake),
+        events.IGNORED: parsed.where(F.col("status") == events.IGNORED),
     }
     for status, table in without_event.items():
         entries = table.select("caminho", F.lit(status).alias("status"))
         ledger = ledger.unionByName(entries, allowMissingColumns=True)
     day = events.arrival_day().alias(INGESTION_DATE)
     return ledger.select("caminho", "status", day, *EVENT_FIELDS)
+
+
+def _update_quarantine(lake: Lake, parsed: DataFrame) -> None:
+    """Judge each of the parsed files afresh, and keep what the quarantine holds of other files."""
+    path = lake.path(QUARANTINE, UNREADABLE_FILES)
+    rows = parsed.where(F.col("status") == events.UNREADABLE).select(*_UNREADABLE.names)
+    stored_days = day_folders(lake.spark, path)
+    if stored_days:
+        others = unreadable_files(lake).join(parsed, "caminho", "left_anti")
+        rows = rows.unionByName(materialize(others))
+    replace_days(rows, path, stored_days)

@@ -55,7 +55,8 @@ def run_silver_events(lake: Lake, event_files: DataFrame | None = None) -> dict:
     """
     if event_files is None:
         event_files = events.read_event_files(lake.spark, events.landing_folder(lake))
-    archived = compacted_events(lake).join(event_files, "caminho", "left_anti").drop("caminho")
+    compacted = compacted_events(lake).read()
+    archived = compacted.join(event_files, "caminho", "left_anti").drop("caminho")
     landed = events.read_landed_events(lake).unionByName(archived).select(*EVENT_FIELDS)
     parsed = events.parse_event_files(event_files).select("status", *EVENT_FIELDS)
 

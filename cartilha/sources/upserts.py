@@ -11,7 +11,7 @@ from cartilha.operators.combining import stacked
 from cartilha.operators.ordered import first_rows
 from cartilha.operators.small import collect_small
 from cartilha.sources import storage
-from cartilha.sources.lake import read_or_empty, replace_partitions
+from cartilha.sources.lake import MissingTableError, read_or_empty, replace_partitions
 
 # A task writes one file for each partition that it has rows of. With more partitions than this,
 # rows are first brought together by partition.
@@ -35,7 +35,9 @@ class KeyedTable:
     file_format: str = "parquet"
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first upsert."""
+        """The stored rows; none before the first upsert, and an error in the middle of one."""
+        if self._is_pending():
+            raise MissingTableError(f"{self.path} is unfinished; run the job that writes it.")
         return read_or_empty(self.spark, self.path, self.schema, self.file_format)
 
     def upsert(self, changes: DataFrame, prefer: Sequence[Column] = ()) -> None:
@@ -72,8 +74,11 @@ class KeyedTable:
         storage.write_text(self.spark, f"{self.path}/_merge/state", _PENDING)
         self._finish_pending()
 
+    def _is_pending(self) -> bool:
+        return storage.read_text(self.spark, f"{self.path}/_merge/state") == _PENDING
+
     def _finish_pending(self) -> None:
-        if storage.read_text(self.spark, f"{self.path}/_merge/state") == _PENDING:
+        if self._is_pending():
             merged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_merge/rows")
             replace_partitions(merged, self.path, self.partition, self.file_format)
             storage.write_text(self.spark, f"{self.path}/_merge/state", "done")

@@ -136,10 +136,12 @@ def test_compaction_accounts_for_every_file_and_can_be_rerun(spark, lake):
     assert len(list(Path(lake.path(BRONZE, COMPACTED_EVENTS)).glob("*/*.parquet"))) == 2
 
 
-def test_silver_keeps_compacted_events_whose_files_are_gone(spark, lake):
-    rows = [(f"ingestion_date=d/evento_{name}.json", f'{{"event_id": "{name}"}}') for name in "ab"]
-    compact_event_files(lake, small_table(spark, rows, FILE_COLUMNS))
-    drop_file(lake, "d/evento_b.json", {"event_id": "b"})
+def test_nothing_is_lost_when_compacted_files_are_gone(spark, lake):
+    texts = {"a": '{"event_id": "a"}', "b": '{"event_id": "b"}', "c": "{"}
+    rows = [(f"ingestion_date=d/evento_{name}.json", text) for name, text in texts.items()]
+    ledger = compact_event_files(lake, small_table(spark, rows, FILE_COLUMNS)).toArrow()
+    drop_file(lake, "d/evento_b.json", texts["b"])
+    assert_same_table(compact_event_files(lake), ledger)
     assert run_silver_events(lake)["duplicates_removed"] == 0
     assert_rows(lake.read(SILVER, SILVER_EVENTS).select("event_id"), [("a",), ("b",)])
 

@@ -90,6 +90,8 @@ class TestUpserts:
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
             patch.setattr(upserts, "replace_partitions", lose_partition_and_crash)
             table.upsert(change)
+        with pytest.raises(MissingTableError):
+            table.read()
         table.upsert(change)
         assert_rows(table.read().where("ano = 1"), [("a", 1, 7), ("b", 1, 2)])
 
