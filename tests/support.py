@@ -50,6 +50,8 @@ def write_sources(folder: Path, **tables: list[dict] | pa.Table) -> str:
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of a statement in DuckDB, over the source tables in `folder`."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in SOURCE_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         files = f"{path}/*.parquet" if path.is_dir() else path

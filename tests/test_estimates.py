@@ -12,49 +12,19 @@ from cartilha.models import bootstrap
 from cartilha.models.queries import rate_bootstrap_interval
 from cartilha.operators.small import small_table
 from cartilha.plans.assessment import Assessment
-from cartilha.sql_specs import complete_sql
+from cartilha.sql_specs import sql_spec
 from tests.support import assert_same_table, rows_of, run_sql
 
-DISTINCT_COUNTS = """
--- uses: municipality_states
-SELECT
-    ['state_year', 'state', 'year', 'all'][1 + grouping(sigla_uf, ano)], sigla_uf, ano,
-    count(*), count(DISTINCT id_aluno), count(DISTINCT id_escola)
-FROM alunos a LEFT JOIN municipality_states s ON s.id_municipio = municipality_key(a.id_municipio)
-GROUP BY CUBE (sigla_uf, ano)
-"""
-MUNICIPAL_SCORES = """
--- uses: clean_students
-SELECT id_municipio, ano, list(proficiencia) FROM clean_students WHERE isfinite(proficiencia)
-GROUP BY ALL
-"""
-STRATA = """
-SELECT municipality_key(id_municipio), ano, list(DISTINCT id_aluno ORDER BY id_aluno)
-FROM alunos
-WHERE id_municipio IS NOT NULL AND ano IS NOT NULL AND id_aluno IS NOT NULL
-GROUP BY ALL
-"""
-STATE_SCHOOLS = """
--- uses: located_students
-SELECT sigla_uf, ano, list([literate, students])
-FROM (
-    SELECT sigla_uf, ano, count(*) FILTER (is_literate) AS literate, count(*) AS students
-    FROM located_students
-    WHERE id_escola IS NOT NULL AND ano IS NOT NULL
-    GROUP BY sigla_uf, ano, id_escola
-)
-GROUP BY ALL
-"""
-
 
 def by_group(statement: str, folder: str) -> dict:
-    return {row[:2]: row[2] for row in rows_of(run_sql(complete_sql(statement), folder))}
+    return {row[:2]: row[2] for row in rows_of(run_sql(sql_spec(statement), folder))}
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_distinct_counts_are_within_five_percent(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact = {row[:3]: row[3:] for row in rows_of(run_sql(complete_sql(DISTINCT_COUNTS), folder))}
+    counted = run_sql(sql_spec("exact_distinct_counts"), folder)
+    exact = {row[:3]: row[3:] for row in rows_of(counted)}
     estimates = rows_of(analytics.approx_distinct_students(spark, folder))
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -63,7 +33,7 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 
 
 def test_quantiles_are_within_one_percent_of_rank(spark, odd_tables):
-    scores = by_group(MUNICIPAL_SCORES, odd_tables)
+    scores = by_group("municipal_scores", odd_tables)
     estimates = rows_of(analytics.approx_score_quantiles(spark, odd_tables))
     assert len(estimates) == len(scores)
     for place, year, scored, *quantiles in estimates:
@@ -83,7 +53,7 @@ def test_quantiles_of_one_large_group(spark):
 
 
 def test_the_audit_sample_is_complete_and_even(spark, medium_tables):
-    strata = by_group(STRATA, medium_tables)
+    strata = by_group("audit_strata", medium_tables)
     sample = rows_of(analytics.stratified_audit_sample(spark, medium_tables))
     assert len(set(sample)) == len(sample) == sum(min(10, len(units)) for units in strata.values())
     positions = []
@@ -112,7 +82,7 @@ def assert_interval(schools: np.ndarray, result: tuple) -> None:
 
 
 def test_bootstrap_intervals(spark, odd_tables):
-    schools = by_group(STATE_SCHOOLS, odd_tables)
+    schools = by_group("state_schools", odd_tables)
     intervals = rows_of(rate_bootstrap_interval(spark, odd_tables))
     assert len(intervals) == len(schools)
     for row in intervals:

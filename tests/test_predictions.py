@@ -10,25 +10,9 @@ from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import MUNICIPAL_TARGETS
 from cartilha.schema import CUT_SCORE, LEVEL_SHARES, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
-from cartilha.sql_specs import complete_sql
+from cartilha.sql_specs import sql_spec
 from tests.support import assert_rows, assert_same_table, rows_of, run_sql, source_table
 
-HELD_OUT = """
--- uses: target_gap
-SELECT a.id_municipio, b.rate AS previous_rate, a.rate AS actual_rate, a.target, NOT a.met AS missed
-FROM target_gap a JOIN target_gap b ON a.id_municipio = b.id_municipio
-WHERE a.ano = 2026 AND b.ano = 2025
-"""
-PROFILES = """
-SELECT id_municipio, ano, avg(COLUMNS('^proporcao_'))
-FROM (
-    SELECT DISTINCT municipality_key(id_municipio) AS id_municipio, ano, COLUMNS('^proporcao_')
-    FROM municipio
-    WHERE id_municipio IS NOT NULL AND ano IS NOT NULL AND isfinite(COLUMNS('^proporcao_'))
-)
-GROUP BY ALL
-"""
-
 
 @pytest.fixture(scope="module")
 def data(spark, medium_tables) -> Assessment:
@@ -55,7 +39,7 @@ class TestNextYear:
     def test_rates_beat_last_year_and_any_constant(self, spark, medium_tables, data, other_outcome):
         predictions = queries.next_year_rate_model(spark, medium_tables)
         known = predictions.drop("predicted_rate")
-        expected = run_sql(complete_sql(HELD_OUT), medium_tables)
+        expected = run_sql(sql_spec("held_out_results"), medium_tables)
         assert_same_table(known, expected.select(known.columns))
 
         rows = predictions.toPandas()
@@ -72,7 +56,7 @@ class TestNextYear:
     def test_risks_rank_well_and_beat_any_constant(self, spark, medium_tables, data, other_outcome):
         predictions = queries.target_risk_model(spark, medium_tables)
         known = predictions.drop("risk", "at_risk")
-        expected = run_sql(complete_sql(HELD_OUT), medium_tables).drop_null()
+        expected = run_sql(sql_spec("held_out_results"), medium_tables).drop_null()
         assert_same_table(known, expected.select(known.columns))
 
         rows = predictions.toPandas()
@@ -96,7 +80,8 @@ class TestOutlook:
     def test_the_held_out_year_is_forecast_well(self, spark, medium_tables, data, counts):
         inputs = counts.where("ano < 2026"), data.municipality_states()
         forecasts = outlook.rate_outlook(*inputs, targets_long(spark, medium_tables), until=2026)
-        actual = run_sql(complete_sql(HELD_OUT), medium_tables).drop_columns("target").to_pandas()
+        results = run_sql(sql_spec("held_out_results"), medium_tables)
+        actual = results.drop_columns("target").to_pandas()
         rows = forecasts.toPandas().merge(actual, on="id_municipio")
         assert len(rows) == len(actual)
         error, naive = (rmse(rows[x], rows.actual_rate) for x in ("forecast_rate", "previous_rate"))
@@ -152,7 +137,7 @@ class TestImputation:
 class TestClusters:
     def test_clusters_are_settled_and_beat_a_plain_ordering(self, spark, medium_tables):
         result = queries.municipality_profile_clusters(spark, medium_tables).toPandas()
-        expected = run_sql(complete_sql(PROFILES), medium_tables).to_pandas()
+        expected = run_sql(sql_spec("level_profiles"), medium_tables).to_pandas()
         rows = result.merge(expected, on=MUNICIPALITY_YEAR)
         assert len(rows) == len(result) == len(expected)
 
