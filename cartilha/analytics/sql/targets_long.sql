@@ -7,4 +7,4 @@ FROM (
     SELECT 'municipality' AS geo_level, municipality_key(id_municipio) AS place, *
     FROM meta_alfabetizacao_municipio
 ) UNPIVOT (target FOR name IN (COLUMNS('^meta_')))
-WHERE NOT isnan(target)
+WHERE nan_to_null(target) IS NOT NULL

@@ -1,5 +1,5 @@
 -- uses: extract_municipality_results
 SELECT DISTINCT
     ano, municipality_key(id_municipio) AS id_municipio, id_municipio_nome, serie, rede,
-    if(isnan(COLUMNS('^(taxa|media|proporcao)_')), NULL, COLUMNS('^(taxa|media|proporcao)_'))
+    nullif(COLUMNS('^(taxa|media|proporcao)_')::VARCHAR, 'nan')::DOUBLE
 FROM extract_municipality_results

@@ -1,4 +1,4 @@
 SELECT DISTINCT
     ano, rede,
-    if(isnan(COLUMNS('^(taxa|meta|percentual)_')), NULL, COLUMNS('^(taxa|meta|percentual)_'))
+    nullif(COLUMNS('^(taxa|meta|percentual)_')::VARCHAR, 'nan')::DOUBLE
 FROM meta_alfabetizacao_brasil

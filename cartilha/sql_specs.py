@@ -23,11 +23,12 @@ _SHORTHANDS = {
         f" || repeat('0', greatest(0, 7 - length({_STRIPPED})))"
         f" || regexp_replace({_STRIPPED}, '^[+-]', ''))"
     ),
-    "nan_to_null": "if(isnan(%(x)s), NULL, %(x)s)",
+    # By way of text, since DuckDB may answer `isnan` from Parquet statistics that leave NaN out.
+    "nan_to_null": "nullif(%(x)s::VARCHAR, 'nan')::DOUBLE",
     "rounded_percent": "(round_even(%(x)s / nullif(%(y)s, 0) * 100 * 100, 0) / 100)",
     # Whole rows are compared as JSON text, in which NaN is easily made null.
     "surplus_rows": """count(*) - count(DISTINCT replace(to_json(%(x)s), '":NaN', '":null'))""",
-    "target_of": f"if(isnan({_OWN_TARGET}), NULL, {_OWN_TARGET})",
+    "target_of": f"nullif(({_OWN_TARGET})::VARCHAR, 'nan')::DOUBLE",
     "utc_time": "make_timestamp(epoch_us(%(x)s))",
     "utc_day": "make_timestamp(epoch_us(%(x)s))::DATE::VARCHAR",
 }
