@@ -1,83 +1,58 @@
 """Connected components of a graph given as a table of links.
 
-The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): each node merges into the neighbour that ranks first in a fresh
-pseudo-random order. That takes a logarithmic number of passes even for long chains, and the
-links only ever get fewer. Once few are left, a union-find finishes them off.
+The graph is contracted until no link is left: in each pass, every node merges into the neighbour
+that ranks first. Ranking nodes by their value collapses a star around its least node at once, but
+is slow on a chain. So a pass that fails to halve the links is followed by one in a fresh
+pseudo-random order (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020),
+which keeps the number of passes logarithmic for any graph.
+
+Every join here reads stored tables and feeds a shuffle on another key. That is the shape in which
+adaptive execution splits the partition of a node with very many links.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartilha.operators.joins import lookup
 from cartilha.sources.scratch import materialize
 
-# This many links fit in the memory of one task with ease.
-FEW_LINKS = 500_000
-
 
-def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each `node` of a two-column table of links with its `component`.
 
     A component is named after any one of its nodes. Nodes linked only to themselves give no row.
     """
-    links = _distinct_links(links.toDF("a", "b"))
-    merges = []
-    while links.count() > few_links:
-        merge = materialize(_first_neighbours(links, seed=len(merges)))
+    links, count = _distinct_links(links.toDF("a", "b"))
+    merges, has_stalled = [], False
+    while count:
+        merge = materialize(_first_neighbours(links, len(merges) if has_stalled else None))
         merges.append(merge)
         for end in ("a", "b"):
-            moved = lookup(links, merge.toDF(end, "component"), [end], "inner")
+            moved = links.join(merge.toDF(end, "component"), end)
             links = moved.withColumn(end, F.col("component")).drop("component")
-        links = _distinct_links(links)
+        links, left = _distinct_links(links)
+        count, has_stalled = left, left > count / 2
 
-    schema = links.toDF("node", "component").schema
-    labels = materialize(links.coalesce(1).mapInArrow(_union_find, schema))
+    labels = merges.pop() if merges else links.toDF("node", "component")
     for merge in reversed(merges):
-        onward = lookup(merge, labels.toDF("component", "final"), ["component"])
-        labels = materialize(
-            onward.select("node", F.coalesce("final", "component").alias("component"))
-        )
-    return labels
+        onward = merge.join(labels.toDF("component", "final"), "component", "left")
+        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
+    return materialize(labels) if merges else labels
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
     proper = links.where(F.col("a") != F.col("b"))
     ends = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.distinct())
+    written = Observation()
+    stored = materialize(ends.distinct().observe(written, F.count("*").alias("links")))
+    return stored, written.get["links"]
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
+def _first_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
+    """For each node, the least of itself and its neighbours: by hash, or with no seed by value."""
+    ranks = {end: F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    ranked = [F.struct(rank.alias("rank"), F.col(end).alias("node")) for end, rank in ranks.items()]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("component"))
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        parents.setdefault(node, node)
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        columns = [pa.array(values, node_type) for values in (nodes, map(root, nodes))]
-        yield pa.record_batch(columns, names=["node", "component"])
