@@ -11,13 +11,14 @@ from cartilha.sources.scratch import materialize
 # The most memory, in bytes, that a broadcast lookup table may take.
 BROADCAST_LIMIT_SETTING = "spark.cartilha.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-# A table whose files are this many times smaller than the limit isn't worth a job to measure it.
-_SAFETY_FACTOR = 64
+# A table whose files are this many times smaller than the limit isn't stored before it is measured.
+_TINY_FACTOR = 64
 
 # How many of the most frequent keys are spread out when the lookup table is too large.
 HOT_KEYS = 1_000
 # A stream's frequent keys aren't known in advance, so all its keys are spread this many ways.
 STREAM_SALTS = 16
+_SALT = "_lookup_salt"
 
 MATCHED = "both"
 UNMATCHED = "left_only"
@@ -47,29 +48,36 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     null_matches: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """As `join_on`, for `facts` with any number of rows per key and a `table` with few.
 
-    A table within the size limit is broadcast, and the facts stay where they are. Beyond it the
-    join shuffles, with each frequent key salted over all tasks. `how` is left, inner, left_semi
-    or left_anti.
+    A table that measures within the size limit is broadcast, and the facts stay where they are.
+    Beyond it the join shuffles, with each frequent key salted over all tasks. To find those keys
+    it counts the facts; if they are dear to compute, pass as `like` a plain scan in which the same
+    keys are about as frequent. `how` is left, inner, left_semi or left_anti.
     """
-    limit = _broadcast_limit(table.sparkSession)
-    if not is_tiny(table):
-        if not facts.isStreaming:
-            if _stored_bytes(facts) <= limit / 4:
-                # One task can take all of these facts, so no key can have too many.
-                return join_on(facts, table, keys, how, null_matches)
-            table = materialize(table)
-        if _stored_bytes(table) > limit or _memory_bytes(table) > limit:
-            facts, table = _salted(facts, table, keys)
-            return join_on(facts, table, [*keys, "_salt"], how, null_matches).drop("_salt")
-    return join_on(facts, F.broadcast(table), keys, how, null_matches)
+    if not facts.isStreaming and not is_tiny(table):
+        if _stored_bytes(facts) <= _broadcast_limit(table.sparkSession) / 4:
+            # One task can take all of these facts, so no key can have too many.
+            return join_on(facts, table, keys, how, null_matches)
+        table = materialize(table)
+    if fits_in_memory(table):
+        return join_on(facts, F.broadcast(table), keys, how, null_matches)
+    facts, table = _salted(facts, table, keys, facts if like is None else like)
+    # Unhinted, Spark would judge the table by its compressed size and broadcast it after all.
+    return join_on(facts, table.hint("merge"), [*keys, _SALT], how, null_matches).drop(_SALT)
 
 
 def is_tiny(table: DataFrame) -> bool:
-    """Whether the files behind `table` are so small that it can be broadcast unmeasured."""
-    return _stored_bytes(table) * _SAFETY_FACTOR <= _broadcast_limit(table.sparkSession)
+    """Whether the files behind `table` are so small that computing it twice costs nothing."""
+    return _stored_bytes(table) * _TINY_FACTOR <= _broadcast_limit(table.sparkSession)
+
+
+def fits_in_memory(table: DataFrame) -> bool:
+    """Whether `table` may be broadcast. File sizes can only rule that out, so rows are measured."""
+    limit = _broadcast_limit(table.sparkSession)
+    return _stored_bytes(table) <= limit and _memory_bytes(table) <= limit
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -109,8 +117,10 @@ def _memory_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"zeroifnull(sum({overhead} + {' + '.join(lengths)}))").first()[0]
 
 
-def _salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides: one of many for a frequent key's facts, all for its table rows.
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt to both sides: one of many for a frequent key's facts, all for its table rows.
 
     Facts are salted by the partition they come from. That is stable when a task is retried, and
     unlike a hash of the row it also separates exact copies.
@@ -121,13 +131,16 @@ def _salted(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[Da
         salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
         salts = shuffle_width(facts.sparkSession)
-        counts = facts.groupBy(key_hash.alias("key_hash")).count()
-        hottest = counts.orderBy(F.desc("count")).take(HOT_KEYS)
-        # A key with less than a tenth of a task's share is not worth the copies of its rows.
-        worthwhile = sum(row["count"] for row in hottest) / salts / 10
-        is_hot = key_hash.isin([row.key_hash for row in hottest if row["count"] > worthwhile])
+        is_hot = key_hash.isin(_frequent(like.select(key_hash.alias("value")), salts))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (
-        facts.withColumn("_salt", F.spark_partition_id() % (last_salt + 1)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt))),
+        facts.withColumn(_SALT, F.spark_partition_id() % (last_salt + 1)),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
     )
+
+
+def _frequent(values: DataFrame, tasks: int) -> list[int]:
+    """Each `value` with over half a task's share of the rows, and with more rows than tasks."""
+    # The rollup's grand total has the greatest count and a null value, so it comes first.
+    counts = values.rollup("value").count().orderBy(F.desc("count"), "value").take(HOT_KEYS + 1)
+    return [value for value, rows in counts[1:] if rows > max(counts[0][1] / tasks / 2, tasks)]
