@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same outside the session."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
     system, location = _locate(spark, pattern)
