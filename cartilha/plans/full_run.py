@@ -15,7 +15,7 @@ from cartilha.plans.silver import SILVER_EVENTS, SILVER_TABLES, run_silver
 from cartilha.plans.validation import run_quality
 from cartilha.schema import schema_of
 from cartilha.sources.events import EVENTS, read_landed_events
-from cartilha.sources.lake import BRONZE, GOLD, SILVER, Lake, day_folders, is_finished
+from cartilha.sources.lake import BRONZE, GOLD, SILVER, Lake, day_folders, finished_folder
 from cartilha.sources.tables import SourceTables
 from cartilha.streaming.landing import land_events
 
@@ -69,8 +69,8 @@ def inventory(lake: Lake) -> DataFrame:
 
     stored = {(BRONZE, EVENTS): read_landed_events(lake)}
     for dataset, folder in folders.items():
-        if folder and is_finished(spark, folder):
-            stored[dataset] = spark.read.schema(schema_of("ano")).parquet(folder)
+        if finished := folder and finished_folder(spark, folder):
+            stored[dataset] = spark.read.schema(schema_of("ano")).parquet(finished)
     rows = [
         table.select(*map(F.lit, [layer, name, 1])).toDF("layer", "dataset", "row_count")
         for (layer, name), table in stored.items()

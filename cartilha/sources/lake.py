@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartilha.sources import storage
-from cartilha.sources.scratch import fresh_path
+from cartilha.sources.scratch import fresh_path, materialize
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -22,6 +22,11 @@ REPORTS = "reports"
 # The column by which snapshots and landed events are filed.
 INGESTION_DATE = "ingestion_date"
 
+# Spark's marker of a committed write. The lake writes the number of the table's files into it.
+_SEAL = "_SUCCESS"
+# Beside a table that is being replaced: a folder of copies, and the name of the one that counts.
+_STAGING, _POINTER = "_staging", "current"
+
 
 class MissingTableError(FileNotFoundError):
     """A table or snapshot has not been written, or its last write did not finish."""
@@ -45,7 +50,7 @@ class Lake:
 
     def has(self, layer: str, name: str) -> bool:
         """Whether an unpartitioned table has been written in full."""
-        return is_finished(self.spark, self.path(layer, name))
+        return finished_folder(self.spark, self.path(layer, name)) is not None
 
     def read(self, layer: str, name: str) -> DataFrame:
         """An unpartitioned table. Raises MissingTableError rather than read half of one."""
@@ -67,21 +72,31 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds Parquet files and no working folder of an uncommitted write.
+def finished_folder(spark: SparkSession, path: str) -> str | None:
+    """Where the whole table at `path` can be read, if anywhere.
 
-    A `_SUCCESS` marker is not required, so files written by other tools count too.
+    That is `path` itself, except during a replacement or after an interrupted one.
     """
-    has_data = storage.has_match(spark, f"{path}/*.parquet")
-    return has_data and not storage.has_match(spark, f"{path}/{{_temporary,__magic*}}")
+    if staged := _staged_copy(spark, path):
+        return staged
+    files = storage.count_matches(spark, f"{path}/*.parquet")
+    if not files or storage.has_match(spark, f"{path}/{{_temporary,__magic*}}"):
+        return None
+    seal = storage.read_text(spark, f"{path}/{_SEAL}")
+    if seal is not None:
+        return None if seal.isdigit() and int(seal) != files else path
+    # A stream vouches for its files in its log, and other tools don't write in parts.
+    is_stream = storage.exists(spark, f"{path}/_spark_metadata")
+    return path if is_stream or not storage.has_match(spark, f"{path}/part-*-*") else None
 
 
 def read_finished(spark: SparkSession, *paths: str) -> DataFrame:
-    """The Parquet files in `paths`, or MissingTableError if one is absent or half written."""
-    for path in paths:
-        if not is_finished(spark, path):
+    """The tables at `paths`, or MissingTableError if one is absent, half written or half gone."""
+    folders = {path: finished_folder(spark, path) for path in paths}
+    for path, folder in folders.items():
+        if folder is None:
             raise MissingTableError(f"{path} is missing or unfinished; run the job that writes it.")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*folders.values())
 
 
 def read_or_empty(
@@ -96,11 +111,27 @@ def read_or_empty(
 def replace_table(table: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
     """Replace the Parquet table at `path`; return `rows` and the `measures` of what was written.
 
-    The measures are aggregates taken as the rows pass to the files, so they cost no second scan.
+    An existing table is not touched until its successor has been written aside in full. Readers
+    are sent to that copy while it is published, so a failure at any point leaves one of the two
+    readable. The measures are aggregates taken as the rows pass, so they cost no second scan.
     """
-    written = Observation()
+    spark, written = table.sparkSession, Observation()
     aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    table.observe(written, *aggregates).write.mode("overwrite").parquet(path)
+    observed = table.observe(written, *aggregates)
+    if finished_folder(spark, path) is None:
+        _overwrite(observed, path)
+        return written.get
+
+    aside = storage.OwnFolder(spark, _staging_folder(path))
+    try:
+        successor = materialize(observed, aside.path)
+    except BaseException:
+        aside.remove()
+        raise
+    storage.write_text(spark, f"{_staging_folder(path)}/{_POINTER}", aside.name)
+    _overwrite(successor, path)
+    storage.write_text(spark, f"{_staging_folder(path)}/{_POINTER}", "")
+    aside.remove()
     return written.get
 
 
@@ -119,8 +150,10 @@ def replace_partitions(
 def day_folders(spark: SparkSession, path: str) -> dict[str, str]:
     """The folder of each day that a table filed by day holds, oldest day first."""
     prefix = f"{INGESTION_DATE}="
-    names = storage.matching_names(spark, f"{path}/{prefix}*")
-    return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
+    staged = storage.matching_names(spark, f"{path}/{_STAGING}/{prefix}*")
+    names = set(storage.matching_names(spark, f"{path}/{prefix}*"))
+    names |= {name for name in set(staged) - names if _staged_copy(spark, f"{path}/{name}")}
+    return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in sorted(names)}
 
 
 def replace_days(table: DataFrame, path: str, days: Iterable[str] = ()) -> None:
@@ -134,6 +167,29 @@ def replace_days(table: DataFrame, path: str, days: Iterable[str] = ()) -> None:
     observed = by_day.observe(written, F.collect_set(INGESTION_DATE).alias("days"))
     replace_partitions(observed, path, INGESTION_DATE)
 
+    folders = day_folders(table.sparkSession, path)
+    for day in folders.keys() & written.get["days"]:
+        _seal(table.sparkSession, folders[day])
     for day in set(days) - set(written.get["days"]):
-        folder = day_folders(table.sparkSession, path).get(day, f"{path}/{INGESTION_DATE}={day}")
-        table.drop(INGESTION_DATE).limit(0).write.mode("overwrite").parquet(folder)
+        folder = folders.get(day, f"{path}/{INGESTION_DATE}={day}")
+        _overwrite(table.drop(INGESTION_DATE).limit(0), folder)
+
+
+def _overwrite(table: DataFrame, path: str) -> None:
+    table.write.mode("overwrite").parquet(path)
+    _seal(table.sparkSession, path)
+
+
+def _seal(spark: SparkSession, path: str) -> None:
+    files = storage.count_matches(spark, f"{path}/*.parquet")
+    storage.write_text(spark, f"{path}/{_SEAL}", str(files))
+
+
+def _staging_folder(path: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{_STAGING}/{name}"
+
+
+def _staged_copy(spark: SparkSession, path: str) -> str | None:
+    name = storage.read_text(spark, f"{_staging_folder(path)}/{_POINTER}")
+    return f"{_staging_folder(path)}/{name}" if name else None

@@ -40,6 +40,8 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = table.sparkSession
     if path is None:
-        path = f"{storage.make_temporary_folder(spark, shared_folder(spark))}/rows"
+        folder = storage.OwnFolder(spark, shared_folder(spark))
+        folder.remove_at_exit()
+        path = f"{folder.path}/rows"
     table.write.mode("overwrite").parquet(path)
     return spark.read.schema(table.schema).parquet(path)

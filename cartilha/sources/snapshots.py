@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.times import run_day
+from cartilha.sources import storage
 from cartilha.sources.lake import (
     BRONZE,
     INGESTION_DATE,
     Lake,
     MissingTableError,
     day_folders,
+    finished_folder,
     read_finished,
     replace_days,
     replace_table,
@@ -47,6 +49,15 @@ def snapshot_days(lake: Lake, entity: str) -> list[str]:
     return list(day_folders(lake.spark, lake.path(BRONZE, entity)))
 
 
+def snapshot_versions(lake: Lake, entity: str) -> dict[str, str]:
+    """For each of `snapshot_days`, a text that changes whenever that snapshot is replaced."""
+    spark = lake.spark
+    return {
+        day: storage.files_version(spark, f"{finished_folder(spark, folder) or folder}/*.parquet")
+        for day, folder in day_folders(spark, lake.path(BRONZE, entity)).items()
+    }
+
+
 def read_snapshot(lake: Lake, entity: str, *days: str) -> DataFrame:
     """An entity's newest snapshot, or those of `days`. No other day is read."""
     path = lake.path(BRONZE, entity)

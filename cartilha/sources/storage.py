@@ -4,13 +4,15 @@ PySpark has no file API of its own, so these go through the Hadoop file system t
 is already configured for.
 """
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,12 +40,43 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The `uri` of each file that Spark has listed for `scan`, also of those that give no row."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
+
+
+def files_version(spark: SparkSession, pattern: str) -> str:
+    """A text that changes whenever the files that match a glob pattern are written anew."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    if not found:
+        return ""
+    return f"{len(found)}:{found[0].getPath().getName()}:{found[0].getModificationTime()}"
+
+
+def parquet_columns(spark: SparkSession, path: str) -> set[str] | None:
+    """The lower-cased columns of a Parquet file, or of both the first and last one in a folder.
+
+    This reads footers and starts no Spark job. It is None if there is no such file.
+    """
+    system, location = _locate(spark, path)
+    _, inside = _locate(spark, f"{path}/*.parquet")
+    found = system.globStatus(location if system.isFile(location) else inside)
+    if not found:
+        return None
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, spark._jsc.hadoopConfiguration()
+    names = []
+    for position in {0, len(found) - 1}:
+        footer = parquet.ParquetFileReader.readFooter(settings, found[position])
+        fields = footer.getFileMetaData().getSchema().getFields()
+        names.append({fields.get(i).getName().lower() for i in range(fields.size())})
+    return set.intersection(*names)
+
+
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """A file system and path for a `full_uri` that work inside tasks, where there is no session."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -68,10 +101,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder in `parent` that goes away when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder that is created here under a new name, and so the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name = f"scratch-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._system.deleteOnExit(self._location)
