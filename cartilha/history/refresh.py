@@ -18,6 +18,7 @@ from cartilha.plans.gold import (
     municipal_indicator,
 )
 from cartilha.schema import MUNICIPALITY_YEAR
+from cartilha.sources import storage
 from cartilha.sources.lake import (
     GOLD,
     INGESTION_DATE,
@@ -26,7 +27,7 @@ from cartilha.sources.lake import (
     read_or_empty,
     replace_days,
 )
-from cartilha.sources.snapshots import snapshot_days
+from cartilha.sources.snapshots import snapshot_versions
 
 DAILY_INDICATORS = "indicador_por_dia"
 CHANGE_LOG = "indicador_alteracoes"
@@ -39,15 +40,17 @@ _LOG_COLUMNS = (
 
 
 def refresh_from_bronze(lake: Lake) -> list[str]:
-    """Refresh from the student snapshots that the log doesn't cover yet; return their days.
+    """Refresh from the student snapshots that are new or have been replaced; return their days.
 
-    The newest day is always taken again, since a rerun of Bronze may have replaced it.
+    The version of each snapshot is noted after it has been taken in, so a stop repeats the work.
     """
-    stored = snapshot_days(lake, STUDENTS)
-    logged = day_folders(lake.spark, lake.path(GOLD, CHANGE_LOG))
-    done = logged.keys() & day_folders(lake.spark, lake.path(GOLD, DAILY_INDICATORS))
-    days = [day for day in stored if day not in done or day == stored[-1]]
-    refresh_indicator(lake, Snapshots.from_lake(lake, STUDENTS, days))
+    record = f"{lake.path(GOLD, CHANGE_LOG)}/_snapshots"
+    taken = (storage.read_text(lake.spark, record) or "").splitlines()
+    stored = {day: f"{day} {version}" for day, version in snapshot_versions(lake, STUDENTS).items()}
+    days = [day for day, entry in stored.items() if entry not in taken]
+    if days:
+        refresh_indicator(lake, Snapshots.from_lake(lake, STUDENTS, days))
+        storage.write_text(lake.spark, record, "\n".join(stored.values()))
     return days
 
 
@@ -55,7 +58,7 @@ def refresh_indicator(lake: Lake, snapshots: Snapshots) -> None:
     """Take in snapshots of extracted students: any days, in any order, any number of times.
 
     Afterwards the Gold indicator is that of the newest day ever taken in. Every write replaces
-    whole days, and the log comes last, so a day that the log covers is done.
+    whole days, so taking a day in again adds nothing.
     """
     if not snapshots.days:
         return

@@ -77,7 +77,7 @@ def test_the_change_log_follows_new_repeated_late_and_empty_snapshots(spark, lak
 
     arrive("01", a="Sim", b="Sim")
     arrive("03", a="Não")
-    assert refresh.refresh_from_bronze(lake) == ["2026-09-03"]
+    assert refresh.refresh_from_bronze(lake) == []
     assert_log("01 insert a", "01 insert b", "03 update a", "03 delete b")
 
     arrive("02", a="Não")
@@ -87,3 +87,17 @@ def test_the_change_log_follows_new_repeated_late_and_empty_snapshots(spark, lak
     assert arrive("04") == ["2026-09-04"]
     assert_log("01 insert a", "01 insert b", "02 update a", "02 delete b", "04 delete a")
     assert lake.read(GOLD, MUNICIPAL_INDICATOR).isEmpty()
+
+
+def test_a_day_that_was_rerun_before_the_next_arrived_is_taken_again(spark, lake):
+    def store(day: str, label: str) -> None:
+        rows = source_table(spark, "alunos", [{"alfabetizado": label}])
+        write_snapshot(lake, STUDENTS, rows, day)
+
+    store("2026-09-01", "Sim")
+    refresh.refresh_from_bronze(lake)
+    store("2026-09-01", "Não")
+    store("2026-09-02", "Não")
+    assert refresh.refresh_from_bronze(lake) == ["2026-09-01", "2026-09-02"]
+    only_entry = ("2026-09-01", None, None, "insert", 0.0, 0, None, None)
+    assert_rows(refresh.change_log(lake), [only_entry])
