@@ -26,7 +26,7 @@ from cartilha.session import build_session
 from cartilha.sources import storage
 from cartilha.sources.events import EVENTS
 from cartilha.sources.lake import Lake, MissingTableError
-from cartilha.sources.tables import SourceTables, stream_table
+from cartilha.sources.tables import CATALOG_PREFIX, MissingColumnError, stream_table
 from cartilha.streaming import alerts, landing, refining, summaries
 
 
@@ -47,11 +47,14 @@ class Invocation:
             raise SystemExit("This needs --sources.")
         return self.arguments.sources
 
+    @property
+    def location(self) -> str:
+        database = self.arguments.database
+        return f"{CATALOG_PREFIX}{database}" if database else self.folder
+
     @property
     def data(self) -> Assessment:
-        if self.arguments.database:
-            return Assessment(SourceTables.from_catalog(self.spark, self.arguments.database))
-        return Assessment(SourceTables.from_parquet(self.spark, self.folder, read_schemas=True))
+        return Assessment.open(self.spark, self.location)
 
     @property
     def sink(self) -> tuple[Lake, str | None]:
@@ -106,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"There is no folder {arguments.sources}.")
     try:
         arguments.handler(Invocation(spark, arguments))
-    except MissingTableError as error:
+    except (MissingTableError, MissingColumnError) as error:
         raise SystemExit(str(error)) from error
 
 
@@ -136,7 +139,7 @@ def _query(on: Invocation) -> None:
     query = QUERIES[on.arguments.name]
     if on.arguments.lake and "lake" not in inspect.signature(query).parameters:
         raise SystemExit(f"{on.arguments.name} reads only source tables; leave out --lake.")
-    result = query(on.spark, on.folder, **({"lake": on.lake} if on.arguments.lake else {}))
+    result = query(on.spark, on.location, **({"lake": on.lake} if on.arguments.lake else {}))
     if on.arguments.output:
         result.write.parquet(on.arguments.output)
     else:
@@ -176,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run one of the queries that 'list' shows")
     query.add_argument("name", type=_query_name)
-    query.add_argument("--sources", required=True, help="folder of the Parquet source tables")
+    origin = query.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--sources", help="folder of the Parquet source tables")
+    origin.add_argument("--database", help="catalog database of the source tables; not for streams")
     query.add_argument("--lake", help="read cleaned entities from this lake and don't derive them")
     query.add_argument("--output", help="write the result to this new Parquet folder")
     query.set_defaults(handler=_query)

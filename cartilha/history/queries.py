@@ -51,14 +51,14 @@ def student_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the Gold indicator from every snapshot; the stored log of restated figures."""
-    sources, lake = SourceTables.from_parquet(spark, sf_dir), Lake.fresh(spark)
+    sources, lake = SourceTables.at(spark, sf_dir), Lake.fresh(spark)
     raw = Snapshots.from_runs(sources[RUNS])
     refresh.refresh_indicator(lake, Snapshots(extract(sources, STUDENTS, raw.rows), raw.days))
     return refresh.change_log(lake)
 
 
 def _runs(spark: SparkSession, folder: str) -> DataFrame:
-    return SourceTables.from_parquet(spark, folder)[RUNS]
+    return SourceTables.at(spark, folder)[RUNS]
 
 
 def _lake_with_snapshots(spark: SparkSession, folder: str) -> Lake:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
@@ -20,6 +20,9 @@ HOT_KEYS = 1_000
 STREAM_SALTS = 16
 _SALT = "_lookup_salt"
 
+# Up to this many keys are built into a plan as a filter.
+FILTER_KEYS = 10_000
+
 MATCHED = "both"
 UNMATCHED = "left_only"
 
@@ -86,19 +89,30 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def mark_matches(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def mark_matches(
+    table: DataFrame, other: DataFrame, key: str, like: DataFrame | None = None
+) -> DataFrame:
     """Add `match_status`: 'both' if `other` has the row's key, else 'left_only'.
 
-    Null matches null, and repeated keys in `other` add no rows.
+    Null matches null, and repeated keys in `other` add no rows. `like` is as in `lookup`.
     """
     known = other.select(quoted(key)).distinct().withColumn("match_status", F.lit(MATCHED))
-    return lookup(table, known, [key], null_matches=True).fillna({"match_status": UNMATCHED})
+    marked = lookup(table, known, [key], null_matches=True, like=like)
+    return marked.fillna({"match_status": UNMATCHED})
 
 
 def orphans(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose key `other` doesn't have. Null matches null."""
-    known = other.select(quoted(key)).distinct()
-    return lookup(table, known, [key], "left_anti", null_matches=True)
+    """The rows whose key `other` doesn't have. Null matches null.
+
+    The missing keys are found first, from the key column alone. As they are usually few, a filter
+    can then spare the other rows the join, however large `other` is.
+    """
+    own, known = (side.select(quoted(key)).distinct() for side in (table, other))
+    missing = materialize(join_on(own, known, [key], "left_anti", null_matches=True))
+    key_hash = _key_hash(table, [key])
+    hashes = [value for (value,) in missing.select(key_hash).take(FILTER_KEYS + 1)]
+    suspects = table.where(key_hash.isin(hashes)) if len(hashes) <= FILTER_KEYS else table
+    return lookup(suspects, missing, [key], "left_semi", null_matches=True)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -125,8 +139,7 @@ def _salted(
     Facts are salted by the partition they come from. That is stable when a task is retried, and
     unlike a hash of the row it also separates exact copies.
     """
-    # Equal numbers of different types hash differently, so both sides hash the facts' types.
-    key_hash = F.xxhash64(*[F.col(quoted(k)).try_cast(facts.schema[k].dataType) for k in keys])
+    key_hash = _key_hash(facts, keys)
     if facts.isStreaming:
         salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
@@ -139,6 +152,12 @@ def _salted(
     )
 
 
+def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, so both sides hash the facts' types."""
+    types = dict(facts.dtypes)
+    return F.xxhash64(*[F.col(quoted(key)).try_cast(types[key]) for key in keys])
+
+
 def _frequent(values: DataFrame, tasks: int) -> list[int]:
     """Each `value` with over half a task's share of the rows, and with more rows than tasks."""
     # The rollup's grand total has the greatest count and a null value, so it comes first.

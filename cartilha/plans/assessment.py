@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import state_key
+from cartilha.functions.keys import municipality_key, state_key
 from cartilha.operators.cleaning import clean, normalize
-from cartilha.plans.extracts import ENTITIES, STUDENTS, extract, extract_cleaned
+from cartilha.operators.joins import orphans
+from cartilha.plans.extracts import ENTITIES, MUNICIPAL_RESULTS, STUDENTS, extract, extract_cleaned
 from cartilha.plans.gold import literacy_counts
 from cartilha.plans.silver import SILVER_TABLES
-from cartilha.schema import EVENT_FIELDS
+from cartilha.schema import EVENT_FIELDS, STUDENT_COLUMNS
 from cartilha.sources.events import EVENTS
 from cartilha.sources.lake import SILVER, Lake
+from cartilha.sources.scratch import materialize
 from cartilha.sources.snapshots import LINEAGE_COLUMNS, read_snapshot
 from cartilha.sources.tables import SourceTables
 
@@ -31,9 +33,9 @@ class Assessment:
     lake: Lake | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, lake: Lake | None = None) -> "Assessment":
-        """The assessment whose source tables are the Parquet tables in `folder`."""
-        return cls(SourceTables.from_parquet(spark, folder), lake)
+    def open(cls, spark: SparkSession, location: str, lake: Lake | None = None) -> "Assessment":
+        """The assessment whose source tables are at `location`; see `SourceTables.at`."""
+        return cls(SourceTables.at(spark, location), lake)
 
     def normalized(self, source: str) -> DataFrame:
         """A source table with tidy keys and no NaN, undecoded and with its repeats."""
@@ -59,6 +61,20 @@ class Assessment:
         """The decoded and cleaned student rows."""
         return self.cleaned(STUDENTS)
 
+    def student_places(self) -> DataFrame:
+        """Each raw student row's `id_municipio`: a cheap way to see which ones are crowded."""
+        return self.published(STUDENTS).select("id_municipio")
+
+    def orphan_students(self) -> DataFrame:
+        """Those of `students` whose municipality has no results. Only they are ever decoded."""
+        results = self.published(MUNICIPAL_RESULTS)
+        if self.lake:
+            return orphans(self.students(), results, "id_municipio")
+        raw = self.sources[ENTITIES[STUDENTS].source]
+        placed = raw.select(*STUDENT_COLUMNS, municipality_key("id_municipio").alias("place"))
+        rows = orphans(placed, results.withColumnRenamed("id_municipio", "place"), "place")
+        return extract_cleaned(self.sources, STUDENTS, materialize(rows.drop("place")))
+
     def events(self) -> DataFrame:
         """The distinct, cleaned events among the source's deliveries."""
         return clean(self.sources[EVENTS].select(*EVENT_FIELDS))

@@ -62,9 +62,9 @@ def extract(sources: SourceTables, entity: str, rows: DataFrame | None = None) -
     return decode(rows, sources["dicionario"], definition.source, definition.coded)
 
 
-def extract_cleaned(sources: SourceTables, entity: str) -> DataFrame:
+def extract_cleaned(sources: SourceTables, entity: str, rows: DataFrame | None = None) -> DataFrame:
     """An entity as Silver stores it. This equals `clean(extract(...))`, but shuffles less."""
-    definition, rows = ENTITIES[entity], normalize(_with_place_names(sources, entity))
+    definition, rows = ENTITIES[entity], normalize(_with_place_names(sources, entity, rows))
     if not definition.coded:
         return rows.dropDuplicates()
     return decode_distinct(rows, sources["dicionario"], definition.source, definition.coded)

@@ -18,6 +18,7 @@ from cartilha.plans.extracts import extract
 from cartilha.plans.full_run import run_lake
 from cartilha.plans.silver import SILVER_STUDENTS, SILVER_TABLES, run_silver
 from cartilha.plans.validation import run_quality, run_quarantine
+from cartilha.schema import STUDENT_COLUMNS
 from cartilha.sources.events import EVENTS
 from cartilha.sources.lake import GOLD, QUARANTINE, SILVER, Lake
 from cartilha.sources.snapshots import LINEAGE_COLUMNS, with_lineage, write_snapshot
@@ -29,42 +30,45 @@ RUN_DAY = "2026-12-01"
 
 def extract_students(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Student rows with their municipality's name and five coded columns decoded."""
-    return extract(SourceTables.from_parquet(spark, sf_dir), extracts.STUDENTS)
+    return extract(SourceTables.at(spark, sf_dir), extracts.STUDENTS)
 
 
 def extract_municipality_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Published municipal results with the municipality's name, grade and network decoded."""
-    return extract(SourceTables.from_parquet(spark, sf_dir), extracts.MUNICIPAL_RESULTS)
+    return extract(SourceTables.at(spark, sf_dir), extracts.MUNICIPAL_RESULTS)
 
 
 def extract_state_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Published state results with the state's name, grade and network decoded."""
-    return extract(SourceTables.from_parquet(spark, sf_dir), extracts.STATE_RESULTS)
+    return extract(SourceTables.at(spark, sf_dir), extracts.STATE_RESULTS)
 
 
 def extract_municipality_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Municipal targets for 2024 to 2030 with the municipality's name."""
-    return extract(SourceTables.from_parquet(spark, sf_dir), extracts.MUNICIPAL_TARGETS)
+    return extract(SourceTables.at(spark, sf_dir), extracts.MUNICIPAL_TARGETS)
 
 
 def extract_state_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """State targets for 2024 to 2030 with the state's name."""
-    return extract(SourceTables.from_parquet(spark, sf_dir), extracts.STATE_TARGETS)
+    return extract(SourceTables.at(spark, sf_dir), extracts.STATE_TARGETS)
 
 
 def extract_national_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The national rate, participation and targets for 2024 to 2030."""
-    return extract(SourceTables.from_parquet(spark, sf_dir), extracts.NATIONAL_TARGETS)
+    return extract(SourceTables.at(spark, sf_dir), extracts.NATIONAL_TARGETS)
 
 
 def preview_students(spark: SparkSession, sf_dir: str, rows: int = 5) -> DataFrame:
     """Any few rows of the student extract, for a look before it is stored."""
-    return extract_students(spark, sf_dir).limit(rows)
+    sources = SourceTables.at(spark, sf_dir)
+    raw = sources["alunos"].select(*STUDENT_COLUMNS)
+    first = spark.createDataFrame(raw.limit(rows).toArrow(), raw.schema)
+    return extract(sources, extracts.STUDENTS, first).limit(rows)
 
 
 def bronze_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the six snapshots; one row per entity with the rows and columns written."""
-    report = run_bronze(SourceTables.from_parquet(spark, sf_dir), Lake.fresh(spark), RUN_DAY)
+    report = run_bronze(SourceTables.at(spark, sf_dir), Lake.fresh(spark), RUN_DAY)
     return small_table(
         spark,
         [(name, s["ingestion_date"], s["rows"], s["columns"]) for name, s in report.items()],
@@ -74,7 +78,7 @@ def bronze_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def silver_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run Bronze, then Silver with the archived event files; the stored student table."""
-    sources, lake = SourceTables.from_parquet(spark, sf_dir), Lake.fresh(spark)
+    sources, lake = SourceTables.at(spark, sf_dir), Lake.fresh(spark)
     run_bronze(sources, lake, RUN_DAY)
     run_silver(lake, sources["arquivos_eventos"])
     return lake.read(SILVER, SILVER_STUDENTS)
@@ -119,30 +123,30 @@ def targets_vs_results(spark: SparkSession, sf_dir: str, lake: Lake | None = Non
     return gold.beside_targets(indicator, data.published(extracts.MUNICIPAL_TARGETS))
 
 
-def rate_by_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rate_by_municipality(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stored Gold indicator: literacy rate and student count per municipality and year."""
-    counts, lake = Assessment.open(spark, sf_dir).municipal_counts(), Lake.fresh(spark)
-    lake.replace(GOLD, gold.MUNICIPAL_INDICATOR, gold.municipal_indicator(counts))
-    return lake.read(GOLD, gold.MUNICIPAL_INDICATOR)
+    counts, target = Assessment.open(spark, sf_dir, lake).municipal_counts(), Lake.fresh(spark)
+    target.replace(GOLD, gold.MUNICIPAL_INDICATOR, gold.municipal_indicator(counts))
+    return target.read(GOLD, gold.MUNICIPAL_INDICATOR)
 
 
-def rate_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+def rate_by_year(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """The stored Gold time series: the national literacy rate in year order."""
-    counts = gold.literacy_counts(Assessment.open(spark, sf_dir).students(), ["ano"])
-    lake = Lake.fresh(spark)
-    lake.replace(GOLD, gold.YEARLY_RATES, gold.in_year_order(gold.yearly_rates(counts)))
-    return gold.in_year_order(lake.read(GOLD, gold.YEARLY_RATES))
+    counts = gold.literacy_counts(Assessment.open(spark, sf_dir, lake).students(), ["ano"])
+    target = Lake.fresh(spark)
+    target.replace(GOLD, gold.YEARLY_RATES, gold.in_year_order(gold.yearly_rates(counts)))
+    return gold.in_year_order(target.read(GOLD, gold.YEARLY_RATES))
 
 
 def event_file_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the archived event files by arrival day; one row per file with its status."""
-    files = SourceTables.from_parquet(spark, sf_dir)["arquivos_eventos"]
+    files = SourceTables.at(spark, sf_dir)["arquivos_eventos"]
     return compact_event_files(Lake.fresh(spark), files)
 
 
 def lake_full_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every stage on an empty lake; the rows stored per layer and dataset."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     return run_lake(Lake.fresh(spark), sources, stream_table(spark, sf_dir, EVENTS), RUN_DAY)
 
 

@@ -28,12 +28,12 @@ ENROLMENT_SQL = """
 
 def source_enrolment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows and schools per year and network code, asked of the source in SQL."""
-    return SourceTables.from_parquet(spark, sf_dir).sql(ENROLMENT_SQL)
+    return SourceTables.at(spark, sf_dir).sql(ENROLMENT_SQL)
 
 
 def published_municipal_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two headline figures of the raw municipal results, under English names."""
-    return SourceTables.from_parquet(spark, sf_dir)[extracts.MUNICIPAL_RESULTS].select(
+    return SourceTables.at(spark, sf_dir)[extracts.MUNICIPAL_RESULTS].select(
         *MUNICIPALITY_YEAR,
         F.col("rede").alias("network_code"),
         F.col("taxa_alfabetizacao").alias("published_rate"),
@@ -43,7 +43,7 @@ def published_municipal_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def student_network_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dictionary's codes and labels for a student's network, with the rows that use each."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     labels = decoding.dictionary_slice(sources["dicionario"], "alunos", "rede")
     usage = sources["alunos"].groupBy(F.col("rede").alias("chave")).count()
     row_count = F.coalesce("count", F.lit(0)).alias("row_count")
@@ -52,14 +52,14 @@ def student_network_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def students_with_place_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw student rows after the directory lookup alone."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     directory = sources["diretorio_municipio"]
     return decoding.add_names(sources["alunos"], directory, "id_municipio", "id_municipio")
 
 
 def students_with_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw student rows after decoding alone."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     coded = extracts.ENTITIES[extracts.STUDENTS].coded
     return decoding.decode(sources["alunos"], sources["dicionario"], "alunos", coded)
 
@@ -72,27 +72,27 @@ def results_with_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def delivery_days(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The day under which each delivery lands."""
-    deliveries = SourceTables.from_parquet(spark, sf_dir)[events.EVENTS]
+    deliveries = SourceTables.at(spark, sf_dir)[events.EVENTS]
     day = utc_day("recebido_em").alias(INGESTION_DATE)
     return deliveries.select("entrega_id", "recebido_em", day)
 
 
 def archived_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event in each readable event file, before any cleaning."""
-    files = SourceTables.from_parquet(spark, sf_dir)["arquivos_eventos"]
+    files = SourceTables.at(spark, sf_dir)["arquivos_eventos"]
     return events.readable_events(events.parse_event_files(files))
 
 
 def delivery_state_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each delivery's state as sent and as normalised."""
-    return SourceTables.from_parquet(spark, sf_dir)[events.EVENTS].select(
+    return SourceTables.at(spark, sf_dir)[events.EVENTS].select(
         "entrega_id", F.col("uf_sigla").alias("raw_key"), state_key("uf_sigla").alias("clean_key")
     )
 
 
 def student_municipality_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each student row's municipality as written and as normalised."""
-    return SourceTables.from_parquet(spark, sf_dir)["alunos"].select(
+    return SourceTables.at(spark, sf_dir)["alunos"].select(
         "id_aluno",
         "ano",
         F.col("id_municipio").alias("raw_key"),
@@ -102,7 +102,7 @@ def student_municipality_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distinct_raw_students(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Student rows cleaned but not decoded, so that unknown codes can still be seen."""
-    return cleaning.clean(SourceTables.from_parquet(spark, sf_dir)["alunos"])
+    return cleaning.clean(SourceTables.at(spark, sf_dir)["alunos"])
 
 
 def municipality_schools(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def students_with_match_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cleaned student row, marked by whether its municipality has published results."""
     data = Assessment.open(spark, sf_dir)
     results = data.normalized(extracts.MUNICIPAL_RESULTS)
-    return mark_matches(data.students(), results, "id_municipio")
+    return mark_matches(data.students(), results, "id_municipio", data.student_places())
 
 
 def stored_municipal_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def stored_municipal_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def municipal_target_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keys of the raw municipal targets and the columns that Gold finds by their prefix."""
-    targets = SourceTables.from_parquet(spark, sf_dir)[extracts.MUNICIPAL_TARGETS]
+    targets = SourceTables.at(spark, sf_dir)[extracts.MUNICIPAL_TARGETS]
     return cleaning.select_by_prefix(targets, MUNICIPALITY_YEAR, TARGET_PREFIX)
 
 

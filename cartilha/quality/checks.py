@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
 from cartilha.operators.cleaning import nans_to_nulls
-from cartilha.operators.joins import is_tiny, join_on, lookup, orphans
+from cartilha.operators.joins import is_tiny, join_on, lookup
 from cartilha.sources.scratch import materialize
 
 ALL_COLUMNS = "*"
@@ -69,7 +69,8 @@ def orphan_count(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """
     known = other.select(quoted(key)).distinct()
     if is_tiny(known):
-        return orphans(table, known, key).agg(F.count("*").alias("unmatched_rows"))
+        unmatched = lookup(table, known, [key], "left_anti", null_matches=True)
+        return unmatched.agg(F.count("*").alias("unmatched_rows"))
     per_key = table.groupBy(quoted(key)).agg(F.count("*").alias("_rows"))
     unmatched = join_on(per_key, known, [key], "left_anti", null_matches=True)
     return unmatched.agg(_total("_rows").alias("unmatched_rows"))

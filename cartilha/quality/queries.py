@@ -6,7 +6,7 @@ Given a `lake`, a query reads the entities from its Bronze and Silver layers; se
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.operators.combining import stacked, union_all
-from cartilha.operators.joins import lookup, orphans
+from cartilha.operators.joins import lookup
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import (
     ENTITIES,
@@ -48,7 +48,7 @@ def table_volumes(spark: SparkSession, sf_dir: str, lake: Lake | None = None) ->
 
 def key_normalization_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every state and municipality key that normalisation rewrites, and the rows affected."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     keys = {"alunos": "id_municipio", **PUBLISHED_PLACES, EVENTS: "uf_sigla"}
     audits = {name: profiles.rewritten_keys(sources[name], key) for name, key in keys.items()}
     return stacked("source_table", audits)
@@ -79,7 +79,7 @@ def check_duplicates(spark: SparkSession, sf_dir: str, lake: Lake | None = None)
 
 def check_exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Surplus copies of whole rows in each entity's source table, before decoding adds any."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     names = [entity.source for entity in ENTITIES.values()]
     return union_all(checks.duplicate_checks(sources[name], name) for name in names)
 
@@ -127,13 +127,12 @@ def unmatched_count(spark: SparkSession, sf_dir: str, lake: Lake | None = None)
 
 def orphan_rows(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
     """The student rows whose municipality has no published results."""
-    data = Assessment.open(spark, sf_dir, lake)
-    return orphans(data.students(), data.published(MUNICIPAL_RESULTS), "id_municipio")
+    return Assessment.open(spark, sf_dir, lake).orphan_students()
 
 
 def lookup_loss_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The student codes and municipality keys that extraction turns into null or multiplies."""
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     lookups = sources["dicionario"], sources["diretorio_municipio"]
     return students.lookup_losses(sources["alunos"], *lookups, ENTITIES[STUDENTS].coded)
 
@@ -167,7 +166,8 @@ def state_rate_reconciliation(
 ) -> DataFrame:
     """Published state rates beside the rates recomputed from the students."""
     data = Assessment.open(spark, sf_dir, lake)
-    located = lookup(data.students(), data.municipality_states(), ["id_municipio"])
+    states = data.municipality_states()
+    located = lookup(data.students(), states, ["id_municipio"], like=data.student_places())
     return published.rate_reconciliation(located, data.cleaned(STATE_RESULTS), "sigla_uf")
 
 

@@ -1,12 +1,19 @@
 """The raw source tables, wherever they are kept."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.schema import SOURCE_SCHEMAS
+from cartilha.sources import storage
+
+CATALOG_PREFIX = "catalog:"
+
+
+class MissingColumnError(ValueError):
+    """A source table lacks a column of its declared schema."""
 
 
 @dataclass(frozen=True)
@@ -17,18 +24,28 @@ class SourceTables:
     load: Callable[[str], DataFrame]
 
     @classmethod
-    def from_parquet(
-        cls, spark: SparkSession, folder: str, read_schemas: bool = False
-    ) -> "SourceTables":
+    def at(cls, spark: SparkSession, location: str) -> "SourceTables":
+        """The tables at a location: `catalog:<database>`, or else a folder of Parquet tables."""
+        if location.startswith(CATALOG_PREFIX):
+            return cls.from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
+        return cls.from_parquet(spark, location)
+
+    @classmethod
+    def from_parquet(cls, spark: SparkSession, folder: str) -> "SourceTables":
         """Tables stored as `<folder>/<name>.parquet`, each a file or a folder of files.
 
-        The declared schemas save one Spark job per table, but a column that the files lack is
-        then read as null. With `read_schemas`, the files' own schemas make that an error.
+        They are read with their declared schemas. One that lacks a column raises
+        MissingColumnError, where Spark would read nulls.
         """
+        checked = set()
 
         def load(name: str) -> DataFrame:
-            reader = spark.read if read_schemas else spark.read.schema(SOURCE_SCHEMAS[name])
-            return reader.parquet(f"{folder}/{name}.parquet")
+            path = f"{folder}/{name}.parquet"
+            if name not in checked:
+                found = storage.parquet_columns(spark, path)
+                _require_columns(name, found or spark.read.parquet(path).columns)
+                checked.add(name)
+            return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path)
 
         return cls(spark, load)
 
@@ -69,9 +86,20 @@ class SourceTables:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read `<folder>/<name>.parquet` as a stream: the files there now, then each one added."""
+    """Read `<folder>/<name>.parquet` as a stream: the files there now, then each one added.
+
+    The columns are checked as for a batch, in the files that are there at the start.
+    """
+    if found := storage.parquet_columns(spark, f"{folder}/{name}.parquet"):
+        _require_columns(name, found)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path that is a single file, but takes a pattern that matches one.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def _require_columns(name: str, found: Iterable[str]) -> None:
+    present = {column.lower() for column in found}
+    if missing := [column for column in SOURCE_SCHEMAS[name].names if column not in present]:
+        raise MissingColumnError(f"The source table {name} has no column {', '.join(missing)}.")

@@ -90,7 +90,7 @@ def stream_arrival_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_rate_by_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The municipal indicator, kept from raw student rows that arrive as a stream."""
     students = stream_table(spark, sf_dir, "alunos")
-    sources = SourceTables.from_parquet(spark, sf_dir)
+    sources = SourceTables.at(spark, sf_dir)
     return _caught_up(spark, summaries.live_municipal_indicator(students, sources))
 
 
