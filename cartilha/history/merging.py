@@ -8,7 +8,7 @@ from cartilha.operators.cleaning import normalize
 from cartilha.operators.combining import side_by_side
 from cartilha.schema import STUDENT_COLUMNS, STUDENT_KEY, schema_of
 from cartilha.sources.lake import QUARANTINE, SILVER, Lake, read_or_empty, replace_partitions
-from cartilha.sources.upserts import KeyedTable
+from cartilha.sources.upserts import SLACK, KeyedTable
 
 CURRENT_STUDENTS = "alunos_atuais"
 KEYLESS_STUDENTS = "alunos_sem_chave"
@@ -18,7 +18,10 @@ _SCHEMA = schema_of(*STUDENT_COLUMNS, RUN)
 
 def current_students(lake: Lake) -> KeyedTable:
     """The merged table. It is filed by year, so a run leaves the years it lacks untouched."""
-    return KeyedTable(lake.spark, lake.path(SILVER, CURRENT_STUDENTS), _SCHEMA, STUDENT_KEY, "ano")
+    others = [name for name in STUDENT_COLUMNS if name not in [*STUDENT_KEY, "proficiencia"]]
+    order = [F.desc(RUN), F.desc_nulls_last("proficiencia"), *map(F.asc_nulls_last, others)]
+    path = lake.path(SILVER, CURRENT_STUDENTS)
+    return KeyedTable(lake.spark, path, _SCHEMA, STUDENT_KEY, "ano", prefer=order, slack=SLACK)
 
 
 def keyless_students(lake: Lake) -> DataFrame:
@@ -35,12 +38,10 @@ def merge_runs(lake: Lake, runs: DataFrame) -> None:
     """
     rows = normalize(runs).select(*_SCHEMA.names)
     has_key = F.col("id_aluno").isNotNull() & F.col("ano").isNotNull()
-    others = [name for name in STUDENT_COLUMNS if name not in [*STUDENT_KEY, "proficiencia"]]
-    prefer = [F.desc(RUN), F.desc_nulls_last("proficiencia"), *map(F.asc_nulls_last, others)]
     keyless = rows.where(~has_key).distinct().withColumn("run", F.unix_micros(RUN))
     keyless_path = lake.path(QUARANTINE, KEYLESS_STUDENTS)
     jobs = {
-        "merge": lambda: current_students(lake).upsert(rows.where(has_key), prefer),
+        "merge": lambda: current_students(lake).upsert(rows.where(has_key)),
         "set aside": lambda: replace_partitions(keyless, keyless_path, "run"),
     }
     side_by_side(lake.spark, jobs)

@@ -1,8 +1,9 @@
 """The cleaning that turns any Bronze table into a Silver one, as a batch or as a stream."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -43,7 +44,23 @@ def clean(table: DataFrame) -> DataFrame:
 
     Copies collapse within each task before the shuffle, so a much repeated row burdens no task.
     """
-    return normalize(table).dropDuplicates()
+    return distinct_rows(normalize(table))
+
+
+def distinct_rows(table: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """Each row once, in a batch or a stream. `identity` may name columns that decide all others.
+
+    Spark collapses a batch's copies before the shuffle, but sends all of a stream's to one task.
+    So those are first collapsed in each of the runs of rows that a task hands to Arrow.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = table.mapInArrow(collapse, table.schema) if table.isStreaming else table
+    return thinned.dropDuplicates(identity)
 
 
 def select_by_prefix(table: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Running several plans as one job: stacked, side by side, or over one shared result."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -33,13 +32,3 @@ def side_by_side(spark: SparkSession, jobs: dict[str, Callable[[], Result]]) ->
             name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }
     return {name: job.result() for name, job in running.items()}
-
-
-@contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep `table` cached for the actions of a block. Spark recomputes any part that is lost."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()

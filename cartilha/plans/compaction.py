@@ -21,7 +21,7 @@ from cartilha.sources.upserts import KeyedTable
 COMPACTED_EVENTS = "eventos_compactados"
 UNREADABLE_FILES = "arquivos_eventos"
 
-_COMPACTED = schema_of("caminho", *EVENT_FIELDS, INGESTION_DATE)
+_COMPACTED = schema_of("caminho", events.FILE_VERSION, *EVENT_FIELDS, INGESTION_DATE)
 _UNREADABLE = schema_of("caminho", "conteudo", INGESTION_DATE)
 
 
@@ -31,6 +31,12 @@ def compacted_events(lake: Lake) -> KeyedTable:
     return KeyedTable(lake.spark, path, _COMPACTED, ["caminho"], INGESTION_DATE)
 
 
+def uncompacted_files(lake: Lake) -> DataFrame:
+    """The files in the landing folder, without those that are unchanged since their compaction."""
+    known = compacted_events(lake).read()
+    return events.read_event_files(lake.spark, events.landing_folder(lake), known)
+
+
 def unreadable_files(lake: Lake) -> DataFrame:
     """The quarantined files, with their text."""
     return read_or_empty(lake.spark, lake.path(QUARANTINE, UNREADABLE_FILES), _UNREADABLE)
@@ -46,7 +52,9 @@ def compact_event_files(lake: Lake, files: DataFrame | None = None) -> DataFrame
     Returns the ledger: each stored or ignored file with its `status`, arrival day and event.
     """
     if files is None:
-        files = events.read_event_files(lake.spark, events.landing_folder(lake))
+        files = uncompacted_files(lake)
+    else:
+        files = files.withColumn(events.FILE_VERSION, F.lit(None).cast("string"))
     unreadable_text = F.when(F.col("status") == events.UNREADABLE, F.col("conteudo"))
     parsed = materialize(events.parse_event_files(files).withColumn("conteudo", unreadable_text))
     readable = parsed.where(F.col("status") == events.OK).select(*_COMPACTED.names)

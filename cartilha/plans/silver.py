@@ -3,18 +3,19 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartilha.operators.cleaning import clean
-from cartilha.operators.combining import cached, side_by_side
-from cartilha.plans.compaction import compacted_events
+from cartilha.operators.combining import side_by_side, union_all
+from cartilha.plans.compaction import compacted_events, uncompacted_files
 from cartilha.plans.extracts import ENTITIES, MUNICIPAL_RESULTS, STUDENTS
 from cartilha.quality.checks import orphan_count
 from cartilha.quality.profiles import null_percents
 from cartilha.schema import EVENT_FIELDS
-from cartilha.sources import events
+from cartilha.sources import events, storage
 from cartilha.sources.lake import SILVER, Lake, replace_table
+from cartilha.sources.scratch import materialize
 from cartilha.sources.snapshots import read_snapshot
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,8 @@ def run_silver(lake: Lake, event_files: DataFrame | None = None) -> dict[str, di
 
     Returns, and saves as a report, each table's `rows`, `duplicates_removed` and
     `null_percents`. The student table's `unmatched_rows` are those of a municipality without
-    published results; they stay in the table. `event_files` is as in `run_silver_events`.
+    published results; they stay in the table. `event_files` is as in `run_silver_events`. An
+    event table that a stream keeps is left to it.
     """
     spark = lake.spark
     # All snapshots are opened first, so that a missing one leaves the whole layer untouched.
@@ -38,7 +40,8 @@ def run_silver(lake: Lake, event_files: DataFrame | None = None) -> dict[str, di
         name: partial(write_cleaned, lake, name, bronze[entity])
         for entity, name in SILVER_TABLES.items()
     }
-    jobs[SILVER_EVENTS] = partial(run_silver_events, lake, event_files)
+    if not is_kept_by_stream(lake):
+        jobs[SILVER_EVENTS] = partial(run_silver_events, lake, event_files)
     report = side_by_side(spark, jobs)
 
     report[SILVER_STUDENTS]["unmatched_rows"] = _unmatched_students(lake)
@@ -49,32 +52,40 @@ def run_silver(lake: Lake, event_files: DataFrame | None = None) -> dict[str, di
 def run_silver_events(lake: Lake, event_files: DataFrame | None = None) -> dict:
     """Replace the Silver event table with the distinct, cleaned events of all arrival days.
 
-    The events are those that the landing stream wrote and those of one-event files, compacted or
-    not. The files are taken from the landing folder, or from `event_files` if they come as a
+    The events are those that either landing stream wrote and those of one-event files, compacted
+    or not. The files are taken from the landing folder, or from `event_files` if they come as a
     table. Unreadable files are counted and passed over. Without any event nothing is written.
+    Raises ValueError if a stream keeps the table.
     """
-    if event_files is None:
-        event_files = events.read_event_files(lake.spark, events.landing_folder(lake))
-    compacted = compacted_events(lake).read()
-    archived = compacted.join(event_files, "caminho", "left_anti").drop("caminho")
-    landed = events.read_landed_events(lake).unionByName(archived).select(*EVENT_FIELDS)
-    parsed = events.parse_event_files(event_files).select("status", *EVENT_FIELDS)
-
-    with cached(parsed.unionByName(landed.withColumn("status", F.lit(events.OK)))) as records:
-        statuses = [events.OK, events.UNREADABLE]
-        readable, unreadable = records.agg(
-            *[F.count_if(F.col("status") == status) for status in statuses]
-        ).first()
-        report = {"rows": 0, "duplicates_removed": 0, "null_percents": {}}
-        if readable:
-            report = write_cleaned(lake, SILVER_EVENTS, events.readable_events(records), readable)
-
+    if is_kept_by_stream(lake):
+        raise ValueError(f"{SILVER_EVENTS} is kept by a stream, whose checkpoint this would erase.")
+    files = uncompacted_files(lake) if event_files is None else event_files
+    seen, is_unreadable = Observation(), F.col("status") == events.UNREADABLE
+    parsed = events.parse_event_files(files).select("caminho", "status", *EVENT_FIELDS)
+    parsed = materialize(parsed.observe(seen, F.count_if(is_unreadable).alias("unreadable")))
+    origins = [
+        events.readable_events(parsed),
+        compacted_events(lake).read().join(parsed, "caminho", "left_anti"),
+        events.read_landed_events(lake),
+        events.keyed_events(lake).read(),
+    ]
+    records = union_all(origin.select(*EVENT_FIELDS) for origin in origins)
+
+    readable, unreadable = records.count(), seen.get["unreadable"]
+    report = {"rows": 0, "duplicates_removed": 0, "null_percents": {}}
+    if readable:
+        report = write_cleaned(lake, SILVER_EVENTS, records, readable)
     report["unreadable_files"] = unreadable
     log.info("Silver %s: %d unreadable files", SILVER_EVENTS, unreadable)
     lake.save_report("silver_events", report)
     return report
 
 
+def is_kept_by_stream(lake: Lake) -> bool:
+    """Whether the Silver event table belongs to the cleaning stream, and not to the batch job."""
+    return storage.exists(lake.spark, f"{lake.path(SILVER, SILVER_EVENTS)}/_checkpoint")
+
+
 def write_cleaned(lake: Lake, name: str, table: DataFrame, rows_before: int | None = None) -> dict:
     """Clean any table into Silver, taking its profile while it is written."""
     cleaned = clean(table)

@@ -6,20 +6,30 @@ files, with the relative path in `caminho` and the text in `conteudo`, so the sa
 folder and an archive of one.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from cartilha.schema import EVENT_FIELDS, EVENT_SCHEMA, SOURCE_SCHEMAS, schema_of
+from cartilha.operators.joins import shuffle_width
+from cartilha.operators.small import small_table
+from cartilha.schema import EVENT_FIELDS, EVENT_SCHEMA, schema_of
 from cartilha.sources import storage
-from cartilha.sources.lake import BRONZE, INGESTION_DATE, Lake, empty_table
+from cartilha.sources.lake import BRONZE, INGESTION_DATE, Lake, day_folders, empty_table
+from cartilha.sources.upserts import SLACK, KeyedTable
 
 EVENTS = "streaming_eventos"
+KEYED_EVENTS = "streaming_eventos_por_id"
 LANDED_SCHEMA = schema_of(*EVENT_FIELDS, INGESTION_DATE)
 
+# The size and modification time of a file, by which a later run knows that it hasn't changed.
+FILE_VERSION = "file_version"
+
 OK = "ok"
 UNREADABLE = "unreadable"
 IGNORED = "ignored"
@@ -56,29 +66,74 @@ def stream_landed_events(lake: Lake) -> DataFrame:
     return reader.json(landing_folder(lake), pathGlobFilter=_PART_FILES)
 
 
+def keyed_events(lake: Lake) -> KeyedTable:
+    """The events landed by id: of each id on each day, the last to arrive."""
+    schema = schema_of(INGESTION_DATE, *EVENT_FIELDS, "entrega_id").add("arrival_micros", "long")
+    path, keys = lake.path(BRONZE, KEYED_EVENTS), [INGESTION_DATE, "event_id"]
+    last_first = [F.desc("arrival_micros"), F.desc("entrega_id")]
+    return KeyedTable(lake.spark, path, schema, keys, INGESTION_DATE, "json", last_first, SLACK)
+
+
 def has_landed(lake: Lake, with_event_files: bool) -> bool:
     """Whether the landing folder holds any records or, if they count, any event files."""
     names = f"{{{_PART_FILES},evento_*.json}}" if with_event_files else _PART_FILES
-    return storage.has_match(lake.spark, f"{landing_folder(lake)}/{INGESTION_DATE}=*/{names}")
+    days = day_folders(lake.spark, landing_folder(lake)).values()
+    return any(storage.has_match(lake.spark, f"{day}/{names}") for day in reversed(days))
 
 
-def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_event_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
     """The files of all days in a landing folder as a table; no rows if there is no such folder.
 
-    Only event files are opened. Any other file has empty text.
+    Executors list the days and open the files, so only the names of days pass through Python here.
+    Each row has a `file_version`, and a file that `known` holds in that version is left out. Only
+    event files are opened; any other file has empty text.
     """
-    days = f"{folder}/{INGESTION_DATE}=*"
-    if not storage.has_match(spark, days):
-        return empty_table(spark, SOURCE_SCHEMAS["arquivos_eventos"])
-    scan = spark.read.text(days, wholetext=True)
-    # A scan passes over empty files in silence, so the listing decides which files there are.
-    listed = storage.listed_files(scan).select(_relative_path("uri").alias("caminho"))
-    return listed.join(_event_texts(scan), "caminho", "left").fillna({"conteudo": ""})
+    root = storage.full_uri(spark, folder)
+    days = storage.matching_names(spark, f"{folder}/{INGESTION_DATE}=*")
+    if not days:
+        return empty_table(spark, schema_of("caminho", FILE_VERSION, "conteudo"))
+
+    def list_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = storage.task_file_system(root)
+        for day in (day for batch in batches for day in batch["day"].to_pylist()):
+            files = [
+                {"caminho": f"{day}/{file.base_name}", FILE_VERSION: f"{file.size}:{file.mtime_ns}"}
+                for file in system.get_file_info(fs.FileSelector(f"{path}/{day}"))
+                if file.is_file and not file.base_name.startswith((".", "_"))
+            ]
+            if files:
+                yield pa.RecordBatch.from_pylist(files)
+
+    def read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = storage.task_file_system(root)
+
+        def text(file: str) -> str:
+            with system.open_input_file(f"{path}/{file}") as content:
+                return content.read().decode(errors="replace")
+
+        for batch in batches:
+            wanted = zip(batch["caminho"].to_pylist(), batch["is_event"].to_pylist())
+            texts = pa.array([text(file) if is_event else "" for file, is_event in wanted])
+            yield batch.drop_columns("is_event").append_column("conteudo", texts)
+
+    day_names = small_table(spark, [(day,) for day in days], "day string")
+    listed = day_names.mapInArrow(list_days, schema_of("caminho", FILE_VERSION))
+    if known is not None:
+        listed = listed.join(known, listed.columns, "left_anti")
+    # A path is short but slow to open, so the paths are dealt to all tasks however few they are.
+    dealt = listed.repartition(shuffle_width(spark), "caminho")
+    return dealt.withColumn("is_event", is_event_file()).mapInArrow(
+        read_texts, schema_of("caminho", FILE_VERSION, "conteudo")
+    )
 
 
 def stream_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """The event files of a landing folder as a stream."""
-    return _event_texts(spark.readStream.text(f"{folder}/{INGESTION_DATE}=*", wholetext=True))
+    scan = spark.readStream.text(f"{folder}/{INGESTION_DATE}=*", wholetext=True)
+    uri = F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B"))
+    return scan.where(F.col("_metadata.file_name").rlike(rf"\A{_EVENT_FILE_NAME}")).select(
+        F.url_decode(uri).alias("caminho"), F.col("value").alias("conteudo")
+    )
 
 
 def is_event_file() -> Column:
@@ -100,9 +155,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
     """
     # As the output of a generator, the parsed text is not parsed again by later filters.
     parsed = files.select(
-        "caminho",
-        "conteudo",
-        F.explode_outer(F.when(is_event_file(), _sole_object("conteudo"))).alias("record"),
+        "*", F.explode_outer(F.when(is_event_file(), _sole_object("conteudo"))).alias("record")
     )
     record = F.col("record")
     well_typed = [
@@ -122,7 +175,7 @@ def parse_event_files(files: DataFrame) -> DataFrame:
         for field in EVENT_SCHEMA
     ]
     return parsed.withColumn("status", status).select(
-        "caminho", "conteudo", "status", arrival_day().alias(INGESTION_DATE), *values
+        *files.columns, "status", arrival_day().alias(INGESTION_DATE), *values
     )
 
 
@@ -135,31 +188,23 @@ def _sole_object(text: str) -> Column:
     """An array that holds the text's JSON object if that is all there is to it, else nothing.
 
     The fields are read as variants, since `from_json` would turn a number into a string field.
-    It also ignores whatever follows the first value. So the text is parsed inside an envelope,
-    followed by its own checksum: only a parser that got through all of it arrives there.
+    It also ignores whatever follows the first value. So the text is parsed in an array between
+    two copies of its own checksum. A text that closes that array, or opens another, can't have
+    both of them as its neighbours.
     """
     checksum = F.xxhash64(text)
-    envelope = F.format_string('{"values":[%s],"checksum":%d}', text, checksum)
+    envelope = F.format_string('{"values":[{"ano":%1$d},%2$s,{"ano":%1$d}]}', checksum, text)
     fields = ", ".join(f"{name}: variant" for name in EVENT_FIELDS)
-    schema = f"values array<struct<{fields}>>, checksum long, broken string"
     strict = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "broken",
     }
-    complete = F.filter(
-        F.array(F.from_json(envelope, schema, strict)),
-        lambda e: e["broken"].isNull() & (e["checksum"] == checksum) & (F.size(e["values"]) == 1),
-    )
-    return F.get(complete, 0)["values"]
-
-
-def _event_texts(scan: DataFrame) -> DataFrame:
-    named_like_events = F.col("_metadata.file_name").rlike(rf"\A{_EVENT_FILE_NAME}")
-    return scan.where(named_like_events).select(
-        _relative_path("_metadata.file_path").alias("caminho"), F.col("value").alias("conteudo")
-    )
 
+    def is_sealed(parsed: Column) -> Column:
+        first, last = (F.get(parsed["values"], end)["ano"].try_cast("long") for end in (0, 2))
+        is_whole = parsed["broken"].isNull() & (F.size(parsed["values"]) == 3)
+        return is_whole & (first == checksum) & (last == checksum)
 
-def _relative_path(uri: str) -> Column:
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -2), F.lit("+"), F.lit("%2B")))
+    parsed = F.from_json(envelope, f"values array<struct<{fields}>>, broken string", strict)
+    return F.slice(F.get(F.filter(F.array(parsed), is_sealed), 0)["values"], 2, 1)

@@ -1,30 +1,43 @@
 """Inserting and updating rows of a plain partitioned Parquet or JSON table."""
 
+import re
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartilha.operators.combining import stacked
+from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import first_rows
 from cartilha.operators.small import collect_small
 from cartilha.sources import storage
 from cartilha.sources.lake import MissingTableError, read_or_empty, replace_partitions
 
+# A good `slack` for a large table that gets many small changes.
+SLACK = 0.25
+
 # A task writes one file for each partition that it has rows of. With more partitions than this,
 # rows are first brought together by partition.
 _FEW_PARTITIONS = 4
-_PENDING = "pending"
+# However few rows they have, this many appends use up the slack, so that files don't pile up.
+_MOST_APPENDS = 200
+# When a row was appended; null once it has been merged.
+_APPENDED = "_appended_at"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key, and one writer at a time.
 
-    The key must decide the value of the `partition` column, and that column must have few
-    values, such as years or days. An upsert reads and rewrites only the partitions it touches.
+    The key must decide the value of the `partition` column, and that column must have few values,
+    such as years or days. Of a key's rows, the first in the order `prefer` counts, and of those
+    that tie the one upserted last.
+
+    Changes are appended to a partition until they come to the share `slack` of its rows, and only
+    then merged into it, so that the cost of upserts follows their own size. Until then only `read`
+    hides the rows that were superseded. With no slack, the files always hold one row per key.
     """
 
     spark: SparkSession
@@ -33,52 +46,96 @@ class KeyedTable:
     keys: Sequence[str]
     partition: str
     file_format: str = "parquet"
+    prefer: Sequence[Column] = ()
+    slack: float = 0.0
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first upsert, and an error in the middle of one."""
-        if self._is_pending():
+        """The stored rows; none before the first upsert, and an error in the middle of a merge."""
+        if self._pending():
             raise MissingTableError(f"{self.path} is unfinished; run the job that writes it.")
-        return read_or_empty(self.spark, self.path, self.schema, self.file_format)
+        rows = self._all_rows()
+        changed = rows.dropna(subset=_APPENDED).select(*self.keys)
+        if not self.slack or changed.isEmpty():
+            return rows.drop(_APPENDED)
+        settled, contested = (
+            lookup(rows, changed.distinct(), self.keys, how, null_matches=True)
+            for how in ("left_anti", "left_semi")
+        )
+        return settled.unionByName(self._winners(contested)).drop(_APPENDED)
 
-    def upsert(self, changes: DataFrame, prefer: Sequence[Column] = ()) -> None:
-        """Keep, for each key, the first of its stored and changed rows in the order `prefer`.
+    def upsert(self, changes: DataFrame) -> None:
+        """Take in `changes`, which are read more than once.
 
-        Ties go to the changed row. Repeating an upsert changes nothing, so a job that stopped
-        at any point can simply do its last one again. `changes` is read twice.
+        Repeating an upsert changes nothing, so a job that stopped at any point can simply do its
+        last one again.
         """
         self._finish_pending()
-        partitions = collect_small(changes.select(self.partition).distinct(), "partitions")
-        touched = [value for (value,) in partitions]
-        if not touched:
-            return
-        partition = F.col(self.partition)
-        is_touched = partition.isin(touched) | (partition.isNull() & (None in touched))
-        stored = self.read().where(is_touched)
-        candidates = stacked("_origin", {"stored": stored, "changed": changes})
-        order = [*prefer, F.col("_origin") == "stored"]
-        merged = first_rows(candidates, self.keys, order).drop("_origin")
-        if len(touched) > _FEW_PARTITIONS:
-            merged = merged.hint("rebalance", self.partition)
-        self._write(merged)
+        counts = dict(collect_small(changes.groupBy(self.partition).count(), "partitions"))
+        stamped = changes.withColumn(_APPENDED, F.lit(time.time_ns()))
+        sizes, full = self._read_sizes(), []
+        for value, count in counts.items():
+            rows, used = sizes.get(str(value), (0, 0))
+            used += max(count, int(self.slack * rows / _MOST_APPENDS))
+            sizes[str(value)] = rows, used
+            if used > self.slack * rows:
+                full.append(value)
 
-    def _write(self, merged: DataFrame) -> None:
-        """Replace partitions without a moment in which their stored rows exist nowhere.
+        if roomy := [value for value in counts if value not in full]:
+            self._winners(stamped.where(self._is_in(roomy))).write.save(
+                self.path, self.file_format, "append", self.partition, ignoreNullFields=False
+            )
+        if full:
+            merged = self._merge(stamped, full)
+            sizes |= {str(value): (rows, 0) for value, rows in zip(full, merged)}
+        if self.slack and counts:
+            lines = [f"{rows} {used} {value}\n" for value, (rows, used) in sizes.items()]
+            storage.write_text(self.spark, f"{self.path}/_merge/sizes", "".join(lines))
+
+    def _merge(self, changes: DataFrame, partitions: list) -> list[int]:
+        """Rewrite partitions with one row per key, and return their numbers of rows.
 
         Spark drops an old partition before it moves the new one in. So the merged rows are first
         written aside and marked as pending, and an interrupted replacement is redone from there.
         """
-        if not storage.has_match(self.spark, f"{self.path}/{self.partition}=*"):
+        candidates = self._all_rows().unionByName(changes).where(self._is_in(partitions))
+        merged, written = self._winners(candidates).drop(_APPENDED), Observation()
+        if len(partitions) > _FEW_PARTITIONS:
+            merged = merged.hint("rebalance", self.partition)
+        counts = F.array(*[F.count_if(self._is_in([value])) for value in partitions])
+        merged = merged.observe(written, counts.alias("rows"))
+
+        if storage.has_match(self.spark, f"{self.path}/{self.partition}=*"):
+            aside = storage.OwnFolder(self.spark, f"{self.path}/_merge")
+            merged.write.mode("append").parquet(aside.path)
+            storage.write_text(self.spark, f"{self.path}/_merge/pending", aside.name)
+            self._finish_pending()
+            aside.remove()
+        else:
             replace_partitions(merged, self.path, self.partition, self.file_format)
-            return
-        merged.write.mode("overwrite").parquet(f"{self.path}/_merge/rows")
-        storage.write_text(self.spark, f"{self.path}/_merge/state", _PENDING)
-        self._finish_pending()
+        return written.get["rows"]
 
-    def _is_pending(self) -> bool:
-        return storage.read_text(self.spark, f"{self.path}/_merge/state") == _PENDING
+    def _pending(self) -> str | None:
+        return storage.read_text(self.spark, f"{self.path}/_merge/pending")
 
     def _finish_pending(self) -> None:
-        if self._is_pending():
-            merged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_merge/rows")
+        if name := self._pending():
+            merged = self.spark.read.schema(self.schema).parquet(f"{self.path}/_merge/{name}")
             replace_partitions(merged, self.path, self.partition, self.file_format)
-            storage.write_text(self.spark, f"{self.path}/_merge/state", "done")
+            storage.write_text(self.spark, f"{self.path}/_merge/pending", "")
+
+    def _read_sizes(self) -> dict[str, tuple[int, int]]:
+        """Each partition's merged rows and used slack. Losing them only brings a merge forward."""
+        text = storage.read_text(self.spark, f"{self.path}/_merge/sizes") or ""
+        entries = re.findall(r"(\d+) (\d+) (.*)\n", text)
+        return {value: (int(rows), int(used)) for rows, used, value in entries}
+
+    def _all_rows(self) -> DataFrame:
+        schema = StructType([*self.schema]).add(_APPENDED, "long")
+        return read_or_empty(self.spark, self.path, schema, self.file_format)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [*self.prefer, F.desc_nulls_last(_APPENDED)])
+
+    def _is_in(self, partitions: list) -> Column:
+        partition = F.col(self.partition)
+        return partition.isin(partitions) | (partition.isNull() & (None in partitions))

@@ -1,7 +1,8 @@
 """Alerts that depend on the order of deliveries.
 
-Batches must follow arrival order; within a batch any order will do. Each batch is worked through
-by all executors, and hands a row per state on to the next.
+Batches must follow arrival order; within a batch any order will do. A batch that reaches back
+behind an earlier one stops the stream before anything of it is written. Each batch is worked
+through by all executors, and hands a row per state on to the next.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,6 @@ from cartilha.analytics.updates import EVENT_STATE_YEAR
 from cartilha.functions.keys import state_key
 from cartilha.functions.times import HOUR, period_start, seconds_between
 from cartilha.operators.cleaning import normalize
-from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import first_rows, running_sum
 from cartilha.schema import EVENT_FIELDS, MEASUREMENT, schema_of
 from cartilha.sources.lake import GOLD, Lake, read_or_empty
@@ -25,6 +25,10 @@ SILENCE_GAPS = "silencios_uf"
 _DELIVERY = "struct<recebido_em: timestamp, entrega_id: long>"
 
 
+class OutOfOrderError(ValueError):
+    """A delivery was read after later ones had already been judged."""
+
+
 def alert_below_target(
     deliveries: DataFrame, lake: Lake, interval: str | None = None, in_a_row: int = 3
 ) -> StreamingQuery:
@@ -41,12 +45,24 @@ def alert_below_target(
         normalize(deliveries)
         .where((F.col("event_type") == MEASUREMENT) & is_low.isNotNull())
         .dropna(subset=EVENT_STATE_YEAR)
+        .withColumn("read_at", F.current_timestamp())
         .groupBy(*EVENT_FIELDS)
-        .agg(F.min(F.struct("recebido_em", "entrega_id")).alias("delivery"))
-        .select(*EVENT_STATE_YEAR, "delivery", is_low.alias("is_low"))
+        .agg(
+            F.min(F.struct("recebido_em", "entrega_id", "read_at")).alias("first"),
+            F.max("read_at").alias("batch_time"),
+        )
+        .select(
+            *EVENT_STATE_YEAR,
+            F.col("first").dropFields("read_at").alias("delivery"),
+            is_low.alias("is_low"),
+            F.expr("first.read_at = batch_time AS is_new"),
+        )
     )
 
     def advance(touched: DataFrame, batch: int) -> None:
+        if batch:
+            judged = carry.received(batch).withColumnRenamed("counted", "delivery")
+            _require_order(touched.where("is_new"), judged, EVENT_STATE_YEAR, "delivery")
         timeline = _timeline(touched, carry.received(batch))
         streaks = _streaks(timeline, in_a_row, f"{path}/_scratch/slices")
         streaks = materialize(streaks, f"{path}/_scratch/streaks")
@@ -84,26 +100,21 @@ def detect_silences(
     arrivals = deliveries.select(state_key("uf_sigla").alias("uf_sigla"), "recebido_em").dropna()
 
     def advance(arrived: DataFrame, batch: int) -> None:
+        if batch:
+            _require_order(arrived, carry.received(batch), ["uf_sigla"], "recebido_em")
         periods = (
             carry.received(batch)
-            .withColumn("reported_until", F.col("recebido_em"))
-            .unionByName(arrived, allowMissingColumns=True)
+            .unionByName(arrived)
             .groupBy("uf_sigla", period_start("recebido_em", seconds).alias("period"))
-            .agg(
-                F.min("recebido_em").alias("first"),
-                F.max("recebido_em").alias("last"),
-                F.max("reported_until").alias("reported_until"),
-            )
+            .agg(F.min("recebido_em").alias("first"), F.max("recebido_em").alias("last"))
         )
         state = Window.partitionBy("uf_sigla")
         pauses = periods.select(
             "uf_sigla",
             F.lag("last").over(state.orderBy("period")).alias("silent_from"),
             F.col("first").alias("silent_until"),
-            F.max("reported_until").over(state).alias("reported_until"),
         ).withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
-        is_new = F.coalesce(F.col("silent_from") >= F.col("reported_until"), F.lit(True))
-        gaps = pauses.where(is_new & (F.col("silent_seconds") > seconds)).drop("reported_until")
+        gaps = pauses.where(F.col("silent_seconds") > seconds)
         last_arrivals = periods.groupBy("uf_sigla").agg(F.max("last").alias("recebido_em"))
         append_batch(gaps, path, batch)
         carry.hand_on(batch, last_arrivals)
@@ -118,14 +129,22 @@ def read_silences(lake: Lake) -> DataFrame:
     return read_or_empty(lake.spark, lake.path(GOLD, SILENCE_GAPS), schema)
 
 
+def _require_order(new: DataFrame, judged: DataFrame, keys: list[str], position: str) -> None:
+    """Raise OutOfOrderError if a new row comes before the `position` that its keys had reached."""
+    earliest = new.groupBy(*keys).agg(F.min(position).alias("earliest"))
+    behind = earliest.join(judged, keys).where(F.col("earliest") < F.col(position))
+    if late := behind.selectExpr("uf_sigla", "string(earliest)", f"string({position})").first():
+        raise OutOfOrderError(
+            f"Deliveries are out of arrival order: {late[0]} sent {late[1]}, but was judged up to "
+            f"{late[2]}. Start a new table from files in arrival order, or take all in one batch."
+        )
+
+
 def _timeline(touched: DataFrame, received: DataFrame) -> DataFrame:
     """The events that open each unfinished streak, followed by the batch's new events."""
     carried = received.select(*EVENT_STATE_YEAR, F.explode("opening").alias("delivery"))
-    compared = lookup(touched, received.drop("opening"), EVENT_STATE_YEAR)
-    new = compared.where(F.isnull("counted") | (F.col("delivery") > F.col("counted")))
-    return carried.withColumns({"is_low": F.lit(True), "is_new": F.lit(False)}).unionByName(
-        new.drop("counted").withColumn("is_new", F.lit(True))
-    )
+    opening = carried.withColumns({"is_low": F.lit(True), "is_new": F.lit(False)})
+    return opening.unionByName(touched.where("is_new"))
 
 
 def _streaks(timeline: DataFrame, in_a_row: int, scratch: str) -> DataFrame:

@@ -5,14 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartilha.functions.times import utc_day
-from cartilha.schema import EVENT_FIELDS, schema_of
-from cartilha.sources.events import landing_folder
-from cartilha.sources.lake import BRONZE, INGESTION_DATE, Lake
-from cartilha.sources.upserts import KeyedTable
+from cartilha.schema import EVENT_FIELDS
+from cartilha.sources.events import keyed_events, landing_folder
+from cartilha.sources.lake import INGESTION_DATE, Lake
 from cartilha.streaming.sinks import append_to, upsert_into
 
-KEYED_EVENTS = "streaming_eventos_por_id"
-
 
 def land_events(deliveries: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Append every delivery to the landing folder. Nothing is validated, replaced or dropped.
@@ -24,28 +21,17 @@ def land_events(deliveries: DataFrame, lake: Lake, interval: str | None = None)
     return append_to(records, landing_folder(lake), interval, "json", [INGESTION_DATE])
 
 
-def keyed_events(lake: Lake) -> KeyedTable:
-    """The table of `land_events_by_id`. A record keeps what ranks it against a later one."""
-    schema = schema_of(INGESTION_DATE, *EVENT_FIELDS, "entrega_id").add("arrival_micros", "long")
-    path, keys = lake.path(BRONZE, KEYED_EVENTS), [INGESTION_DATE, "event_id"]
-    return KeyedTable(lake.spark, path, schema, keys, INGESTION_DATE, "json")
-
-
 def land_events_by_id(
     deliveries: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one record per arrival day and event id: the last to arrive, in whatever order read.
-
-    Each batch rewrites the days that it touches, so choose a long interval for a busy stream.
-    """
+    """Keep one record per arrival day and id: the last to arrive, in whatever order read."""
     records = deliveries.select(
         _day(F.col("recebido_em")),
         *EVENT_FIELDS,
         "entrega_id",
         F.unix_micros("recebido_em").alias("arrival_micros"),
     )
-    last_first = [F.desc("arrival_micros"), F.desc("entrega_id")]
-    return upsert_into(records, keyed_events(lake), interval, last_first)
+    return upsert_into(records, keyed_events(lake), interval)
 
 
 def _day(arrival: Column) -> Column:

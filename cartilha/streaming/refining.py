@@ -8,10 +8,11 @@ from cartilha.analytics.targets import yearly_targets
 from cartilha.analytics.updates import EVENT_STATE_YEAR
 from cartilha.functions.keys import state_key
 from cartilha.functions.numbers import point_difference
-from cartilha.functions.times import parse_event_time
+from cartilha.functions.times import HOUR, parse_event_time
 from cartilha.operators.cleaning import clean, normalize
-from cartilha.operators.joins import lookup
-from cartilha.plans.silver import SILVER_EVENTS
+from cartilha.operators.joins import join_on, lookup
+from cartilha.operators.small import collect_small, small_table
+from cartilha.plans.silver import SILVER_EVENTS, is_kept_by_stream
 from cartilha.schema import (
     EVENT_FIELDS,
     INDICATOR_UPDATE,
@@ -20,9 +21,9 @@ from cartilha.schema import (
     TARGET_UPDATE,
     schema_of,
 )
-from cartilha.sources import events, storage
+from cartilha.sources import events
 from cartilha.sources.lake import QUARANTINE, SILVER, Lake
-from cartilha.streaming.sinks import append_batch, append_to, for_each_batch
+from cartilha.streaming.sinks import Carry, append_batch, append_to, batch_folder, for_each_batch
 
 RECENTLY_DISTINCT_EVENTS = "eventos_sem_reentregas"
 ACCEPTED_DELIVERIES = "entregas_aceitas"
@@ -46,7 +47,7 @@ def clean_landed_events(
     nothing has landed, nothing is started or written and the result is None.
     """
     spark, folder, path = lake.spark, events.landing_folder(lake), lake.path(SILVER, SILVER_EVENTS)
-    if lake.has(SILVER, SILVER_EVENTS) and not storage.exists(spark, f"{path}/_checkpoint"):
+    if lake.has(SILVER, SILVER_EVENTS) and not is_kept_by_stream(lake):
         raise ValueError(f"{path} is kept by the batch job; a stream would repeat its rows.")
     if not events.has_landed(lake, with_event_files):
         return None
@@ -62,18 +63,34 @@ def drop_recent_repeats(
 ) -> StreamingQuery:
     """Store cleaned events, without those already delivered within the horizon.
 
-    Deliveries must come in arrival order. State is bounded, at the price that a redelivery after
-    the horizon may be stored again.
+    The memory is the table itself: each event is stored with its arrival, and a batch is compared
+    only with the batches that reach into the horizon. A redelivery is stored again if its event
+    has been forgotten by the time it is read. No event is lost, however late it is read.
     """
-    # Spark forgets a key once the watermark, itself one delay behind, is one delay past it.
-    delay = f"{horizon_hours * 30} minutes"
-    distinct = (
-        normalize(deliveries)
-        .withWatermark("recebido_em", delay)
-        .dropDuplicatesWithinWatermark(EVENT_FIELDS)
-        .select(*EVENT_FIELDS)
-    )
-    return append_to(distinct, lake.path(SILVER, RECENTLY_DISTINCT_EVENTS), interval)
+    spark, path = lake.spark, lake.path(SILVER, RECENTLY_DISTINCT_EVENTS)
+    carry = Carry(spark, path, "batch long, newest long")
+    horizon, arrival = horizon_hours * HOUR * 1_000_000, F.col("arrival_micros")
+
+    def advance(arrived: DataFrame, batch: int) -> None:
+        recent = dict(collect_small(carry.received(batch), "batches within the horizon"))
+        fresh = arrived.groupBy(*EVENT_FIELDS).agg(F.min(arrival).alias("arrival_micros"))
+        if recent:
+            folders = [batch_folder(path, earlier) for earlier in recent]
+            stored = spark.read.schema(fresh.schema).parquet(*folders)
+            remembered = stored.where(arrival >= max(recent.values()) - horizon)
+            wanted = fresh.select(*EVENT_FIELDS)
+            repeats = lookup(remembered, wanted, EVENT_FIELDS, "left_semi", null_matches=True)
+            fresh = join_on(fresh, repeats, EVENT_FIELDS, "left_anti", null_matches=True)
+        append_batch(fresh, path, batch)
+
+        recent[batch] = arrived.agg(F.zeroifnull(F.max(arrival))).first()[0]
+        oldest = max(recent.values()) - horizon
+        kept = [entry for entry in recent.items() if entry[1] >= oldest]
+        carry.hand_on(batch, small_table(spark, kept, carry.columns))
+
+    micros = F.zeroifnull(F.unix_micros("recebido_em")).alias("arrival_micros")
+    cleaned = normalize(deliveries).select(*EVENT_FIELDS, micros)
+    return for_each_batch(cleaned, path, interval, advance)
 
 
 def with_failed_field(deliveries: DataFrame, states: DataFrame) -> DataFrame:

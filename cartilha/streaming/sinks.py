@@ -7,12 +7,13 @@ and dropped together.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartilha.session import local_defaults
 from cartilha.sources.lake import empty_table
+from cartilha.sources.storage import OwnFolder
 from cartilha.sources.upserts import KeyedTable
 
 # Some jobs remember every row they have seen, which is too much for the executors' heap.
@@ -38,11 +39,9 @@ def append_to(
     return _start(stream.sparkSession, writer.partitionBy(*partition_by), path, interval)
 
 
-def upsert_into(
-    stream: DataFrame, table: KeyedTable, interval: str | None, prefer: Sequence[Column] = ()
-) -> StreamingQuery:
+def upsert_into(stream: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
     """Upsert each batch's rows; for an aggregation, those are the groups that it changed."""
-    return for_each_batch(stream, table.path, interval, lambda rows, _: table.upsert(rows, prefer))
+    return for_each_batch(stream, table.path, interval, lambda rows, _: table.upsert(rows))
 
 
 def for_each_batch(
@@ -53,11 +52,15 @@ def for_each_batch(
     The batch is written aside first. `store` can then read it as often as it likes without going
     back to the source or the state, and its plans are adaptive, which a stateful stream's are not.
     """
-    spark, staged = stream.sparkSession, f"{path}/_scratch/batch"
+    spark = stream.sparkSession
 
     def stage_and_store(rows: DataFrame, batch: int) -> None:
-        rows.write.mode("overwrite").parquet(staged)
-        store(spark.read.schema(rows.schema).parquet(staged), batch)
+        staged = OwnFolder(spark, f"{path}/_scratch")
+        try:
+            rows.write.mode("append").parquet(staged.path)
+            store(spark.read.schema(rows.schema).parquet(staged.path), batch)
+        finally:
+            staged.remove()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(stage_and_store)
     return _start(spark, writer, path, interval)
@@ -65,7 +68,12 @@ def for_each_batch(
 
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Add one batch's rows to a table, in a folder that a repeat of the batch replaces."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
+    rows.write.mode("overwrite").parquet(batch_folder(path, batch))
+
+
+def batch_folder(path: str, batch: int) -> str:
+    """Where `append_batch` puts a batch."""
+    return f"{path}/batch={batch}"
 
 
 @dataclass(frozen=True)

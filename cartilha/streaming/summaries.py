@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartilha.analytics.updates import EVENT_STATE_YEAR, latest_updates, timed
 from cartilha.functions.keys import fingerprint
 from cartilha.functions.times import HOUR, parse_event_time, period_start, seconds_between, utc_day
-from cartilha.operators.cleaning import normalize
+from cartilha.operators.cleaning import distinct_rows, normalize
 from cartilha.plans.extracts import STUDENTS, extract
 from cartilha.plans.gold import literacy_counts, municipal_indicator
 from cartilha.schema import EVENT_FIELDS, MEASUREMENT, MUNICIPALITY_YEAR
@@ -124,13 +124,13 @@ def live_municipal_indicator(raw_students: DataFrame, sources: SourceTables) ->
     counted = students.withColumns(halves).select(
         *halves, *MUNICIPALITY_YEAR, "id_aluno", "alfabetizado"
     )
-    indicator = municipal_indicator(literacy_counts(counted.dropDuplicates(list(halves))))
+    indicator = municipal_indicator(literacy_counts(distinct_rows(counted, list(halves))))
     return LiveSummary("indicador_por_municipio_continuo", indicator, MUNICIPALITY_YEAR, "ano")
 
 
 def _distinct_events(deliveries: DataFrame) -> DataFrame:
     """Each cleaned event with a valid time once. The others never take up any state."""
-    return timed(normalize(deliveries.select(*EVENT_FIELDS))).dropDuplicates(EVENT_FIELDS)
+    return distinct_rows(timed(normalize(deliveries.select(*EVENT_FIELDS))), EVENT_FIELDS)
 
 
 def _by_month(name: str, groups: DataFrame, keys: list[str], day: Column) -> LiveSummary:

@@ -1,6 +1,10 @@
 """Building small tables for tests, and comparing results."""
 
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -88,6 +92,24 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that its jobs `read`, `shuffled` and `stored`."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        rows["read"] += stage.inputRecords()
+        rows["shuffled"] += stage.shuffleWriteRecords()
+        rows["stored"] += stage.outputRecords()
+
+
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     instant = pa.timestamp("us", "UTC")

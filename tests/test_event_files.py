@@ -1,15 +1,23 @@
 """One-event JSON files. The broken texts here are made up for the tests."""
 
 import json
+import shutil
 from pathlib import Path
 
+import pytest
+
 from cartilha.operators.small import small_table
-from cartilha.plans.compaction import COMPACTED_EVENTS, UNREADABLE_FILES, compact_event_files
+from cartilha.plans.compaction import (
+    COMPACTED_EVENTS,
+    UNREADABLE_FILES,
+    compact_event_files,
+    uncompacted_files,
+)
 from cartilha.plans.silver import SILVER_EVENTS, run_silver_events
 from cartilha.sources import events
-from cartilha.sources.lake import BRONZE, QUARANTINE, SILVER
+from cartilha.sources.lake import BRONZE, QUARANTINE, SILVER, Lake
 from cartilha.sources.tables import stream_table
-from cartilha.streaming.landing import land_events
+from cartilha.streaming.landing import land_events, land_events_by_id
 from cartilha.streaming.refining import clean_landed_events
 from tests.support import add_file, assert_rows, assert_same_table, utc
 
@@ -32,6 +40,10 @@ UNREADABLE = [
     '{"event_id": "a"}{"event_id": "b"}',
     '{"event_id": "a"},{"event_id": "b"}',
     '{"event_id": "a"}]}',
+    '{"event_id":"a"}],"x":[1',
+    '{"event_id":"a"}],"values":[{"event_id":"b"}',
+    '{"event_id":"a"}],"values":[{},{"event_id":"b"}',
+    '{"event_id":"a"},{}]}',
     '[{"event_id": "a"}]',
     '{"event_id": "a",}',
     "{'event_id': 'a'}",
@@ -108,14 +120,39 @@ def test_files_and_landed_records_share_a_folder(spark, lake, tmp_path):
     drop_file(lake, "2026-09-01/evento_both.json", {"event_id": "both"})
     drop_file(lake, "2026-09-01/evento_filed.json", {"event_id": "filed"})
     land_events(stream_table(spark, str(tmp_path), events.EVENTS), lake).awaitTermination()
+    twin = Lake(spark, str(shutil.copytree(lake.root, tmp_path / "twin")))
 
     clean_landed_events(lake, with_event_files=True).awaitTermination()
     streamed = lake.read(SILVER, SILVER_EVENTS).toArrow()
     assert sorted(streamed["event_id"].to_pylist()) == ["both", "filed", "landed"]
-    run_silver_events(lake)
+    run_silver_events(twin)
+    assert_same_table(twin.read(SILVER, SILVER_EVENTS), streamed)
+
+    with pytest.raises(ValueError, match="kept by a stream"):
+        run_silver_events(lake)
+    clean_landed_events(lake, with_event_files=True).awaitTermination()
     assert_same_table(lake.read(SILVER, SILVER_EVENTS), streamed)
 
 
+def test_events_landed_by_id_reach_silver(spark, lake, tmp_path):
+    arrivals = [(2024, "2026-09-01T10:00:00"), (2025, "2026-09-01T11:00:00")]
+    rows = [{"event_id": "a", "ano": year, "recebido_em": utc(time)} for year, time in arrivals]
+    add_file(tmp_path, events.EVENTS, rows)
+    land_events_by_id(stream_table(spark, str(tmp_path), events.EVENTS), lake).awaitTermination()
+    run_silver_events(lake)
+    assert_rows(lake.read(SILVER, SILVER_EVENTS).select("event_id", "ano"), [("a", 2025)])
+
+
+def test_a_compacted_file_is_read_again_only_if_it_has_changed(lake):
+    for name in "ab":
+        drop_file(lake, f"d/evento_{name}.json", {"event_id": name})
+    compact_event_files(lake)
+    drop_file(lake, "d/evento_b.json", {"event_id": "changed"})
+    assert_rows(uncompacted_files(lake).select("caminho"), [("ingestion_date=d/evento_b.json",)])
+    run_silver_events(lake)
+    assert_rows(lake.read(SILVER, SILVER_EVENTS).select("event_id"), [("a",), ("changed",)])
+
+
 def test_compaction_accounts_for_every_file_and_can_be_rerun(spark, lake):
     for name in "abc":
         drop_file(lake, f"2026-09-01/evento_{name}.json", {"event_id": name})

@@ -6,17 +6,24 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartilha.catalog import QUERIES
+from cartilha.cli import main
 from cartilha.operators.small import small_table
 from cartilha.plans.extracts import NATIONAL_TARGETS, extract
 from cartilha.sources import scratch, upserts
-from cartilha.sources.lake import SILVER, MissingTableError
-from cartilha.sources.snapshots import BATCH_SOURCE, read_snapshot, snapshot_days, write_snapshot
-from cartilha.sources.tables import SourceTables
-from tests.support import add_file, assert_rows, assert_same_table
+from cartilha.sources.lake import BRONZE, SILVER, MissingTableError
+from cartilha.sources.snapshots import (
+    BATCH_SOURCE,
+    read_snapshot,
+    snapshot_days,
+    write_snapshot,
+    write_snapshots,
+)
+from cartilha.sources.tables import MissingColumnError, SourceTables
+from tests.support import arrow_table, assert_rows, assert_same_table, rows_moved, write_sources
 
 
 class TestSnapshots:
@@ -56,6 +63,42 @@ class TestSnapshots:
         with pytest.raises(MissingTableError):
             lake.read(SILVER, "t")
 
+    def test_a_failed_rerun_leaves_the_earlier_snapshot(self, spark, lake):
+        write_snapshot(lake, "e", spark.range(3), "2026-01-10")
+        failing = spark.range(4).select(F.when(F.col("id") > 2, F.raise_error("lost")).otherwise(1))
+        with pytest.raises(Exception, match="lost"):
+            write_snapshot(lake, "e", failing.toDF("id"), "2026-01-10")
+        assert read_snapshot(lake, "e").count() == 3
+        assert not list(Path(lake.root).glob("bronze/e/_staging/*/scratch-*"))
+
+    def test_a_crash_while_publishing_leaves_the_new_snapshot(self, spark, lake, monkeypatch):
+        def lose_rows_and_crash(rows, path):
+            rows.limit(1).write.mode("overwrite").parquet(path)
+            raise KeyboardInterrupt
+
+        write_snapshot(lake, "e", spark.range(3), "2026-01-10")
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr("cartilha.sources.lake._overwrite", lose_rows_and_crash)
+            write_snapshot(lake, "e", spark.range(5), "2026-01-10")
+        assert read_snapshot(lake, "e").count() == 5
+        write_snapshot(lake, "e", spark.range(7), "2026-01-10")
+        assert spark.read.parquet(lake.path(BRONZE, "e")).count() == 7
+        assert not any("_staging" in uri for uri in read_snapshot(lake, "e").inputFiles())
+
+    @pytest.mark.parametrize("lost", [["part-00001*"], ["part-00001*", "_SUCCESS"]])
+    def test_a_table_that_lost_files_is_never_read(self, spark, lake, lost):
+        lake.replace(SILVER, "t", spark.range(0, 100, 1, 4))
+        for pattern in lost:
+            next(Path(lake.path(SILVER, "t")).glob(pattern)).unlink()
+        with pytest.raises(MissingTableError):
+            lake.read(SILVER, "t")
+
+    def test_several_days_at_once_replace_those_days_alone(self, spark, lake):
+        for rows in ([(1, "01"), (2, "02"), (3, "02")], [(4, "02"), (5, "03")], [(5, "03")]):
+            write_snapshots(lake, "e", small_table(spark, rows, "id long, ingestion_date string"))
+        stored = read_snapshot(lake, "e", *snapshot_days(lake, "e"))
+        assert_rows(stored.select("id", "_ingestion_date"), [(1, "01"), (4, "02"), (5, "03")])
+
     def test_a_snapshot_written_by_another_tool_is_read(self, lake):
         folder = Path(lake.root, "bronze/e/ingestion_date=2026-01-09")
         folder.mkdir(parents=True)
@@ -81,6 +124,25 @@ class TestUpserts:
         assert_rows(table.read(), [*changes, ("b", 1, 2), ("c", None, 4), ("a", 2, 5)])
         assert sorted(Path(table.path, "ano=2").iterdir()) == untouched
 
+    @pytest.mark.parametrize("file_format", ["parquet", "json"])
+    def test_changes_are_appended_until_the_slack_is_used_up(self, spark, tmp_path, file_format):
+        def rows(keys: int, value: int):
+            return small_table(spark, [(str(key), 1, value) for key in range(keys)], self.COLUMNS)
+
+        layout = StructType.fromDDL(self.COLUMNS), ["key"], "ano", file_format
+        table = upserts.KeyedTable(spark, str(tmp_path / "t"), *layout, [F.desc("value")], 0.25)
+        table.upsert(rows(100, 5))
+        with rows_moved(spark) as moved:
+            table.upsert(rows(1, 9))
+        assert moved["stored"] == 1 and moved["read"] < 100
+        table.upsert(rows(2, 1))
+        assert_rows(table.read().groupBy("value").count(), [(9, 1), (5, 99)])
+
+        table.upsert(rows(30, 7))
+        in_files = spark.read.format(file_format).load(table.path)
+        assert_rows(in_files.groupBy("value").count(), [(9, 1), (7, 29), (5, 70)])
+        assert not list(Path(table.path).glob("_merge/scratch-*"))
+
     def test_rows_survive_a_crash_in_the_middle_of_a_replacement(self, spark, table, monkeypatch):
         def lose_partition_and_crash(rows, path, *_):
             rows.drop("ano").limit(0).write.mode("overwrite").parquet(f"{path}/ano=1")
@@ -103,10 +165,17 @@ class TestSourceTables:
         catalog = SourceTables.from_catalog(spark, "global_temp")
         assert_same_table(extract(catalog, NATIONAL_TARGETS), extract(files, NATIONAL_TARGETS))
 
-    def test_reading_schemas_finds_a_lost_column(self, spark, tmp_path):
-        add_file(tmp_path, NATIONAL_TARGETS, pa.table({"ano": [2024]}))
-        with pytest.raises(AnalysisException, match="rede"):
-            extract(SourceTables.from_parquet(spark, str(tmp_path), True), NATIONAL_TARGETS)
+    def test_a_query_can_read_a_catalog(self, spark, small_tables, tmp_path):
+        files, output = SourceTables.from_parquet(spark, small_tables), str(tmp_path / "result")
+        files[NATIONAL_TARGETS].createOrReplaceGlobalTempView(NATIONAL_TARGETS)
+        main(["query", "extract_national_targets", "--database", "global_temp", "--output", output])
+        assert_same_table(spark.read.parquet(output), extract(files, NATIONAL_TARGETS))
+
+    @pytest.mark.parametrize("query", ["rate_by_year", "stream_rate_by_municipality"])
+    def test_a_lost_column_is_named_and_not_read_as_null(self, spark, tmp_path, query):
+        renamed = arrow_table("alunos", [{"ano": 2024}]).rename_columns({"alfabetizado": "other"})
+        with pytest.raises(MissingColumnError, match="alunos has no column alfabetizado"):
+            QUERIES[query](spark, write_sources(tmp_path, alunos=renamed))
 
 
 class TestScratch:

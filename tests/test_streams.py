@@ -7,13 +7,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import STATE_TARGETS
 from cartilha.plans.silver import SILVER_EVENTS
 from cartilha.schema import EVENT_FIELDS, MEASUREMENT
-from cartilha.sources.events import EVENTS, read_landed_events
+from cartilha.sources.events import EVENTS, keyed_events, read_landed_events
 from cartilha.sources.lake import QUARANTINE, SILVER, Lake
 from cartilha.sources.tables import SourceTables, stream_table
 from cartilha.sql_specs import sql_spec
@@ -89,7 +90,7 @@ def test_landing_and_cleaning(spark, feed, lake, odd_tables, expected):
 
 def test_landing_by_id(feed, lake, odd_tables, expected):
     feed.run(shuffled(odd_tables), lambda: landing.land_events_by_id(feed.stream, lake))
-    stored = landing.keyed_events(lake).read().select("ingestion_date", *EVENT_FIELDS)
+    stored = keyed_events(lake).read().select("ingestion_date", *EVENT_FIELDS)
     assert_same_table(stored, expected("stream_land_events_keyed"))
 
 
@@ -163,7 +164,7 @@ def test_silences_over_many_states(feed, lake, odd_tables, expected):
 def test_a_running_stream_finds_no_gap_in_exactly_three_hours(feed, lake):
     running = alerts.detect_silences(feed.stream, lake, interval="100 milliseconds")
     try:
-        for hours in ([1, 4], [7, 10.25], [-20]):
+        for hours in ([1, 4], [7, 10.25], [10.25]):
             add_file(feed.folder, EVENTS, [delivery(hour, uf_sigla="AV") for hour in hours])
             running.processAllAvailable()
     finally:
@@ -180,9 +181,35 @@ def test_repeats_are_dropped_within_the_horizon_and_forgotten_after_it(feed, lak
         [delivery(48.02, event_id="a", uf_sigla="AV")],
     ]
     feed.run(files, lambda: refining.drop_recent_repeats(feed.stream, lake))
-    stored = lake.read(SILVER, refining.RECENTLY_DISTINCT_EVENTS).select("event_id")
-    assert_rows(stored, [("a",), (None,), ("b",), ("a",)])
+    stored = lake.spark.read.parquet(lake.path(SILVER, refining.RECENTLY_DISTINCT_EVENTS))
+    assert_rows(stored.select("event_id"), [("a",), (None,), ("b",), ("a",)])
 
 
 def test_dropping_recent_repeats_loses_no_event(spark, odd_tables, expected):
     assert_same_table(stream_dedup_bounded(spark, odd_tables).distinct(), expected("clean_events"))
+
+
+def test_no_event_is_lost_when_files_come_out_of_order(spark, feed, lake, odd_tables, expected):
+    feed.run(shuffled(odd_tables), lambda: refining.drop_recent_repeats(feed.stream, lake))
+    stored = spark.read.parquet(lake.path(SILVER, refining.RECENTLY_DISTINCT_EVENTS))
+    assert_same_table(stored.select(*EVENT_FIELDS).distinct(), expected("clean_events"))
+
+
+@pytest.mark.parametrize("job", [alerts.alert_below_target, alerts.detect_silences])
+def test_a_batch_out_of_order_stops_an_ordered_stream_before_it_writes(feed, lake, job):
+    low = {"event_type": MEASUREMENT, "ano": 2026, "taxa_alfabetizacao": 1.0, "meta_pactuada": 9.0}
+    files = [[delivery(hour, event_id=str(hour), uf_sigla="AV", **low)] for hour in (30, 20)]
+    add_file(feed.folder, EVENTS, files[0])
+    job(feed.stream, lake).awaitTermination()
+    add_file(feed.folder, EVENTS, files[1])
+    with pytest.raises(StreamingQueryException, match="out of arrival order: AV"):
+        job(feed.stream, lake).awaitTermination()
+    assert [folder.name for folder in Path(lake.root).glob("gold/*/batch=*")] == ["batch=0"]
+
+
+def test_copies_of_a_row_collapse_before_they_meet_the_state(feed, lake):
+    add_file(feed.folder, EVENTS, [delivery(1, event_timestamp="2026-11-01T00:00:00Z")] * 30_000)
+    running = summaries.daily_state_summary(feed.stream).start(lake)
+    running.awaitTermination()
+    operators = {state.operatorName: state for state in running.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
