@@ -9,7 +9,7 @@ from cartilha.functions.literacy import has_score, is_respondent, score_level
 from cartilha.functions.numbers import percent
 from cartilha.operators.combining import side_by_side
 from cartilha.operators.joins import join_on, lookup
-from cartilha.operators.ordered import running_sum
+from cartilha.operators.ordered import mid_ranks, running_sum
 from cartilha.schema import CUT_SCORE, LEVEL_SHARES, MUNICIPALITY_YEAR, STATE_YEAR
 from cartilha.sources.scratch import materialize
 
@@ -95,18 +95,16 @@ def percentile_ranks(students: DataFrame) -> DataFrame:
             "ano", "id_municipio", "id_aluno", "proficiencia"
         )
     )
-
-    def percentiles(group: list[str], name: str) -> DataFrame:
-        counts = scores.groupBy(*group, "proficiencia").count()
-        middle = percent(F.col("running") - F.col("count") / 2, "total").alias(name)
-        ranked = running_sum(counts, group, ["proficiencia"], F.col("count"))
-        return ranked.select(*group, "proficiencia", middle)
-
+    histogram = scores.groupBy("ano", "proficiencia").count()
+    middle = percent(F.col("running") - F.col("count") / 2, "total").alias("national_percentile")
     jobs = {
-        "national": lambda: percentiles(["ano"], "national_percentile"),
-        "municipal": lambda: percentiles(MUNICIPALITY_YEAR, "municipal_percentile"),
+        "national": lambda: running_sum(histogram, ["ano"], ["proficiencia"], F.col("count")),
+        "municipal": lambda: mid_ranks(scores, MUNICIPALITY_YEAR, "proficiencia"),
     }
-    tables = side_by_side(students.sparkSession, jobs)
-    placed = lookup(scores, tables["national"], ["ano", "proficiencia"])
-    keys = [*MUNICIPALITY_YEAR, "proficiencia"]
-    return lookup(placed, tables["municipal"], keys, null_matches=True)
+    ranked = side_by_side(students.sparkSession, jobs)
+    national = ranked["national"].select("ano", "proficiencia", middle)
+    return lookup(ranked["municipal"], national, ["ano", "proficiencia"], like=scores).select(
+        *scores.columns,
+        "national_percentile",
+        percent("position", "total").alias("municipal_percentile"),
+    )

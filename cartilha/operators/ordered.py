@@ -50,6 +50,15 @@ def running_max(
     return _running(table, group, order, value, F.max, F.greatest, None)
 
 
+def mid_ranks(table: DataFrame, group: Sequence[str], column: str) -> DataFrame:
+    """Add `position`, the group's rows below each value plus half of those at it, and `total`."""
+    rows = _sliced(table, group, [column], F.lit(1), F.sum, None)
+    in_order = Window.partitionBy("_piece").orderBy(column)
+    within = (F.rank().over(in_order) - 1 + F.count("*").over(in_order)) / 2
+    position = (F.zeroifnull("_carried") + within).alias("position")
+    return rows.select(*table.columns, position, "total")
+
+
 def medians(table: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """The exact `median` of each group's non-null values; an even count averages the middle two."""
     counts = table.where(F.col(column).isNotNull()).groupBy(*group, column).count()
@@ -72,6 +81,21 @@ def _running(
     combine: Callable[[Column, Column], Column],
     scratch: str | None,
 ) -> DataFrame:
+    rows = _sliced(table, group, order, value, aggregate, scratch)
+    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = combine(F.col("_carried"), aggregate(value).over(so_far))
+    return rows.select(*table.columns, running.alias("running"), "total")
+
+
+def _sliced(
+    table: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    aggregate: Callable[[Column | str], Column],
+    scratch: str | None,
+) -> DataFrame:
+    """Add each row's `_piece`, the aggregate `_carried` into it, and the group's `total`."""
     # Range bounds come from a sample, so the slices are stored before two plans read them.
     ranged = table.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
     # A piece is one group's rows within one slice. As a struct it joins on null keys too, and the
@@ -86,7 +110,4 @@ def _running(
         aggregate("_value").over(earlier).alias("_carried"),
         aggregate("_value").over(whole_group).alias("total"),
     )
-
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = combine(F.col("_carried"), aggregate(value).over(so_far))
-    return rows.join(carried, "_piece").select(*table.columns, running.alias("running"), "total")
+    return rows.join(carried, "_piece")

@@ -1,9 +1,9 @@
 """Following municipalities through changes of code, by the schools that stay in place."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import fingerprint
+from cartilha.operators.combining import union_all
 from cartilha.operators.components import connected_components
 from cartilha.operators.joins import MATCHED, join_on, lookup, mark_matches
 from cartilha.sources.scratch import materialize
@@ -69,11 +69,12 @@ def successor_codes(
     ordinary = lookup(known_pairs, schools.where(~is_wide), ["id_escola"], "left_semi")
     candidates = _shared_schools(orphan_pairs, ordinary)
     if not schools.where(is_wide).isEmpty():
-        in_wide = [
-            lookup(side, schools.where(is_wide), ["id_escola"], "left_semi")
-            for side in (orphan_pairs, known_pairs)
-        ]
-        candidates = _with_wide_schools(materialize(candidates), *in_wide)
+        in_wide = lookup(pairs, schools.where(is_wide), ["id_escola"], "inner")
+        rarest_first = F.sort_array(F.collect_list(F.struct("codes", "id_escola")))["id_escola"]
+        sets = in_wide.groupBy("id_municipio", "match_status").agg(rarest_first.alias("wide"))
+        sets = materialize(sets)
+        sides = [sets.where(side).drop("match_status") for side in (~is_known, is_known)]
+        candidates = _with_wide_schools(materialize(candidates), *sides)
 
     counted = orphan_pairs.groupBy("orphan").agg(F.count("id_escola").alias("schools"))
     return join_on(counted, _best(candidates), ["orphan"]).select(
@@ -94,37 +95,33 @@ def _best(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("orphan").agg(winner, F.max("shared").alias("shared"))
 
 
-def _with_wide_schools(
-    candidates: DataFrame, orphan_pairs: DataFrame, known_pairs: DataFrame
-) -> DataFrame:
+def _with_wide_schools(candidates: DataFrame, orphans: DataFrame, known: DataFrame) -> DataFrame:
     """Add the wide schools that candidates share, and the best code by wide schools alone.
 
-    Codes with the same set of wide schools are interchangeable here, so only the least of each
-    such class is paired. No other code can win: it ties with its class's least at best.
+    `orphans` and `known` have a code and its wide schools, rarest first.
     """
-    orphan_classes, orphan_leaders = _classes(orphan_pairs, "orphan")
-    known_classes, known_leaders = _classes(known_pairs, "known")
-    overlap = materialize(_shared_schools(orphan_leaders, known_leaders))
-
-    classes = ["orphan_class", "known_class"]
-    classed = lookup(lookup(candidates, orphan_classes, ["orphan"]), known_classes, ["known"])
-    topped_up = lookup(classed, overlap.toDF(*classes, "wide"), classes).select(
-        "orphan", "known", (F.col("shared") + F.coalesce("wide", F.lit(0))).alias("shared")
-    )
-    class_winners = _best(overlap).withColumnRenamed("orphan", "orphan_class")
-    by_wide_alone = lookup(orphan_classes, class_winners, ["orphan_class"], "inner")
-    return topped_up.unionByName(by_wide_alone.drop("orphan_class"))
+    orphans, known = orphans.toDF("orphan", "own"), known.toDF("known", "theirs")
+    both = lookup(lookup(candidates, orphans, ["orphan"]), known, ["known"], like=candidates)
+    topped_up = both.select("orphan", "known", (F.col("shared") + _overlap()).alias("shared"))
+
+    # Of codes with the same wide schools, only the least can win.
+    leaders = known.groupBy("theirs").agg(F.min("known").alias("known"))
+    postings = materialize(leaders.withColumn("id_escola", F.explode("theirs")))
+    first = materialize(_best_through(orphans, F.slice("own", 1, 1), postings))
+    # A code that lacks the rarest k schools shares at most the others, so k need not go further.
+    reach = F.slice("own", 2, F.size("own") - F.col("shared"))
+    second = _best_through(orphans.join(first.drop("known"), "orphan"), reach, postings)
+    return union_all([topped_up, first, second])
 
 
-def _classes(pairs: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
-    """Each code with the least code that has the same schools, and those leaders' pairs.
+def _best_through(orphans: DataFrame, schools: Column, postings: DataFrame) -> DataFrame:
+    """Each orphan's best code among those that have one of its `schools`.
 
-    A set of schools is known by a 128-bit fingerprint, so no set is gathered in one place.
+    Every pair is scored and reduced in the task that forms it, so none is shuffled or stored.
     """
-    halves = map(F.bit_xor, fingerprint(["id_escola"]))
-    sets = materialize(pairs.groupBy(code).agg(F.array(*halves).alias("fingerprint")))
-    leaders = sets.groupBy("fingerprint").agg(F.min(code).alias(f"{code}_class"))
-    return (
-        lookup(sets, leaders, ["fingerprint"]).drop("fingerprint"),
-        lookup(pairs, leaders.select(F.col(f"{code}_class").alias(code)), [code], "left_semi"),
-    )
+    probes = orphans.select("orphan", "own", F.explode(schools).alias("id_escola"))
+    return _best(lookup(postings, probes, ["id_escola"], "inner").withColumn("shared", _overlap()))
+
+
+def _overlap() -> Column:
+    return F.zeroifnull(F.array_size(F.array_intersect("own", "theirs"))).cast("long")

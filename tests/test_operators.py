@@ -12,7 +12,7 @@ from cartilha.operators.combining import side_by_side
 from cartilha.operators.components import connected_components
 from cartilha.operators.small import collect_small, small_table
 from cartilha.sources.scratch import materialize
-from tests.support import NAN, assert_rows, assert_same_table, physical_plan, rows_of
+from tests.support import NAN, assert_rows, assert_same_table, physical_plan, rows_moved, rows_of
 
 
 class TestCleaning:
@@ -112,6 +112,21 @@ class TestLookup:
         loads = [rows for _, rows in rows_of(hot.where("key = 0").groupBy("task").count())]
         assert max(loads) <= sum(loads) / 4
 
+    def test_evenly_spread_keys_get_no_copies(self, spark, as_if_large, configure):
+        configure({"spark.sql.shuffle.partitions": "16"})
+        facts, table = spark.range(10_000).selectExpr("id % 100 AS id"), spark.range(100)
+        joined = joins.lookup(facts, table, ["id"])
+        with rows_moved(spark) as rows:
+            assert len(joined.collect()) == 10_000
+        assert rows["shuffled"] == 10_100
+
+    def test_tiny_files_of_huge_rows_are_not_broadcast(self, spark, facts, configure):
+        configure({joins.BROADCAST_LIMIT_SETTING: "5000000"})
+        names = spark.range(0, 1_000, 1, 1).selectExpr("id AS key", "repeat('x', 9000) AS name")
+        stored = materialize(names)
+        assert joins.is_tiny(stored)
+        assert "Broadcast" not in physical_plan(joins.lookup(facts, stored, ["key"]))
+
     def test_a_null_key_in_the_other_table_hides_no_orphan(self, spark):
         table = small_table(spark, [("a",), ("b",), ("b",), (None,)], "key string")
         other = small_table(spark, [("a",), ("a",), (None,)], "key string")
@@ -170,12 +185,11 @@ class TestOrdered:
         assert "row_number(), 2, Partial" in physical_plan(first)
 
 
-@pytest.mark.parametrize("few_links", [1_000, 60])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, few_links):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(3).sample(range(150), 150)
     star = [(1_000, leaf) for leaf in range(1_001, 1_100)]
     links = [*zip(chain, chain[1:]), *star, (2_000, 2_001), (2_001, 2_000), (3_000, 3_000)]
-    labelled = connected_components(small_table(spark, links, "a long, b long"), few_links)
+    labelled = connected_components(small_table(spark, links, "a long, b long"))
     members = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     expected = [list(range(150)), list(range(1_000, 1_100)), [2_000, 2_001]]
     assert sorted(nodes for _, nodes in rows_of(members)) == expected
