@@ -21,7 +21,6 @@ from cartilha.sources.scratch import materialize
 _LEVELS = np.arange(len(LEVEL_SHARES))
 # Profiles that are nearer than this to a centre differ from it by rounding alone.
 _NEGLIGIBLE_DISTANCE = 1e-9
-_MAX_PASSES = 100
 
 
 def level_profiles(results: DataFrame) -> DataFrame:
@@ -41,7 +40,8 @@ def profile_clusters(results: DataFrame, clusters: int = 5, unsettled: float = 0
     # Throughout, a profile belongs to its nearest of `centres`, and `means` are of those clusters.
     centres = _means_in_level_order(profiles, clusters)
     means, _ = _cluster_means(profiles, centres, centres)
-    for _ in range(_MAX_PASSES if means else 0):
+    # Every pass that moves a profile lowers the sum of squared distances, so this ends.
+    while means:
         next_centres = means | _spare_centre(profiles, centres, means, clusters)
         next_means, moved = _cluster_means(profiles, next_centres, centres)
         if moved <= unsettled and len(next_centres) == len(means):

@@ -1,35 +1,33 @@
 """Forecasts of municipal, state and national literacy rates, and the odds of reaching targets.
 
-The country's rate is a random walk with drift. A municipality's lead over the country follows a
-line. With few students or years its own line is mostly noise, so its level is drawn towards its
-state's and its slope towards the common one. How far is learned from the data, by the moment
-method of DerSimonian and Laird (1986). States and the country are the means of their
-municipalities at their latest enrolment, so the three levels always agree.
-
-A forecast's uncertainty has a local part, which averages out over municipalities, and the part
-of the random walk, which all share.
+The country's path is estimated in `national_path`. A municipality's rate less that path follows a
+line that flattens far from the base year. With few students or years its own line is mostly
+noise, so its level is drawn towards its state's and its slope towards zero. How far is learned
+from the data, by the moment method of DerSimonian and Laird (1986). States and the country
+are the means of their municipalities at the enrolment of the base year. So the three levels always
+agree, and a place that has changed its code counts once.
+
+A forecast's uncertainty has a local part, which averages out over municipalities, and that of the
+country's path, which all share.
 """
 
-import logging
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.numbers import Z_95, clamp_percent, normal_cdf, percent
+from cartilha.models.national_path import national_path
 from cartilha.operators.joins import join_on, lookup
-from cartilha.operators.small import collect_small
+from cartilha.operators.small import collect_small, constant
 from cartilha.schema import FINAL_TARGET_YEAR, MUNICIPALITY_YEAR
 from cartilha.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
-# A few years say little about how far the national rate can swing. They are weighed together with
-# a prior belief in swings of this many points, which counts as much as this many years.
-PRIOR_SWING, PRIOR_YEARS = 3.0, 2
-# A year with a smaller share of the largest year's students is a typing error, not an assessment.
-LEAST_YEAR_SHARE = 0.05
+# The base year is the latest with this share of the largest year's students. It only sets the
+# enrolment and the first year listed; the estimates draw on every year.
+FULL_YEAR_SHARE = 0.8
+# A municipality's own trend adds up to at most this many years' worth, backwards or forwards.
+TREND_YEARS = 10.0
 
 _LEVELS = ["municipality", "state", "country"]
 
@@ -38,54 +36,57 @@ _LEVELS = ["municipality", "state", "country"]
 class _Country:
     """What all municipalities have in common. Variances are in squared percentage points."""
 
-    rates: dict[int, float]
-    last_year: int
-    years_spanned: int
-    drift: float
-    swing_variance: float
+    base_year: int
     student_variance: float
+    path: Column
+    path_variance: Column
+
+    @property
+    def time(self) -> Column:
+        """The years from the base year to `ano`, damped."""
+        return TREND_YEARS * F.tanh((F.col("ano").cast("double") - self.base_year) / TREND_YEARS)
 
 
 def rate_outlook(
     counts: DataFrame, states: DataFrame, targets: DataFrame, until: int = FINAL_TARGET_YEAR
 ) -> DataFrame:
-    """One row per place and year, from the year after the latest results to `until`.
+    """One row per place and year, from the year after the latest full assessment to `until`.
 
     `targets` are the `long_targets`; a year's target comes from the newest edition that has one.
     Each row has `geo_level`, `sigla_uf`, `id_municipio`, `ano`, the `students` assumed,
     `forecast_rate`, `standard_error`, a 95% interval, `target` and `probability_of_reaching`.
-    Municipalities without a state form a state of their own, so that the country adds up.
-    Stray years with hardly any students are logged and take no part.
+    Every code that was ever assessed gets a forecast. One without students in the base year adds
+    nothing to its state, and `is_dormant` if it has had none since. Municipalities without a state
+    form a state of their own, so that the country adds up.
     """
     history = materialize(counts.dropna(subset=MUNICIPALITY_YEAR))
-    country = _country(history)
+    country = _country(history, until)
     lines = _pooled_lines(_own_lines(history, states, country), country)
 
-    ahead = F.col("ano") - country.last_year
-    national = country.rates[country.last_year] + country.drift * ahead
-    from_centre = ahead - F.col("centre")
-    students = F.col("students")
-    future = F.lit(list(range(country.last_year + 1, until + 1))).cast("array<long>")
+    from_centre = country.time - F.col("centre")
+    future = F.lit(list(range(country.base_year + 1, until + 1))).cast("array<long>")
     municipalities = lines.withColumn("ano", F.explode(future)).withColumns(
         {
-            "forecast": clamp_percent(national + F.col("level") + F.col("slope") * from_centre),
+            "forecast": clamp_percent(country.path + F.col("level") + F.col("slope") * from_centre),
             "variance": F.col("level_variance")
             + F.col("slope_variance") * from_centre**2
-            + F.col("noise") / students,
+            + F.col("noise") / F.col("latest_students"),
         }
     )
 
-    # The swings add up over the years ahead, and they blurred the drift in the years behind.
-    shared_variance = country.swing_variance * ahead * (1 + ahead / country.years_spanned)
-    local_variance = F.sum(students**2 * F.col("variance")) / F.sum(students) ** 2
+    students = F.col("students")
+    mean = F.try_divide(F.sum(students * F.col("forecast")), F.sum(students))
+    local = F.try_divide(F.sum(students**2 * F.col("variance")), F.sum(students) ** 2)
+    variance = F.coalesce(local, F.avg("variance")) + country.path_variance
     places = ["sigla_uf", "id_municipio"]
     forecasts = municipalities.groupingSets(
         [["ano", *places[:depth]] for depth in range(3)], "ano", *places
     ).agg(
         F.lit(_LEVELS)[sum(map(F.grouping, places))].alias("geo_level"),
         F.sum(students).alias("students"),
-        (F.sum(students * F.col("forecast")) / F.sum(students)).alias("forecast_rate"),
-        F.sqrt(local_variance + shared_variance).alias("standard_error"),
+        F.bool_and("is_dormant").alias("is_dormant"),
+        F.coalesce(mean, F.avg("forecast")).alias("forecast_rate"),
+        F.sqrt(variance).alias("standard_error"),
     )
 
     rate, error = F.col("forecast_rate"), F.col("standard_error")
@@ -96,6 +97,7 @@ def rate_outlook(
         *places,
         "ano",
         "students",
+        "is_dormant",
         rate,
         error,
         clamp_percent(rate - Z_95 * error).alias("ci_low"),
@@ -105,27 +107,18 @@ def rate_outlook(
     )
 
 
-def _country(history: DataFrame) -> _Country:
+def _country(history: DataFrame, until: int) -> _Country:
     yearly = history.groupBy("ano").agg(F.sum("literate"), F.sum("students"))
-    rows = sorted(collect_small(yearly, "years")) or [(FINAL_TARGET_YEAR, 0, 1)]
-    totals = np.array(rows, dtype=float)
-    is_stray = totals[:, 2] < LEAST_YEAR_SHARE * totals[:, 2].max()
-    if is_stray.any():
-        log.warning("Too few students to count as assessed: years %s", totals[is_stray, 0].tolist())
-    years, literate, students = totals[~is_stray].T
-    share = (literate.sum() + 0.5) / (students.sum() + 1)
-    spanned = max(1, int(years[-1] - years[0]))
-    rates, gaps = 100 * literate / students, np.diff(years)
-    drift = (rates[-1] - rates[0]) / spanned
-    swings = np.sum((np.diff(rates) - drift * gaps) ** 2 / gaps) + PRIOR_YEARS * PRIOR_SWING**2
-    return _Country(
-        rates=dict(zip(years.astype(int).tolist(), rates.tolist())),
-        last_year=int(years[-1]),
-        years_spanned=spanned,
-        drift=float(drift),
-        swing_variance=float(swings / (max(len(gaps) - 1, 0) + PRIOR_YEARS)),
-        student_variance=float(100**2 * share * (1 - share)),
-    )
+    years, literate, students = zip(*collect_small(yearly, "years") or [(until, 0, 1)])
+    base = max(year for year, n in zip(years, students) if n >= FULL_YEAR_SHARE * max(students))
+    share = (sum(literate) + 0.5) / (sum(students) + 1)
+    student_variance = 100**2 * share * (1 - share)
+
+    wanted = sorted({*years, *range(base, until + 1)})
+    estimates = national_path(history, wanted, base, max(students), student_variance)
+    by_year = (dict(zip(wanted, values.tolist())) for values in estimates)
+    columns = (constant(x, "map<string, double>")[F.col("ano").cast("string")] for x in by_year)
+    return _Country(base, student_variance, *columns)
 
 
 def _own_lines(history: DataFrame, states: DataFrame, country: _Country) -> DataFrame:
@@ -133,21 +126,20 @@ def _own_lines(history: DataFrame, states: DataFrame, country: _Country) -> Data
 
     `centre` is its mean time and `level` its lead there; `xx`, `xy` and `yy` are centred sums.
     """
-    national = F.map_from_arrays(F.lit([*country.rates]), F.lit([*country.rates.values()]))
-    weight = F.col("students")
-    lead = percent("literate", "students") - national.cast("map<long, double>")[F.col("ano")]
-    time = (F.col("ano") - country.last_year).cast("double")
+    weight, time = F.col("students"), country.time
+    lead = percent("literate", "students") - country.path
     seen = F.sum(weight)
 
     def centred(x: Column, y: Column) -> Column:
         products = F.sum(weight * x * y) - F.sum(weight * x) * F.sum(weight * y) / seen
         return F.when(F.count("*") > 1, products).otherwise(0.0)
 
-    assessed = history.where(F.col("ano").isin(*country.rates))
-    sums = assessed.groupBy("id_municipio").agg(
+    sums = history.groupBy("id_municipio").agg(
         F.count("*").alias("years"),
         seen.alias("seen"),
-        F.max_by(weight, "ano").alias("students"),
+        F.sum(F.when(F.col("ano") == country.base_year, weight).otherwise(0)).alias("students"),
+        F.max_by(weight, "ano").alias("latest_students"),
+        (F.max("ano") < country.base_year).alias("is_dormant"),
         (F.sum(weight * time) / seen).alias("centre"),
         (F.sum(weight * lead) / seen).alias("level"),
         centred(time, time).alias("xx"),
@@ -169,32 +161,37 @@ def _pooled_lines(own: DataFrame, country: _Country) -> DataFrame:
     (year_variance,) = own.where(spare_years > 0).agg(F.sum(excess) / F.sum(spare_years)).first()
     noise = country.student_variance + max(year_variance or 0.0, 0.0) * typical_size
 
-    lines = own.withColumns(
-        {
-            "noise": noise,
-            "slope": F.coalesce(F.try_divide("xy", "xx"), F.lit(0.0)),
-            "country": F.lit(0),
-        }
-    )
-    lines = _pool(lines, "slope", F.col("xx") / F.col("noise"), "country")
-    return _pool(materialize(lines), "level", F.col("seen") / F.col("noise"), "sigla_uf")
+    lines = own.withColumns({"noise": noise, "slope": F.zeroifnull(F.try_divide("xy", "xx"))})
+    # The common trend is in the country's path, so no one municipality's slope may lend it another.
+    precision = F.col("xx") / F.col("noise")
+    between = _between_variance(lines, F.col("slope"), precision, [])
+    borrowed = 1 / (1 + between * precision)
+    slopes = {"slope": (1 - borrowed) * F.col("slope"), "slope_variance": borrowed * between}
+    return _pool(lines.withColumns(slopes), "level", F.col("seen") / F.col("noise"), "sigla_uf")
 
 
-def _pool(lines: DataFrame, name: str, precision: Column, group: str) -> DataFrame:
-    """Draw an estimate towards its `group`'s mean, and add `<name>_variance` for what remains."""
-    estimate, total = F.col(name), F.sum(precision)
+def _between_variance(
+    lines: DataFrame, estimate: Column, precision: Column, groups: list[str]
+) -> float:
+    """How much the true values vary within `groups`, beyond the noise of their estimates."""
+    total = F.sum(precision)
     disagreement = F.sum(precision * estimate**2) - F.sum(precision * estimate) ** 2 / total
     moments = (
         lines.where(precision > 0)
-        .groupBy(group)
+        .groupBy(*groups)
         .agg(
             (disagreement - (F.count("*") - 1)).alias("excess"),
             (total - F.sum(precision**2) / total).alias("scale"),
         )
     )
     (between,) = moments.agg(F.try_divide(F.sum("excess"), F.sum("scale"))).first()
-    between = max(between or 0.0, 0.0)
+    return max(between or 0.0, 0.0)
 
+
+def _pool(lines: DataFrame, name: str, precision: Column, group: str) -> DataFrame:
+    """Draw an estimate towards its `group`'s mean, and add `<name>_variance` for what remains."""
+    estimate = F.col(name)
+    between = _between_variance(lines, estimate, precision, [group])
     borrowed = 1 / (1 + between * precision)
     weight = precision * borrowed
     means = lines.groupBy(group).agg(

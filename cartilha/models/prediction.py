@@ -129,7 +129,7 @@ def risk_quality(predictions: DataFrame) -> dict:
     ).first()
     report = report.asDict() | {"area_under_roc": None}
     if report["constant_brier_score"]:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
         report["area_under_roc"] = evaluator.evaluate(known)
     log.info("Held-out risk quality: %s", report)
     return report

@@ -1,14 +1,19 @@
 """Models without one right answer, judged on data that they were not shown."""
 
+import json
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cartilha.analytics.queries import targets_long
 from cartilha.models import clusters, imputation, outlook, prediction, queries
+from cartilha.operators.small import small_table
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import MUNICIPAL_TARGETS
 from cartilha.schema import CUT_SCORE, LEVEL_SHARES, MUNICIPALITY_YEAR
+from cartilha.sources.lake import REPORTS, Lake
 from cartilha.sources.scratch import materialize
 from cartilha.sql_specs import sql_spec
 from tests.support import assert_rows, assert_same_table, rows_of, run_sql, source_table
@@ -31,12 +36,21 @@ def other_outcome(counts):
     return counts.withColumn("literate", literate)
 
 
+@pytest.fixture
+def saved_report(lake, monkeypatch):
+    """A function that reads a report which a query saved in its new lake."""
+    monkeypatch.setattr(Lake, "fresh", lambda spark: lake)
+    return lambda name: json.loads(Path(lake.path(REPORTS, f"{name}.json")).read_text())
+
+
 def rmse(guess, truth) -> float:
     return float(np.sqrt(np.mean((guess - truth) ** 2)))
 
 
 class TestNextYear:
-    def test_rates_beat_last_year_and_any_constant(self, spark, medium_tables, data, other_outcome):
+    def test_rates_beat_last_year_and_any_constant(
+        self, spark, medium_tables, data, other_outcome, saved_report
+    ):
         predictions = queries.next_year_rate_model(spark, medium_tables)
         known = predictions.drop("predicted_rate")
         expected = run_sql(sql_spec("held_out_results"), medium_tables)
@@ -48,12 +62,14 @@ class TestNextYear:
         assert rows.predicted_rate.between(0, 100).all()
         assert error <= 0.97 * naive and error < rows.actual_rate.std(ddof=0)
         report = {"rows": len(rows), "model_rmse": error, "last_year_rmse": naive}
-        assert prediction.rate_errors(predictions) == pytest.approx(report)
+        assert saved_report("rate_model") == pytest.approx(report)
 
         blind = prediction.predict_rates(other_outcome, data.municipality_states(), 2026).dropna()
         assert_same_table(blind.drop("actual_rate"), predictions.drop("actual_rate"))
 
-    def test_risks_rank_well_and_beat_any_constant(self, spark, medium_tables, data, other_outcome):
+    def test_risks_rank_well_and_beat_any_constant(
+        self, spark, medium_tables, data, other_outcome, saved_report
+    ):
         predictions = queries.target_risk_model(spark, medium_tables)
         known = predictions.drop("risk", "at_risk")
         expected = run_sql(sql_spec("held_out_results"), medium_tables).drop_null()
@@ -64,7 +80,7 @@ class TestNextYear:
         area = np.mean(np.sign(margins) + 1) / 2
         assert rows.risk.between(0, 1).all() and rows.at_risk.equals(rows.risk >= 0.5)
         assert area >= 0.65 and rmse(rows.risk, rows.missed) < rows.missed.std(ddof=0)
-        assert prediction.risk_quality(predictions)["area_under_roc"] == pytest.approx(area)
+        assert saved_report("risk_model")["area_under_roc"] == pytest.approx(area)
 
         lookups = data.municipality_states(), data.normalized(MUNICIPAL_TARGETS)
         blind = prediction.predict_risks(other_outcome, *lookups, 2026).dropna()
@@ -91,6 +107,43 @@ class TestOutlook:
         reached = judged.actual_rate >= judged.target
         assert rmse(judged.probability_of_reaching, reached) < reached.std(ddof=0)
 
+    @pytest.fixture
+    def forecast(self, spark, medium_tables, data):
+        inputs = data.municipality_states(), targets_long(spark, medium_tables)
+        return lambda counts: outlook.rate_outlook(counts, *inputs).toPandas()
+
+    @pytest.mark.parametrize("origin", [2023, 2024, 2025])
+    def test_the_country_stays_within_its_interval_from_any_origin(self, counts, forecast, origin):
+        rate = F.expr("100 * sum(literate) / sum(students) AS actual")
+        actual = counts.dropna().groupBy("ano").agg(rate).toPandas()
+        rows = forecast(counts.where(F.col("ano") <= origin)).merge(actual)
+        country = rows[rows.geo_level == "country"]
+        assert len(country) == 2026 - origin
+        assert country.actual.between(country.ci_low, country.ci_high).all()
+        assert abs((country.forecast_rate - country.actual).mean()) < 5
+
+    def test_a_thin_year_is_used_but_counts_for_little(self, spark, counts, forecast):
+        largest = counts.groupBy("ano").sum("students").groupBy().max("sum(students)").first()[0]
+
+        def national_with(share: float) -> float:
+            thin = [("0712408", 2027, int(share * largest), 0), ("newcomer", 2027, 20, 20)]
+            columns = "id_municipio string, ano long, students long, literate long"
+            rows = forecast(counts.unionByName(small_table(spark, thin, columns), True))
+            final = rows[rows.ano == 2030]
+            (national,) = final.forecast_rate[final.geo_level == "country"]
+            assert final.forecast_rate[final.id_municipio == "newcomer"].item() > national
+            return national
+
+        assert 0 < national_with(0.04) - national_with(0.07) < 2
+
+    def test_a_recoded_municipality_counts_once(self, counts, forecast):
+        is_early = (F.col("id_municipio") == "0712408") & (F.col("ano") < 2025)
+        code = F.when(is_early, "former").otherwise(F.col("id_municipio"))
+        rows = forecast(counts.withColumn("id_municipio", code))
+        enrolled = counts.dropna().where("ano = 2026").agg(F.sum("students")).first()[0]
+        assert set(rows.students[rows.geo_level == "country"]) == {enrolled}
+        assert rows.is_dormant[rows.id_municipio == "former"].tolist() == [True] * 4
+
     def test_the_three_levels_agree(self, spark, odd_tables):
         forecasts = queries.target_outlook_2030(spark, odd_tables).toPandas()
         assert sorted(set(forecasts.ano)) == [2027, 2028, 2029, 2030]
