@@ -181,11 +181,11 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, s
         return using(docs, _findings(last, window), step)
 
     # Only one part is in memory at a time. What the earlier ones hit is kept by text digest.
-    digest, before = spare_name(docs, "digest"), spare_name(docs, "before")
-    keyed = docs.withColumn(digest, F.sha2(whole_text(), 256))
-    hits = union_all(_stored_hits(keyed.select(digest, "text"), part, window) for part in earlier)
+    digest, before = F.sha2(whole_text(), 256).alias("digest"), spare_name(docs, "before")
+    hits = union_all(_stored_hits(docs.select(digest, "text"), part, window) for part in earlier)
     gathered = [F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans")]
-    joined = lookup(keyed, hits.groupBy(digest).agg(F.struct(*gathered).alias(before)), [digest])
+    by_digest = hits.groupBy("digest").agg(F.struct(*gathered).alias(before))
+    joined = lookup(docs.select(digest, F.struct("*").alias("row")), by_digest, ["digest"])
 
     def combined(rows: DataFrame, found: Column) -> DataFrame:
         for name in ("item_ids", "spans"):
@@ -193,7 +193,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, s
             found = found.withField(name, both)
         return step(rows, found)
 
-    return using(joined, _findings(last, window), combined).drop(digest, before)
+    return using(joined.select("row.*", before), _findings(last, window), combined).drop(before)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:

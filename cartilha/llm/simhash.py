@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.tasks import per_text, spare_name, whole_text
+from cartilha.llm.tasks import per_text, whole_text
 from cartilha.operators.components import connected_components
 from cartilha.operators.joins import lookup
 from cartilha.operators.ordered import first_rows
@@ -79,22 +79,23 @@ def drop_near_duplicates(
 
     Equal ids go by a hash of the text, and of rows equal in both id and text any one stays.
     """
-    name = spare_name(docs, "identity")
-    doc_id, identity = F.col("doc_id"), F.col(name)
+    doc_id = F.col("doc_id")
     parts = {"last": doc_id.isNull(), "id": F.zeroifnull(doc_id), "text": F.xxhash64(whole_text())}
-    rows = docs.withColumn(name, F.struct(*[value.alias(part) for part, value in parts.items()]))
-    prints = materialize(rows.select(name, simhash(shingle_words).alias("fingerprint")))
+    identity = F.struct(*[value.alias(part) for part, value in parts.items()]).alias("identity")
+    prints = materialize(docs.select(identity, simhash(shingle_words).alias("fingerprint")))
 
-    grouped = lookup(prints, _leaders(prints, identity, max_distance), ["fingerprint"], "inner")
-    verdicts = grouped.groupBy(name, (identity == F.col("leader")).alias("leads")).count()
+    leaders = _leaders(prints, F.col("identity"), max_distance)
+    grouped = lookup(prints, leaders, ["fingerprint"], "inner")
+    verdicts = grouped.groupBy("identity", F.expr("identity = leader AS leads")).count()
     # Left out are the rows that lost, and at first all copies of a leader that has some.
     held_back = materialize(verdicts.where("NOT leads OR count > 1"))
-    kept = lookup(rows, held_back.select(name), [name], "left_anti", like=prints)
-    repeated = held_back.where("leads").select(name)
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    kept = lookup(rows, held_back.select("identity"), ["identity"], "left_anti", like=prints)
+    repeated = held_back.where("leads").select("identity")
     if not repeated.isEmpty():
-        copies = lookup(rows, repeated, [name], "left_semi", like=prints)
-        kept = kept.union(first_rows(copies, [name], [name]))
-    return kept.drop(name)
+        copies = lookup(rows, repeated, ["identity"], "left_semi", like=prints)
+        kept = kept.union(first_rows(copies, ["identity"], ["identity"]))
+    return kept.select("row.*")
 
 
 def close_links(

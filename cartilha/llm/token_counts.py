@@ -98,7 +98,7 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
 
 
 def read_vocabulary(file: str) -> list[str]:
-    """The word pieces of a list with one per line, a WordPiece `.json`, or a SentencePiece `.model`.
+    """The word pieces of a file of one per line, a WordPiece `.json` or a SentencePiece `.model`.
 
     A SentencePiece piece with the space mark starts a word, and any other continues one. Single
     characters do both, since that model may put a bare space before them.

@@ -14,9 +14,9 @@ import struct
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from cartilha.llm.arrays import offsets_of
+from cartilha.sources.storage import task_file_system
 
 BLOCK_TOKENS = 1 << 14
 
@@ -66,7 +66,7 @@ def write_shard(
         offsets_of(lengths),
         first_block + offsets_of([len(block) for block in blocks]),
     ]
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = task_file_system(uri)
     system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(path) as file:
         file.writelines([header, *(part.astype("<i8").tobytes() for part in index), *blocks])
@@ -76,7 +76,7 @@ class TokenShard:
     """Random access to one shard, by absolute path or URI. Only the blocks asked for are read."""
 
     def __init__(self, uri: str):
-        system, path = fs.FileSystem.from_uri(uri)
+        system, path = task_file_system(uri)
         self._file = system.open_input_file(path)
         header = struct.unpack(_HEADER, self._read(0, _HEADER_BYTES))
         magic, self.width, self.block_tokens, documents, unnamed = header
