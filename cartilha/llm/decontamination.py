@@ -7,6 +7,7 @@ a collision flags nothing, and no document is shuffled.
 """
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,7 @@ def cut_contamination(
     """All rows, with each hit stretch of `text` replaced. A null text stays null."""
 
     def cut(rows: DataFrame, found: Column) -> DataFrame:
-        return rows.withColumn("text", spans.replaced(F.col("text"), found["spans"], replacement))
+        return rows.withColumn("text", spans.text_without(found["spans"], replacement))
 
     return _scan(docs, benchmark, window, part_bytes, cut)
 
@@ -172,7 +173,13 @@ def _runs(is_hit: np.ndarray, words: Words, characters: Characters) -> pa.Array:
     return lists(np.searchsorted(firsts, words.offsets), runs)
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int, step) -> DataFrame:
+def _scan(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int,
+    part_bytes: int,
+    step: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
     """Apply `step` to the documents and a struct of what the whole benchmark hits in each."""
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -12,13 +12,13 @@ sample, and a plain `min` finds it before any shuffle.
 """
 
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
-from cartilha.llm.tasks import whole_text
+from cartilha.llm.tasks import once, whole_text
 
 SAMPLES = 64
 
@@ -77,10 +77,10 @@ def _word_counts(text: Column) -> Column:
             F.sequence(F.lit(0), F.size(terms)),
             lambda i: ~F.get(terms, i).eqNullSafe(F.get(terms, i - 1)),
         )
-        return _once(edges, lambda cuts: _between(terms, cuts))
+        return once(edges, lambda cuts: _between(terms, cuts))
 
     words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
-    return _once(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
+    return once(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), runs)
 
 
 def _between(terms: Column, cuts: Column) -> Column:
@@ -94,11 +94,6 @@ def _between(terms: Column, cuts: Column) -> Column:
     return F.transform(F.slice(cuts, 2, F.size(cuts)), entry)
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once. Inside a lambda it would be once per element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _rank(salts: random.Random) -> str:
     """SQL for a term's rank in one place of the signature, or null where it can't be the least.
 

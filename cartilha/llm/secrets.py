@@ -85,7 +85,7 @@ def redact_secrets(
     """Replace each secret in `text`, overlapping ones together. A null text stays null."""
 
     def redact(rows: DataFrame, found: Column) -> DataFrame:
-        return rows.withColumn("text", spans.replaced(F.col("text"), found["secrets"], replacement))
+        return rows.withColumn("text", spans.text_without(found["secrets"], replacement))
 
     return using(docs, _secrets(min_score), redact)
 

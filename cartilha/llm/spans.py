@@ -1,23 +1,26 @@
 """Expressions over arrays of spans, each with a `start` and an exclusive `end` in code points."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartilha.llm.tasks import once, whole_text
+
 
 def merged(spans: Column, start: str = "start", end: str = "end") -> Column:
-    """The ascending spans that cover the same positions, none overlapping or touching another."""
-    ordered = F.sort_array(
-        F.transform(spans, lambda s: F.struct(s[start].alias("start"), s[end].alias("end")))
-    )
+    """The ascending spans that cover the same positions, none overlapping or touching another.
+
+    With starts and ends sorted apart, there is a gap wherever a start lies beyond the end before.
+    """
 
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        return F.when(
-            span["start"] <= last["end"], F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        ).otherwise(F.array_append(done, span))
+    def between_gaps(sorted_: Column) -> Column:
+        starts, ends = sorted_["starts"], sorted_["ends"]
+        opening = F.filter(starts, lambda at, i: F.ifnull(at > F.get(ends, i - 1), F.lit(True)))
+        closing = F.filter(ends, lambda at, i: F.ifnull(F.get(starts, i + 1) > at, F.lit(True)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
-    return F.aggregate(ordered, F.array().cast("array<struct<start: int, end: int>>"), add)
+    bounds = [F.sort_array(spans[start]).alias("starts"), F.sort_array(spans[end]).alias("ends")]
+    return once(F.struct(*bounds), between_gaps)
 
 
 def covered(spans: Column) -> Column:
@@ -25,13 +28,21 @@ def covered(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda sum_, s: sum_ + s["end"] - s["start"])
 
 
-def replaced(text: Column, spans: Column, replacement: str) -> Column:
-    """The text with each stretch that `spans` cover replaced. A null text stays null."""
+def text_without(spans: Column, replacement: str) -> Column:
+    """`text` with each stretch that `spans` cover replaced. A text without spans is not touched."""
+
+    def rejoin(text: str, cuts: list[dict]) -> str:
+        kept, reached = [], 0
+        for start, end in sorted((cut["start"], cut["end"]) for cut in cuts):
+            if start > reached or not kept:
+                kept.append(text[reached:start])
+            reached = max(reached, end)
+        return replacement.join([*kept, text[reached:]])
 
-    def kept(cuts: Column) -> Column:
-        starts = F.array_prepend(cuts["end"], 0)
-        ends = F.array_append(cuts["start"], F.length(text))
-        return F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a))
+    def rejoin_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        return pa.array(map(rejoin, texts.to_pylist(), cuts.to_pylist()), pa.string())
 
-    pieces = F.transform(F.array(merged(spans)), kept)[0]
-    return F.when(F.size(spans) > 0, F.array_join(pieces, replacement)).otherwise(text)
+    has_spans = F.size(spans) > 0
+    affected = F.when(has_spans, whole_text()).otherwise("")
+    rejoined = F.arrow_udf(rejoin_all, "string")(affected, spans)
+    return F.when(has_spans, rejoined).otherwise(F.col("text"))

@@ -52,6 +52,11 @@ def per_text(
     return F.arrow_udf(over_texts, schema)(whole_text(column))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once. Inside a lambda it would be once per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spare_name(table: DataFrame, name: str) -> str:
     """A column name like `name` that the table doesn't use."""
     taken = {column.lower() for column in table.columns}

@@ -72,3 +72,7 @@ class TestRemoval:
         assert "Exchange" not in physical_plan(kept)
         assert physical_plan(kept).count("ArrowEvalPython") == 1
         assert [doc_id for doc_id, _ in rows_of(kept)] == [1, 2, 4]
+
+    def test_a_long_text_with_very_many_hits(self, spark):
+        tables = documents(spark, ["é leak " * 100_000]), benchmark(spark, [(1, "Leak")])
+        assert_rows(cut_contamination(*tables), [(0, "é  " * 100_000)])

@@ -7,7 +7,7 @@ from cartilha.llm import mixing
 from cartilha.operators.small import small_table
 from cartilha.sources.scratch import materialize
 from tests.llm.corpus import prose
-from tests.support import assert_rows
+from tests.support import assert_rows, assert_same_table
 
 WEIGHTS = {"de": 3, "en": 2, "es": 5}
 
@@ -55,3 +55,9 @@ def test_a_target_out_of_reach_gets_the_least_squares_rates(docs, model):
 def test_impossible_weights_are_refused(docs, model, weights):
     with pytest.raises(ValueError):
         mixing.fit_mixture(docs, model, weights)
+
+
+def test_without_any_label_every_document_stays_once(docs):
+    unlabelled = docs.where("lang IS NULL")
+    model = mixing.fit_domain_model(unlabelled, unlabelled, "lang")
+    assert_same_table(mixing.mix(unlabelled, mixing.fit_mixture(unlabelled, model)), unlabelled)
