@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.tasks import per_text, whole_text
 from cartilha.operators.components import connected_components
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import lookup, shuffle_width
 from cartilha.operators.ordered import first_rows
 from cartilha.operators.small import constant
 from cartilha.sources.scratch import materialize
@@ -106,8 +106,10 @@ def close_links(
     Each tile reports a spanning forest of the pairs that it finds, so a crowd of near copies gives
     about as many links as it has members.
     """
-    visits = _visits(fingerprints, max_distance)
-    crowded = (
+    # Few bytes turn into many rows here, so they are dealt to all tasks first.
+    tasks = shuffle_width(fingerprints.sparkSession)
+    visits = _visits(fingerprints.repartition(tasks, "fingerprint"), max_distance)
+    crowded = materialize(
         visits.groupBy("anchor")
         .agg(F.count_if("is_home").alias("residents"), F.count("*").alias("visitors"))
         .where(F.col("visitors") > tile_side)

@@ -10,7 +10,7 @@ import xxhash
 from cartilha.llm import simhash
 from cartilha.operators.small import small_table
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 def signed(bits: int) -> int:
@@ -65,6 +65,12 @@ def test_a_crowd_of_near_copies_gives_few_links(spark):
     assert len(links) < len(all_close_pairs(prints)) / 8
 
 
+def test_the_tiles_of_a_crowded_anchor_go_to_different_tasks(spark):
+    crowd = small_table(spark, [(value,) for value in neighbourhoods(1, 50, 2)], "fingerprint long")
+    plan = physical_plan(simhash.close_links(crowd, tile_side=8))
+    assert re.search(r"Exchange hashpartitioning\(anchor#\w+, tile#", plan)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_fingerprints_and_groups_of_odd_rows(spark, rows):
     prints = [(doc_id, plain_simhash(text)) for doc_id, text, _ in rows]
