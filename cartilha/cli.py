@@ -26,7 +26,7 @@ from cartilha.session import build_session
 from cartilha.sources import storage
 from cartilha.sources.events import EVENTS
 from cartilha.sources.lake import Lake, MissingTableError
-from cartilha.sources.tables import CATALOG_PREFIX, MissingColumnError, stream_table
+from cartilha.sources.tables import CATALOG_PREFIX, JDBC_PREFIX, MissingColumnError, stream_table
 from cartilha.streaming import alerts, landing, refining, summaries
 
 
@@ -50,7 +50,9 @@ class Invocation:
     @property
     def location(self) -> str:
         database = self.arguments.database
-        return f"{CATALOG_PREFIX}{database}" if database else self.folder
+        if not database:
+            return self.folder
+        return database if database.startswith(JDBC_PREFIX) else f"{CATALOG_PREFIX}{database}"
 
     @property
     def data(self) -> Assessment:
@@ -157,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     lake_options = argparse.ArgumentParser(add_help=False)
     lake_options.add_argument("--lake", required=True, help="the lake's root folder or URI")
     lake_options.add_argument("--sources", help="folder of the Parquet source tables and streams")
-    lake_options.add_argument("--database", help="take source tables from this catalog database")
+    lake_options.add_argument("--database", help="catalog database or JDBC URL of the sources")
     lake_options.add_argument("--files-per-batch", type=int, help="most files in a stream's batch")
 
     parser = argparse.ArgumentParser(prog="cartilha", description=__doc__)
@@ -181,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", type=_query_name)
     origin = query.add_mutually_exclusive_group(required=True)
     origin.add_argument("--sources", help="folder of the Parquet source tables")
-    origin.add_argument("--database", help="catalog database of the source tables; not for streams")
+    origin.add_argument("--database", help="their catalog database or JDBC URL; not for streams")
     query.add_argument("--lake", help="read cleaned entities from this lake and don't derive them")
     query.add_argument("--output", help="write the result to this new Parquet folder")
     query.set_defaults(handler=_query)

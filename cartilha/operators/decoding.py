@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
-from cartilha.operators.joins import lookup
+from cartilha.operators.joins import gathered, lookup
 from cartilha.operators.small import constant
 
 # Up to this many dictionary rows are built into the plan as constants. More are joined.
@@ -72,7 +72,7 @@ def add_names(table: DataFrame, directory: DataFrame, key: str, directory_key: s
     An unknown place has a null name. A place with several different names gives a row for each.
     """
     name_column = f"{key}_nome"
-    names = directory.select(directory_key, "nome").distinct().toDF(key, name_column)
+    names = gathered(directory.select(directory_key, "nome")).distinct().toDF(key, name_column)
     columns = list(table.columns)
     columns.insert(columns.index(key) + 1, name_column)
     return lookup(table, names, [key]).selectExpr(*map(quoted, columns))

@@ -77,6 +77,11 @@ def is_tiny(table: DataFrame) -> bool:
     return _stored_bytes(table) * _TINY_FACTOR <= _broadcast_limit(table.sparkSession)
 
 
+def gathered(table: DataFrame) -> DataFrame:
+    """A tiny table in one partition, which spares its aggregates their shuffles; else as it is."""
+    return table.coalesce(1) if is_tiny(table) else table
+
+
 def fits_in_memory(table: DataFrame) -> bool:
     """Whether `table` may be broadcast. File sizes can only rule that out, so rows are measured."""
     limit = _broadcast_limit(table.sparkSession)
@@ -96,7 +101,8 @@ def mark_matches(
 
     Null matches null, and repeated keys in `other` add no rows. `like` is as in `lookup`.
     """
-    known = other.select(quoted(key)).distinct().withColumn("match_status", F.lit(MATCHED))
+    known = gathered(other.select(quoted(key))).distinct()
+    known = known.withColumn("match_status", F.lit(MATCHED))
     marked = lookup(table, known, [key], null_matches=True, like=like)
     return marked.fillna({"match_status": UNMATCHED})
 
@@ -128,7 +134,8 @@ def _memory_bytes(table: DataFrame) -> int:
     """The measured size of the rows, uncompressed and with the overhead of a hash table."""
     lengths = [f"zeroifnull(octet_length(string({quoted(name)})))" for name in table.columns]
     overhead = 32 + 16 * len(lengths)
-    return table.selectExpr(f"zeroifnull(sum({overhead} + {' + '.join(lengths)}))").first()[0]
+    total = f"zeroifnull(sum({overhead} + {' + '.join(lengths)}))"
+    return gathered(table).selectExpr(total).collect()[0][0]
 
 
 def _salted(

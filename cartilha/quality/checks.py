@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
 from cartilha.operators.cleaning import nans_to_nulls
-from cartilha.operators.joins import is_tiny, join_on, lookup
+from cartilha.operators.joins import gathered, is_tiny, join_on, lookup
 from cartilha.sources.scratch import materialize
 
 ALL_COLUMNS = "*"
@@ -67,7 +67,7 @@ def orphan_count(table: DataFrame, other: DataFrame, key: str) -> DataFrame:
     If the known keys are few, matched rows are dropped as early as the scan. Otherwise
     rows are counted per key first, so that the join sees each key once however frequent it is.
     """
-    known = other.select(quoted(key)).distinct()
+    known = gathered(other.select(quoted(key))).distinct()
     if is_tiny(known):
         unmatched = lookup(table, known, [key], "left_anti", null_matches=True)
         return unmatched.agg(F.count("*").alias("unmatched_rows"))

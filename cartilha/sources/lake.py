@@ -130,7 +130,6 @@ def replace_table(table: DataFrame, path: str, **measures: Column) -> dict[str,
         raise
     storage.write_text(spark, f"{_staging_folder(path)}/{_POINTER}", aside.name)
     _overwrite(successor, path)
-    storage.write_text(spark, f"{_staging_folder(path)}/{_POINTER}", "")
     aside.remove()
     return written.get
 
@@ -181,8 +180,11 @@ def _overwrite(table: DataFrame, path: str) -> None:
 
 
 def _seal(spark: SparkSession, path: str) -> None:
+    """Vouch for the files at `path`, and call readers back from any staged copy."""
     files = storage.count_matches(spark, f"{path}/*.parquet")
     storage.write_text(spark, f"{path}/{_SEAL}", str(files))
+    if _staged_copy(spark, path):
+        storage.write_text(spark, f"{_staging_folder(path)}/{_POINTER}", "")
 
 
 def _staging_folder(path: str) -> str:

@@ -10,6 +10,7 @@ from cartilha.schema import SOURCE_SCHEMAS
 from cartilha.sources import storage
 
 CATALOG_PREFIX = "catalog:"
+JDBC_PREFIX = "jdbc:"
 
 
 class MissingColumnError(ValueError):
@@ -25,7 +26,9 @@ class SourceTables:
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> "SourceTables":
-        """The tables at a location: `catalog:<database>`, or else a folder of Parquet tables."""
+        """The tables at a location: `catalog:<database>`, a JDBC URL or a Parquet folder."""
+        if location.startswith(JDBC_PREFIX):
+            return cls.from_jdbc(spark, location)
         if location.startswith(CATALOG_PREFIX):
             return cls.from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
         return cls.from_parquet(spark, location)
