@@ -2,14 +2,18 @@
 
 import json
 import re
+import string
+import unicodedata
 from itertools import filterfalse, islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# The characters with the Unicode property White_Space.
-_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+from cartilha.llm.arrays import Characters, lists
+
+_SPACE, _LETTER, _MARK, _OTHER = range(4)
 
 CACHE_BYTES = 128 << 20
 _ENTRY_BYTES = 160
@@ -19,9 +23,9 @@ _CHUNKS_AT_ONCE = 2048
 class Encoder:
     """Encodes as the tokenizer does without added special tokens, truncation or padding.
 
-    A plain byte-level BPE tokenizer never joins a word with the white space after it. For those,
-    texts are cut at such places, and a chunk goes through the tokenizer only the first time that
-    it is met. Any other tokenizer is given whole texts.
+    A plain byte-level BPE tokenizer never joins a word with the white space or punctuation after
+    it. For those, texts are cut at such places, and a chunk goes through the tokenizer only the
+    first time that it is met. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,20 +38,44 @@ class Encoder:
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._by_chunks = _is_plain_byte_level(json.loads(definition))
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._marks = set(string.punctuation).difference(*(token.content for token in added))
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
         if not self._by_chunks:
-            return [self._ids(text).tobytes() for text in texts]
+            return [self._ids(text).tobytes() for text in texts.to_pylist()]
         if self._cached_bytes > CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        chunked = list(map(_CHUNK.findall, texts))
-        unknown = filterfalse(self._cache.__contains__, set().union(*chunked))
-        while chunks := list(islice(unknown, _CHUNKS_AT_ONCE)):
-            self._learn(chunks)
-        return [b"".join(map(self._cache.__getitem__, chunks)) for chunks in chunked]
+        chunks, offsets = self._chunks(Characters(texts))
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        unknown = filterfalse(self._cache.__contains__, distinct)
+        while some := list(islice(unknown, _CHUNKS_AT_ONCE)):
+            self._learn(some)
+        encoded = pa.array(list(map(self._cache.__getitem__, distinct)), pa.binary())
+        return pc.binary_join(lists(offsets, encoded.take(chunks.indices)), b"").to_pylist()
+
+    def _chunks(self, characters: Characters) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of all texts in order, and the number of each text's first one."""
+        kinds = characters.mapped(self._kind)
+        before, after = kinds[:-1], kinds[1:]
+        is_cut = np.zeros(len(kinds) + 1, bool)
+        is_cut[1:-1] = (before != _SPACE) & (after == _SPACE)
+        is_cut[1:-1] |= (before == _LETTER) & (after == _MARK)
+        is_cut[characters.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = characters.substrings(cuts[:-1], cuts[1:])
+        return chunks.dictionary_encode(), np.searchsorted(cuts, characters.offsets)
+
+    def _kind(self, character: str) -> int:
+        """Only what every version of Unicode calls white space or a letter counts as such."""
+        if character.isspace() and character not in "\x1c\x1d\x1e\x1f":
+            return _SPACE
+        if character.isalpha() and unicodedata.ucd_3_2_0.category(character)[0] == "L":
+            return _LETTER
+        return _MARK if character in self._marks else _OTHER
 
     def _ids(self, text: str | list[str]) -> np.ndarray:
         (encoded,) = self.tokenizer.encode_batch_fast(

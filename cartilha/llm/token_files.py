@@ -54,7 +54,7 @@ def write_token_files(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
         for batch in batches:
-            parts = (shared.value.encode(texts.to_pylist()) for texts in portions(batch["text"]))
+            parts = map(shared.value.encode, portions(batch["text"]))
             encoded = (ids + end for part in parts for ids in part)
             yield from zip(batch["task"].to_pylist(), batch["doc_id"].to_pylist(), encoded)
 
