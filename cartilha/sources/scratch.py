@@ -31,6 +31,13 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> storage.OwnFolder:
+    """A new folder in the shared one, which goes when the application ends if not before."""
+    folder = storage.OwnFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return folder
+
+
 def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     """Write `table` as Parquet and read it back.
 
@@ -39,9 +46,6 @@ def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
     application. An endless job names a `path` instead, which each call overwrites.
     """
     spark = table.sparkSession
-    if path is None:
-        folder = storage.OwnFolder(spark, shared_folder(spark))
-        folder.remove_at_exit()
-        path = f"{folder.path}/rows"
+    path = path or scratch_folder(spark).path
     table.write.mode("overwrite").parquet(path)
     return spark.read.schema(table.schema).parquet(path)
