@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.llm import decontamination, mixing, quality, simhash
 from cartilha.llm.queries import language_mixture, read_table, write_and_verify_tokens
-from cartilha.sources.scratch import materialize
+from cartilha.sources.scratch import materialize, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet; return the last one."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. A result is kept as Parquet until the next is written."""
+    docs, spent = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        docs = materialize(stage(spark, docs, sf_dir), folder.path)
+        if spent:
+            spent.remove()
+        spent = folder
     return docs
