@@ -9,26 +9,23 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# How far before its operator a target may start.
-_TARGET_REACH = 160
-
-_OPERATOR = re.compile(r"[:=>](?<![=!<>]=)(?:(?<=:)=|(?<==)>|(?<=:)(?!//)|(?<==)(?!=)|(?<=\w>))")
-# These read backwards from the operator: an optional type, closing marks, and the name.
-_NAME = r"[\]\"'`]{0,2}(?P<name>[\w.-]*\w)"
-_TYPE = r"(?:(?:rts|gnirt[sS]|setyb|laniF)&?[ \t]*(?::[ \t]*|(?<=[ \t])))?"
-_TARGET = re.compile(rf"(?P<appends>[+.](?=[ \t]))?[ \t]*{_TYPE}{_NAME}")
-_TAG = re.compile(r"(?P<appends>)(?P<name>[\w.-]+)<")
-
-_ELEMENT = re.compile(r"[ \t]*(?P<literal>[^<>\s]+)[ \t]*</")
+_TARGET = re.compile(
+    r"""(?<![\w.-]) -{0,2} (?P<name>\w[\w.-]*+) ["'`]?\]?          # a variable, key or flag
+        (?:[ \t:]++ &?(?:str|[Ss]tring|bytes|Final) (?=[ \t]*=))?  # its type
+        [ \t]*+ (?P<operator>[+.:]?=(?![=>]) | => | :(?!//))
+    | <(?P<tag>[\w.-]++)> [ \t]*+ (?P<content>[^<>\s]++) (?=[ \t]*</)""",
+    re.VERBOSE,
+)
 _OPERAND = re.compile(
-    r"""[ \t]*(?:\(\s*)?(?:
-        [bfruBFRU@]{0,2}(?P<quote>"{3}|'{3}|["'`])
-        (?P<literal>(?:(?!(?P=quote))[^\\]|\\.)*+)(?P=quote)
-        | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>()\[\]{}=:])+(?:=+(?![\w"']))?)
-        (?P<code>[(\[]|[ \t]*[=:])?
+    r"""[ \t]*+ (?:\(\s*+)? (?:
+        [bfruBFRU@]{0,2} (?P<quote>"{3}|'{3}|["'`])
+        (?P<literal>(?:(?!(?P=quote))[^\\] | \\.)*+) (?P=quote)
+    |   (?P<bare>(?:\$\{\w+\} | [^\s"'`,;&<>()\[\]{}=:])++ (?:=++(?![\w"']))?)
+        (?P<code>[(\[] | [ \t]*[=:])?                              # a call, or the next target
     )""",
     re.VERBOSE | re.DOTALL,
 )
+# Between two operands: a plus, bars, a dot or two, or only space if both are quoted.
 _JOINER = re.compile(r"""[ \t]*(?:\+|\|\||(?<=["' ])\.\.?(?=[ "'$]))\s*|(?<=["'])[ \t]+(?=["'])""")
 _INTERPOLATION = re.compile(r"[$#]?\{(\w+)\}|\$([A-Za-z_]\w*)")
 
@@ -49,15 +46,11 @@ def find_assignments(text: str) -> list[Assignment]:
     """A text's assignments in order. A name in a value stands for its latest assignment."""
     assignments: list[Assignment] = []
     latest: dict[str, int] = {}
-    for operator in _OPERATOR.finditer(text):
-        backwards = text[max(0, operator.start() - _TARGET_REACH) : operator.start()][::-1]
-        target = (_TAG if operator[0] == ">" else _TARGET).match(backwards)
-        if not target:
-            continue
-        name = target["name"][::-1]
+    for target in _TARGET.finditer(text) if any(mark in text for mark in "=:<") else ():
+        name = target["name"] or target["tag"]
         literals, is_quoted = [], False
-        sources = [latest[name]] if target["appends"] and name in latest else []
-        for start, end, in_quotes in _operands(text, operator):
+        sources = [latest[name]] if target["operator"] in ("+=", ".=") and name in latest else []
+        for start, end, in_quotes in _operands(text, target):
             is_quoted |= in_quotes
             for part in _parts(text, start, end, in_quotes, latest):
                 (sources if isinstance(part, int) else literals).append(part)
@@ -66,13 +59,12 @@ def find_assignments(text: str) -> list[Assignment]:
     return assignments
 
 
-def _operands(text: str, operator: re.Match) -> Iterator[tuple[int, int, bool]]:
-    """The span of each constant operand of a value, and whether it was quoted."""
-    if operator[0] == ">":
-        if element := _ELEMENT.match(text, operator.end()):
-            yield *element.span("literal"), True
+def _operands(text: str, target: re.Match) -> Iterator[tuple[int, int, bool]]:
+    """The span of each constant operand of a target's value, and whether it was quoted."""
+    if target["tag"]:
+        yield *target.span("content"), True
         return
-    before = operator
+    before = target
     while before and (operand := _OPERAND.match(text, before.end())) and not operand["code"]:
         if operand["quote"] in ("'", '"') and "\n" in operand["literal"]:
             return

@@ -20,6 +20,7 @@ FOUND = {
     "db:\n  pass: t0p$ecret!99\n  port: 5432": [("literal", "t0p$ecret!99")],
     "export SIGNING_KEY=aGVsbG8gd29ybGQx==": [("literal", "aGVsbG8gd29ybGQx==")],
     "é😀 <passphrase>0pen~sesame</passphrase>": [("literal", "0pen~sesame")],
+    "deploy --db-pass=Xy7!long-one --fast": [("literal", "Xy7!long-one")],
     "conf['auth'] => `Basic dXNlcjpwdw`": [("literal", "Basic dXNlcjpwdw")],
     'private_key: str = """line 1\nLine 2"""': [("literal", "line 1\nLine 2")],
     'var pwd string = "n0t-My-pa55"': [("literal", "n0t-My-pa55")],
@@ -97,8 +98,10 @@ def test_redaction_merges_overlapping_findings(spark):
     )
 
 
-@pytest.mark.parametrize("unit", ["a=", 'a="', "s = s + s\n", "<a>", 'a="b=c" + ', "a=(\n", "a:b "])
+@pytest.mark.parametrize(
+    "unit", ["a=", 'a="', "s = s + s\n", "<a>", 'a="b=c" + ', "a=(\n", "a:b ", "a-", " ", "${a"]
+)
 def test_lexing_takes_linear_time(unit):
     started = time.process_time()
-    find_assignments(unit * 20_000)
+    find_assignments("x=" + unit * 20_000)
     assert time.process_time() - started < 5
