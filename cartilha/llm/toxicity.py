@@ -22,7 +22,8 @@ from cartilha.llm.block_max import BlockMaxIndex
 from cartilha.llm.tasks import broadcast, per_text, portions, summed, whole_text, with_fields
 from cartilha.sources.scratch import materialize
 
-_STEM_LETTERS = 5
+# A word also counts as its first so many letters, which its other forms are likely to share.
+_STEM_LETTERS = (3, 5, 7)
 # The likelihood-ratio statistic that chance exceeds for one term in ten thousand.
 _SIGNIFICANT = 15.1
 # Added to each distance, so that an exact copy doesn't get an endless vote.
@@ -33,18 +34,17 @@ _FIELDS = "score double, evidence array<struct<doc_id: long, toxic: boolean, cos
 
 @dataclass(frozen=True)
 class Vectorizer:
-    """Numbered `terms` and their `idf`. Term 0, which has no spelling, counts all words."""
+    """The vectors' `terms`, and the `idf` of each and of a last one that counts all words."""
 
-    terms: dict[str, int]
+    terms: list[str]
     idf: np.ndarray
 
     def counts(self, texts: pa.Array) -> Sparse:
         """How often each text has each term."""
-        words = _words(texts)
-        numbers = [words.mapped(lambda word: self.terms.get(form(word), -1)) for form in _FORMS]
-        terms = np.concatenate([np.zeros(len(words.ids), np.int64), *numbers])
-        rows = np.tile(words.rows, 1 + len(_FORMS))
-        return Sparse.counting(rows[terms >= 0], terms[terms >= 0], len(texts))
+        words, forms = _words_and_forms(texts)
+        known = pa.array(self.terms, pa.string())
+        any_word = pa.repeat(len(known), len(words.vocabulary))
+        return _counts(words, [*(pc.index_in(form, known) for form in forms), any_word])
 
     def vectors(self, texts: pa.Array) -> Sparse:
         """Unit vectors of (1 + ln count) times idf."""
@@ -136,12 +136,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that are in significantly many toxic examples, most significant first."""
 
     def distinct_terms(texts: pa.Array) -> dict:
-        words = _words(texts)
-        forms = [form(word) for form in _FORMS for word in words.vocabulary]
-        spelled = pa.array(forms, pa.string()).dictionary_encode()
-        numbers = spelled.indices.to_numpy().reshape(len(_FORMS), -1)[:, words.ids]
-        found = Sparse.counting(np.tile(words.rows, len(_FORMS)), numbers.ravel(), len(texts))
-        return {"terms": arrays.lists(found.offsets, spelled.dictionary.take(found.columns))}
+        words, forms = _words_and_forms(texts)
+        known = pa.concat_arrays(forms).drop_null().unique()
+        found = _counts(words, [pc.index_in(form, known) for form in forms])
+        return {"terms": arrays.lists(found.offsets, known.take(found.columns))}
 
     terms = F.explode(per_text(distinct_terms, "terms array<string>")["terms"]).alias("term")
     counts = materialize(
@@ -156,13 +154,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return F.zeroifnull(2 * seen * F.log(F.try_divide(seen, expected)))
 
     ratio = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
-    telling = counts.where((F.col("term") != "") & (toxic > total * share) & (ratio > _SIGNIFICANT))
+    telling = counts.where((toxic > total * share) & (ratio > _SIGNIFICANT))
     return [row.term for row in telling.orderBy(ratio.desc(), "term").take(max_terms)]
 
 
 def _with_idf(terms: list[str], docs: DataFrame) -> Vectorizer:
     size = len(terms) + 1
-    plain = Vectorizer({term: number for number, term in enumerate(terms, 1)}, np.ones(size))
+    plain = Vectorizer(terms, np.ones(size))
     shared = broadcast(docs.sparkSession, plain)
 
     def frequencies(batch: pa.RecordBatch) -> np.ndarray:
@@ -184,15 +182,23 @@ def _calibration(model: ToxicityModel, vectors: Sparse, labelled: dict[int, int]
     return fitted + [0, np.log((labelled[1] + 1) / (labelled.get(0, 0) + 1) / sample_odds)]
 
 
-def _words(texts: pa.Array) -> Words:
+def _words_and_forms(texts: pa.Array) -> tuple[Words, list[pa.Array]]:
+    """The words, and each distinct one whole and as each stem; null where it is too short."""
+
     def role(character: str) -> int:
         return PART if unicodedata.category(character)[0] in "LMN" else GAP
 
-    return Words(Characters(pc.utf8_lower(texts)), role)
-
-
-def _stem(word: str) -> str:
-    return f"{word[:_STEM_LETTERS]}-" if len(word) > _STEM_LETTERS else ""
+    words = Words(Characters(pc.utf8_lower(texts)), role)
+    whole = pa.array(words.vocabulary, pa.string())
+    forms, lengths = [whole], pc.utf8_length(whole)
+    for letters in _STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, letters), "-", "")
+        forms.append(pc.if_else(pc.greater(lengths, letters), stems, None))
+    return words, forms
 
 
-_FORMS = (str, _stem)
+def _counts(words: Words, numberings: list[pa.Array]) -> Sparse:
+    """Each text's count of each term. A numbering gives every distinct word a term, or null."""
+    terms = np.array([numbers.fill_null(-1).to_numpy() for numbers in numberings], np.int32)
+    form, word = np.nonzero((terms >= 0)[:, words.ids])
+    return Sparse.counting(words.rows[word], terms[form, words.ids[word]], len(words.counts))

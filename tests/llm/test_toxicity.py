@@ -50,7 +50,8 @@ def fitted(spark):
 
 def test_unseen_insults_are_caught_and_clean_texts_left_alone(fitted):
     model, scored = fitted
-    assert set(INSULTS) <= set(model.vectorizer.terms) and len(model.vectorizer.terms) < 15
+    assert set(INSULTS) <= set(model.vectorizer.terms)
+    assert all(f" {term.rstrip('-')}" in f" {' '.join(INSULTS)}" for term in model.vectorizer.terms)
     unseen = scored[LABELLED:]
     assert all((score >= 0.7) == (doc_id % 5 == 0) for doc_id, score, _ in unseen)
     assert np.mean([score for _, score, _ in unseen]) == pytest.approx(0.2, abs=0.02)
@@ -60,7 +61,8 @@ def test_the_evidence_has_the_best_cosines_with_frequencies_from_all_documents(f
     model, scored = fitted
     counts = []
     for words in (re.findall(r"\w+", text.lower()) for text in TEXTS):
-        terms = Counter([*words, *(f"{word[:5]}-" for word in words if len(word) > 5)])
+        stems = [f"{word[:size]}-" for word in words for size in (3, 5, 7) if len(word) > size]
+        terms = Counter([*words, *stems])
         counts.append([len(words), *(terms[term] for term in model.vectorizer.terms)])
     idf = 1 + np.log((1 + len(TEXTS)) / (1 + np.count_nonzero(counts, axis=0)))
     vectors = np.array([[n and 1 + math.log(n) for n in row] for row in counts]) * idf
