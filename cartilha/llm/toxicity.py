@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from cartilha.llm import arrays, training
 from cartilha.llm.arrays import GAP, PART, SPARSE_FIELDS, Characters, Sparse, Words
 from cartilha.llm.block_max import BlockMaxIndex
-from cartilha.llm.tasks import broadcast, per_text, portions, summed, whole_text, with_fields
+from cartilha.llm.tasks import (
+    PORTION_ROWS,
+    broadcast,
+    per_text,
+    portions,
+    summed,
+    whole_text,
+    with_fields,
+)
 from cartilha.sources.scratch import materialize
 
 # A word also counts as its first so many letters, which its other forms are likely to share.
@@ -173,11 +181,13 @@ def _with_idf(terms: list[str], docs: DataFrame) -> Vectorizer:
 
 def _calibration(model: ToxicityModel, vectors: Sparse, labelled: dict[int, int]) -> np.ndarray:
     """Fit each example's label to the vote of the others, and undo the balancing of the sample."""
-    rows, cosines = model.index.nearest(vectors, model.neighbours + 1)
-    is_self = (rows == np.arange(len(rows))[:, None]) & (cosines > 0)
-    is_self[:, -1] |= ~is_self.any(axis=1)
-    features = np.column_stack([model.votes(rows, cosines * ~is_self), np.ones(len(rows))])
-    fitted = training.platt_weights(features, model.is_toxic)
+    votes = np.zeros(len(model.is_toxic))
+    for some in np.array_split(np.arange(len(votes)), len(votes) // PORTION_ROWS + 1):
+        rows, cosines = model.index.nearest(vectors.take(some), model.neighbours + 1)
+        is_self = (rows == some[:, None]) & (cosines > 0)
+        is_self[:, -1] |= ~is_self.any(axis=1)
+        votes[some] = model.votes(rows, cosines * ~is_self)
+    fitted = training.platt_weights(np.column_stack([votes, np.ones(len(votes))]), model.is_toxic)
     sample_odds = (model.is_toxic.sum() + 1) / ((~model.is_toxic).sum() + 1)
     return fitted + [0, np.log((labelled[1] + 1) / (labelled.get(0, 0) + 1) / sample_odds)]
 
