@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cartilha.llm import spans
 from cartilha.llm.assignments import find_assignments
