@@ -4,19 +4,18 @@ import json
 import re
 import string
 import unicodedata
-from itertools import filterfalse, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cartilha.llm.arrays import Characters, lists
+from cartilha.llm.arrays import Characters, lists, offsets_of
 
 _SPACE, _LETTER, _MARK, _OTHER = range(4)
 
-CACHE_BYTES = 128 << 20
-_ENTRY_BYTES = 160
+# A worker remembers about this much of chunks and their ids. When full, it keeps the commoner half.
+CACHE_BYTES = 16 << 20
 _CHUNKS_AT_ONCE = 2048
 
 
@@ -40,22 +39,18 @@ class Encoder:
         self._by_chunks = _is_plain_byte_level(json.loads(definition))
         added = self.tokenizer.get_added_tokens_decoder().values()
         self._marks = set(string.punctuation).difference(*(token.content for token in added))
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
         if not self._by_chunks:
             return [self._ids(text).tobytes() for text in texts.to_pylist()]
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
+        if self._known.nbytes + self._known_ids.nbytes > CACHE_BYTES:
+            self._forget_rare()
         chunks, offsets = self._chunks(Characters(texts))
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        unknown = filterfalse(self._cache.__contains__, distinct)
-        while some := list(islice(unknown, _CHUNKS_AT_ONCE)):
-            self._learn(some)
-        encoded = pa.array(list(map(self._cache.__getitem__, distinct)), pa.binary())
-        return pc.binary_join(lists(offsets, encoded.take(chunks.indices)), b"").to_pylist()
+        places = self._places(chunks.dictionary)[chunks.indices.to_numpy()]
+        return pc.binary_join(lists(offsets, self._known_ids.take(places)), b"").to_pylist()
 
     def _chunks(self, characters: Characters) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The chunks of all texts in order, and the number of each text's first one."""
@@ -83,14 +78,31 @@ class Encoder:
         )
         return np.array(encoded.ids, "<u4")
 
-    def _learn(self, chunks: list[str]) -> None:
-        ids = self._ids(chunks)
-        chunk_ends = np.cumsum([len(chunk.encode()) for chunk in chunks])
-        token_ends = np.cumsum(self._token_bytes[ids])
-        cuts = (4 * np.searchsorted(token_ends, chunk_ends, "right")).tolist()
-        packed = ids.tobytes()
-        self._cache.update(zip(chunks, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
-        self._cached_bytes += _ENTRY_BYTES * len(chunks) + len(packed) + chunk_ends[-1]
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is among the known ones, after adding those that are new."""
+        met = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        groups = (new[at : at + _CHUNKS_AT_ONCE] for at in range(0, len(new), _CHUNKS_AT_ONCE))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._ids_of_each, groups)])
+        self._known = pa.concat_arrays([self._known, new])
+        self._uses = np.append(self._uses + (met >= 0), np.zeros(len(new), np.int64))
+        return places
+
+    def _ids_of_each(self, chunks: pa.Array) -> pa.Array:
+        ids = self._ids(chunks.to_numpy(zero_copy_only=False).tolist())
+        chunk_starts = offsets_of(pc.binary_length(chunks).to_numpy())
+        cuts = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_starts)
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(chunks), buffers)
+
+    def _forget_rare(self) -> None:
+        kept = np.argsort(self._uses, kind="stable")[(len(self._uses) + 1) // 2 :]
+        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        self._uses = self._uses[kept]
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

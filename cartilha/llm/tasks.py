@@ -19,6 +19,17 @@ PORTION_ROWS = 2048
 
 MODEL_LIMIT_BYTES = 256 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few portions at a time, unless the session has its own limit.
+
+    The default is 64 MB, of which the executor and each of its workers hold several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * PORTION_BYTES)
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as valid UTF-8, with null read as empty."""
@@ -37,6 +48,7 @@ def per_text(
     compute: Callable[[pa.Array], Mapping[str, Any]], fields: str, column: str = "text"
 ) -> Column:
     """A struct of `fields`, for each of which `compute` gives one value per text of a portion."""
+    limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     wanted = list(to_arrow_type(schema))
 
@@ -91,6 +103,7 @@ def summed(
         total = sum(map(partial, batches), np.zeros(size))
         yield pa.record_batch({"position": np.flatnonzero(total), "value": total[total != 0]})
 
+    limit_batches(table.sparkSession)
     sums = table.mapInArrow(task_sums, "position long, value double")
     result = np.zeros(size)
     for position, value in sums.groupBy("position").sum("value").collect():

@@ -9,6 +9,7 @@ can leave an unlisted file behind, but never a wrong dataset.
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.llm.encoding import Encoder
-from cartilha.llm.tasks import broadcast, portions, whole_text
+from cartilha.llm.tasks import broadcast, limit_batches, portions, whole_text
 from cartilha.llm.token_shards import BLOCK_TOKENS, TokenShard, bits_for, write_shard
 from cartilha.operators.joins import shuffle_width
 from cartilha.operators.ordered import running_sum
@@ -51,6 +52,7 @@ def write_token_files(
     encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     width, end = bits_for(max(encoder.vocabulary_size, end_id + 1)), end_id.to_bytes(4, "little")
     shared = broadcast(spark, encoder)
+    limit_batches(spark)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int | None, bytes]]:
         for batch in batches:
@@ -61,14 +63,12 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core, so the tokenizer must not start threads for the others.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        for number, shard in enumerate(_filled(documents(batches), shard_tokens)):
-            (task, *_), doc_ids, encoded = zip(*shard)
-            ids = np.frombuffer(b"".join(encoded), "<u4")
-            lengths = np.array([len(document) // 4 for document in encoded])
+        shards = _filled(documents(batches), shard_tokens)
+        for number, (task, doc_ids, lengths, ids) in enumerate(shards):
             file = f"shards/{task:06}-{number:04}-{uuid.uuid4().hex}.tokens"
-            write_shard(f"{folder_uri}/{file}", list(doc_ids), lengths, ids, width, block_tokens)
-            entry = {"task": task, "number": number, "file": file}
-            yield pa.RecordBatch.from_pylist([entry | {"n_docs": len(shard), "n_tokens": len(ids)}])
+            write_shard(f"{folder_uri}/{file}", doc_ids, lengths, ids, width, block_tokens)
+            entry = {"task": task, "number": number, "file": file, "n_docs": len(doc_ids)}
+            yield pa.RecordBatch.from_pylist([entry | {"n_tokens": len(ids)}])
 
     # The partition that a row comes from lets the ranges split even a crowd of equal rows.
     order = ["doc_id", "digest"]
@@ -107,16 +107,17 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _filled(documents: Iterator[tuple], shard_tokens: int) -> Iterator[list[tuple]]:
-    shard, tokens = [], 0
-    for document in documents:
-        shard.append(document)
-        tokens += len(document[-1]) // 4
-        if tokens >= shard_tokens:
-            yield shard
-            shard, tokens = [], 0
-    if shard:
-        yield shard
+def _filled(documents: Iterator[tuple], shard_tokens: int) -> Iterator[tuple]:
+    """Each shard's task, its documents' ids and lengths, and their tokens laid end to end."""
+    for first in documents:
+        doc_ids, lengths, packed = [], [], bytearray()
+        for _, doc_id, ids in chain([first], documents):
+            doc_ids.append(doc_id)
+            lengths.append(len(ids) // 4)
+            packed += ids
+            if len(packed) >= 4 * shard_tokens:
+                break
+        yield first[0], doc_ids, np.array(lengths), np.frombuffer(packed, "<u4")
 
 
 def _stored_documents(shard: TokenShard, start: int) -> Iterator[pa.RecordBatch]:

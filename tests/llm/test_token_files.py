@@ -39,10 +39,13 @@ def test_encoding_by_chunks_changes_no_id(encoder, tokenizer, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
 
-def test_a_full_cache_is_started_afresh(encoder, monkeypatch):
-    monkeypatch.setattr(encoding, "CACHE_BYTES", 0)
-    first = encoder.encode(pa.array(["one two", "two three"]))
-    assert encoder.encode(pa.array(["two three"])) == first[1:] and len(encoder._cache) == 2
+def test_a_full_cache_keeps_its_common_chunks_and_the_ids_stay_right(tokenizer, monkeypatch):
+    monkeypatch.setattr(encoding, "CACHE_BYTES", 5_000)
+    encoder = encoding.Encoder(tokenizer.to_str())
+    for text in (f"Always {prose(seed)}" for seed in range(50)):
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text).ids
+    assert len(encoder._known) < 300 and encoder._uses.max() == 49
 
 
 @pytest.mark.parametrize("width", [1, 7, 15, 16, 17, 31, 32])
