@@ -6,17 +6,22 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
-), starts AS MATERIALIZED (
-    SELECT kind, n, id, len(words) AS n_words, unnest(range(1, len(words) + 1)) AS start,
-        unnest([words[i : i + 9] FOR i IN range(1, len(words) + 1)]) AS ahead
+), positions AS (
+    SELECT kind, n, id, len(words) AS n_words, unnest(range(len(words))) AS start,
+        unnest(words) AS word
     FROM split
-), windows AS (
-    SELECT id::VARCHAR AS item, ahead FROM starts
-    WHERE kind = 'item' AND len(ahead) = least(n_words, 10)
+), phrases AS MATERIALIZED (
+    SELECT kind, n, id, size, start, array_to_string(ahead[1 : size], ' ') AS phrase
+    FROM (
+        SELECT *, list(word) OVER (
+            PARTITION BY kind, n ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+        FROM positions
+    ), (SELECT DISTINCT least(n_words, 10) AS size FROM positions WHERE kind = 'item')
+    WHERE len(ahead) >= size AND (kind = 'document' OR size = least(n_words, 10))
 ), hits AS (
-    SELECT starts.n, item, unnest(range(start, start + size)) AS word
-    FROM starts, (SELECT DISTINCT len(ahead) AS size FROM windows), windows
-    WHERE kind = 'document' AND starts.ahead[1 : size] = windows.ahead AND len(windows.ahead) = size
+    SELECT d.n, i.id::VARCHAR AS item, unnest(range(d.start, d.start + d.size)) AS word
+    FROM phrases d JOIN phrases i USING (phrase)
+    WHERE d.kind = 'document' AND i.kind = 'item'
 ), summary AS (
     SELECT n, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
