@@ -149,6 +149,15 @@ def test_rate_trend_2030(expect):
     )
 
 
+def test_rate_change_decomposition(expect):
+    """A gains 100 points at a mean weight of three eighths. The rest comes from the growth of B."""
+    groups = [(A, 2024, 0, 2), (B, 2024, 2, 2), (A, 2025, 1, 1), (B, 2025, 3, 3), (A, 2027, 0, 1)]
+    expect(
+        alunos=[row for group in groups for row in pupils(*group)],
+        rows=[("AV", 2025, 100.0, 50.0, 37.5, 12.5)],
+    )
+
+
 def test_repeater_progress(expect):
     expect(
         alunos=[
