@@ -22,7 +22,7 @@ REPORTS = "reports"
 # The column by which snapshots and landed events are filed.
 INGESTION_DATE = "ingestion_date"
 
-# Spark's marker of a committed write. The lake writes the number of the table's files into it.
+# Spark's marker of a committed write. The lake adds the table's file count and schema to it.
 _SEAL = "_SUCCESS"
 # Beside a table that is being replaced: a folder of copies, and the name of the one that counts.
 _STAGING, _POINTER = "_staging", "current"
@@ -84,7 +84,8 @@ def finished_folder(spark: SparkSession, path: str) -> str | None:
         return None
     seal = storage.read_text(spark, f"{path}/{_SEAL}")
     if seal is not None:
-        return None if seal.isdigit() and int(seal) != files else path
+        count, _, _ = seal.partition(" ")
+        return None if count.isdigit() and int(count) != files else path
     # A stream vouches for its files in its log, and other tools don't write in parts.
     is_stream = storage.exists(spark, f"{path}/_spark_metadata")
     return path if is_stream or not storage.has_match(spark, f"{path}/part-*-*") else None
@@ -96,7 +97,13 @@ def read_finished(spark: SparkSession, *paths: str) -> DataFrame:
     for path, folder in folders.items():
         if folder is None:
             raise MissingTableError(f"{path} is missing or unfinished; run the job that writes it.")
-    return spark.read.parquet(*folders.values())
+    # The schema in the seal saves the Spark job that would read it from a file.
+    seal = storage.read_text(spark, f"{folders[paths[-1]]}/{_SEAL}") or ""
+    count, _, schema = seal.partition(" ")
+    reader = spark.read
+    if count.isdigit() and schema.endswith("\n"):
+        reader = reader.schema(StructType.fromJson(json.loads(schema)))
+    return reader.parquet(*folders.values())
 
 
 def read_or_empty(
@@ -166,23 +173,24 @@ def replace_days(table: DataFrame, path: str, days: Iterable[str] = ()) -> None:
     observed = by_day.observe(written, F.collect_set(INGESTION_DATE).alias("days"))
     replace_partitions(observed, path, INGESTION_DATE)
 
-    folders = day_folders(table.sparkSession, path)
+    folders, stored = day_folders(table.sparkSession, path), table.drop(INGESTION_DATE)
     for day in folders.keys() & written.get["days"]:
-        _seal(table.sparkSession, folders[day])
+        _seal(stored, folders[day])
     for day in set(days) - set(written.get["days"]):
         folder = folders.get(day, f"{path}/{INGESTION_DATE}={day}")
-        _overwrite(table.drop(INGESTION_DATE).limit(0), folder)
+        _overwrite(stored.limit(0), folder)
 
 
 def _overwrite(table: DataFrame, path: str) -> None:
     table.write.mode("overwrite").parquet(path)
-    _seal(table.sparkSession, path)
+    _seal(table, path)
 
 
-def _seal(spark: SparkSession, path: str) -> None:
+def _seal(table: DataFrame, path: str) -> None:
     """Vouch for the files at `path`, and call readers back from any staged copy."""
+    spark = table.sparkSession
     files = storage.count_matches(spark, f"{path}/*.parquet")
-    storage.write_text(spark, f"{path}/{_SEAL}", str(files))
+    storage.write_text(spark, f"{path}/{_SEAL}", f"{files} {table.schema.json()}\n")
     if _staged_copy(spark, path):
         storage.write_text(spark, f"{_staging_folder(path)}/{_POINTER}", "")
 
