@@ -1,7 +1,8 @@
 """Building small tables for tests, and comparing results."""
 
+import json
 import math
-import uuid
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -94,20 +95,28 @@ def physical_plan(table: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the rows that its jobs `read`, `shuffled` and `stored`."""
-    context, group, rows = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield rows
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        rows["read"] += stage.inputRecords()
-        rows["shuffled"] += stage.shuffleWriteRecords()
-        rows["stored"] += stage.outputRecords()
+    """After the block, the rows that its jobs `read`, `shuffled` and `stored`, by the event log."""
+    context, jvm, rows = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{name}", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        uri, no_attempt = jvm.java.net.URI(Path(folder).as_uri()), jvm.scala.Option.empty()
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", no_attempt, uri, settings)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield rows
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "log").read_bytes().splitlines())
+    for task in filter(None, (event.get("Task Metrics") for event in events)):
+        rows["read"] += task["Input Metrics"]["Records Read"]
+        rows["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        rows["stored"] += task["Output Metrics"]["Records Written"]
 
 
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
