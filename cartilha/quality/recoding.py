@@ -53,6 +53,13 @@ def successor_codes(
     its orphan codes with at most `wide_codes` known ones. Wide schools count all the same, but
     by another route, since they would pair nearly every code with every other.
     """
+    return successor_evidence(students, results, wide_codes).drop("is_tied")
+
+
+def successor_evidence(
+    students: DataFrame, results: DataFrame, wide_codes: int = WIDE_SCHOOL_CODES
+) -> DataFrame:
+    """As `successor_codes`, with `is_tied`: whether another known code shares as many schools."""
     pairs = students.select("id_municipio", "id_escola").dropna(subset="id_municipio").distinct()
     pairs = materialize(mark_matches(pairs, results, "id_municipio"))
     is_known = F.col("match_status") == MATCHED
@@ -82,17 +89,36 @@ def successor_codes(
         "schools",
         F.col("known").alias("successor_code"),
         F.coalesce("shared", F.lit(0)).alias("shared_schools"),
+        (~F.col("known").eqNullSafe(F.col("rival"))).alias("is_tied"),
     )
 
 
+def safe_recodings(evidence: DataFrame, directory: DataFrame) -> DataFrame:
+    """From `successor_evidence`, each `old_code` that may be replaced by its `new_code` unseen.
+
+    It must be well-formed and gone from the normalised `directory`, and its successor must have
+    over half of its schools and more of them than any other known code.
+    """
+    is_clear = (2 * F.col("shared_schools") > F.col("schools")) & ~F.col("is_tied")
+    clear = evidence.where(F.col("orphan_code").rlike(_PROPER_CODE) & is_clear).drop("is_tied")
+    pairs = clear.withColumnsRenamed({"orphan_code": "old_code", "successor_code": "new_code"})
+    listed = directory.select(F.col("id_municipio").alias("old_code")).distinct()
+    return join_on(pairs, listed, ["old_code"], "left_anti")
+
+
 def _shared_schools(orphan_pairs: DataFrame, known_pairs: DataFrame) -> DataFrame:
     met = lookup(orphan_pairs, known_pairs, ["id_escola"], "inner")
-    return met.groupBy("orphan", "known").agg(F.count("*").alias("shared"))
+    counts = met.groupBy("orphan", "known").agg(F.count("*").alias("shared"))
+    return counts.withColumn("rival", F.col("known"))
 
 
 def _best(candidates: DataFrame) -> DataFrame:
-    winner = F.min_by("known", F.struct(-F.col("shared"), "known")).alias("known")
-    return candidates.groupBy("orphan").agg(winner, F.max("shared").alias("shared"))
+    """Of the codes that share most with each orphan, the least (`known`) and greatest (`rival`)."""
+    return candidates.groupBy("orphan").agg(
+        F.min_by("known", F.struct(-F.col("shared"), "known")).alias("known"),
+        F.max_by("rival", F.struct("shared", "rival")).alias("rival"),
+        F.max("shared").alias("shared"),
+    )
 
 
 def _with_wide_schools(candidates: DataFrame, orphans: DataFrame, known: DataFrame) -> DataFrame:
@@ -102,15 +128,16 @@ def _with_wide_schools(candidates: DataFrame, orphans: DataFrame, known: DataFra
     """
     orphans, known = orphans.toDF("orphan", "own"), known.toDF("known", "theirs")
     both = lookup(lookup(candidates, orphans, ["orphan"]), known, ["known"], like=candidates)
-    topped_up = both.select("orphan", "known", (F.col("shared") + _overlap()).alias("shared"))
+    topped_up = both.withColumn("shared", F.col("shared") + _overlap()).drop("own", "theirs")
 
-    # Of codes with the same wide schools, only the least can win.
-    leaders = known.groupBy("theirs").agg(F.min("known").alias("known"))
+    # Of codes with the same wide schools, only the least can win, and the greatest shows a tie.
+    extremes = F.min("known").alias("known"), F.max("known").alias("rival")
+    leaders = known.groupBy("theirs").agg(*extremes)
     postings = materialize(leaders.withColumn("id_escola", F.explode("theirs")))
     first = materialize(_best_through(orphans, F.slice("own", 1, 1), postings))
     # A code that lacks the rarest k schools shares at most the others, so k need not go further.
     reach = F.slice("own", 2, F.size("own") - F.col("shared"))
-    second = _best_through(orphans.join(first.drop("known"), "orphan"), reach, postings)
+    second = _best_through(orphans.join(first.drop("known", "rival"), "orphan"), reach, postings)
     return union_all([topped_up, first, second])
 
 
