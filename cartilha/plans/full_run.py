@@ -11,13 +11,13 @@ from cartilha.operators.small import small_table
 from cartilha.plans.bronze import run_bronze
 from cartilha.plans.extracts import ENTITIES
 from cartilha.plans.gold import GOLD_TABLES, run_gold
-from cartilha.plans.silver import SILVER_EVENTS, SILVER_TABLES, run_silver
+from cartilha.plans.silver import SILVER_EVENTS, SILVER_TABLES, run_silver, run_silver_events
 from cartilha.plans.validation import run_quality
 from cartilha.schema import schema_of
 from cartilha.sources.events import EVENTS, read_landed_events
 from cartilha.sources.lake import BRONZE, GOLD, SILVER, Lake, day_folders, finished_folder
 from cartilha.sources.tables import SourceTables
-from cartilha.streaming.landing import land_events
+from cartilha.streaming.landing import land_events, land_events_by_id
 
 log = logging.getLogger(__name__)
 
@@ -56,6 +56,17 @@ def run_lake(
     return inventory(lake)
 
 
+def run_events_by_id(lake: Lake, deliveries: DataFrame) -> dict:
+    """Land what a stream has to offer by event id, and rebuild the Silver events from all days.
+
+    A correction that arrives on the day of its event so replaces it in Silver too, unless another
+    day or another way of landing keeps the earlier record. Returns the report of
+    `run_silver_events`. After a stop at any point, run it again.
+    """
+    land_events_by_id(deliveries, lake).awaitTermination()
+    return run_silver_events(lake)
+
+
 def inventory(lake: Lake) -> DataFrame:
     """The rows that each dataset holds, 0 if it is unwritten; in Bronze, the newest snapshot's.
 

@@ -16,23 +16,31 @@ def land_events(deliveries: DataFrame, lake: Lake, interval: str | None = None)
 
     A stream without `recebido_em` is filed under the day on which it is processed.
     """
-    arrival = F.col("recebido_em") if "recebido_em" in deliveries.columns else F.current_timestamp()
-    records = deliveries.select(*EVENT_FIELDS, _day(arrival))
+    records = deliveries.select(*EVENT_FIELDS, _day(_arrival(deliveries)))
     return append_to(records, landing_folder(lake), interval, "json", [INGESTION_DATE])
 
 
 def land_events_by_id(
     deliveries: DataFrame, lake: Lake, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one record per arrival day and id: the last to arrive, in whatever order read."""
+    """Keep one record per arrival day and id: the last to arrive, in whatever order read.
+
+    Without `recebido_em`, a delivery arrives when its batch is processed. Ties go to the greatest
+    `entrega_id` or, in a stream without one, by a hash of the event, so that a replay agrees.
+    """
+    arrival, is_numbered = _arrival(deliveries), "entrega_id" in deliveries.columns
     records = deliveries.select(
-        _day(F.col("recebido_em")),
+        _day(arrival),
         *EVENT_FIELDS,
-        "entrega_id",
-        F.unix_micros("recebido_em").alias("arrival_micros"),
+        "entrega_id" if is_numbered else F.xxhash64(*EVENT_FIELDS).alias("entrega_id"),
+        F.unix_micros(arrival).alias("arrival_micros"),
     )
     return upsert_into(records, keyed_events(lake), interval)
 
 
+def _arrival(deliveries: DataFrame) -> Column:
+    return F.col("recebido_em") if "recebido_em" in deliveries.columns else F.current_timestamp()
+
+
 def _day(arrival: Column) -> Column:
     return utc_day(arrival).alias(INGESTION_DATE)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import STATE_TARGETS
+from cartilha.plans.full_run import run_events_by_id
 from cartilha.plans.silver import SILVER_EVENTS
 from cartilha.schema import EVENT_FIELDS, EVENT_SCHEMA, schema_of
 from cartilha.sources.events import EVENTS, read_landed_events
@@ -31,6 +32,13 @@ def stream_land_events_keyed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landing.keyed_events(lake).read().select(INGESTION_DATE, *EVENT_FIELDS)
 
 
+def keyed_events_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land the deliveries by id and clean them into Silver, with same-day corrections applied."""
+    lake = Lake.fresh(spark)
+    run_events_by_id(lake, _deliveries(spark, sf_dir))
+    return read_or_empty(spark, lake.path(SILVER, SILVER_EVENTS), EVENT_SCHEMA)
+
+
 def stream_clean_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the deliveries, then stream the landed JSON into Silver: each distinct event once."""
     lake = Lake.fresh(spark)

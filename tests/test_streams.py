@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import STATE_TARGETS
+from cartilha.plans.full_run import run_events_by_id
 from cartilha.plans.silver import SILVER_EVENTS
 from cartilha.schema import EVENT_FIELDS, MEASUREMENT
 from cartilha.sources.events import EVENTS, keyed_events, read_landed_events
@@ -213,3 +214,34 @@ def test_copies_of_a_row_collapse_before_they_meet_the_state(feed, lake):
     running.awaitTermination()
     operators = {state.operatorName: state for state in running.recentProgress[0].stateOperators}
     assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_events_by_id_reach_silver_whatever_the_batches_and_restarts(feed, lake, odd_tables):
+    def landed_after_a_whole_run():
+        run_events_by_id(lake, feed.stream)
+        return landing.land_events_by_id(feed.stream, lake)
+
+    feed.run(shuffled(odd_tables), landed_after_a_whole_run)
+    expected = run_sql(sql_spec("keyed_events_to_silver"), odd_tables)
+    assert_same_table(lake.read(SILVER, SILVER_EVENTS), expected)
+
+
+def test_a_correction_replaces_only_the_record_of_its_own_day_in_silver(feed, lake):
+    def sent(hours: float, event: str, year: int, state: str = "AV") -> dict:
+        return delivery(hours, event_id=event, ano=year, uf_sigla=state)
+
+    add_file(feed.folder, EVENTS, [sent(1, "a", 1), sent(2, "b", 1), sent(3, "c", 1)])
+    run_events_by_id(lake, feed.stream)
+    add_file(feed.folder, EVENTS, [sent(4, "a", 2), sent(25, "b", 2), sent(26, "c", 1, " av")])
+    report = run_events_by_id(lake, feed.stream)
+
+    stored = lake.read(SILVER, SILVER_EVENTS).select("event_id", "ano")
+    assert_rows(stored, [("a", 2), ("b", 1), ("b", 2), ("c", 1)])
+    assert report["duplicates_removed"] == 1 and report["null_percents"]["event_type"] == 100
+
+
+def test_a_stream_of_bare_events_lands_by_id(feed, lake):
+    add_file(feed.folder, EVENTS, [delivery(n, event_id=event) for n, event in enumerate("aab")])
+    run_events_by_id(lake, feed.stream.select(*EVENT_FIELDS))
+    assert_rows(keyed_events(lake).read().select("event_id"), [("a",), ("b",)])
+    assert_rows(lake.read(SILVER, SILVER_EVENTS).select("event_id"), [("a",), ("b",)])
