@@ -19,7 +19,9 @@ from cartilha.history.versions import write_history
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.compaction import compact_event_files
 from cartilha.plans.extracts import STATE_TARGETS, STUDENTS
-from cartilha.plans.full_run import STAGES, run_lake
+from cartilha.plans.full_run import STAGES, run_events_by_id, run_lake
+from cartilha.plans.integration import run_integration
+from cartilha.plans.repair import run_repair
 from cartilha.plans.silver import run_silver_events
 from cartilha.plans.validation import run_quarantine
 from cartilha.session import build_session
@@ -69,6 +71,9 @@ class Invocation:
 
 JOBS: dict[str, Callable[[Invocation], object]] = {
     "silver-events": lambda on: run_silver_events(on.lake),
+    "events-by-id": lambda on: run_events_by_id(on.lake, on.stream()),
+    "integrate-students": lambda on: run_integration(on.lake, on.data.sources),
+    "repair-orphans": lambda on: run_repair(on.lake, on.data.sources),
     "quarantine": lambda on: run_quarantine(on.lake),
     "compact-events": lambda on: compact_event_files(on.lake).groupBy("status").count().show(),
     "refresh-indicator": lambda on: refresh_from_bronze(on.lake),

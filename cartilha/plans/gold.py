@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.literacy import is_literate
@@ -30,15 +30,19 @@ MUNICIPAL_RATE = "taxa_alfabetizacao_calculada"
 NATIONAL_RATE = "taxa_alfabetizacao_media"
 
 
-def literacy_counts(students: DataFrame, keys: Sequence[str] = MUNICIPALITY_YEAR) -> DataFrame:
+def literacy_counts(
+    students: DataFrame, keys: Sequence[str] = MUNICIPALITY_YEAR, *more: Column
+) -> DataFrame:
     """Count each group's rows (`students`), `literate` rows and rows with an id (`total_alunos`).
 
-    Null keys form groups. Unlike rates, these counts can be added up to any larger area.
+    Null keys form groups. Unlike rates, these counts can be added up to any larger area. `more`
+    are further aggregates to take in the same pass.
     """
     return students.groupBy(*keys).agg(
         F.count("*").alias("students"),
         F.count_if(is_literate()).alias("literate"),
         F.count("id_aluno").alias("total_alunos"),
+        *more,
     )
 
 

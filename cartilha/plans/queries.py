@@ -5,6 +5,9 @@ stages that its job needs, and returns what it reads back. For a lasting lake, c
 itself or use `python -m cartilha run`.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,13 @@ from cartilha.plans.bronze import run_bronze
 from cartilha.plans.compaction import compact_event_files
 from cartilha.plans.extracts import extract
 from cartilha.plans.full_run import run_lake
+from cartilha.plans.integration import INTEGRATED_STUDENTS, run_integration
+from cartilha.plans.repair import run_repair
 from cartilha.plans.silver import SILVER_STUDENTS, SILVER_TABLES, run_silver
 from cartilha.plans.validation import run_quality, run_quarantine
 from cartilha.schema import STUDENT_COLUMNS
 from cartilha.sources.events import EVENTS
-from cartilha.sources.lake import GOLD, QUARANTINE, SILVER, Lake
+from cartilha.sources.lake import GOLD, QUARANTINE, REPAIRED, SILVER, Lake
 from cartilha.sources.snapshots import LINEAGE_COLUMNS, with_lineage, write_snapshot
 from cartilha.sources.tables import SourceTables, stream_table
 
@@ -93,16 +98,28 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def student_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the Silver students by the quality rules; the stored quarantine with its reasons."""
-    data, lake = Assessment.open(spark, sf_dir), Lake.fresh(spark)
-    inputs = {
-        "students": lambda: store_in_silver(data, lake, extracts.STUDENTS),
-        "results": lambda: store_in_silver(data, lake, extracts.MUNICIPAL_RESULTS),
-    }
-    side_by_side(spark, inputs)
+    sources = SourceTables.at(spark, sf_dir)
+    lake = _lake_with_silver(spark, sources, [extracts.STUDENTS, extracts.MUNICIPAL_RESULTS])
     run_quarantine(lake)
     return lake.read(QUARANTINE, SILVER_STUDENTS).drop(*LINEAGE_COLUMNS)
 
 
+def student_integration_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored table of students beside the results and targets of their places."""
+    sources = SourceTables.at(spark, sf_dir)
+    lake = _lake_with_silver(spark, sources, extracts.ENTITIES)
+    run_integration(lake, sources)
+    return lake.read(GOLD, INTEGRATED_STUDENTS)
+
+
+def orphan_repair_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Move students from discontinued codes to current ones; the stored, rebuilt indicator."""
+    sources = SourceTables.at(spark, sf_dir)
+    lake = _lake_with_silver(spark, sources, [extracts.STUDENTS, extracts.MUNICIPAL_RESULTS])
+    run_repair(lake, sources)
+    return lake.read(REPAIRED, gold.MUNICIPAL_INDICATOR)
+
+
 def gold_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the three Gold tables; the stored municipal rates beside their targets."""
     data, lake = Assessment.open(spark, sf_dir), Lake.fresh(spark)
@@ -154,3 +171,9 @@ def store_in_silver(data: Assessment, lake: Lake, entity: str) -> int:
     """Write one entity's Silver table straight from the sources, without a Bronze copy."""
     cleaned = with_lineage(data.cleaned(entity), F.lit(RUN_DAY))
     return lake.replace(SILVER, SILVER_TABLES[entity], cleaned)
+
+
+def _lake_with_silver(spark: SparkSession, sources: SourceTables, entities: Iterable[str]) -> Lake:
+    data, lake = Assessment(sources), Lake.fresh(spark)
+    side_by_side(spark, {name: partial(store_in_silver, data, lake, name) for name in entities})
+    return lake

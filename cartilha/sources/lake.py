@@ -17,6 +17,7 @@ BRONZE = "bronze"
 SILVER = "silver"
 GOLD = "gold"
 QUARANTINE = "quarantine"
+REPAIRED = "repaired"
 REPORTS = "reports"
 
 # The column by which snapshots and landed events are filed.

@@ -14,6 +14,8 @@ SIZE_DEPENDENT = [
     "orphan_rows",
     "unmatched_count",
     "orphan_successor_codes",
+    "orphan_repair_job",
+    "student_integration_job",
     "school_score_anomalies",
     "school_ranking",
     "target_gap_ranking",
@@ -28,6 +30,9 @@ SIZE_DEPENDENT = [
 DATA_DEPENDENT = [
     "lake_full_run",
     "event_file_compaction",
+    "student_integration_job",
+    "orphan_repair_job",
+    "keyed_events_to_silver",
     "municipality_code_lineage",
     "snapshot_diff",
     "student_upsert",
