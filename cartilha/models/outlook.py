@@ -29,6 +29,7 @@ FULL_YEAR_SHARE = 0.8
 # A municipality's own trend adds up to at most this many years' worth, backwards or forwards.
 TREND_YEARS = 10.0
 
+PLACES = ["sigla_uf", "id_municipio"]
 _LEVELS = ["municipality", "state", "country"]
 
 
@@ -50,14 +51,25 @@ class _Country:
 def rate_outlook(
     counts: DataFrame, states: DataFrame, targets: DataFrame, until: int = FINAL_TARGET_YEAR
 ) -> DataFrame:
-    """One row per place and year, from the year after the latest full assessment to `until`.
+    """The `rate_forecasts`, each with its `target` and the `probability_of_reaching` it.
 
     `targets` are the `long_targets`; a year's target comes from the newest edition that has one.
+    """
+    forecasts = rate_forecasts(counts, states, until)
+    placed = forecasts.withColumn("place", F.coalesce("id_municipio", "sigla_uf"))
+    judged = join_on(placed, _newest(targets), ["geo_level", "place", "ano"], null_matches=True)
+    chance = _chance_of_reaching(*map(F.col, ["target", "forecast_rate", "standard_error"]))
+    return judged.drop("place").withColumn("probability_of_reaching", chance)
+
+
+def rate_forecasts(counts: DataFrame, states: DataFrame, until: int) -> DataFrame:
+    """One row per place and year, from the year after the latest full assessment to `until`.
+
     Each row has `geo_level`, `sigla_uf`, `id_municipio`, `ano`, the `students` assumed,
-    `forecast_rate`, `standard_error`, a 95% interval, `target` and `probability_of_reaching`.
-    Every code that was ever assessed gets a forecast. One without students in the base year adds
-    nothing to its state, and `is_dormant` if it has had none since. Municipalities without a state
-    form a state of their own, so that the country adds up.
+    `forecast_rate`, `standard_error` and a 95% interval. Every code that was ever assessed gets a
+    forecast. One without students in the base year adds nothing to its state, and `is_dormant` if
+    it has had none since. Municipalities without a state form a state of their own, so that the
+    country adds up.
     """
     history = materialize(counts.dropna(subset=MUNICIPALITY_YEAR))
     country = _country(history, until)
@@ -78,11 +90,8 @@ def rate_outlook(
     mean = F.try_divide(F.sum(students * F.col("forecast")), F.sum(students))
     local = F.try_divide(F.sum(students**2 * F.col("variance")), F.sum(students) ** 2)
     variance = F.coalesce(local, F.avg("variance")) + country.path_variance
-    places = ["sigla_uf", "id_municipio"]
-    forecasts = municipalities.groupingSets(
-        [["ano", *places[:depth]] for depth in range(3)], "ano", *places
-    ).agg(
-        F.lit(_LEVELS)[sum(map(F.grouping, places))].alias("geo_level"),
+    forecasts = at_every_level(
+        municipalities,
         F.sum(students).alias("students"),
         F.bool_and("is_dormant").alias("is_dormant"),
         F.coalesce(mean, F.avg("forecast")).alias("forecast_rate"),
@@ -90,11 +99,9 @@ def rate_outlook(
     )
 
     rate, error = F.col("forecast_rate"), F.col("standard_error")
-    placed = forecasts.withColumn("place", F.coalesce("id_municipio", "sigla_uf"))
-    judged = join_on(placed, _newest(targets), ["geo_level", "place", "ano"], null_matches=True)
-    return judged.select(
+    return forecasts.select(
         "geo_level",
-        *places,
+        *PLACES,
         "ano",
         "students",
         "is_dormant",
@@ -102,11 +109,16 @@ def rate_outlook(
         error,
         clamp_percent(rate - Z_95 * error).alias("ci_low"),
         clamp_percent(rate + Z_95 * error).alias("ci_high"),
-        "target",
-        _chance_of_reaching(F.col("target"), rate, error).alias("probability_of_reaching"),
     )
 
 
+def at_every_level(municipalities: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each year's `aggregates` for every municipality, every state and the country."""
+    levels = [["ano", *PLACES[:depth]] for depth in range(len(_LEVELS))]
+    geo_level = F.lit(_LEVELS)[sum(map(F.grouping, PLACES))].alias("geo_level")
+    return municipalities.groupingSets(levels, "ano", *PLACES).agg(geo_level, *aggregates)
+
+
 def _country(history: DataFrame, until: int) -> _Country:
     yearly = history.groupBy("ano").agg(F.sum("literate"), F.sum("students"))
     years, literate, students = zip(*collect_small(yearly, "years") or [(until, 0, 1)])

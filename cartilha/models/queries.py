@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.analytics.queries import targets_long
 from cartilha.models import (
+    backtest,
     booklets,
     bootstrap,
     clusters,
@@ -21,9 +22,12 @@ from cartilha.models import (
 )
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import MUNICIPAL_RESULTS, MUNICIPAL_TARGETS
+from cartilha.plans.gold import literacy_counts
 from cartilha.sources.lake import Lake
 
 HELD_OUT_YEAR = 2026
+# Back-to-back periods up to the last assessment, each as long as the way from there to 2030.
+BACKTEST_ORIGINS, BACKTEST_YEARS = (2014, 2018, 2022), 4
 
 
 def rate_bootstrap_interval(
@@ -95,3 +99,11 @@ def target_outlook_2030(spark: SparkSession, sf_dir: str, lake: Lake | None = No
     data = Assessment.open(spark, sf_dir, lake)
     inputs = data.municipal_counts(), data.municipality_states()
     return outlook.rate_outlook(*inputs, targets_long(spark, sf_dir, lake))
+
+
+def outlook_backtest(spark: SparkSession, sf_dir: str, lake: Lake | None = None) -> DataFrame:
+    """The bias, error and interval coverage that the outlook would have had in past years."""
+    data = Assessment.open(spark, sf_dir, lake)
+    counts = literacy_counts(data.students().unionByName(data.earlier_students()))
+    states = data.municipality_states()
+    return backtest.forecast_errors(counts, states, BACKTEST_ORIGINS, BACKTEST_YEARS)

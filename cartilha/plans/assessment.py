@@ -61,6 +61,11 @@ class Assessment:
         """The decoded and cleaned student rows."""
         return self.cleaned(STUDENTS)
 
+    def earlier_students(self) -> DataFrame:
+        """As `students`, for the archive of earlier years, which the lake doesn't hold."""
+        archive = self.sources["alunos_historico"].select(*STUDENT_COLUMNS)
+        return extract_cleaned(self.sources, STUDENTS, archive)
+
     def student_places(self) -> DataFrame:
         """Each raw student row's `id_municipio`: a cheap way to see which ones are crowded."""
         return self.published(STUDENTS).select("id_municipio")

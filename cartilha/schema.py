@@ -91,6 +91,7 @@ EVENT_SCHEMA = schema_of(*EVENT_FIELDS)
 
 SOURCE_SCHEMAS = {
     "alunos": schema_of(*STUDENT_COLUMNS),
+    "alunos_historico": schema_of(*STUDENT_COLUMNS),
     "alunos_cargas": schema_of("extraido_em", *STUDENT_COLUMNS),
     "municipio": schema_of("ano", "id_municipio", *_RESULTS),
     "uf": schema_of("ano", "sigla_uf", *_RESULTS),

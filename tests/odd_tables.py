@@ -56,7 +56,8 @@ def write_odd_tables(source: str, folder: Path, seed: int = 0) -> str:
     tables = {}
     for name in SOURCE_SCHEMAS:
         rows = pq.read_table(f"{source}/{name}.parquet").to_pylist()
-        spoilt = [_spoil(row, chance) for row in chance.sample(rows, len(rows) // 3)]
+        draws = random.Random(seed) if name == "alunos_historico" else chance
+        spoilt = [_spoil(row, draws) for row in draws.sample(rows, len(rows) // 3)]
         tables[name] = rows if name == "arquivos_eventos" else rows + spoilt
 
     students = tables["alunos"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartilha.analytics.queries import targets_long
-from cartilha.models import clusters, imputation, outlook, prediction, queries
+from cartilha.models import backtest, clusters, imputation, outlook, prediction, queries
 from cartilha.operators.small import small_table
 from cartilha.plans.assessment import Assessment
 from cartilha.plans.extracts import MUNICIPAL_TARGETS
@@ -213,3 +213,16 @@ class TestClusters:
         result = clusters.profile_clusters(source_table(spark, "municipio", rows))
         used = result.groupBy("cluster_id").agg(F.max("distance"))
         assert_rows(used, [(cluster, 0.0) for cluster in range(different)])
+
+
+def test_a_backtest_is_blind_to_the_years_after_its_origin(spark):
+    literate = {2018: 5000, 2019: 5000, 2020: 5000, 2021: 5000, 2022: 9000, None: 0}
+    rows = [(code, year, 10_000, n) for code in "ab" for year, n in literate.items()]
+    counts = small_table(spark, rows, "id_municipio string, ano long, students long, literate long")
+    states = small_table(spark, [("a", "AV")], "id_municipio string, sigla_uf string")
+    expected = [
+        (2020, level, year, places, -jump, jump, jump, coverage)
+        for level, places in {"municipality": 2, "state": 2, "country": 1}.items()
+        for year, jump, coverage in [(2021, 0.0, 1.0), (2022, 40.0, 0.0)]
+    ]
+    assert_rows(backtest.forecast_errors(counts, states, [2000, 2020], 3), expected, 1e-6)
