@@ -14,9 +14,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.llm.arrays import offsets_of
 from cartilha.llm.encoding import Encoder
 from cartilha.llm.tasks import broadcast, limit_batches, portions, whole_text
 from cartilha.llm.token_shards import BLOCK_TOKENS, TokenShard, bits_for, write_shard
@@ -107,6 +109,32 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+class TokenDataset:
+    """A finished dataset as one sequence of ids, for a trainer that has no Spark session."""
+
+    def __init__(self, folder: str):
+        file_system, path = storage.task_file_system(f"{folder}/manifest")
+        manifest = pq.read_table(path, filesystem=file_system).sort_by("start")
+        self.folder, self.files = folder, manifest["file"].to_pylist()
+        self.offsets = offsets_of(manifest["n_tokens"].to_numpy())
+
+    def __len__(self) -> int:
+        return int(self.offsets[-1])
+
+    def tokens(self, start: int, end: int) -> np.ndarray:
+        """The ids from the global position `start` up to `end`. Only their blocks are read."""
+        if not 0 <= start <= end <= len(self):
+            raise IndexError(f"Tokens {start} to {end} are not all among the {len(self)} stored.")
+        pieces = [np.zeros(0, "<u4")]
+        while start < end:
+            number = np.searchsorted(self.offsets, start, "right") - 1
+            first, following = self.offsets[number : number + 2].tolist()
+            with TokenShard(f"{self.folder}/{self.files[number]}") as shard:
+                pieces.append(shard.tokens(start - first, min(end, following) - first))
+            start = following
+        return np.concatenate(pieces)
+
+
 def _filled(documents: Iterator[tuple], shard_tokens: int) -> Iterator[tuple]:
     """Each shard's task, its documents' ids and lengths, and their tokens laid end to end."""
     for first in documents:

@@ -3,12 +3,20 @@
 Each stage takes what the one before it kept, and all but the last return the columns that they
 were given. `sf_dir` is the folder of `documents`, `labels` and `benchmark`. Any stage accepts null
 and repeated ids, null texts and further columns, and turns an empty table into an empty one.
+
+As a script, it builds a corpus in a folder of your choice, or resumes one that was stopped.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.llm import decontamination, mixing, quality, simhash
 from cartilha.llm.queries import language_mixture, read_table, write_and_verify_tokens
+from cartilha.llm.runs import build_corpus
+from cartilha.session import build_session
 from cartilha.sources.scratch import materialize, scratch_folder
 
 
@@ -57,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             spent.remove()
         spent = folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Apply the stages through `build_corpus`, which places the token files; print its report."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    report = build_corpus(spark, arguments.tables, arguments.output, STAGES[:-1])
+    print(json.dumps(report, indent=2))
+
+
+if __name__ == "__main__":
+    main()
