@@ -34,23 +34,27 @@ def binary_marks(labels: DataFrame, column: str) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
     """At most `size` examples: the `doc_id`, `label` (as text) and whole `text` of each.
 
-    Labels get about equal shares, and what a rare one leaves unused goes to the others. Only ids
-    are shuffled to choose them. An id counts once, with the least of its texts. Null ids, null
-    labels, ids with conflicting labels and blank texts give no example.
+    Labels get about equal shares, and what a rare one leaves unused goes to the others. An id counts
+    once, with the least of its texts. Null ids, null labels, ids with conflicting labels and blank
+    texts give no example. A separate table of labels is matched by shuffling ids. If `labels` is
+    `docs` itself, nothing is shuffled but the rows drawn.
     """
     if not 0 < size <= MAX_EXAMPLES:
         raise ValueError(f"A sample must have from 1 to {MAX_EXAMPLES:,} examples.")
     marks = labels.select("doc_id", F.col(column).cast("string").alias("label")).dropna()
-    agreed = (
-        marks.groupBy("doc_id")
+    ids = docs.select("doc_id").distinct()
+    present = marks if labels is docs else marks.distinct().join(ids, "doc_id")
+    sizes = present.groupBy("label").agg(F.approx_count_distinct("doc_id"))
+    counts = dict(collect_small(sizes, "labels", MAX_LABELS))
+    # The expected rank of the example among those of its label, were they shuffled.
+    rank = uniform_draw("doc_id") * constant(counts, "map<string, long>")[F.col("label")]
+    drawn = present.where(rank < 2 * size + 100).distinct().orderBy(rank, "doc_id").limit(size)
+    chosen = (
+        marks.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")
+        .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
-        .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    counts = dict(collect_small(agreed.groupBy("label").count(), "labels", MAX_LABELS))
-    # The expected rank of the example among those of its label, were they shuffled.
-    rank = uniform_draw("doc_id") * constant(counts, "map<string, long>")[F.col("label")]
-    chosen = agreed.where(rank < 2 * size + 100).orderBy(rank, "doc_id").limit(size)
     texts = docs.select("doc_id", whole_text().alias("text"))
     return materialize(
         texts.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
