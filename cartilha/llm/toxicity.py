@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartilha.llm import arrays, training
 from cartilha.llm.arrays import GAP, PART, SPARSE_FIELDS, Characters, Sparse, Words
 from cartilha.llm.block_max import BlockMaxIndex
+from cartilha.llm.copies import flag_copies
 from cartilha.llm.tasks import (
     PORTION_ROWS,
     broadcast,
@@ -28,6 +29,7 @@ from cartilha.llm.tasks import (
     whole_text,
     with_fields,
 )
+from cartilha.operators.joins import lookup
 from cartilha.sources.scratch import materialize
 
 # A word also counts as its first so many letters, which its other forms are likely to share.
@@ -99,18 +101,22 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 16_000,
-    max_terms: int = 4_096,
     neighbours: int = 15,
 ) -> ToxicityModel:
     """Index at most `max_examples` documents marked 1 (toxic) or 0; see `labelled_sample`.
 
     Document frequencies are counted over all of `docs`, and scores are calibrated to the toxic
-    share of all `labels`. Without a toxic example, every text scores 0.
+    share of all labelled texts. Without a toxic example, every text scores 0.
+
+    Exact and near copies with the same mark count once throughout. Else a much copied text would
+    crowd out other examples, and make its ordinary words look toxic and its abuse look common.
     """
-    marks = training.binary_marks(labels, label)
+    flagged = flag_copies(docs, training.binary_marks(labels, label))
+    marks, copies = flagged.where("NOT is_copy"), flagged.where("is_copy").select("doc_id")
+    originals = lookup(docs.select("doc_id", "text"), copies, ["doc_id"], "left_anti")
     sample = training.labelled_sample(docs, marks, "mark", max_examples)
     examples = sample.select("doc_id", "text", (F.col("label") == "1").alias("toxic"))
-    vectorizer = _with_idf(_telling_terms(examples, max_terms), docs)
+    vectorizer = _with_idf(_telling_terms(examples), originals)
 
     shared = broadcast(docs.sparkSession, vectorizer)
     vector = per_text(lambda texts: shared.value.vectors(texts).as_lists(), SPARSE_FIELDS)
@@ -140,7 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, per_text(lambda texts: shared.value.score(texts), _FIELDS))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame) -> list[str]:
     """The terms that are in significantly many toxic examples, most significant first."""
 
     def distinct_terms(texts: pa.Array) -> dict:
@@ -163,7 +169,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
     ratio = surprise(toxic, total * share) + surprise(total - toxic, total * (1 - share))
     telling = counts.where((toxic > total * share) & (ratio > _SIGNIFICANT))
-    return [row.term for row in telling.orderBy(ratio.desc(), "term").take(max_terms)]
+    return [row.term for row in telling.orderBy(ratio.desc(), "term").collect()]
 
 
 def _with_idf(terms: list[str], docs: DataFrame) -> Vectorizer:

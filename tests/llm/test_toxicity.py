@@ -1,6 +1,7 @@
 """The index finds exactly the nearest examples, and their votes catch unseen insults."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -10,6 +11,8 @@ import pytest
 from cartilha.llm import toxicity
 from cartilha.llm.arrays import Sparse, offsets_of
 from cartilha.llm.block_max import BlockMaxIndex
+from cartilha.llm.copies import flag_copies
+from cartilha.llm.training import binary_marks
 from tests.llm.corpus import INSULTS, documents, insulting, labels, prose
 from tests.support import assert_rows, rows_of
 
@@ -73,6 +76,49 @@ def test_the_evidence_has_the_best_cosines_with_frequencies_from_all_documents(f
         assert all(e["toxic"] == (e["doc_id"] % 5 == 0) for e in evidence)
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    """The text with some words replaced by ones that are made up for the test."""
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words) - 3), edits):
+        words[place] = f"x{seed}y{place}"
+    return " ".join(words)
+
+
+@pytest.mark.parametrize(("edits", "max_examples"), [(0, 16_000), (60, 16_000), (1, LABELLED + 1)])
+def test_many_labelled_copies_of_a_long_toxic_text_count_once(spark, edits, max_examples):
+    long_text = insulting(1_000, 2_000)
+    texts = TEXTS + [edited(long_text, seed, edits) for seed in range(500)]
+    rows = [(number, 1, int(number % 5 == 0)) for number in range(LABELLED)]
+    rows += [(number, 1, 1) for number in range(len(TEXTS), len(texts))]
+    docs = documents(spark, texts)
+    model = toxicity.fit_toxicity_model(docs, labels(spark, rows), max_examples=max_examples)
+    unseen = toxicity.score_toxicity(docs.where(docs.doc_id.between(LABELLED, 499)), model)
+    caught = unseen.where("score >= 0.7").select("doc_id")
+    assert_rows(caught, [(number,) for number in range(LABELLED, len(TEXTS), 5)])
+    assert set(INSULTS) <= set(model.vectorizer.terms)
+    assert sorted(model.doc_ids) == [*range(LABELLED), len(TEXTS)]
+
+
+def test_a_copy_stays_if_its_mark_differs_or_the_original_is_no_example(spark):
+    texts = [prose(1), insulting(1), prose(1).upper(), *[prose(2)] * 4, " ", None]
+    rows = [(0, 0), (1, 1), (2, 0), (4, 0), (4, 1), (5, 1), (6, 1), (7, 1), (8, 1), (None, 1)]
+    marks = binary_marks(labels(spark, [(number, 1, mark) for number, mark in rows]), "toxic")
+    assert_rows(
+        flag_copies(documents(spark, texts), marks),
+        [(0, 0, False), (1, 1, False), (2, 0, True), (5, 1, False), (6, 1, True)],
+    )
+
+
+def test_every_significant_term_is_kept(spark):
+    # Made-up abuse, in another order in each toxic text.
+    words = [f"w{number}" for number in range(5_000)]
+    texts = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(12)]
+    texts += [prose(seed, 1_000) for seed in range(100)]
+    marks = labels(spark, [(number, 1, int(number < 12)) for number in range(len(texts))])
+    model = toxicity.fit_toxicity_model(documents(spark, texts), marks)
+    assert set(words) <= set(model.vectorizer.terms)
+
+
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     docs = documents(spark, TEXTS[:2])
     model = toxicity.fit_toxicity_model(docs, labels(spark, [(1, 1, 0)]))
