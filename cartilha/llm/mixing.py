@@ -107,11 +107,12 @@ def fit_mixture(
     model: DomainModel,
     weights: Mapping[str, float] | None = None,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     tolerance: float = 1e-4,
 ) -> Mixture:
-    """Fit rates from 0 to `max_rate` over all of `docs`. A token is a word between white space.
+    """Fit rates of at least 0 over all of `docs`. A token is a word between white space.
 
+    A small domain is repeated as often as its target takes, unless a `max_rate` is given.
     `weights` are relative, and a domain that they leave out gets 0. By default they are the square
     roots of the present shares, and `total_tokens` is the present total. Targets that no rates can
     meet are approached as closely as possible; `expected` shows how closely. The descent ends when
@@ -150,7 +151,8 @@ def assign_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     `copies` is the rate rounded up or down by a hash of id and text, so that it is right on
     average and the same on every run. Equal rows get equal copies. A null or empty text has no
-    tokens and an even posterior, and a tie goes to the first domain in alphabetical order.
+    tokens and an even posterior, and keeps the starting rate, as it adds to no target. A tie goes
+    to the first domain in alphabetical order.
     """
     rated = with_fields(docs, _rated(docs, mixture))
     return rated.withColumn("copies", _copies(F.col("rate"), seed))
@@ -181,7 +183,7 @@ def _rated(docs: DataFrame, mixture: Mixture) -> Column:
             "n_tokens": tokens,
             "posterior": matrix_rows(posteriors),
             "domain": likeliest,
-            "rate": descent.replay(posteriors)[0],
+            "rate": np.where(tokens > 0, descent.replay(posteriors)[0], descent.start),
         }
 
     return per_text(rate, "n_tokens long, posterior array<double>, domain string, rate double")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cartilha.llm import mixing
+from cartilha.llm import mixing, queries
 from cartilha.operators.small import small_table
 from cartilha.sources.scratch import materialize
 from tests.llm.corpus import prose
@@ -41,6 +41,17 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs, model):
     assert_rows(mixing.mix(docs, mixture).select("doc_id"), drawn)
 
 
+def test_a_rare_language_meets_its_target_without_repeating_empty_texts(spark):
+    languages = ["en"] * 60 + ["de"] * 25 + ["es"] * 14 + ["tlh"]
+    rows = [(n, prose(n, 200, lang), lang) for n, lang in enumerate(languages)] + [(100, "", None)]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string")
+    rated = mixing.assign_rates(docs, queries.language_mixture(docs)).toPandas()
+    roots = np.sqrt([25, 60, 14, 1])
+    expected = (rated.rate * rated.n_tokens).to_numpy() @ np.stack(rated.posterior)
+    assert expected == pytest.approx(20_000 * roots / roots.sum(), rel=2e-3)
+    assert rated.copies[rated.n_tokens == 0].tolist() == [1]
+
+
 def test_a_target_out_of_reach_gets_the_least_squares_rates(docs, model):
     mixture = mixing.fit_mixture(docs, model, {"es": 1}, max_rate=2.0, tolerance=0.01)
     rows = mixing.assign_rates(docs, mixture).toPandas()
