@@ -55,6 +55,16 @@ _CODE_OR_PROSE = re.compile(r"(?:[^\W\d]|[.-])+[!?]*")
 _CHARACTER_KINDS = [re.compile(kind) for kind in ("[a-z]", "[A-Z]", "[0-9]", r"[^a-zA-Z0-9]")]
 _FULL_LENGTH = 10
 
+# A name such as `key` holds many harmless things, so there the value decides. One that is long and
+# often jumps between kinds of characters, as words and identifiers don't, looks generated.
+_JUMP = re.compile(
+    r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z](?![a-z]{2}))|[!#$%&*+?@^~](?=[A-Za-z0-9])"
+)
+_GENERATED_LENGTH = 16
+_GENERATED_JUMPS = 3
+# The least that a name with any sensitive word counts, if its value looks generated.
+_GENERATED_SENSITIVITY = 0.7
+
 _FIELDS = "secrets array<struct<kind: string, start: int, end: int, name: string, score: double>>"
 
 
@@ -118,17 +128,18 @@ def _assigned(text: str) -> Iterator[Secret]:
     backwards hands each target's score to the assignments that flow into it.
     """
     assignments = find_assignments(text)
-    literals, lengths, kinds = [], [], []
+    literals, lengths, jumps, kinds = [], [], [], []
     for _, written, sources, is_quoted in assignments:
         own = [(start, end) for start, end in written if _is_constant(text[start:end], is_quoted)]
         value = "".join(text[start:end] for start, end in own)
         literals.append(own)
-        lengths.append(min(_FULL_LENGTH, len(value) + sum(lengths[s] for s in sources)))
+        lengths.append(min(_GENERATED_LENGTH, len(value) + sum(lengths[s] for s in sources)))
+        own_jumps = len(_JUMP.findall(value))
+        jumps.append(min(_GENERATED_JUMPS, own_jumps + sum(jumps[s] for s in sources)))
         seen = {kind for kind in _CHARACTER_KINDS if kind.search(value)}
         kinds.append(seen.union(*(kinds[source] for source in sources)))
 
-    strengths = [n / _FULL_LENGTH * (0.6 + 0.1 * len(seen)) for n, seen in zip(lengths, kinds)]
-    scores = [_sensitivity(a.name) * strength for a, strength in zip(assignments, strengths)]
+    scores = [_score(a.name, *value) for a, *value in zip(assignments, lengths, jumps, kinds)]
     targets = list(range(len(assignments)))
     for position in reversed(range(len(assignments))):
         score, target = scores[position], targets[position]
@@ -140,6 +151,14 @@ def _assigned(text: str) -> Iterator[Secret]:
             yield Secret(kind, start, end, assignments[target].name, score)
 
 
+def _score(name: str, length: int, jumps: int, kinds: set[re.Pattern]) -> float:
+    sensitivity = _sensitivity(name)
+    if sensitivity and length >= _GENERATED_LENGTH and jumps >= _GENERATED_JUMPS:
+        sensitivity = max(sensitivity, _GENERATED_SENSITIVITY)
+    strength = min(length / _FULL_LENGTH, 1) * (0.6 + 0.1 * len(kinds))
+    return sensitivity * strength
+
+
 def _is_constant(value: str, is_quoted: bool) -> bool:
     return not _PLACEHOLDER.fullmatch(value) and (is_quoted or not _CODE_OR_PROSE.fullmatch(value))
 

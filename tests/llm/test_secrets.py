@@ -37,8 +37,22 @@ FOUND = {
         ("propagated", "9f!Kq2-b"),
         ("literal", "Bearer "),
     ],
+    'STRIPE_KEY = "zz_made_up_7hQ2xLp9VbT4mKc8"': [("literal", "zz_made_up_7hQ2xLp9VbT4mKc8")],
+    "ssh_key: bm90IGEgcmVhbCBrZXk9Zm9v": [("literal", "bm90IGEgcmVhbCBrZXk9Zm9v")],
+    "session_cookie=k3v9q0zt7m2xw5hd8r": [("literal", "k3v9q0zt7m2xw5hd8r")],
+    "salt = 'q#Vz!rw ^Lp&xd@Tm~h'": [("literal", "q#Vz!rw ^Lp&xd@Tm~h")],
+    'a = "Rk7vwqzp"\nb = "mzt4Hxcb"\nsignature = a + b': [
+        ("propagated", "Rk7vwqzp"),
+        ("propagated", "mzt4Hxcb"),
+    ],
 }
 HARMLESS = [
+    'sort_key = "created_at_descending"',
+    'cache_key = "reports/2024/Summary_v2.json"',
+    'key = "showUserProfileSettingsPanel"',
+    'signature = "Kind regards, The Help Desk"',
+    'key = "a1B2c3"',
+    'key_name = "7hQ2xLp9VbT4mKc8"; build = "7hQ2xLp9VbT4mKc8"',
     'greeting = "Hello, w0rld!!"',
     'password_prompt = "Enter 1 password!"',
     'password = os.environ["DB_PASSWORD"]',
