@@ -91,7 +91,7 @@ def test_pattern_matches_equal_a_plain_search(spark, tmp_path):
     expected = []
     for number, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, least) in enumerate(kinds)
             for match in pattern.finditer(text)
             if len(match[group]) >= least
@@ -104,6 +104,12 @@ def test_pattern_matches_equal_a_plain_search(spark, tmp_path):
     assert_rows(queries.secret_spans(spark, str(tmp_path)).drop("spans"), expected)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    documents(spark, ['😀 Token = "Made-Up-1234"']).write.parquet(f"{tmp_path}/documents.parquet")
+    digest = hashlib.sha256(b"assign:2:23").hexdigest()
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), [(0, 1, 0, 0, digest, "assign:2:23")])
+
+
 def test_redaction_merges_overlapping_findings(spark):
     texts = [f'😀 token = "x{"ab" * 20}y"; pwd = "N0t real!!"', "nothing here", None]
     assert_rows(
