@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from cartilha.functions.keys import KEY_RULES, quoted
 from cartilha.functions.numbers import nan_to_null
+from cartilha.operators.grouping import distinct
 
 
 def tidy_column_names(table: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def normalize(table: DataFrame) -> DataFrame:
 def clean(table: DataFrame) -> DataFrame:
     """Normalise a table, then collapse equal rows. Nulls are neither filled nor dropped.
 
-    Copies collapse within each task before the shuffle, so a much repeated row burdens no task.
+    A much repeated row collapses within each task before the shuffle, so it burdens no task.
     """
     return distinct_rows(normalize(table))
 
@@ -50,9 +51,11 @@ def clean(table: DataFrame) -> DataFrame:
 def distinct_rows(table: DataFrame, identity: list[str] | None = None) -> DataFrame:
     """Each row once, in a batch or a stream. `identity` may name columns that decide all others.
 
-    Spark collapses a batch's copies before the shuffle, but sends all of a stream's to one task.
-    So those are first collapsed in each of the runs of rows that a task hands to Arrow.
+    Spark sends all copies of a stream's row to one task. So those are first collapsed in each of
+    the runs of rows that a task hands to Arrow.
     """
+    if identity is None and not table.isStreaming:
+        return distinct(table)
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

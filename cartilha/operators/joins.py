@@ -151,7 +151,7 @@ def _salted(
         salts, is_hot = STREAM_SALTS, F.lit(True)
     else:
         salts = shuffle_width(facts.sparkSession)
-        is_hot = key_hash.isin(_frequent(like.select(key_hash.alias("value")), salts))
+        is_hot = key_hash.isin(frequent_values(like.select(key_hash.alias("value")), salts))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     return (
         facts.withColumn(_SALT, F.spark_partition_id() % (last_salt + 1)),
@@ -165,7 +165,7 @@ def _key_hash(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(quoted(key)).try_cast(types[key]) for key in keys])
 
 
-def _frequent(values: DataFrame, tasks: int) -> list[int]:
+def frequent_values(values: DataFrame, tasks: int) -> list[int]:
     """Each `value` with over half a task's share of the rows, and with more rows than tasks."""
     # The rollup's grand total has the greatest count and a null value, so it comes first.
     counts = values.rollup("value").count().orderBy(F.desc("count"), "value").take(HOT_KEYS + 1)
