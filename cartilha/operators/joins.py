@@ -23,6 +23,9 @@ _SALT = "_lookup_salt"
 # Up to this many keys are built into a plan as a filter.
 FILTER_KEYS = 10_000
 
+# Where in a key's hash the positions of its bits in a word of the Bloom filter are.
+_BIT_SHIFTS = (40, 46, 52, 58)
+
 MATCHED = "both"
 UNMATCHED = "left_only"
 
@@ -58,7 +61,8 @@ def lookup(
     A table that measures within the size limit is broadcast, and the facts stay where they are.
     Beyond it the join shuffles, with each frequent key salted over all tasks. To find those keys
     it counts the facts; if they are dear to compute, pass as `like` a plain scan in which the same
-    keys are about as frequent. `how` is left, inner, left_semi or left_anti.
+    keys are about as frequent. `how` is left, inner, left_semi or left_anti. The inner and the
+    semi join drop nearly all unmatched facts before the shuffle.
     """
     if not facts.isStreaming and not is_tiny(table):
         if _stored_bytes(facts) <= _broadcast_limit(table.sparkSession) / 4:
@@ -67,6 +71,8 @@ def lookup(
         table = materialize(table)
     if fits_in_memory(table):
         return join_on(facts, F.broadcast(table), keys, how, null_matches)
+    if how in ("inner", "left_semi") and not facts.isStreaming:
+        facts = _possible_matches(facts, table, keys)
     facts, table = _salted(facts, table, keys, facts if like is None else like)
     # Unhinted, Spark would judge the table by its compressed size and broadcast it after all.
     return join_on(facts, table.hint("merge"), [*keys, _SALT], how, null_matches).drop(_SALT)
@@ -138,6 +144,23 @@ def _memory_bytes(table: DataFrame) -> int:
     return gathered(table).selectExpr(total).collect()[0][0]
 
 
+def _possible_matches(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every fact whose key `table` has, and a few others, by a broadcast Bloom filter.
+
+    The filter's size is fixed by the broadcast limit. More keys only let more other facts pass.
+    """
+    own, other = (side.select(*map(quoted, keys)).dtypes for side in (facts, table))
+    if own != other or any("collate" in kind for _, kind in own):
+        # The join may take values as equal that hash differently.
+        return facts
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    word = f"pmod({key_hash}, {max(_broadcast_limit(table.sparkSession) // 64, 1024)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {s}) & 63))" for s in _BIT_SHIFTS)
+    words = table.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    has_bits = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return facts.join(F.broadcast(materialize(words)), has_bits, "left_semi")
+
+
 def _salted(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

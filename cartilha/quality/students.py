@@ -63,8 +63,9 @@ def key_conflicts(students: DataFrame) -> DataFrame:
     so the others are never shuffled in full.
     """
     compared = students.drop(*STUDENT_KEY).columns
+    suspects = lookup(students, _repeated_students(students), STUDENT_KEY, "left_semi")
     return (
-        clean(lookup(students, _repeated_students(students), STUDENT_KEY, "left_semi"))
+        clean(materialize(suspects))
         .groupBy(*STUDENT_KEY)
         .agg(F.count("*").alias("row_count"), differing_columns(compared))
         .where(F.col("row_count") > 1)

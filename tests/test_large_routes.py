@@ -7,8 +7,9 @@ import pytest
 from cartilha.catalog import QUERIES
 from cartilha.operators.small import small_table
 from cartilha.quality import recoding
+from cartilha.quality.students import key_conflicts
 from cartilha.sources.tables import SourceTables
-from tests.support import assert_rows, rows_moved
+from tests.support import assert_rows, rows_moved, write_sources
 
 
 @pytest.fixture
@@ -52,3 +53,12 @@ def test_a_long_chain_of_recoded_places_is_one_area(spark):
     pairs = [(code, str(number + step)) for number, code in enumerate(codes) for step in (0, 1)]
     rows = small_table(spark, pairs, "id_municipio string, id_escola string")
     assert_rows(recoding.stable_areas(rows), [(code, codes[0], 40) for code in codes])
+
+
+def test_only_students_with_a_repeated_key_are_shuffled_in_full(spark, tmp_path, as_if_large):
+    made_up = [{"ano": 2024, "id_aluno": str(n), "caderno": "1"} for n in range(5_000)]
+    folder = write_sources(tmp_path, alunos=[*made_up, made_up[3], made_up[7] | {"caderno": "2"}])
+    with rows_moved(spark) as rows:
+        conflicts = key_conflicts(SourceTables.at(spark, folder)["alunos"])
+        assert_rows(conflicts, [("7", 2024, 2, "caderno")])
+    assert rows["shuffled"] < 1.2 * len(made_up)
