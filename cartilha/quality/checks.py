@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
 from cartilha.operators.cleaning import nans_to_nulls
+from cartilha.operators.grouping import sum_by
 from cartilha.operators.joins import gathered, is_tiny, join_on, lookup
 from cartilha.sources.scratch import materialize
 
@@ -97,7 +98,7 @@ def checks_with_verdicts(
 
 def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each value of `key` that has several rows, with their number in `_copies`, stored."""
-    copies = table.groupBy(*map(quoted, key)).agg(F.count("*").alias("_copies"))
+    copies = sum_by(table, key, {"_copies": F.lit(1)})
     return materialize(copies.where("_copies > 1"))
 
 

@@ -7,6 +7,7 @@ import pytest
 from cartilha.catalog import QUERIES
 from cartilha.operators.cleaning import clean
 from cartilha.operators.grouping import TASK_BYTES_SETTING
+from cartilha.quality.checks import repeated_keys
 from cartilha.sql_specs import sql_spec
 from tests.support import NAN, assert_same_table, physical_plan, rows_moved, run_sql, write_sources
 
@@ -45,3 +46,9 @@ def test_a_much_repeated_row_collapses_before_the_shuffle(spark, tmp_path, confi
         cleaned = clean(spark.read.parquet(f"{tmp_path}/numbers")).collect()
     assert sorted(n for (n,) in cleaned) == list(range(1_001))
     assert rows["shuffled"] < 2_000
+
+
+def test_repeated_keys_are_counted_after_the_shuffle(spark, sources, written_plans):
+    repeated = repeated_keys(spark.read.parquet(f"{sources}/alunos.parquet"), ["id_aluno"])
+    assert_dealt_out_first(written_plans)
+    assert dict(repeated.collect()) == {None: 2} | {str(n): 3 if n < 2 else 2 for n in range(50)}

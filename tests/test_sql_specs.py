@@ -42,16 +42,6 @@ DATA_DEPENDENT = [
 ]
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The physical plan of every table that is written during the test."""
-    plans, frame = [], type(spark.range(0))
-    write = frame.write.fget
-    recording = property(lambda table: plans.append(physical_plan(table)) or write(table))
-    monkeypatch.setattr(frame, "write", recording)
-    return plans
-
-
 @pytest.mark.parametrize("name", EXACT)
 def test_query_equals_its_statement(spark, odd_tables, written_plans, name):
     result = QUERIES[name](spark, odd_tables)
