@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
+from cartilha.operators.grouping import distinct
 from cartilha.operators.joins import gathered, lookup
 from cartilha.operators.small import constant
 
@@ -37,12 +38,16 @@ def decode(
 
 
 def decode_distinct(
-    table: DataFrame, dictionary: DataFrame, table_name: str, columns: Sequence[str]
+    table: DataFrame,
+    dictionary: DataFrame,
+    table_name: str,
+    columns: Sequence[str],
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct rows of `decode`, at about half the cost.
 
     Removing duplicates hashes and shuffles whole rows. For that step, all of a row's labels are
-    packed into one number, and they are only written out afterwards.
+    packed into one number, and they are only written out afterwards. `like` is as in `distinct`.
     """
     codebooks = _small_codebooks(dictionary, table_name, columns)
     # Number 0 stands for a null label, which is also what an unknown code gets.
@@ -52,7 +57,7 @@ def decode_distinct(
     }
     bits = max(map(len, labels.values()), default=1).bit_length()
     if codebooks is None or bits * len(columns) > 63:
-        return _decode_by_joins(table, dictionary, table_name, columns).dropDuplicates()
+        return distinct(_decode_by_joins(table, dictionary, table_name, columns), like)
 
     numbered, fields, unpacked = table, [], {}
     for position, (column, known) in enumerate(labels.items()):
@@ -63,7 +68,7 @@ def decode_distinct(
         number = F.expr(f"int(shiftright(_labels, {shift}) % {2**bits})")
         unpacked[column] = F.get(constant(known, "array<string>"), number)
     packed = numbered.withColumn("_labels", F.expr(" + ".join(fields))).drop(*columns)
-    return packed.dropDuplicates().withColumns(unpacked).selectExpr(*map(quoted, table.columns))
+    return distinct(packed, like).withColumns(unpacked).selectExpr(*map(quoted, table.columns))
 
 
 def add_names(table: DataFrame, directory: DataFrame, key: str, directory_key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartilha.operators.cleaning import normalize
 from cartilha.operators.decoding import add_names, decode, decode_distinct
+from cartilha.operators.grouping import distinct
 from cartilha.schema import SOURCE_SCHEMAS
 from cartilha.sources.tables import SourceTables
 
@@ -56,7 +57,8 @@ def extract(sources: SourceTables, entity: str, rows: DataFrame | None = None) -
     Nothing is filtered or cleaned. `rows` stands in for the entity's source table; it may be a
     stream, and any further columns it has pass through.
     """
-    definition, rows = ENTITIES[entity], _with_place_names(sources, entity, rows)
+    definition, rows = ENTITIES[entity], _source_rows(sources, entity, rows)
+    rows = _with_place_names(sources, rows)
     if not definition.coded:
         return rows
     return decode(rows, sources["dicionario"], definition.source, definition.coded)
@@ -64,18 +66,20 @@ def extract(sources: SourceTables, entity: str, rows: DataFrame | None = None) -
 
 def extract_cleaned(sources: SourceTables, entity: str, rows: DataFrame | None = None) -> DataFrame:
     """An entity as Silver stores it. This equals `clean(extract(...))`, but shuffles less."""
-    definition, rows = ENTITIES[entity], normalize(_with_place_names(sources, entity, rows))
+    definition, rows = ENTITIES[entity], _source_rows(sources, entity, rows)
+    like = normalize(rows.drop(*definition.coded))
+    rows = normalize(_with_place_names(sources, rows))
     if not definition.coded:
-        return rows.dropDuplicates()
-    return decode_distinct(rows, sources["dicionario"], definition.source, definition.coded)
+        return distinct(rows, like)
+    return decode_distinct(rows, sources["dicionario"], definition.source, definition.coded, like)
 
 
-def _with_place_names(
-    sources: SourceTables, entity: str, rows: DataFrame | None = None
-) -> DataFrame:
-    if rows is None:
-        source = ENTITIES[entity].source
-        rows = sources[source].select(*SOURCE_SCHEMAS[source].names)
+def _source_rows(sources: SourceTables, entity: str, rows: DataFrame | None) -> DataFrame:
+    source = ENTITIES[entity].source
+    return sources[source].select(*SOURCE_SCHEMAS[source].names) if rows is None else rows
+
+
+def _with_place_names(sources: SourceTables, rows: DataFrame) -> DataFrame:
     for key, (directory, directory_key) in DIRECTORIES.items():
         if key in rows.columns:
             rows = add_names(rows, sources[directory], key, directory_key)

@@ -7,6 +7,7 @@ import pytest
 from cartilha.catalog import QUERIES
 from cartilha.operators.cleaning import clean
 from cartilha.operators.grouping import TASK_BYTES_SETTING
+from cartilha.plans.assessment import Assessment
 from cartilha.quality.checks import repeated_keys
 from cartilha.sql_specs import sql_spec
 from tests.support import NAN, assert_same_table, physical_plan, rows_moved, run_sql, write_sources
@@ -52,3 +53,13 @@ def test_repeated_keys_are_counted_after_the_shuffle(spark, sources, written_pla
     repeated = repeated_keys(spark.read.parquet(f"{sources}/alunos.parquet"), ["id_aluno"])
     assert_dealt_out_first(written_plans)
     assert dict(repeated.collect()) == {None: 2} | {str(n): 3 if n < 2 else 2 for n in range(50)}
+
+
+def test_silver_students_are_dealt_out_whether_stored_or_derived(spark, sources, written_plans):
+    stored = QUERIES["silver_job"](spark, sources)
+    assert_dealt_out_first(written_plans)
+    assert_same_table(stored, run_sql(sql_spec("silver_job"), sources))
+
+    derived = Assessment.open(spark, sources).students()
+    assert_dealt_out_first([physical_plan(derived)])
+    assert_same_table(derived, stored.select(derived.columns))
