@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.keys import KEY_RULES, quoted
 from cartilha.functions.numbers import rounded_percent
 from cartilha.operators.cleaning import nans_to_nulls, normalize
+from cartilha.operators.grouping import sum_by
 from cartilha.operators.small import constant
 
 
@@ -54,7 +55,7 @@ def differing_columns(columns: Sequence[str]) -> Column:
 def removed_duplicates(table: DataFrame) -> DataFrame:
     """The table's rows before and after cleaning, as one row if cleaning removes any."""
     tidy = normalize(table)
-    copies = tidy.groupBy(*map(quoted, tidy.columns)).agg(F.count("*").alias("_copies"))
+    copies = sum_by(tidy, tidy.columns, {"_copies": F.lit(1)})
     return (
         copies.agg(F.sum("_copies").alias("rows_before"), F.count("*").alias("rows_after"))
         .withColumn("removed", F.col("rows_before") - F.col("rows_after"))

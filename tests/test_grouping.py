@@ -63,3 +63,9 @@ def test_silver_students_are_dealt_out_whether_stored_or_derived(spark, sources,
     derived = Assessment.open(spark, sources).students()
     assert_dealt_out_first([physical_plan(derived)])
     assert_same_table(derived, stored.select(derived.columns))
+
+
+def test_removed_duplicates_are_counted_after_the_shuffle(spark, sources):
+    audit = QUERIES["dedup_audit"](spark, sources)
+    assert_dealt_out_first([physical_plan(audit)])
+    assert_same_table(audit, run_sql(sql_spec("dedup_audit"), sources))
