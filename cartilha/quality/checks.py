@@ -104,17 +104,13 @@ def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _duplicate_totals(table: DataFrame, key: list[str]) -> DataFrame:
     """One row with the numbers of `rows`, `distinct_rows` and `distinct_keys`."""
-    return (
-        nans_to_nulls(table)
-        .groupBy(*map(quoted, table.columns))
-        .agg(F.expr("count(*) AS _copies"))
-        .groupBy(*map(quoted, key))
-        .agg(F.expr("sum(_copies) AS _rows"), F.expr("count(*) AS _distinct_rows"))
-        .agg(
-            _total("_rows").alias("rows"),
-            _total("_distinct_rows").alias("distinct_rows"),
-            F.count("*").alias("distinct_keys"),
-        )
+    table = nans_to_nulls(table)
+    copies = sum_by(table, table.columns, {"_copies": F.lit(1)})
+    per_key = sum_by(copies, key, {"_rows": F.col("_copies"), "_distinct_rows": F.lit(1)}, table)
+    return per_key.agg(
+        _total("_rows").alias("rows"),
+        _total("_distinct_rows").alias("distinct_rows"),
+        F.count("*").alias("distinct_keys"),
     )
 
 

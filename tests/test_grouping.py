@@ -8,7 +8,7 @@ from cartilha.catalog import QUERIES
 from cartilha.operators.cleaning import clean
 from cartilha.operators.grouping import TASK_BYTES_SETTING
 from cartilha.plans.assessment import Assessment
-from cartilha.quality.checks import repeated_keys
+from cartilha.quality.checks import duplicate_checks, repeated_keys
 from cartilha.sql_specs import sql_spec
 from tests.support import NAN, assert_same_table, physical_plan, rows_moved, run_sql, write_sources
 
@@ -69,3 +69,21 @@ def test_removed_duplicates_are_counted_after_the_shuffle(spark, sources):
     audit = QUERIES["dedup_audit"](spark, sources)
     assert_dealt_out_first([physical_plan(audit)])
     assert_same_table(audit, run_sql(sql_spec("dedup_audit"), sources))
+
+
+def test_surplus_copies_are_counted_after_the_shuffle(spark, sources):
+    report = QUERIES["check_exact_duplicates"](spark, sources)
+    assert_dealt_out_first([physical_plan(report)])
+    # Fifty students, the empty row, and the weight of -0.0, which equals 0.0.
+    assert {row.dataset: row.violations for row in report.collect() if not row.passed} == {
+        "alunos": 52
+    }
+
+
+def test_frequent_rows_and_keys_are_counted_in_full(spark, tmp_path, configure):
+    configure({TASK_BYTES_SETTING: "4000"})
+    rows = spark.range(100_000).selectExpr("least(id, 1000) AS n", "if(id < 10, id, NULL) AS key")
+    rows.write.parquet(f"{tmp_path}/numbers")
+    report = duplicate_checks(spark.read.parquet(f"{tmp_path}/numbers"), "numbers", ["key"])
+    violations = dict(report.select("check_name", "violations").collect())
+    assert violations == {"exact_duplicates": 100_000 - 1_001, "key_duplicates": 100_000 - 11}
