@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.grouping import distinct
 from cartilha.operators.joins import join_on
 from cartilha.operators.ordered import first_rows
 from cartilha.schema import MUNICIPALITY_YEAR
@@ -16,7 +17,7 @@ def audit_sample(students: DataFrame, per_stratum: int = 10, seed: int = 0) -> D
     `sample_weight` is the number of students that a drawn one stands for.
     """
     unit = [*MUNICIPALITY_YEAR, "id_aluno"]
-    units = students.select(*unit).dropna().distinct()
+    units = distinct(students.select(*unit).dropna())
     sizes = units.groupBy(*MUNICIPALITY_YEAR).agg(F.count("*").alias("stratum_size"))
     lottery = [F.xxhash64(F.lit(seed), *unit), "id_aluno"]
     drawn = first_rows(units, MUNICIPALITY_YEAR, lottery, per_stratum)

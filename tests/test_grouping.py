@@ -87,3 +87,10 @@ def test_frequent_rows_and_keys_are_counted_in_full(spark, tmp_path, configure):
     report = duplicate_checks(spark.read.parquet(f"{tmp_path}/numbers"), "numbers", ["key"])
     violations = dict(report.select("check_name", "violations").collect())
     assert violations == {"exact_duplicates": 100_000 - 1_001, "key_duplicates": 100_000 - 11}
+
+
+def test_the_audit_sample_is_the_same_when_dealt_out(spark, sources, configure):
+    sample = QUERIES["stratified_audit_sample"](spark, sources)
+    assert_dealt_out_first([physical_plan(sample)])
+    configure({TASK_BYTES_SETTING: str(2**30)})
+    assert_same_table(sample, QUERIES["stratified_audit_sample"](spark, sources))
