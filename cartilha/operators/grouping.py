@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.keys import quoted
-from cartilha.operators.joins import frequent_values, shuffle_width
+from cartilha.operators.joins import PROBED_SHARE, frequent_values, shuffle_width
 
 # The most stored bytes whose groups one task holds. In memory they take some tens of times more.
 TASK_BYTES_SETTING = "spark.cartilha.groupingTaskBytes"
 DEFAULT_TASK_BYTES = 16 * 1024 * 1024
 
-# The share of the rows in which frequent keys are looked for. No result depends on it.
-_PROBED_SHARE = 0.01
 # What Spark gives as the size of a table that it can't measure.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -40,7 +38,7 @@ def sum_by(
 
     like = table if like is None else like
     key_hash = F.xxhash64(F.lit(0), *[quoted(key) for key in hashable if key in like.columns])
-    probed = like.sample(_PROBED_SHARE, seed=0).select(key_hash.alias("value"))
+    probed = like.sample(PROBED_SHARE, seed=0).select(key_hash.alias("value"))
     if hot := frequent_values(probed, tasks):
         named = [amount.alias(name) for name, amount in amounts.items()]
         rare = table.where(~key_hash.isin(hot)).select(*map(quoted, keys), *named)

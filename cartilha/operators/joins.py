@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.keys import quoted
+from cartilha.functions.keys import fingerprint, quoted
 from cartilha.sources.scratch import materialize
 
 # The most memory, in bytes, that a broadcast lookup table may take.
@@ -19,6 +19,9 @@ HOT_KEYS = 1_000
 # A stream's frequent keys aren't known in advance, so all its keys are spread this many ways.
 STREAM_SALTS = 16
 _SALT = "_lookup_salt"
+_TAG = "_group_tag"
+# The share of the rows that is enough to find frequent keys in. No result depends on it.
+PROBED_SHARE = 0.01
 
 # Up to this many keys are built into a plan as a filter.
 FILTER_KEYS = 10_000
@@ -78,6 +81,24 @@ def lookup(
     return join_on(facts, table.hint("merge"), [*keys, _SALT], how, null_matches).drop(_SALT)
 
 
+def lookup_groups(facts: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As `lookup`, for stored `groups` that have a row for every value of `keys` in the facts.
+
+    Null matches null. If the facts must be shuffled, they carry a hash in place of their keys and
+    get those back from their group. That is exact, as it is done only if no two groups share one.
+    """
+    if fits_in_memory(groups):
+        return join_on(facts, F.broadcast(groups), keys, null_matches=True)
+    tag, _ = fingerprint(keys)
+    tagged = groups.withColumn(_TAG, tag)
+    if not tagged.groupBy(_TAG).count().where("count > 1").isEmpty():
+        return lookup(facts, groups, keys, null_matches=True)
+    narrow = facts.withColumn(_TAG, tag).drop(*keys)
+    narrow, tagged = _salted(narrow, tagged, [_TAG], narrow.sample(PROBED_SHARE, seed=0))
+    joined = join_on(narrow, tagged.hint("merge"), [_TAG, _SALT])
+    return joined.select(*map(quoted, [*facts.columns, *groups.drop(*keys).columns]))
+
+
 def is_tiny(table: DataFrame) -> bool:
     """Whether the files behind `table` are so small that computing it twice costs nothing."""
     return _stored_bytes(table) * _TINY_FACTOR <= _broadcast_limit(table.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartilha.functions.literacy import own_year_target
-from cartilha.operators.joins import gathered, lookup
+from cartilha.operators.joins import gathered, lookup, lookup_groups
 from cartilha.plans import extracts
 from cartilha.plans.assessment import Assessment
 from cartilha.schema import MUNICIPALITY_YEAR, STATE_YEAR
@@ -44,14 +44,16 @@ def run_integration(lake: Lake, sources: SourceTables) -> dict:
     data = Assessment(sources, lake)
     students, origins = data.students(), _figures_by_source(data)
 
-    cohorts = materialize(students.groupBy(*_COHORT).agg(F.count("*").alias("students")))
+    # What a cohort holds for its students, they don't have to carry through a shuffle.
+    shared = [name for name in students.columns if name in (*_COHORT, "id_municipio_nome")]
+    cohorts = materialize(students.groupBy(*shared).agg(F.count("*").alias("students")))
     described, unmatched = cohorts, Observation()
     for name, (table, keys) in origins.items():
         described = lookup(described, table.withColumn(name, F.lit(True)), keys)
     misses = [F.sum(F.when(F.isnull(name), F.col("students"))).alias(name) for name in origins]
     described = materialize(described.observe(unmatched, *misses).drop("students", *origins))
 
-    integrated = lookup(students, described, _COHORT, null_matches=True)
+    integrated = lookup_groups(students, described, shared)
     report = {
         "rows": lake.replace(GOLD, INTEGRATED_STUDENTS, integrated),
         "unmatched_rows": {name: rows or 0 for name, rows in unmatched.get.items()},

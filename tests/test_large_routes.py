@@ -3,13 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartilha.catalog import QUERIES
+from cartilha.operators import joins
 from cartilha.operators.small import small_table
 from cartilha.quality import recoding
 from cartilha.quality.students import key_conflicts
 from cartilha.sources.tables import SourceTables
-from tests.support import assert_rows, rows_moved, write_sources
+from tests.support import assert_rows, physical_plan, rows_moved, write_sources
 
 
 @pytest.fixture
@@ -62,3 +64,16 @@ def test_only_students_with_a_repeated_key_are_shuffled_in_full(spark, tmp_path,
         conflicts = key_conflicts(SourceTables.at(spark, folder)["alunos"])
         assert_rows(conflicts, [("7", 2024, 2, "caderno")])
     assert rows["shuffled"] < 1.2 * len(made_up)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_facts_get_their_keys_back_from_their_group(spark, as_if_large, monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(joins, "fingerprint", lambda keys: [F.lit(0), F.lit(0)])
+    keys = [("x", None), (None, "x"), (None, None), ("x", "y")]
+    rows = [(n, *keys[n % 4]) for n in range(12)]
+    facts = small_table(spark, rows, "n long, a string, b string")
+    groups = small_table(spark, rows[:4], "figure long, a string, b string")
+    joined = joins.lookup_groups(facts, groups, ["a", "b"])
+    assert ("SortMergeJoin [_group_tag" in physical_plan(joined)) != colliding
+    assert_rows(joined, [(*row, row[0] % 4) for row in rows])
